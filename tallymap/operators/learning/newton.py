@@ -1,0 +1,67 @@
+"""The small-matrix arithmetic between two scans of a joint logistic fit.
+
+Every array has one row per model. This is the proximal Newton method of Lee, Sun and Saunders
+(2014): a step minimises the loss's quadratic approximation plus the exact penalty.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+import numpy as np
+
+Derivatives = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]]
+Path = list[tuple[np.ndarray, float]]
+
+_MIN_GAIN = 1e-11
+_MIN_MOVE = 1e-11
+_MAX_INNER_STEPS = 5_000
+
+
+def descend(
+    derivatives: Derivatives, start: np.ndarray, l1: np.ndarray, l2: np.ndarray, max_steps: int
+) -> list[Path]:
+    """Each model's weights and objective at the start and after every step until it converges.
+
+    ``derivatives(models, weights)`` gives the loss, gradient and Hessian of the numbered models.
+    ``l1`` and ``l2`` hold each weight's penalties. A step that does not help is halved.
+    """
+    paths: list[Path] = [[] for _ in start]
+    trials = dict(enumerate(start))
+    while trials:
+        models, weights = np.array(list(trials)), np.array(list(trials.values()))
+        loss, gradient, hessian = derivatives(models, weights)
+        targets = _minimise_approximation(weights, gradient, hessian, l1[models], l2[models])
+        penalty, next_penalty = (
+            (l1[models] * abs(w) + l2[models] * w**2 / 2).sum(axis=1) for w in (weights, targets)
+        )
+        gains = penalty - next_penalty - (gradient * (targets - weights)).sum(axis=1)
+
+        trials = {}
+        for no, model in enumerate(models):
+            path, objective = paths[model], float(loss[no] + penalty[no])
+            if not path or objective < path[-1][1]:
+                path.append((weights[no], objective))
+                if gains[no] > _MIN_GAIN and len(path) <= max_steps:
+                    trials[model] = targets[no]
+            elif abs(weights[no] - path[-1][0]).max() > _MIN_MOVE:
+                trials[model] = (weights[no] + path[-1][0]) / 2
+    return paths
+
+
+def _minimise_approximation(
+    weights: np.ndarray, gradient: np.ndarray, hessian: np.ndarray, l1: np.ndarray, l2: np.ndarray
+) -> np.ndarray:
+    """Accelerated proximal gradient descent, whose momentum restarts when it points uphill."""
+    rate = 1 / np.maximum(np.linalg.eigvalsh(hessian)[:, -1:], 1e-9)
+    current = ahead = weights
+    streak = np.zeros_like(rate)
+    for _ in range(_MAX_INNER_STEPS):
+        moved = ahead - rate * (gradient + np.einsum("mij,mj->mi", hessian, ahead - weights))
+        shrunk = np.sign(moved) * np.maximum(abs(moved) - rate * l1, 0) / (1 + rate * l2)
+        if abs(shrunk - ahead).max() < _MIN_MOVE:
+            break
+        uphill = ((ahead - shrunk) * (shrunk - current)).sum(axis=1, keepdims=True) > 0
+        streak = np.where(uphill, 0, streak + 1)
+        current, ahead = shrunk, shrunk + streak / (streak + 3) * (shrunk - current)
+    return shrunk
