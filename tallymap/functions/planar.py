@@ -109,6 +109,12 @@ def length(dx: str, dy: str) -> str:
     return f"sqrt(({dx}) * ({dx}) + ({dy}) * ({dy}))"
 
 
+def gap(box: str, x: str, y: str) -> str:
+    """The distance from a point to the nearest part of a bounding box."""
+    dx = f"greatest({box}.xmin - {x}, {x} - {box}.xmax, 0)"
+    return length(dx, f"greatest({box}.ymin - {y}, {y} - {box}.ymax, 0)")
+
+
 def distance(first: str, second: str) -> str:
     """The distance between two point geometries; null if either is anything else."""
     return length(*(f"{coordinate(first, axis)} - {coordinate(second, axis)}" for axis in "xy"))
@@ -123,10 +129,13 @@ def contains(area: str, position: str) -> str:
 
 
 def edges(rings: str) -> str:
-    """The edges ``(x1, y1, x2, y2)`` of an array of rings. An open ring is closed."""
-    return f"""flatten(transform({rings}, _loop -> zip_with(
-        _loop, slice(_loop, 2, size(_loop)) || slice(_loop, 1, 1),
-        (_from, _to) -> named_struct('x1', _from.x, 'y1', _from.y, 'x2', _to.x, 'y2', _to.y))))"""
+    """The edges ``(x1, y1, x2, y2)`` of an array of rings, each with its lower end first."""
+
+    def edge(low: str, high: str) -> str:
+        return f"named_struct('x1', {low}.x, 'y1', {low}.y, 'x2', {high}.x, 'y2', {high}.y)"
+
+    upwards = f"IF(_from.y <= _to.y, {edge('_from', '_to')}, {edge('_to', '_from')})"
+    return f"flatten(transform({rings}, _loop -> {_along('_loop', upwards)}))"
 
 
 def location(ring_edges: str, x: str, y: str, beyond: str = str(OUTSIDE)) -> str:
@@ -134,20 +143,21 @@ def location(ring_edges: str, x: str, y: str, beyond: str = str(OUTSIDE)) -> str
 
     A ray runs from the point to the right. ``beyond`` is the location past the last given edge.
     """
-    side = f"((_e.x2 - _e.x1) * ({y} - _e.y1) - (_e.y2 - _e.y1) * ({x} - _e.x1))"
+    side = f"signum((_e.x2 - _e.x1) * ({y} - _e.y1) - (_e.y2 - _e.y1) * ({x} - _e.x1))"
+    between_ends = f"{x} >= least(_e.x1, _e.x2) AND {x} <= greatest(_e.x1, _e.x2)"
+    # Left of an edge the side is 1, on its line 0, and right of it -1.
     return f"""aggregate({ring_edges}, {beyond}, (_at, _e) -> CASE
-        WHEN {y} < least(_e.y1, _e.y2) OR {y} > greatest(_e.y1, _e.y2) THEN _at
-        WHEN {side} = 0 AND {x} >= least(_e.x1, _e.x2) AND {x} <= greatest(_e.x1, _e.x2)
-            THEN {ON_BOUNDARY}
-        WHEN (_e.y1 > {y}) != (_e.y2 > {y}) AND ({side} > 0) = (_e.y2 > _e.y1) THEN -_at
+        WHEN {y} < _e.y1 OR {y} > _e.y2 THEN _at
+        WHEN {y} < _e.y2 THEN -_at * int({side})
+        WHEN {between_ends} AND {side} = 0 THEN {ON_BOUNDARY}
         ELSE _at END)"""
 
 
 def signed_area(ring: str) -> str:
     """The area within a ring, negative if the ring runs clockwise."""
     # Heights are measured from the first vertex, so a small ring far away keeps its precision.
-    trapezium = f"(_e.x1 - _e.x2) * ((_e.y1 - {ring}[0].y) + (_e.y2 - {ring}[0].y)) / 2"
-    return f"aggregate({edges(f'array({ring})')}, 0D, (_area, _e) -> _area + {trapezium})"
+    doubled = f"(_from.x - _to.x) * ((_from.y - {ring}[0].y) + (_to.y - {ring}[0].y))"
+    return f"aggregate({_along(ring, doubled)}, 0D, (_sum, _part) -> _sum + _part) / 2"
 
 
 def nested_rings(rings: str, areas: str) -> str:
@@ -173,6 +183,12 @@ def nested_rings(rings: str, areas: str) -> str:
     )
 
 
+def _along(ring: str, value: str) -> str:
+    """A value for each step of a ring, ``_from`` one vertex ``_to`` the next and back to the start."""
+    following = f"slice({ring}, 2, size({ring})) || slice({ring}, 1, 1)"
+    return f"zip_with({ring}, {following}, (_from, _to) -> {value})"
+
+
 def _geometry(kind: str, polygons: str, xmin: str, ymin: str, xmax: str, ymax: str) -> str:
     finite = " AND ".join(f"abs({end}) < double('inf')" for end in dict.fromkeys([xmin, ymin, xmax, ymax]))
     fields = f"""'kind', {kind}, 'polygons', {polygons},

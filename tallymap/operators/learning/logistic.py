@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from tallymap.operators.learning.features import Encoding, Feature, feature_vector, fit_encoding
 from tallymap.session import small_table
 
-_TOLERANCE = 1e-9
+# MLlib stops at this relative gain, by when probabilities are within about 0.0002 of their limit.
+_TOLERANCE = 1e-7
 _STORED_SCHEMA = (
     "encoding array<struct<column: string, category: string>>, coefficients array<double>, "
     "deviations array<double>, intercept double, objective double"

@@ -67,12 +67,16 @@ class Salting:
         """Copy each row to every part of its key."""
         return rows.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._parts_of_key() - 1)))
 
+    def is_hot(self) -> Column:
+        """True for the rows whose key has several parts."""
+        hot = ", ".join(f"{key}L" for key in self.parts)
+        return F.expr(f"{self.key_hash} IN ({hot})" if hot else "false")
+
     def _parts_of_key(self) -> Column:
         if not self.parts:
             return F.lit(1)
-        hot = ", ".join(f"{key}L" for key in self.parts)
         parts = ", ".join(f"{key}L, {count}" for key, count in self.parts.items())
-        return F.expr(f"IF({self.key_hash} IN ({hot}), map({parts})[{self.key_hash}], 1)")
+        return F.when(self.is_hot(), F.expr(f"map({parts})[{self.key_hash}]")).otherwise(1)
 
 
 def salted_join(

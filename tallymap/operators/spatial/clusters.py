@@ -8,27 +8,33 @@ touch are left for a general connected-components step.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import islice
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallymap.functions import planar
 from tallymap.functions.columns import is_finite
+from tallymap.functions.splits import uniform
 from tallymap.operators.graphs import connected_components, lowest_connected
-from tallymap.operators.skew import salted_join
-from tallymap.operators.spatial.grid import XY, double
-from tallymap.operators.spatial.proximity import OTHER_XY, distance_join, positions
+from tallymap.operators.skew import Salting, salted_join
+from tallymap.operators.spatial.grid import DISTANCE, OTHER_XY, XY, double
+from tallymap.operators.spatial.proximity import distance_join, positions
 from tallymap.storage import materialize
 
+# A cell with more distinct positions than this is crowded, and is first tried with about as many.
+MAX_POSITIONS_PER_CELL = 100
+
 _CELLS_PER_TILE_SIDE = 128
-_BATCHES_PER_PATCHING = 50
+_BATCHES_PER_PATCHING = 20
 
 _CORNER = ["corner_x", "corner_y"]
 _OTHER_CORNER = ["other_corner_x", "other_corner_y"]
+_LINK = [*_CORNER, *_OTHER_CORNER]
 
 
 def clusters(points: DataFrame, key: str, radius: float) -> DataFrame:
@@ -40,56 +46,48 @@ def clusters(points: DataFrame, key: str, radius: float) -> DataFrame:
         raise ValueError(f"The radius must be positive and finite, not {radius}")
     side = 2.0 ** math.floor(math.log2(radius / 1.5))
     points = points.where(is_finite(*XY)).select(key, *XY)
+    corners = _corners(_CORNER, XY, side)
     places = materialize(positions(points, F.min(key).cast("bigint").alias("lowest")), "positions")
+    places = places.withColumns(corners)
 
-    tile = [F.floor(F.col(name) / (side * _CELLS_PER_TILE_SIDE)) for name in _CORNER]
-    memberships = (
-        _cell_links(places, radius, side)
-        .repartition(*tile)
-        .sortWithinPartitions(*tile)
-        .mapInArrow(_patches, "corner_x double, corner_y double, patch bigint, n_points bigint")
-    )
-    # A cell has a few dozen possible links, and so is in that many patches at most.
-    cells = materialize(
-        memberships.groupBy(*_CORNER).agg(
-            F.min("patch").alias("node"),
-            F.collect_set("patch").alias("patches"),
-            F.sum("n_points").alias("n_points"),
-        ),
-        "cells",
-    )
-    touching = cells.selectExpr("node AS a", "explode(patches) AS b").where("a != b").distinct()
+    is_crowded = Salting.measure(places, _CORNER, 4 * MAX_POSITIONS_PER_CELL).parts
+    find_links = _links_despite_crowds if is_crowded else _links
+    members = materialize(_patch_members(find_links(places, radius, side), side), "patch-members")
+
+    touching = members.where("node != patch").selectExpr("node AS a", "patch AS b").distinct()
     patches = materialize(
-        cells.groupBy("node")
+        members.groupBy("node")
         .agg(F.sum("n_points").alias("n_points"))
         .join(connected_components(touching), "node", "left")
         .selectExpr("node", "coalesce(component, node) AS cluster_id", "n_points"),
         "patches",
     )
-
+    # Even a huge cluster has few patches, and a patch is of bounded size, so no key here is hot.
     sizes = patches.groupBy("cluster_id").agg(F.sum("n_points").alias("cluster_size"))
-    patches = salted_join(patches, sizes, ["cluster_id"], spread_by=["node"])
-    cells = salted_join(cells.select(*_CORNER, "node"), patches, ["node"], spread_by=_CORNER)
-    placed = points.withColumns(_corners(_CORNER, XY, side))
-    return salted_join(placed, cells, _CORNER, spread_by=[key]).select(key, "cluster_id", "cluster_size")
+    cells = members.where("node = patch").join(patches.join(sizes, "cluster_id"), "node")
+    labelled = salted_join(points.withColumns(corners), cells, _CORNER, spread_by=[key])
+    return labelled.select(key, "cluster_id", "cluster_size")
 
 
-def _corners(names: list[str], xy: tuple[str, str], side: float) -> dict[str, Column]:
+def _corners(names: Sequence[str], xy: tuple[str, str], side: float) -> dict[str, Column]:
     """The lower left corner of a point's cell. Unlike a cell number it cannot overflow."""
     size = double(side)
     return {
-        name: F.expr(f"IF(abs({axis}) < {size} * {2**52}, floor({axis} / {size}) * {size}, {axis})")
-        for name, axis in zip(names, xy)
+        name: F.expr(f"IF(abs({at}) < {size} * {2**52}, floor({at} / {size}) * {size}, {at})")
+        for name, at in zip(names, xy)
     }
 
 
-def _cell_links(places: DataFrame, radius: float, side: float) -> DataFrame:
-    """Each pair of linked cells once. The link of a cell to itself carries its number of points."""
+def _links(places: DataFrame, radius: float, side: float) -> DataFrame:
+    """Each pair of linked cells once, with the ``lowest`` key that links the first to the second.
+
+    The link of a cell to itself carries its ``n_points``.
+    """
     return (
         distance_join(places, places.select(*XY).toDF(*OTHER_XY), radius)
-        .withColumns(_corners(_CORNER, XY, side) | _corners(_OTHER_CORNER, OTHER_XY, side))
-        .where("corner_x < other_corner_x OR (corner_x = other_corner_x AND corner_y <= other_corner_y)")
-        .groupBy(*_CORNER, *_OTHER_CORNER)
+        .withColumns(_corners(_OTHER_CORNER, OTHER_XY, side))
+        .where("IF(corner_x = other_corner_x, corner_y <= other_corner_y, corner_x < other_corner_x)")
+        .groupBy(*_LINK)
         .agg(
             F.min("lowest").alias("lowest"),
             F.expr("sum(IF(x = other_x AND y = other_y, copies, 0)) AS n_points"),
@@ -97,6 +95,59 @@ def _cell_links(places: DataFrame, radius: float, side: float) -> DataFrame:
     )
 
 
+def _links_despite_crowds(places: DataFrame, radius: float, side: float) -> DataFrame:
+    """The same links, without pairing up all the positions in a crowded cell.
+
+    A few of its positions reveal nearly all its links. The rest are needed only for positions
+    that are within reach of its bounding box, in cells that those few did not link it to.
+    """
+    box = "struct(min(x) AS xmin, min(y) AS ymin, max(x) AS xmax, max(y) AS ymax) AS box"
+    totals = ("count(*) AS n_places", "min(lowest) AS first", "sum(copies) AS n_points", box)
+    cells = places.groupBy(*_CORNER).agg(*map(F.expr, totals))
+    crowds = materialize(cells.where(f"n_places > {MAX_POSITIONS_PER_CELL}"), "crowds")
+
+    draw = uniform(XY, "delegate") * F.coalesce("n_places", F.lit(0))
+    delegates = (
+        salted_join(places, crowds, _CORNER, "left", spread_by=XY)
+        .where(draw < MAX_POSITIONS_PER_CELL)
+        .selectExpr(*XY, *_CORNER, "lowest", "nvl2(n_places, 0, copies) AS copies")
+    )
+    found = materialize(
+        _links(materialize(delegates, "delegates"), radius, side).union(
+            crowds.select(*_CORNER, *_CORNER, "first", "n_points")
+        ),
+        "links",
+    )
+
+    boxes = crowds.select(*_CORNER, "box").toDF(*_OTHER_CORNER, "box")
+    either_way = found.select(*_LINK).union(found.select(*_OTHER_CORNER, *_CORNER))
+    around = distance_join(places, boxes, 2 * radius, XY, tuple(_OTHER_CORNER))
+    in_reach = materialize(around.where(f"{planar.gap('box', *XY)} < {double(radius)}"), "in-reach")
+    doubtful = salted_join(in_reach, either_way, _LINK, "left_anti", spread_by=XY)
+    others = places.select(*_CORNER, *XY).toDF(*_OTHER_CORNER, *OTHER_XY)
+    missed = (
+        salted_join(others, doubtful, _OTHER_CORNER, spread_by=OTHER_XY, rows_per_part=10_000)
+        .where(f"{DISTANCE} < {double(radius)}")
+        .groupBy(*_LINK)
+        .agg(F.min("lowest"), F.lit(0))
+    )
+    return found.union(missed)
+
+
+def _patch_members(links: DataFrame, side: float) -> DataFrame:
+    """Each cell with every ``patch`` that it is in, and as ``node`` the lowest of them."""
+    tile = [F.floor(F.col(name) / (side * _CELLS_PER_TILE_SIDE)) for name in _CORNER]
+    return (
+        links.repartition(*tile)
+        .sortWithinPartitions(F.xxhash64(*tile))
+        .mapInArrow(_patches, "corner_x double, corner_y double, patch bigint, n_points bigint")
+        .repartition(*_CORNER)
+        .groupBy(*_CORNER, "patch")
+        .agg(F.sum("n_points").alias("n_points"))
+        .withColumn("node", F.min("patch").over(Window.partitionBy(*_CORNER)))
+    )
+
+
 def _patches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Group the cells of a bounded run of links into patches, each named by a key in it.
 
@@ -104,15 +155,19 @@ def _patches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """
     while run := list(islice(batches, _BATCHES_PER_PATCHING)):
         links = pa.Table.from_batches(run)
-        ends = np.vstack([np.column_stack([links[name] for name in end]) for end in (_CORNER, _OTHER_CORNER)])
-        numbers, corners = pd.factorize(ends.view(np.complex128).ravel())
+        (columns, xs), (rows, ys) = (
+            pd.factorize(np.concatenate([links[own], links[other]]))
+            for own, other in zip(_CORNER, _OTHER_CORNER)
+        )
+        numbers, cells = pd.factorize(columns * len(ys) + rows)
         own, other = numbers.reshape(2, -1)
-        roots = lowest_connected(own, other, len(corners))
+        roots = lowest_connected(own, other, len(cells))
 
-        names = np.full(len(corners), np.iinfo(np.int64).max)
+        names = np.full(len(cells), np.iinfo(np.int64).max)
         np.minimum.at(names, roots[own], links["lowest"].to_numpy())
-        n_points = np.zeros(len(corners), np.int64)
+        n_points = np.zeros(len(cells), np.int64)
         np.add.at(n_points, own, links["n_points"].to_numpy())
         yield pa.record_batch(
-            {"corner_x": corners.real, "corner_y": corners.imag, "patch": names[roots], "n_points": n_points}
+            [xs[cells // len(ys)], ys[cells % len(ys)], names[roots], n_points],
+            [*_CORNER, "patch", "n_points"],
         )

@@ -31,7 +31,7 @@ _GRID_STEP_BITS = 3
 _POINTS_PER_PART = 25_000
 
 _PIECE_KEY = ("_cell_size", *CELL)
-_PIECE_SHAPE = ("_edges", "_exits", "_beyond")
+_PIECE_SHAPE = ("_box", "_edges", "_exits", "_beyond")
 
 
 class _Grid(NamedTuple):
@@ -39,10 +39,7 @@ class _Grid(NamedTuple):
 
     cell_size: float
     max_width_bits: int
-    xmin: float
-    ymin: float
-    xmax: float
-    ymax: float
+    box: tuple[float, float, float, float]
 
 
 @dataclass(frozen=True)
@@ -74,10 +71,7 @@ class PolygonIndex:
         """
         x, y = xy
         sizes = ", ".join(
-            f"""IF({x} >= {double(grid.xmin)} AND {x} <= {double(grid.xmax)}
-                AND {y} >= {double(grid.ymin)} AND {y} <= {double(grid.ymax)},
-                {double(grid.cell_size)}, NULL)"""
-            for grid in self.grids
+            f"IF({_in_box(xy, *grid.box)}, {double(grid.cell_size)}, NULL)" for grid in self.grids
         )
         on_grids = points.withColumn("_cell_size", F.expr(f"explode(array({sizes}))"))
         # Spark does not see how many pieces a polygon has, and must not take them for a small table.
@@ -92,7 +86,8 @@ class PolygonIndex:
         location = computed_once(F.expr(planar.location("_edges", x, y, beyond)))
         columns = self.pieces.drop(*_PIECE_KEY, *_PIECE_SHAPE).columns + points.columns
         return (
-            candidates.withColumn("_location", location)
+            candidates.where(_in_box(xy, "_box.xmin", "_box.ymin", "_box.xmax", "_box.ymax"))
+            .withColumn("_location", location)
             .where(f"_location != {planar.OUTSIDE}")
             .selectExpr(*map(quoted, columns), f"_location = {planar.ON_BOUNDARY} AS on_boundary")
         )
@@ -110,6 +105,11 @@ def contains_join(
     return located.where("NOT on_boundary").drop("on_boundary")
 
 
+def _in_box(xy: tuple[str, str], *box: float | str) -> str:
+    (x, y), (xmin, ymin, xmax, ymax) = xy, map(double, box)
+    return f"{x} >= {xmin} AND {x} <= {xmax} AND {y} >= {ymin} AND {y} <= {ymax}"
+
+
 def _width_bits(shape: str) -> str:
     """The binary logarithm of a polygon's width, raised so that cell numbers stay exact."""
     width = f"""greatest({shape}.xmax - {shape}.xmin, {shape}.ymax - {shape}.ymin,
@@ -126,7 +126,7 @@ def _choose_grids(polygons: DataFrame, shape: str) -> list[_Grid]:
         .collect()
     )
     if not classes:
-        return [_Grid(1.0, 0, 0.0, 0.0, 0.0, 0.0)]
+        return [_Grid(1.0, 0, (0.0, 0.0, 0.0, 0.0))]
     so_far = list(accumulate(row[1] for row in classes))
     median_bits = next(row.bits for row, n in zip(classes, so_far) if 2 * n >= so_far[-1])
 
@@ -137,7 +137,7 @@ def _choose_grids(polygons: DataFrame, shape: str) -> list[_Grid]:
     grids = []
     for size_bits, members in groupby(classes, cell_bits):
         bits, _, xmin, ymin, xmax, ymax = zip(*members)
-        grids.append(_Grid(2.0**size_bits, max(bits), min(xmin), min(ymin), max(xmax), max(ymax)))
+        grids.append(_Grid(2.0**size_bits, max(bits), (min(xmin), min(ymin), max(xmax), max(ymax))))
     return grids
 
 
@@ -158,7 +158,7 @@ def _cut(polygons: DataFrame, shape: str, grids: Sequence[_Grid]) -> DataFrame:
     )
     left, bottom = (f"{name} * _cell_size" for name in CELL)
     right, top = (f"({name} + 1) * _cell_size" for name in CELL)
-    in_strip = f"filter(_outline, _e -> greatest(_e.y1, _e.y2) >= {bottom} AND least(_e.y1, _e.y2) < {top})"
+    in_strip = f"filter(_outline, _e -> _e.y2 >= {bottom} AND _e.y1 < {top})"
     in_cell = f"filter(_strip, _e -> greatest(_e.x1, _e.x2) >= {left} AND least(_e.x1, _e.x2) <= {right})"
     exits = f"""filter(
         transform(_near, _e -> CASE WHEN _e.x1 > {right} THEN _e.y1 WHEN _e.x2 > {right} THEN _e.y2 END),
@@ -168,6 +168,7 @@ def _cut(polygons: DataFrame, shape: str, grids: Sequence[_Grid]) -> DataFrame:
     piece = planar.let("_near", in_cell, f"named_struct('_edges', _near, '_exits', {exits}, '_beyond', {beyond})")
     return (
         polygons.withColumn("_cell_size", F.expr(f"CASE {size} END"))
+        .withColumn("_box", F.expr(shape).dropFields("kind", "polygons"))
         .withColumn("_outline", F.expr(planar.edges(f"flatten({shape}.polygons)")))
         .withColumn("_cell_y", F.expr(cells("y")))
         .withColumn("_strip", F.expr(in_strip))

@@ -5,8 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallymap.functions import planar
+
 CELL = ("_cell_x", "_cell_y")
 XY = ("x", "y")
+OTHER_XY = ("other_x", "other_y")
+DISTANCE = planar.length("x - other_x", "y - other_y")
 
 
 def with_cell(points: DataFrame, size: float | str, xy: tuple[str, str] = XY) -> DataFrame:

@@ -9,27 +9,32 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallymap.functions import planar
 from tallymap.functions.columns import is_finite
 from tallymap.operators.ordering import top_per_group
 from tallymap.operators.skew import salted_join
-from tallymap.operators.spatial.grid import CELL, XY, double, in_cells_within, with_cell
+from tallymap.operators.spatial import pyramid
+from tallymap.operators.spatial.grid import (
+    CELL,
+    DISTANCE,
+    OTHER_XY,
+    XY,
+    double,
+    in_cells_within,
+    with_cell,
+)
+from tallymap.session import concurrently
 from tallymap.storage import materialize
 
-MAX_SITES_PER_CELL = 128
-MAX_BROADCAST_ROWS = 200_000
+MAX_SITES_PER_CELL = 256
 
 # With a radius of 1.3 mean spacings, one evenly spread point in 200 has no site in reach.
 _RADIUS_IN_SPACINGS = 1.3
 
-# A box is divided 2**3 ways along each axis, until a double has no more bits to divide by.
-_LEVEL_BITS = 3
-_MAX_DEPTH = 17
-
-_SITE_XY = ("_site_x", "_site_y")
+# A struct that is smallest for the nearest site and, among equally near ones, for the lowest key.
+_BEST = f"min(named_struct('distance', {DISTANCE}, 'site', _site)) AS _best"
 
 
 def nearest_site(points: DataFrame, key: str, sites: DataFrame, site_key: str) -> DataFrame:
@@ -40,115 +45,46 @@ def nearest_site(points: DataFrame, key: str, sites: DataFrame, site_key: str) -
     """
     points = points.where(is_finite(*XY)).select(key, *XY)
     distinct = sites.where(is_finite(*XY)).groupBy(*XY).agg(F.min(site_key))
-    places = materialize(distinct.toDF(*_SITE_XY, "_site"), "sites")
-    extent = places.selectExpr(
-        "count(*) AS n",
-        "min(_site_x) AS xmin",
-        "min(_site_y) AS ymin",
-        "greatest(max(_site_x) - min(_site_x), max(_site_y) - min(_site_y)) AS side",
-        "percentile_approx(_site_x, array(0.25, 0.75), 100) AS x_quartiles",
-        "percentile_approx(_site_y, array(0.25, 0.75), 100) AS y_quartiles",
-    ).first()
-    if not extent.n:
-        nothing = F.lit(None).cast(sites.schema[site_key].dataType)
-        return points.select(key, nothing.alias(site_key), F.lit(None).cast("double").alias("distance"))
-
-    radius = _RADIUS_IN_SPACINGS * _spacing(extent)
-    attempts = materialize(_nearest_within(points, key, places, radius), "nearby-sites")
-    unsettled = attempts.where("_best IS NULL").drop("_best")
-    return (
-        attempts.where("_best IS NOT NULL")
-        .select(key, "_best")
-        .union(_nearest_by_descent(unsettled, key, places, extent, radius))
-        .select(key, F.col("_best.site").alias(site_key), "_best.distance")
+    places = materialize(distinct.toDF(*OTHER_XY, "_site"), "sites")
+    radius = _RADIUS_IN_SPACINGS * _spacing(places)
+    attempts, boxes = concurrently(
+        points.sparkSession,
+        lambda: materialize(_best_in_cell(points, key, places, radius), "nearby-sites"),
+        lambda: pyramid.Pyramid.build(places, leaf_size=radius),
     )
 
-
-def _spacing(extent: Row) -> float:
-    """The usual distance between sites, from quartiles so that stray sites do not distort it."""
-    width, height = (2 * (high - low) for low, high in (extent.x_quartiles, extent.y_quartiles))
-    return math.sqrt(width * height / extent.n) or (width + height or extent.side) / extent.n or 1.0
-
-
-def _match(site: str = "") -> str:
-    """A struct that is smallest for the nearest site and, among those, for the lowest key."""
-    distance = planar.length(f"x - {site}_site_x", f"y - {site}_site_y")
-    return f"named_struct('distance', {distance}, 'site', {site}_site)"
+    settled = F.expr(f"(_best.distance < {double(radius)}) IS TRUE")
+    unsettled = attempts.where(~settled).selectExpr(key, *XY, "_best.distance AS _reach")
+    searched = boxes.around_nearest(unsettled, [key]).groupBy(key).agg(F.expr(_BEST))
+    found = attempts.where(settled).drop(*XY).union(searched) if boxes.n_sites else attempts
+    return found.select(key, F.col("_best.site").alias(site_key), "_best.distance")
 
 
-def _nearest_within(points: DataFrame, key: str, places: DataFrame, radius: float) -> DataFrame:
-    """All points with ``_best``, which is null if no site is in reach or the cell is crowded."""
-    in_reach = in_cells_within(places, radius, radius, _SITE_XY)
-    cells = (
-        top_per_group(in_reach, CELL, ["_site"], MAX_SITES_PER_CELL + 1)
-        .groupBy(*CELL)
-        .agg(F.collect_list(F.struct(*_SITE_XY, "_site")).alias("_sites"))
-        .where(f"size(_sites) <= {MAX_SITES_PER_CELL}")
-    )
-    closest = f"array_min(transform(_sites, _s -> {_match('_s.')}))"
-    best = planar.let("_closest", closest, f"IF(_closest.distance < {double(radius)}, _closest, NULL)")
-    joined = salted_join(with_cell(points, radius), cells.hint("merge"), CELL, "left", spread_by=[key])
-    return joined.selectExpr(key, *XY, f"{best} AS _best")
-
-
-def _nearest_by_descent(points: DataFrame, key: str, places: DataFrame, extent: Row, radius: float) -> DataFrame:
-    leaves, boxes, boxes_per_level = _pyramid(places, extent, radius)
-
-    def into(frontier: DataFrame, children: DataFrame, n_children: int) -> DataFrame:
-        if n_children <= MAX_BROADCAST_ROWS:
-            return frontier.join(F.broadcast(children), list(CELL))
-        return salted_join(materialize(frontier, "frontier"), children, CELL, spread_by=[key], rows_per_part=10_000)
-
-    # The top level has nine boxes along each axis at most.
-    top = boxes.where("_level = 1").agg(F.collect_list("_box")).scalar()
-    frontier = _promising(points.withColumn("_top", top).withColumn("_box", F.explode("_top")), key)
-    for level in range(2, len(boxes_per_level) + 1):
-        frontier = _promising(into(frontier, boxes.where(f"_level = {level}"), boxes_per_level[level]), key)
-    return into(frontier, leaves, extent.n).groupBy(key).agg(F.expr(f"min({_match()}) AS _best"))
+def _spacing(places: DataFrame) -> float:
+    """The usual distance between sites, from quartiles so that stray sites do not distort it."""
+    quartiles = (F.percentile_approx(axis, [0.25, 0.75], 100) for axis in OTHER_XY)
+    n, *ranges = places.agg(F.count("*"), *quartiles).first()
+    if not n:
+        return 1.0
+    width, height = (2 * (high - low) for low, high in ranges)
+    return math.sqrt(width * height / n) or (width + height) / n or 1.0
 
 
-def _pyramid(places: DataFrame, extent: Row, radius: float) -> tuple[DataFrame, DataFrame, dict[int, int]]:
-    """The sites by leaf cell, each level's boxes by parent cell, and the boxes per level.
+def _best_in_cell(points: DataFrame, key: str, places: DataFrame, radius: float) -> DataFrame:
+    """All points with ``_best``, which is their nearest site if it is closer than the radius.
 
-    The pyramid is deepened until no leaf is crowded.
-    """
-    side = extent.side or 1.0
-    from_corner = (f"(_site_x - {double(extent.xmin)})", f"(_site_y - {double(extent.ymin)})")
-    depth = min(max(1, round(math.log2(side / radius) / _LEVEL_BITS)), _MAX_DEPTH)
-    while True:
-        leaves = with_cell(places, side / 2 ** (_LEVEL_BITS * depth), from_corner)
-        ancestors = leaves.withColumn("_level", F.expr(f"explode(sequence(1, {depth}))")).withColumns(
-            {name: F.expr(f"shiftright({name}, {_LEVEL_BITS} * ({depth} - _level))") for name in CELL}
-        )
-        box = """named_struct('column', _cell_x, 'row', _cell_y,
-            'xmin', min(_site_x), 'ymin', min(_site_y), 'xmax', max(_site_x), 'ymax', max(_site_y))"""
-        boxes = materialize(
-            ancestors.groupBy("_level", *CELL)
-            .agg(F.expr(box).alias("_box"), F.count("*").alias("_n_sites"))
-            .withColumns({name: F.shiftright(name, _LEVEL_BITS) for name in CELL}),
-            "site-boxes",
-        )
-        levels = sorted(boxes.groupBy("_level").agg(F.count("*"), F.max("_n_sites")).collect())
-        if levels[-1][2] <= MAX_SITES_PER_CELL or depth == _MAX_DEPTH:
-            return leaves, boxes, {level: n_boxes for level, n_boxes, _ in levels}
-        depth = min(depth + 2, _MAX_DEPTH)
-
-
-def _promising(candidates: DataFrame, key: str) -> DataFrame:
-    """Keep the boxes that are no farther from a point than some site is known to be.
-
-    Every side of a bounding box touches a site. So one lies within reach of the far end of the
-    nearest vertical side, and another within reach of the far end of the nearest horizontal one.
+    Otherwise it is some site not much farther away, or nulls if the cell is empty or crowded.
     """
-    gap = (f"greatest(_box.{axis}min - {axis}, {axis} - _box.{axis}max, 0)" for axis in XY)
-    near_x, near_y, far_x, far_y = (
-        f"{pick}(abs({axis} - _box.{axis}min), abs({axis} - _box.{axis}max))"
-        for pick in ("least", "greatest")
-        for axis in XY
+    in_reach = in_cells_within(places, radius, 2 * radius, OTHER_XY)
+    uncrowded = (
+        top_per_group(in_reach, CELL, ["_site"], MAX_SITES_PER_CELL + 1)
+        .withColumn("_n_sites", F.count("*").over(Window.partitionBy(*CELL)))
+        .where(f"_n_sites <= {MAX_SITES_PER_CELL}")
     )
-    certain = F.expr(f"least({planar.length(near_x, far_y)}, {planar.length(far_x, near_y)})")
+    placed = with_cell(points, 2 * radius)
     return (
-        candidates.withColumn("_certain", F.min(certain).over(Window.partitionBy(key)))
-        .where(f"{planar.length(*gap)} <= _certain")
-        .selectExpr(key, *XY, "_box.column AS _cell_x", "_box.row AS _cell_y")
+        salted_join(placed, uncrowded.hint("merge"), CELL, "left", spread_by=[key])
+        .where(f"{DISTANCE} < {double(radius)} OR coalesce(place, 1) = 1")
+        .groupBy(key, *XY)
+        .agg(F.expr(_BEST))
     )

@@ -1,23 +1,17 @@
-"""Distance joins as equi-joins on grid cells, and counts of close pairs that list no pairs."""
+"""Distance joins as equi-joins on grid cells."""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymap.functions import planar
 from tallymap.functions.columns import is_finite
-from tallymap.functions.splits import uniform
 from tallymap.operators.skew import salted_join
-from tallymap.operators.spatial.grid import CELL, XY, in_cells_within, with_cell
-from tallymap.session import small_table
-from tallymap.storage import materialize
-
-OTHER_XY = ("other_x", "other_y")
+from tallymap.operators.spatial.grid import CELL, OTHER_XY, XY, in_cells_within, with_cell
 
 # Work in a cell grows with the square of its points, so it is divided much sooner than a lookup.
 _POINTS_PER_PART = 500
@@ -41,85 +35,20 @@ def distance_join(
     if not math.isfinite(radius):
         raise ValueError(f"The radius must be finite, not {radius}")
     reach = radius if radius > 0 else 1.0
-    # Spark does not count the copies of the right side, and must not take it for a small table.
+    copies = in_cells_within(right.where(is_finite(*right_xy)), reach, 2 * reach, right_xy)
+    # Spark does not count the copies, and must not take them for a table small enough to broadcast.
     candidates = salted_join(
         with_cell(left.where(is_finite(*left_xy)), 2 * reach, left_xy),
-        in_cells_within(right.where(is_finite(*right_xy)), reach, 2 * reach, right_xy).hint("merge"),
+        copies.hint("merge"),
         CELL,
         spread_by=[*left_xy, *spread_by],
         rows_per_part=_POINTS_PER_PART,
     )
     distance = planar.length(*(f"double({a}) - double({b})" for a, b in zip(left_xy, right_xy)))
-    return candidates.withColumn("distance", F.expr(distance)).where(F.col("distance") < radius).drop(*CELL)
+    measured = candidates.withColumn("distance", F.expr(distance))
+    return measured.where(F.col("distance") < radius).drop(*CELL)
 
 
 def positions(points: DataFrame, *extras: Column) -> DataFrame:
     """Each finite ``x, y`` once, with the number of ``copies`` there. A pile becomes one row."""
     return points.where(is_finite(*XY)).groupBy(*XY).agg(F.count("*").alias("copies"), *extras)
-
-
-def neighbour_counts(points: DataFrame, key: str, radius: float) -> DataFrame:
-    """Per point, ``n_neighbours`` closer than ``radius`` and the ``min_distance`` to one of them.
-
-    Points are paired with distinct positions, so a pile costs as much as its size, not its square.
-    """
-    around = positions(points).toDF(*OTHER_XY, "copies")
-    return (
-        distance_join(points.select(key, *XY), around, radius, spread_by=[key])
-        .groupBy(key)
-        .agg(
-            F.expr("sum(copies) - 1 AS n_neighbours"),
-            F.expr("min(IF(copies > 1 OR x != other_x OR y != other_y, distance, NULL)) AS min_distance"),
-        )
-    )
-
-
-def estimate_pair_counts(points: DataFrame, radii: Sequence[float], probes: int = 5_000) -> DataFrame:
-    """The size of the distance self-join at each radius, to about ``1.3 / sqrt(probes)``.
-
-    Pairs at equal positions are counted exactly. For the rest, about ``probes`` positions per
-    radius have their neighbours counted in the whole table. They are drawn by a hash, in
-    proportion to how crowded their cell is, so a small area that yields many pairs is not missed.
-    """
-    radii = sorted({float(radius) for radius in radii})
-    cell_key = ["radius", *CELL]
-    stored = materialize(positions(points), "positions")
-    gridded = with_cell(stored.withColumn("radius", F.explode(F.lit(radii))), "2 * radius")
-    cells = materialize(
-        gridded.groupBy(*cell_key).agg(F.expr("sum(copies) AS crowd"), F.expr("sum(copies * copies) AS equal")),
-        "cells",
-    )
-    totals = sorted(
-        cells.groupBy("radius")
-        .agg(F.sum("crowd").alias("n"), F.sum("equal").alias("equal"), F.expr("sum(crowd * crowd) AS squares"))
-        .collect()
-    )
-    if not totals:
-        return _pair_counts_table(points, [(radius, 0, 0) for radius in radii])
-
-    # The quotas add up to ``probes`` per radius, which bounds both broadcasts whatever the data.
-    squares = F.create_map(*(F.lit(value) for row in totals for value in (row.radius, row.squares)))
-    chosen_cells = cells.withColumn("quota", probes * F.pow("crowd", 2) / squares[F.col("radius")]).where(
-        uniform(cell_key, "cell") < F.col("quota")
-    )
-    chosen = (
-        gridded.join(F.broadcast(chosen_cells), cell_key)
-        .withColumn("chance", F.expr("least(greatest(quota, 1) * copies / crowd, 1)"))
-        .where(uniform(["radius", *XY], "probe") < F.col("chance"))
-        .selectExpr("radius", "x AS other_x", "y AS other_y", "copies / chance / least(quota, 1) AS weight")
-    )
-    apart = dict(
-        gridded.join(F.broadcast(in_cells_within(chosen, "radius", "2 * radius", OTHER_XY)), cell_key)
-        .where(f"{planar.length('x - other_x', 'y - other_y')} < radius AND (x != other_x OR y != other_y)")
-        .groupBy("radius", "weight")
-        .agg(F.sum("copies").alias("neighbours"))
-        .groupBy("radius")
-        .agg(F.expr("sum(bigint(rint(weight * neighbours)))"))
-        .collect()
-    )
-    estimates = accumulate((row.equal + apart.get(row.radius, 0) for row in totals), max)
-    return _pair_counts_table(points, [(row.radius, row.n, pairs) for row, pairs in zip(totals, estimates)])
-
-
-def _pair_counts_table(points: DataFrame, rows: Sequence[tuple]) -> DataFrame:
-    return small_table(points.sparkSession, rows, "radius double, n_points bigint, estimated_pairs bigint")

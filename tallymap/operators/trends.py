@@ -22,6 +22,8 @@ from tallymap.session import concurrently
 HOT, STABLE, OTHER = 3, 2, 1
 BUCKET_NAMES = {HOT: "Hot", STABLE: "Stable and popular", OTHER: "Everything else"}
 
+_PERIODS_PER_GROUP = 8
+
 
 @dataclass(frozen=True)
 class TrendRule:
@@ -38,13 +40,13 @@ class Period(NamedTuple):
     first: date | None
     last: date | None
 
-    def starts_with(self, days: int) -> Column:
-        """True for rows dated in the first ``days`` days."""
-        return F.datediff("view_date", F.lit(self.first)) < days
+    def starts_with(self, days: int) -> str:
+        """The SQL condition for rows dated in the first ``days`` days."""
+        return f"datediff(view_date, {_date(self.first)}) < {days}"
 
-    def ends_with(self, days: int) -> Column:
-        """True for rows dated in the last ``days`` days."""
-        return F.datediff(F.lit(self.last), "view_date") < days
+    def ends_with(self, days: int) -> str:
+        """The SQL condition for rows dated in the last ``days`` days."""
+        return f"datediff({_date(self.last)}, view_date) < {days}"
 
 
 def period_of(counts: DataFrame) -> Period:
@@ -60,26 +62,14 @@ def period_and_median(counts: DataFrame) -> tuple[Period, int | None]:
     return period, median
 
 
-def mean_views(within: Column | None = None, n_values: str | None = None) -> Column:
-    """Aggregate: the mean view count of the rows ``within`` a window, rounded half to even.
+def mean_views(within: str = "true", n_values: str | None = None) -> str:
+    """The SQL aggregate for the mean views of the rows ``within`` a window, rounded half to even.
 
     For rows that are already sums, ``n_values`` names the number of counts in each.
     """
-
-    def windowed(name: str) -> Column:
-        return F.col(name) if within is None else F.when(within, F.col(name))
-
-    n = F.sum(windowed(n_values)) if n_values else F.count(windowed("view_count"))
-    return F.rint(F.try_divide(F.sum(windowed("view_count")), n)).cast("bigint")
-
-
-def rating(ratio: Column, popular: Column, hot_below: Column | float, stable_below: Column | float) -> Column:
-    """The bucket number. An undefined ratio or an unknown level falls to ``OTHER``."""
-    return (
-        F.when(popular & (ratio < hot_below), HOT)
-        .when(popular & (ratio < stable_below), STABLE)
-        .otherwise(OTHER)
-    )
+    views = f"IF({within}, view_count, NULL)"
+    n = f"sum(IF({within}, {n_values}, NULL))" if n_values else f"count({views})"
+    return f"bigint(rint(try_divide(sum({views}), {n})))"
 
 
 def bucket_name(number: Column) -> Column:
@@ -103,15 +93,20 @@ def indicators(
     The windows are those of the period, the same for all videos. Everything comes from one
     aggregation, in which a video with very many rows is reduced before the shuffle.
     """
-    means = _window_means(period.starts_with(window_days), period.ends_with(window_days), n_values)
-    return _with_ratio(counts.groupBy("video_id").agg(*means, *extras))
+    edges = period.starts_with(window_days), period.ends_with(window_days)
+    means = F.expr(f"struct({_window_means('true', *edges, n_values)})")
+    videos = counts.groupBy("video_id").agg(*extras, means.alias("_means"))
+    return _with_ratio(videos.select("*", "_means.*").drop("_means"))
 
 
 def with_rating(videos: DataFrame, median: Column, rule: TrendRule = TrendRule()) -> DataFrame:
-    """Add ``rating`` to indicators, given the level that a popular video must exceed."""
-    popular = F.col("count_mean") > median
+    """Add ``rating`` to indicators. An undefined ratio or an unknown level falls to ``OTHER``."""
+    popular, ratio = F.col("count_mean") > median, F.col("trend_ratio")
     return videos.withColumn(
-        "rating", rating(F.col("trend_ratio"), popular, rule.hot_below, rule.stable_below)
+        "rating",
+        F.when(popular & (ratio < rule.hot_below), HOT)
+        .when(popular & (ratio < rule.stable_below), STABLE)
+        .otherwise(OTHER),
     )
 
 
@@ -149,40 +144,52 @@ def rolling_buckets(
     The newest period ends on ``last_day`` and each earlier one ``step_days`` before the next.
     A period has its own windows and its own median, and covers the videos with a row in it.
     """
-    age = F.datediff(F.lit(last_day), "view_date")
-    newest = F.greatest(F.floor((age - period_days) / step_days) + 1, F.lit(0))
-    oldest = F.least(F.floor(age / step_days), F.lit(n_periods - 1))
-    covered = counts.where(age.isNotNull() & (newest <= oldest))
-
-    def in_each_period(daily: DataFrame) -> DataFrame:
-        as_of_date = F.date_sub(F.lit(last_day), F.col("_period").cast("int") * step_days)
-        periods = daily.withColumn("_period", F.explode(F.sequence(newest, oldest)))
-        return periods.withColumn("as_of_date", as_of_date)
-
-    frequencies = in_each_period(covered.groupBy("view_date", "view_count").count())
-    medians = lower_median_by(frequencies, ["as_of_date"], "view_count", weight="count")
-
-    # With one row per day a video is small, so it can be copied to its periods within one task.
-    daily = (
-        covered.groupBy("video_id", "view_date")
-        .agg(F.count("view_count").alias("n_values"), F.sum("view_count").alias("view_count"))
-        .repartition("video_id")
-    )
-    days_left = F.datediff("as_of_date", "view_date")
-    means = _window_means(
-        days_left >= period_days - rule.window_days, days_left < rule.window_days, "n_values"
+    # Periods are numbered back from the newest; each row is in a run of consecutive ones.
+    covered = counts.withColumn("_age", F.datediff(F.lit(last_day), "view_date"))
+    newest = f"greatest(floor((_age - {period_days}) / {step_days}) + 1, 0)"
+    oldest = f"least(floor(_age / {step_days}), {n_periods - 1})"
+    covered = covered.where(f"_age IS NOT NULL AND {newest} <= {oldest}")
+
+    frequencies = covered.groupBy("_age", "view_count").count()
+    in_periods = frequencies.withColumn("_period", F.expr(f"explode(sequence({newest}, {oldest}))"))
+    medians = lower_median_by(in_periods, ["_period"], "view_count", weight="count")
+
+    # One group sums several periods side by side, so that a row is copied far less often.
+    width = min(max(n_periods, 1), _PERIODS_PER_GROUP)
+    groups = covered.withColumn(
+        "_group", F.expr(f"explode(sequence({newest} div {width}, {oldest} div {width}))")
+    ).withColumn("_age", F.expr(f"_age - _group * {width * step_days}"))
+
+    def period_in_group(no: int) -> str:
+        end, start = no * step_days, no * step_days + period_days - 1
+        whole, edge = _aged(end, start), rule.window_days - 1
+        means = _window_means(whole, _aged(start - edge, start), _aged(end, end + edge))
+        return f"struct(_group * {width} + {no} AS _period, any({whole}) AS _seen, {means})"
+
+    periods = F.expr(f"array({', '.join(map(period_in_group, range(width)))})")
+    videos = (
+        groups.groupBy("video_id", "_group")
+        .agg(periods.alias("_periods"))
+        .selectExpr("video_id", "inline(_periods)")
+        .where(f"_seen AND _period < {n_periods}")
+        # There is one median per period, so at most one per calendar day.
+        .join(F.broadcast(medians), "_period", "left")
+        .withColumn("as_of_date", F.date_sub(F.lit(last_day), F.expr(f"int(_period * {step_days})")))
     )
-    videos = _with_ratio(in_each_period(daily).groupBy("as_of_date", "video_id").agg(*means))
-    # There is one median per period, so at most one per calendar day.
-    return with_rating(videos.join(F.broadcast(medians), "as_of_date", "left"), F.col("median"), rule)
+    return with_rating(_with_ratio(videos), F.col("median"), rule).drop("_period", "_seen")
+
+
+def _aged(youngest: int, oldest: int) -> str:
+    return f"_age >= {youngest} AND _age <= {oldest}"
+
+
+def _window_means(whole: str, at_start: str, at_end: str, n_values: str | None = None) -> str:
+    windows = {"count_mean": whole, "count_start": at_start, "count_end": at_end}
+    return ", ".join(f"{mean_views(rows, n_values)} AS {name}" for name, rows in windows.items())
 
 
-def _window_means(at_start: Column, at_end: Column, n_values: str | None) -> list[Column]:
-    return [
-        mean_views(None, n_values).alias("count_mean"),
-        mean_views(at_start, n_values).alias("count_start"),
-        mean_views(at_end, n_values).alias("count_end"),
-    ]
+def _date(day: date | None) -> str:
+    return f"DATE '{day}'" if day else "date(NULL)"
 
 
 def _with_ratio(means: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from tallymap.functions.columns import is_finite
 from tallymap.functions.geometry import st_as_text, st_envelope_agg, st_point
 from tallymap.jobs.maps import points_in_polygons
 from tallymap.operators.skew import on_all_cores
-from tallymap.operators.spatial import proximity
+from tallymap.operators.spatial import density, proximity
 from tallymap.operators.spatial.clusters import clusters
 from tallymap.operators.spatial.containment import PolygonIndex, contains_join
 from tallymap.operators.spatial.nearest import nearest_site
@@ -112,7 +112,7 @@ def landmark_point_pairs(spark: SparkSession, data_dir: str, radius: float = RAD
 
 def point_neighbour_counts(spark: SparkSession, data_dir: str, radius: float = RADIUS) -> DataFrame:
     """Local density: how many other points are within the radius of each, and how close they get."""
-    return proximity.neighbour_counts(_points(spark, data_dir), "point_id", radius)
+    return density.neighbour_counts(_points(spark, data_dir), "point_id", radius)
 
 
 def nearest_landmark(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,7 +127,7 @@ def point_clusters(spark: SparkSession, data_dir: str, radius: float = RADIUS) -
 
 def approx_close_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows a distance self-join would give at each of five radii, without running it."""
-    estimates = proximity.estimate_pair_counts(_points(spark, data_dir), ESTIMATED_RADII)
+    estimates = density.estimate_pair_counts(_points(spark, data_dir), ESTIMATED_RADII)
     return estimates.withColumn("radius", F.col("radius").cast("int"))
 
 

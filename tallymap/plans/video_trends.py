@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from itertools import product
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallymap.operators import catalogue, trends
@@ -129,13 +129,13 @@ def trend_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bucket sizes under 27 choices of window length and thresholds, from one aggregation."""
     counts = read_table(spark, data_dir, "video_counts")
     period, median = trends.period_and_median(counts)
-    ratios = [
-        F.try_divide(
-            trends.mean_views(period.starts_with(days)), trends.mean_views(period.ends_with(days))
-        ).alias(f"ratio_{days}")
-        for days in SWEPT_WINDOW_DAYS
-    ]
-    videos = counts.groupBy("video_id").agg((trends.mean_views() > F.lit(median)).alias("popular"), *ratios)
+
+    def ratio(days: int) -> Column:
+        start, end = map(trends.mean_views, (period.starts_with(days), period.ends_with(days)))
+        return F.expr(f"try_divide({start}, {end}) AS ratio_{days}")
+
+    popular = F.expr(trends.mean_views()) > F.lit(median)
+    videos = counts.groupBy("video_id").agg(popular.alias("popular"), *map(ratio, SWEPT_WINDOW_DAYS))
     settings = [
         f"""named_struct(
             'window_days', {days}, 'hot_below', {hot}D, 'stable_below', {stable}D,

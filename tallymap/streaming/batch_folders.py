@@ -102,8 +102,7 @@ class PartitionedTable(BatchFolders):
         return partitions
 
     def _write_files(self, rows: DataFrame, folder: str) -> None:
-        # Rebalancing gives small partitions one file each, and still divides a large one.
-        rows.hint("rebalance", self.column).write.partitionBy(self.column).parquet(folder)
+        rows.write.partitionBy(self.column).parquet(folder)
 
     def _scan(self, folders: dict[str, list[str]]) -> DataFrame:
         parts = (

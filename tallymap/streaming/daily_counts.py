@@ -19,10 +19,10 @@ from tallymap.streaming.job import StreamingJob
 
 
 class DailyCounts:
-    """The report that counts for each video and day. A delivery rewrites only its own days."""
+    """The report that counts for each video and day. A delivery rewrites only its own weeks."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.table = PartitionedTable(spark, folder, SCHEMAS["video_counts"], "view_date")
+        self.table = PartitionedTable(spark, folder, f"{SCHEMAS['video_counts']}, week int", "week")
 
     def read(self) -> DataFrame:
         """The current rows."""
@@ -39,13 +39,14 @@ class DailyCounts:
         """
         batch_id = self.next_batch_id() if batch_id is None else batch_id
         reports = delivery.where("view_date IS NOT NULL AND view_count IS NOT NULL")
-        days = [row.view_date for row in reports.select("view_date").distinct().collect()]
-        stored = self.table.read(before=batch_id).where(F.col("view_date").isin(days))
+        reports = reports.withColumn("week", F.expr("int(floor(unix_date(view_date) / 7))"))
+        weeks = dict(reports.select("view_date", "week").distinct().collect())
+        stored = self.table.read(before=batch_id).where(F.col("week").isin(set(weeks.values())))
         candidates = stored.union(reports.select(*stored.columns))
         newest_first = [F.desc("received_at"), F.desc("view_count")]
         winners = top_per_group(candidates, ["video_id", "view_date"], newest_first, 1)
         self.table.write(winners, batch_id)
-        return days
+        return sorted(weeks)
 
 
 class NightlyTrends:

@@ -60,8 +60,8 @@ class TrendRatings(StreamingJob):
             batch.selectExpr("video_id", "view_date", "1", "nvl2(view_count, 1, 0)", "view_count")
         )
         period, days = trends.period_of(rows), self.rule.window_days
-        window_day = F.when(period.starts_with(days) | period.ends_with(days), F.col("view_date"))
-        sums = rows.groupBy("video_id", window_day.alias("view_date")).agg(
+        window_day = f"IF({period.starts_with(days)} OR {period.ends_with(days)}, view_date, NULL)"
+        sums = rows.groupBy("video_id", F.expr(window_day).alias("view_date")).agg(
             *(F.sum(name).alias(name) for name in ("n_rows", "n_values", "view_count"))
         )
         self.sums.write(sums, batch_id)

@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 from tallymap.functions import geometry
 from tallymap.operators import graphs
 from tallymap.operators.skew import SALT
-from tallymap.operators.spatial import nearest, proximity
-from tallymap.operators.spatial.clusters import clusters
+from tallymap.operators.spatial import clusters, density, nearest, proximity, pyramid
 from tallymap.operators.spatial.containment import PolygonIndex, contains_join
 from tallymap.plans import maps, maps_sql
 from tallymap.session import small_table
@@ -164,15 +163,18 @@ MAPS = {
 }
 
 
-@pytest.mark.parametrize("name", MAPS)
-def test_neighbour_counts(spark, name):
+@pytest.mark.parametrize(
+    ("name", "crowded"), [*((name, 10_000) for name in MAPS), ("clumped", 50), ("piled", 2)]
+)
+def test_neighbour_counts(spark, monkeypatch, name, crowded):
+    monkeypatch.setattr(density, "CROWDED_CELL", crowded)
     gaps = brute_force.distances(MAPS[name], MAPS[name])
     np.fill_diagonal(gaps, np.inf)
     expected = [
         (no, int((row < 2).sum()), float(row.min()) if row.min() < 2 else None)
         for no, row in enumerate(gaps)
     ]
-    assert_same_rows(proximity.neighbour_counts(point_table(spark, MAPS[name]), "id", 2), expected)
+    assert_same_rows(density.neighbour_counts(point_table(spark, MAPS[name]), "id", 2), expected)
 
 
 @pytest.mark.parametrize(("name", "radius"), [*((name, 2) for name in MAPS), ("even", 2.9)])
@@ -183,7 +185,21 @@ def test_clusters(spark, set_option, name, radius):
     lowest = brute_force.components(range(len(MAPS[name])), links)
     sizes = Counter(lowest.values())
     expected = [(no, cluster, sizes[cluster]) for no, cluster in lowest.items()]
-    assert_same_rows(clusters(point_table(spark, MAPS[name]), "id", radius), expected)
+    assert_same_rows(clusters.clusters(point_table(spark, MAPS[name]), "id", radius), expected)
+
+
+def test_clusters_find_the_one_link_that_a_crowded_cell_has(spark):
+    def crowd(x, y):
+        return [(x + dx, y + dy) for dx, dy in scattered(x, 3_000, 0.01, 2**-20)]
+
+    linked = [*crowd(0.1, 0.5), (0.9, 0.5), *crowd(2.99, 0.5), (2.8, 0.5), (0.9, 2.49)]
+    apart = [*crowd(5.5, 0.5), (5.5, 0.5), (5.5, 0.5)]
+    found = clusters.clusters(point_table(spark, [*linked, *apart, (-1.95, 0.5)]), "id", 2)
+    sizes = {0: len(linked), len(linked): len(apart), len(linked) + len(apart): 1}
+    assert_same_rows(
+        found.groupBy("cluster_id", "cluster_size").count(),
+        [(cluster, size, size) for cluster, size in sizes.items()],
+    )
 
 
 def test_a_graph_too_large_for_one_task_is_shrunk_first(spark):
@@ -196,7 +212,7 @@ def test_a_graph_too_large_for_one_task_is_shrunk_first(spark):
 
 @pytest.mark.parametrize(("name", "max_broadcast"), [*((name, 10**5) for name in MAPS), ("even", 0)])
 def test_the_nearest_site_is_found_at_any_distance(spark, monkeypatch, name, max_broadcast):
-    monkeypatch.setattr(nearest, "MAX_BROADCAST_ROWS", max_broadcast)
+    monkeypatch.setattr(pyramid, "MAX_BROADCAST_ROWS", max_broadcast)
     points = scattered(7, 500, 120, 0.5) + scattered(8, 30, 1e7) + scattered(9, 30, 0.02, 2**-21)
     sites = point_table(spark, MAPS[name], "site, x, y")
     found = nearest.nearest_site(point_table(spark, points), "id", sites, "site")
@@ -215,7 +231,7 @@ def test_pair_counts_are_estimated_within_a_tenth_despite_a_small_dense_clump(sp
     points = point_table(spark, scattered(1, 40_000, 900) + scattered(2, 300, 1, 2**-12) + [(5, 5)] * 99)
     pairs = proximity.distance_join(points, points.toDF("other_id", *proximity.OTHER_XY), 16)
     exact = pairs.agg(*(F.count_if(F.col("distance") < radius) for radius in (1, 4, 16))).first()
-    estimates = tuples(proximity.estimate_pair_counts(points, [1, 4, 16]))
+    estimates = tuples(density.estimate_pair_counts(points, [1, 4, 16]))
     assert [row[:2] for row in estimates] == [(1, 40_399), (4, 40_399), (16, 40_399)]
     assert [row[2] for row in estimates] == pytest.approx(list(exact), rel=0.1)
-    assert estimates == tuples(proximity.estimate_pair_counts(points.repartition(3), [16, 4, 1]))
+    assert estimates == tuples(density.estimate_pair_counts(points.repartition(3), [16, 4, 1]))

@@ -95,16 +95,14 @@ def test_snapshots_before_the_last_two_are_reported_as_unused(spark, tmp_path):
     assert table.unused_folders() == [table.batches()[8]]
 
 
-def test_a_delivery_rewrites_only_the_days_it_touches(spark, tmp_path):
+def test_a_delivery_rewrites_only_the_weeks_it_touches(spark, tmp_path):
     counts = DailyCounts(spark, str(tmp_path))
-    first = [(1, 5, day(0), moment(1)), (1, 6, day(1), moment(1)), (2, 7, day(1), moment(1))]
-    for rows in (first, [(1, 4, day(1), moment(2)), (1, None, day(0), moment(2))], []):
+    first = [(1, 5, day(0), moment(1)), (1, 6, day(9), moment(1)), (2, 7, day(10), moment(1))]
+    for rows in (first, [(1, 4, day(9), moment(2)), (1, None, day(0), moment(2))], []):
         counts.merge(small_table(spark, rows, SCHEMAS["video_counts"]))
     assert sorted(row.view_count for row in counts.read().collect()) == [4, 5, 7]
-    assert Counter(path.name for path in tmp_path.glob("*/view_date=*")) == {
-        f"view_date={day(0)}": 1,
-        f"view_date={day(1)}": 2,
-    }
+    versions = Counter(path.name for path in tmp_path.glob("*/week=*"))
+    assert [versions[week] for week in sorted(versions)] == [1, 2]
 
 
 def test_nightly_trends_survive_a_stop_and_a_repeated_delivery(spark, tmp_path, monkeypatch):
