@@ -29,8 +29,9 @@ def _bracketed_list(item: str) -> str:
 
 _VERTEX_TEXT = rf"\s*+({NUMBER})\s++({NUMBER})\s*+"
 _POLYGON_TEXT = _bracketed_list(_bracketed_list(_VERTEX_TEXT))
+_MULTIPOLYGON_TEXT = _bracketed_list(_POLYGON_TEXT)
 POINT_WKT = rf"(?i)\A\s*+POINT\s*+\({_VERTEX_TEXT}\)\s*+\z"
-POLYGON_WKT = rf"(?i)\A\s*+(?:POLYGON{_POLYGON_TEXT}|MULTIPOLYGON{_bracketed_list(_POLYGON_TEXT)})\z"
+POLYGON_WKT = rf"(?i)\A\s*+(?:POLYGON{_POLYGON_TEXT}|MULTIPOLYGON{_MULTIPOLYGON_TEXT})\z"
 
 
 def let(name: str, value: str, body: str) -> str:
@@ -59,7 +60,8 @@ def rectangle(xmin: str, ymin: str, xmax: str, ymax: str) -> str:
 
 def envelope_aggregate(geometry: str) -> str:
     """Aggregate: the rectangle around all geometries of a group; null if it has none."""
-    return rectangle(*(f"{end}(({geometry}).{axis}{end})" for end in ("min", "max") for axis in "xy"))
+    ends = (f"{end}(({geometry}).{axis}{end})" for end in ("min", "max") for axis in "xy")
+    return rectangle(*ends)
 
 
 def point_coordinate(text: str, position: int) -> str:
@@ -80,7 +82,8 @@ def from_wkt(text: str) -> str:
     kind = f"upper(regexp_extract({text}, '[A-Za-z]+', 0))"
     area = let("_polygons", polygons, f"IF({closed}, {area_geometry(kind, '_polygons')}, NULL)")
     position = f"array({point_coordinate(text, 1)}, {point_coordinate(text, 2)})"
-    return f"IF({text} RLIKE r'{POLYGON_WKT}', {area}, {let('_xy', position, point('_xy[0]', '_xy[1]'))})"
+    spot = let("_xy", position, point("_xy[0]", "_xy[1]"))
+    return f"IF({text} RLIKE r'{POLYGON_WKT}', {area}, {spot})"
 
 
 def to_wkt(geometry: str) -> str:
@@ -90,7 +93,7 @@ def to_wkt(geometry: str) -> str:
         return f"'(' || array_join(transform({items}, {name} -> {item_text}), ', ') || ')'"
 
     def polygon(rings: str) -> str:
-        return bracketed(rings, "_ring", bracketed("_ring", "_vertex", "_vertex.x || ' ' || _vertex.y"))
+        return bracketed(rings, "_ring", bracketed("_ring", "_v", "_v.x || ' ' || _v.y"))
 
     polygons = f"{geometry}.polygons"
     return f"""{geometry}.kind || ' ' || CASE {geometry}.kind
@@ -173,7 +176,8 @@ def nested_rings(rings: str, areas: str) -> str:
         {rings}[_hole], {ON_BOUNDARY}, (_seen, _v) -> IF(_seen = {ON_BOUNDARY}, {vertex}, _seen))"""
     smallest = f"""array_min(transform(filter(_shells, _shell -> {encloses}),
         _shell -> named_struct('area', -{areas}[_shell], 'shell', _shell))).shell"""
-    owners = f"transform({numbers}, _hole -> IF({areas}[_hole] < 0, NULL, coalesce({smallest}, _shells[0])))"
+    owners = f"""transform({numbers},
+        _hole -> IF({areas}[_hole] < 0, NULL, coalesce({smallest}, _shells[0])))"""
     polygons = f"""transform(_shells, _shell ->
         array({rings}[_shell]) || filter({rings}, (_other, _no) -> _owners[_no] = _shell))"""
     return let(
@@ -184,13 +188,14 @@ def nested_rings(rings: str, areas: str) -> str:
 
 
 def _along(ring: str, value: str) -> str:
-    """A value for each step of a ring, ``_from`` one vertex ``_to`` the next and back to the start."""
+    """A value for each step ``_from`` one vertex ``_to`` the next, and back to the first."""
     following = f"slice({ring}, 2, size({ring})) || slice({ring}, 1, 1)"
     return f"zip_with({ring}, {following}, (_from, _to) -> {value})"
 
 
 def _geometry(kind: str, polygons: str, xmin: str, ymin: str, xmax: str, ymax: str) -> str:
-    finite = " AND ".join(f"abs({end}) < double('inf')" for end in dict.fromkeys([xmin, ymin, xmax, ymax]))
+    ends = dict.fromkeys([xmin, ymin, xmax, ymax])
+    finite = " AND ".join(f"abs({end}) < double('inf')" for end in ends)
     fields = f"""'kind', {kind}, 'polygons', {polygons},
         'xmin', {xmin}, 'ymin', {ymin}, 'xmax', {xmax}, 'ymax', {ymax}"""
     return f"IF({finite}, CAST(named_struct({fields}) AS {GEOMETRY}), NULL)"

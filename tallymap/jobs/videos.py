@@ -57,7 +57,7 @@ def recommend_videos(
     concurrently(
         spark,
         lambda: _write_daily_tables(output, counts, videos),
-        lambda: _write_ranking(output, videos),
+        lambda: output.add_table("ranking", catalogue.ranking(catalogue.audience_scores(videos))),
         lambda: _report_profiles(output, counts.drop("is_test"), features, videos),
     )
     return output
@@ -79,18 +79,6 @@ def _write_daily_tables(output: JobOutput, counts: DataFrame, videos: DataFrame)
     output.add_reports(test_error=residuals.agg(*metrics.error_summary(F.col("residual"))))
 
 
-def _write_ranking(output: JobOutput, videos: DataFrame) -> None:
-    # With one user, all test rows of a video get the same prediction, which is thus their mean.
-    scored = videos.select(
-        "video_id",
-        *catalogue.FEATURES,
-        F.col("prediction").alias("mean_prediction"),
-        "mean_views",
-        trends.bucket_name(F.rint("prediction")).alias("bucket"),
-    )
-    output.add_table("ranking", catalogue.ranking(scored))
-
-
 def _report_profiles(
     output: JobOutput, counts: DataFrame, features: DataFrame, videos: DataFrame
 ) -> None:

@@ -30,7 +30,7 @@ def described_videos(
     *extras: Column,
     rule: trends.TrendRule = trends.TrendRule(),
 ) -> DataFrame:
-    """Every counted video with its trend bucket, its features, if any, and its age when last seen."""
+    """Every counted video with its trend bucket, any features, and its age when last seen."""
     rated = trends.buckets(
         counts,
         F.count("view_count").alias("n_values"),
@@ -46,9 +46,10 @@ def described_videos(
 
 
 def attach(counts: DataFrame, per_video: DataFrame) -> DataFrame:
-    """Every daily row with the constant ``user_id`` and its video's columns, null if it has none."""
+    """Every daily row with the constant ``user_id`` and its video's columns, if it has any."""
     daily = counts.drop("received_at").withColumn("user_id", F.lit(AUDIENCE_USER_ID))
-    return salted_join(daily, per_video, ["video_id"], "left", spread_by=["view_date", "view_count"])
+    varying = ["view_date", "view_count"]
+    return salted_join(daily, per_video, ["video_id"], "left", spread_by=varying)
 
 
 def master_table(counts: DataFrame, videos: DataFrame, *extras: str) -> DataFrame:
@@ -59,18 +60,22 @@ def master_table(counts: DataFrame, videos: DataFrame, *extras: str) -> DataFram
 
 def column_statistics(counts: DataFrame, features: DataFrame) -> DataFrame:
     """Statistics of the counts, of the features, and of the counts with features attached."""
-    return _profile_relations(profiling.describe, counts, ["view_count", "view_date"], features, FEATURES)
+    measures = ["view_count", "view_date"]
+    return _profile_relations(profiling.describe, counts, measures, features, FEATURES)
 
 
 def null_audit(counts: DataFrame, features: DataFrame) -> DataFrame:
     """Nulls per column before and after attaching features; new ones reveal unmatched videos."""
-    return _profile_relations(profiling.null_counts, counts, counts.columns, features, features.columns)
+    return _profile_relations(
+        profiling.null_counts, counts, counts.columns, features, features.columns
+    )
 
 
 def bucket_sizes(videos: DataFrame) -> DataFrame:
     """Videos, daily rows and views in each of the three buckets, empty ones included."""
     sizes = videos.selectExpr("rating", "1 AS n_videos", "n_rows", "total_views")
-    zeros = small_table(videos.sparkSession, [[number] for number in trends.BUCKET_NAMES], "rating int")
+    ratings = [[number] for number in trends.BUCKET_NAMES]
+    zeros = small_table(videos.sparkSession, ratings, "rating int")
     return (
         sizes.union(zeros.selectExpr("rating", "0", "0", "0"))
         .groupBy("rating")
@@ -80,17 +85,29 @@ def bucket_sizes(videos: DataFrame) -> DataFrame:
 
 def bucket_statistics(videos: DataFrame, rating: int = trends.HOT) -> DataFrame:
     """Statistics of views, length and age over the daily rows of one bucket."""
-    sums = ["'view_count', n_values, double(total_views), squared_views, min_views, max_views"]
-    sums += [
-        f"'{name}', nvl2({name}, n_rows, 0), double({name}) * n_rows, pow({name}, 2) * n_rows, {name}, {name}"
-        for name in ("video_length", "days_to_last_seen")
-    ]
+
+    def sums(name: str, n: str, total: str, squares: str, low: str, high: str) -> Column:
+        return F.expr(
+            f"""struct('{name}' AS column_name, {n} AS n, double({total}) AS total,
+            {squares} AS squares, {low} AS low, {high} AS high)"""
+        )
+
+    def on_every_row(name: str) -> Column:
+        total, squares = f"double({name}) * n_rows", f"pow({name}, 2) * n_rows"
+        return sums(name, f"nvl2({name}, n_rows, 0)", total, squares, name, name)
+
+    columns = F.array(
+        sums("view_count", "n_values", "total_views", "squared_views", "min_views", "max_views"),
+        on_every_row("video_length"),
+        on_every_row("days_to_last_seen"),
+    )
     # A row of nulls keeps all three columns in the report when the bucket is empty.
     blank = small_table(videos.sparkSession, [[0]], "n_values bigint")
-    members = videos.where(F.col("rating") == rating).unionByName(blank, allowMissingColumns=True)
     n, total = F.sum("n"), F.sum("total")
     return (
-        members.selectExpr(f"stack(3, {', '.join(sums)}) AS (column_name, n, total, squares, low, high)")
+        videos.where(F.col("rating") == rating)
+        .unionByName(blank, allowMissingColumns=True)
+        .select(F.inline(columns))
         .groupBy("column_name")
         .agg(
             n.alias("n_values"),
@@ -146,6 +163,18 @@ def with_audience_prediction(videos: DataFrame) -> DataFrame:
     return videos.withColumn("prediction", F.when(F.expr("n_train > 0 AND n_test > 0"), prediction))
 
 
+def audience_scores(predicted: DataFrame) -> DataFrame:
+    """The videos that lack no value, with features, both means and their prediction's label."""
+    # With one user, all test rows of a video get the same prediction, which is thus their mean.
+    return predicted.select(
+        "video_id",
+        *FEATURES,
+        F.col("prediction").alias("mean_prediction"),
+        "mean_views",
+        trends.bucket_name(F.rint("prediction")).alias("bucket"),
+    ).dropna()
+
+
 def ranking(scored: DataFrame) -> DataFrame:
     """Number the videos that lack no value from 1, highest ``mean_prediction`` first."""
     return number_rows(scored.dropna(), [F.desc("mean_prediction"), "video_id"])

@@ -15,7 +15,9 @@ from tallymap.storage import materialize
 MAX_EDGES_IN_ONE_TASK = 2_000_000
 
 
-def connected_components(edges: DataFrame, max_edges_in_one_task: int = MAX_EDGES_IN_ONE_TASK) -> DataFrame:
+def connected_components(
+    edges: DataFrame, max_edges_in_one_task: int = MAX_EDGES_IN_ONE_TASK
+) -> DataFrame:
     """Each ``node`` of the edges ``a, b`` with its ``component``, the lowest node connected to it.
 
     While the graph is large, every node merges into the neighbour with the lowest hash. Whatever
@@ -28,9 +30,8 @@ def connected_components(edges: DataFrame, max_edges_in_one_task: int = MAX_EDGE
     while edges.count() > max_edges_in_one_task:
         merges.append(materialize(_leaders(edges, seed=len(merges)), "leaders"))
         merged = _renamed(materialize(_renamed(edges, "a", merges[-1]), "edges"), "b", merges[-1])
-        edges = materialize(
-            merged.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct(), "edges"
-        )
+        ordered = merged.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
+        edges = materialize(ordered.distinct(), "edges")
     solved = edges.coalesce(1).mapInArrow(_solve, "node bigint, component bigint")
     if not merges:
         return solved
@@ -55,7 +56,8 @@ def lowest_connected(a: np.ndarray, b: np.ndarray, n_nodes: int) -> np.ndarray:
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     """Each node with whichever of its neighbours and itself has the lowest hash."""
     choices = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, choice)")
-    return choices.groupBy("node").agg(F.expr(f"min_by(choice, xxhash64({seed}, choice)) AS component"))
+    leader = F.min_by("choice", F.xxhash64(F.lit(seed), "choice"))
+    return choices.groupBy("node").agg(leader.alias("component"))
 
 
 def _renamed(rows: DataFrame, column: str, names: DataFrame) -> DataFrame:

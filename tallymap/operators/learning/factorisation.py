@@ -10,6 +10,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import batched
 from statistics import fmean
 
 import numpy as np
@@ -78,9 +79,10 @@ class Trainer:
 
     MLlib does the work, on ids that are numbered for it. Where there are too many of them, or
     one has too many pairs for a task, the same equations are solved by aggregation instead.
+    A trainer that is ``reused`` stores the numbered pairs.
     """
 
-    def __init__(self, pairs: DataFrame):
+    def __init__(self, pairs: DataFrame, reused: bool = False):
         self._pairs = pairs
         ends = pairs.selectExpr("stack(2, 'user', user_id, 'video', video_id) AS (side, entity_id)")
         counted = ends.groupBy("side", "entity_id").agg(F.count("*").alias("n_pairs"))
@@ -91,7 +93,8 @@ class Trainer:
         self._numbered = None
         if 0 < self._n_ids <= MAX_MLLIB_IDS and most_pairs <= MAX_PAIRS_PER_BLOCK:
             ids = (_one_side(self._entities, side, f"int(id) AS {side}") for side in SIDES)
-            self._numbered = join_users_and_videos(pairs, *ids, "inner")
+            numbered = join_users_and_videos(pairs, *ids, "inner").select(*SIDES, "rating")
+            self._numbered = materialize(numbered, "numbered-pairs") if reused else numbered
 
     def fit(self, setting: AlsSetting = AlsSetting()) -> Factors:
         """The vectors of all users and videos. Users are solved last."""
@@ -150,18 +153,17 @@ def cross_validate(
 ) -> dict[AlsSetting, float | None]:
     """Each setting's mean held-out RMSE over the same random folds; None if nothing is scorable."""
     spark, fold = pairs.sparkSession, splits.fold(PAIR, folds)
+    preparations = (partial(Trainer, pairs.where(fold != no), reused=True) for no in range(folds))
+    trainers = concurrently(spark, *preparations)
 
-    def errors_on(held_out: int) -> list[float | None]:
-        trainer, validation = Trainer(pairs.where(fold != held_out)), pairs.where(fold == held_out)
+    def error_of(setting: AlsSetting, held_out: int) -> float | None:
+        model = trainers[held_out].fit(setting)
+        predicted = model.predict(pairs.where(fold == held_out), drop_cold=True)
+        return predicted.agg(metrics.rmse(F.expr("prediction - rating"))).first()[0]
 
-        def error_of(setting: AlsSetting) -> float | None:
-            predicted = trainer.fit(setting).predict(validation, drop_cold=True)
-            return predicted.agg(metrics.rmse(F.expr("prediction - rating"))).first()[0]
-
-        return concurrently(spark, *(partial(error_of, setting) for setting in settings))
-
-    by_fold = concurrently(spark, *(partial(errors_on, no) for no in range(folds)))
-    scored = ([error for error in errors if error is not None] for errors in zip(*by_fold))
+    trials = (partial(error_of, setting, no) for setting in settings for no in range(folds))
+    by_setting = batched(concurrently(spark, *trials), folds)
+    scored = ([error for error in errors if error is not None] for errors in by_setting)
     return {setting: fmean(errors) if errors else None for setting, errors in zip(settings, scored)}
 
 

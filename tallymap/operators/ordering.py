@@ -69,9 +69,8 @@ def running_totals(
             *(F.sum(a).over(group).alias(f"{a}_total") for a in amounts),
         )
     )
-    so_far = (
-        Window.partitionBy("_group", "_slice").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    )
+    in_slice = Window.partitionBy("_group", "_slice").orderBy(order)
+    so_far = in_slice.rowsBetween(Window.unboundedPreceding, 0)
     return sliced.join(offsets, ["_group", "_slice"]).select(
         *rows.columns,
         *((F.col(f"{a}_before") + F.sum(a).over(so_far)).alias(f"{a}_so_far") for a in amounts),

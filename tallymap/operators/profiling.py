@@ -75,10 +75,8 @@ def value_counts(rows: DataFrame, columns: Sequence[str], *measures: Column) ->
 
     There is one row per ``column_name`` and ``category``, the value as text. Null is a category.
     """
-    categories = [
-        F.struct(F.lit(name).alias("column_name"), F.col(quoted(name)).cast("string").alias("category"))
-        for name in columns
-    ]
+    texts = {name: F.col(quoted(name)).cast("string").alias("category") for name in columns}
+    categories = (F.struct(F.lit(name).alias("column_name"), text) for name, text in texts.items())
     return (
         rows.withColumn("_value", F.explode(F.array(*categories)))
         .groupBy("_value.column_name", "_value.category")
@@ -87,7 +85,7 @@ def value_counts(rows: DataFrame, columns: Sequence[str], *measures: Column) ->
 
 
 def with_share(counted: DataFrame, amount: str, name: str) -> DataFrame:
-    """Add to the result of :func:`value_counts` each category's share of its column's ``amount``."""
+    """Add to :func:`value_counts` rows each category's share of its column's ``amount``."""
     counted = materialize(counted, "categories")
     totals = counted.groupBy("column_name").agg(F.sum(amount).alias(name))
     # There is one total per column, whereas a free-text column can have any number of categories.

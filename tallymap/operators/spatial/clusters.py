@@ -83,10 +83,11 @@ def _links(places: DataFrame, radius: float, side: float) -> DataFrame:
 
     The link of a cell to itself carries its ``n_points``.
     """
+    in_order = "IF(corner_x = other_corner_x, corner_y <= other_corner_y, x < other_x)"
     return (
         distance_join(places, places.select(*XY).toDF(*OTHER_XY), radius)
         .withColumns(_corners(_OTHER_CORNER, OTHER_XY, side))
-        .where("IF(corner_x = other_corner_x, corner_y <= other_corner_y, corner_x < other_corner_x)")
+        .where(in_order)
         .groupBy(*_LINK)
         .agg(
             F.min("lowest").alias("lowest"),

@@ -32,6 +32,8 @@ _POINTS_PER_PART = 25_000
 
 _PIECE_KEY = ("_cell_size", *CELL)
 _PIECE_SHAPE = ("_box", "_edges", "_exits", "_beyond")
+_LEFT, _BOTTOM = (f"{number} * _cell_size" for number in CELL)
+_RIGHT, _TOP = (f"({number} + 1) * _cell_size" for number in CELL)
 
 
 class _Grid(NamedTuple):
@@ -74,7 +76,7 @@ class PolygonIndex:
             f"IF({_in_box(xy, *grid.box)}, {double(grid.cell_size)}, NULL)" for grid in self.grids
         )
         on_grids = points.withColumn("_cell_size", F.expr(f"explode(array({sizes}))"))
-        # Spark does not see how many pieces a polygon has, and must not take them for a small table.
+        # Spark does not count the pieces, and must not take them for a table to broadcast.
         candidates = salted_join(
             with_cell(on_grids.where("_cell_size IS NOT NULL"), "_cell_size", xy),
             self.pieces.hint("merge"),
@@ -119,15 +121,12 @@ def _width_bits(shape: str) -> str:
 
 def _choose_grids(polygons: DataFrame, shape: str) -> list[_Grid]:
     """Derive the grids from a histogram of widths, which has one row per binary exponent."""
-    classes = sorted(
-        polygons.selectExpr(f"{_width_bits(shape)} AS bits", f"{shape} AS shape")
-        .groupBy("bits")
-        .agg(F.count("*"), F.min("shape.xmin"), F.min("shape.ymin"), F.max("shape.xmax"), F.max("shape.ymax"))
-        .collect()
-    )
+    box = (f"{end}({shape}.{axis}{end})" for end in ("min", "max") for axis in XY)
+    by_width = polygons.groupBy(F.expr(_width_bits(shape)).alias("bits"))
+    classes = sorted(by_width.agg(F.count("*").alias("n"), *map(F.expr, box)).collect())
     if not classes:
         return [_Grid(1.0, 0, (0.0, 0.0, 0.0, 0.0))]
-    so_far = list(accumulate(row[1] for row in classes))
+    so_far = list(accumulate(row.n for row in classes))
     median_bits = next(row.bits for row, n in zip(classes, so_far) if 2 * n >= so_far[-1])
 
     def cell_bits(row) -> int:
@@ -142,38 +141,40 @@ def _choose_grids(polygons: DataFrame, shape: str) -> list[_Grid]:
 
 
 def _cut(polygons: DataFrame, shape: str, grids: Sequence[_Grid]) -> DataFrame:
-    """One row per polygon and cell in which a point can be inside it or on its boundary.
-
-    A ray from a point to the right crosses the piece's ``_edges`` and then edges wholly to the
-    right of the cell. Those are summed up: ``_beyond`` is their effect at the cell's bottom, and
-    it flips at each height in ``_exits``, where a chain of them ends by entering the cell.
-    """
+    """One row per polygon and cell in which a point can be inside it or on its boundary."""
 
     def cells(axis: str) -> str:
         ends = (f"floor({shape}.{axis}{end} / _cell_size)" for end in ("min", "max"))
         return f"explode(sequence({', '.join(ends)}))"
 
-    size = " ".join(
-        f"WHEN {_width_bits(shape)} <= {grid.max_width_bits} THEN {double(grid.cell_size)}" for grid in grids
-    )
-    left, bottom = (f"{name} * _cell_size" for name in CELL)
-    right, top = (f"({name} + 1) * _cell_size" for name in CELL)
-    in_strip = f"filter(_outline, _e -> _e.y2 >= {bottom} AND _e.y1 < {top})"
-    in_cell = f"filter(_strip, _e -> greatest(_e.x1, _e.x2) >= {left} AND least(_e.x1, _e.x2) <= {right})"
-    exits = f"""filter(
-        transform(_near, _e -> CASE WHEN _e.x1 > {right} THEN _e.y1 WHEN _e.x2 > {right} THEN _e.y2 END),
-        _height -> _height > {bottom})"""
-    beyond = f"""aggregate(_strip, {planar.OUTSIDE}, (_side, _e) -> IF(
-        least(_e.x1, _e.x2) > {right} AND (_e.y1 > {bottom}) != (_e.y2 > {bottom}), -_side, _side))"""
-    piece = planar.let("_near", in_cell, f"named_struct('_edges', _near, '_exits', {exits}, '_beyond', {beyond})")
+    width = _width_bits(shape)
+    sizes = (f"WHEN {width} <= {g.max_width_bits} THEN {double(g.cell_size)}" for g in grids)
+    strip = f"filter(_outline, _e -> _e.y2 >= {_BOTTOM} AND _e.y1 < {_TOP})"
     return (
-        polygons.withColumn("_cell_size", F.expr(f"CASE {size} END"))
+        polygons.withColumn("_cell_size", F.expr(f"CASE {' '.join(sizes)} END"))
         .withColumn("_box", F.expr(shape).dropFields("kind", "polygons"))
         .withColumn("_outline", F.expr(planar.edges(f"flatten({shape}.polygons)")))
         .withColumn("_cell_y", F.expr(cells("y")))
-        .withColumn("_strip", F.expr(in_strip))
+        .withColumn("_strip", F.expr(strip))
         .withColumn("_cell_x", F.expr(cells("x")))
-        .selectExpr("*", f"inline(array({piece}))")
+        .selectExpr("*", f"inline(array({_piece('_strip')}))")
         .where(f"size(_edges) > 0 OR _beyond = {planar.INSIDE}")
         .drop("_outline", "_strip")
     )
+
+
+def _piece(strip: str) -> str:
+    """What one cell needs to know of the edges in its row of cells.
+
+    A ray from a point to the right crosses the piece's ``_edges`` and then edges wholly to the
+    right of the cell. Those are summed up: ``_beyond`` is their effect at the cell's bottom, and
+    it flips at each height in ``_exits``, where a chain of them ends by entering the cell.
+    """
+    near = f"""filter({strip},
+        _e -> greatest(_e.x1, _e.x2) >= {_LEFT} AND least(_e.x1, _e.x2) <= {_RIGHT})"""
+    right_end = f"CASE WHEN _e.x1 > {_RIGHT} THEN _e.y1 WHEN _e.x2 > {_RIGHT} THEN _e.y2 END"
+    exits = f"filter(transform(_near, _e -> {right_end}), _height -> _height > {_BOTTOM})"
+    crossed = f"least(_e.x1, _e.x2) > {_RIGHT} AND _e.y1 <= {_BOTTOM} AND _e.y2 > {_BOTTOM}"
+    beyond = f"aggregate({strip}, {planar.OUTSIDE}, (_side, _e) -> IF({crossed}, -_side, _side))"
+    piece = f"named_struct('_edges', _near, '_exits', {exits}, '_beyond', {beyond})"
+    return planar.let("_near", near, piece)

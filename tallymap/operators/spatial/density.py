@@ -118,8 +118,9 @@ def estimate_pair_counts(
 def _neighbours_by_boxes(places: DataFrame, sites: DataFrame, radius: float) -> DataFrame:
     pyramid = Pyramid.build(sites, leaf_size=radius, weight="copies")
     counted = pyramid.weight_within(places, radius).selectExpr(*XY, "weight - 1 AS n_neighbours")
+    searching = places.withColumn("_reach", F.lit(float(radius)))
     nearest = (
-        pyramid.around_nearest(places.withColumn("_reach", F.lit(float(radius))), XY, elsewhere=True)
+        pyramid.around_nearest(searching, XY, elsewhere=True)
         .where(f"{DISTANCE} < {double(radius)} AND (copies > 1 OR {_ELSEWHERE})")
         .groupBy(*XY)
         .agg(F.expr(f"min({DISTANCE}) AS min_distance"))

@@ -17,7 +17,6 @@ from __future__ import annotations
 import math
 import re
 import uuid
-from collections.abc import Iterator
 from contextlib import ExitStack
 from typing import NamedTuple
 
@@ -26,36 +25,34 @@ from pyspark.sql import DataFrame, SparkSession
 from tallymap.functions import planar
 from tallymap.functions.columns import quoted
 from tallymap.functions.geometry import SQL_FUNCTIONS, register_sql_functions
-from tallymap.functions.text import NUMBER
+from tallymap.operators.spatial import sql_text
 from tallymap.operators.spatial.containment import contains_join
+from tallymap.operators.spatial.grid import OTHER_XY, XY
 from tallymap.operators.spatial.proximity import distance_join
 
 _HELPER = "_spatial_"
-
-_NOT_CODE = re.compile(r"""(?s)\b[rR]'[^']*'|'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|`[^`]*`|--[^\n]*|/\*.*?\*/""")
-_ENVELOPE = re.compile(r"(?i)\bST_Envelope_Aggr\s*\(")
-_RELATION = r"([\w.]+)(?:\s+(?:AS\s+)?(?!(?:INNER|CROSS|LEFT|RIGHT|FULL|SEMI|ANTI|NATURAL)\b)(\w+))??"
-_TWO_RELATIONS = re.compile(
-    rf"(?i)\bFROM\s+{_RELATION}(?:\s*,\s*|\s+(?:INNER\s+|CROSS\s+)?JOIN\s+){_RELATION}\s+(?:WHERE|ON)\b"
-)
-_CONDITION_END = re.compile(
-    r"(?i)\Z|;|,|(?<![\w.])(?:WHERE|HAVING|WINDOW|LIMIT|OFFSET|UNION|EXCEPT|MINUS|INTERSECT|LATERAL"
-    r"|(?:GROUP|ORDER|SORT|CLUSTER|DISTRIBUTE)\s+BY"
-    r"|(?:(?:INNER|CROSS|LEFT|RIGHT|FULL|OUTER|SEMI|ANTI|NATURAL)\s+)*JOIN)\b"
-)
-_NOT_A_PLAIN_LIST = re.compile(r"(?i)\b(?:OR|CASE)\b")
-_SPATIAL_TERM = re.compile(
-    rf"(?i)(?:\A|\bAND\b)\s*(?P<term>ST_Contains\s*\(\s*\)"
-    rf"|ST_Distance\s*\(\s*\)\s*(?P<operator><=?)\s*(?P<radius>{NUMBER}))\s*(?=\Z|AND\b)"
-)
-_COLUMN_NAME = re.compile(r"(?<![\w.])([A-Za-z_]\w*+)(?!\s*\()(\s*\.)?")
+_ENVELOPE_CALL = re.compile(r"(?i)\bST_Envelope_Aggr\s*\(")
 
 
 class _Side(NamedTuple):
-    """One of the two joined relations, under the name by which the statement knows it."""
+    """One of two joined relations: its name in the statement, and a prefix for its columns."""
 
     alias: str
     rows: DataFrame
+    prefix: str
+
+    def with_shape(self, expression: str) -> DataFrame:
+        """The rows under column names that cannot clash, with the expression as ``shape``."""
+        columns = (f"{name} AS {hidden}" for name, hidden in self._names().items())
+        return self.rows.alias(self.alias).selectExpr(*columns, f"{expression}\n AS shape")
+
+    def restored(self) -> str:
+        """SQL that brings the side's name and columns back. Spark plans it as a projection."""
+        columns = ", ".join(f"{hidden} AS {name}" for name, hidden in self._names().items())
+        return f"JOIN LATERAL (SELECT {columns}) {self.alias}"
+
+    def _names(self) -> dict[str, str]:
+        return {quoted(name): f"{self.prefix}_{no}" for no, name in enumerate(self.rows.columns)}
 
 
 def spatial_sql(spark: SparkSession, statement: str, **views: DataFrame) -> DataFrame:
@@ -67,103 +64,61 @@ def spatial_sql(spark: SparkSession, statement: str, **views: DataFrame) -> Data
 
     with ExitStack() as cleanup:
         # Working backwards keeps the positions of the earlier matches valid.
-        for relations in reversed(list(_TWO_RELATIONS.finditer(_code(statement)))):
-            statement = _with_grid_join(spark, statement, relations, cleanup)
-        for call in reversed(list(_ENVELOPE.finditer(_code(statement)))):
-            end = call.end() + len(_outer_level(statement[call.end() :]))
-            aggregate = planar.envelope_aggregate(statement[call.end() : end])
-            statement = statement[: call.start()] + aggregate + statement[end + 1 :]
-        result = spark.sql(statement)
+        for relations in reversed(sql_text.relation_pairs(statement)):
+            if join := sql_text.spatial_join_at(statement, relations):
+                statement = _as_grid_join(spark, join, cleanup) or statement
+        result = spark.sql(_with_envelopes_expanded(statement))
     return result.drop(*(name for name in result.columns if name.startswith(_HELPER)))
 
 
-def _with_grid_join(spark: SparkSession, statement: str, relations: re.Match, cleanup: ExitStack) -> str:
-    """The statement reading two relations from their joined pairs, or unchanged if it cannot."""
-    rest = statement[relations.end() :]
-    condition = rest[: _CONDITION_END.search(_outer_level(rest)).start()]
-    term = _SPATIAL_TERM.search(_outer_level(condition))
-    names, aliases = relations.group(1, 3), relations.group(2, 4)
-    defined_inside = any(
-        re.search(rf"(?i)\b{re.escape(name)}\s*(?:\([\w\s,]*\)\s*)?(?:AS\s*)?\(", _code(statement)) for name in names
-    )
-    if not term or defined_inside or _NOT_A_PLAIN_LIST.search(_outer_level(condition)):
-        return statement
-
-    sides = [_Side(alias or name.split(".")[-1], spark.table(name)) for name, alias in zip(names, aliases)]
-    arguments = list(_arguments(condition[term.string.index("(", term.start("term")) + 1 :]))
-    order = [_side_of(argument, sides) for argument in arguments]
-    if order not in ([0, 1], [1, 0]):
-        return statement
+def _with_envelopes_expanded(statement: str) -> str:
+    for call in reversed(list(_ENVELOPE_CALL.finditer(sql_text.code(statement)))):
+        end = call.end() + len(sql_text.outer_level(statement[call.end() :]))
+        aggregate = planar.envelope_aggregate(statement[call.end() : end])
+        statement = statement[: call.start()] + aggregate + statement[end + 1 :]
+    return statement
 
+
+def _as_grid_join(
+    spark: SparkSession, join: sql_text.SpatialJoin, cleanup: ExitStack
+) -> str | None:
+    """The statement reading from the joined pairs; None unless each argument has its own side."""
     view = f"{_HELPER}{uuid.uuid4().hex}"
-    first, second = (_renamed(sides[no], f"{view}_{no}", argument) for no, argument in zip(order, arguments))
-    _pairs(first, second, term).createTempView(view)
+    sides = [
+        _Side(alias, spark.table(name), f"{view}_{no}")
+        for no, (name, alias) in enumerate(zip(join.tables, join.aliases))
+    ]
+    order = [_side_of(argument, sides) for argument in join.arguments]
+    if order not in ([0, 1], [1, 0]):
+        return None
+
+    first, second = (sides[no].with_shape(shape) for no, shape in zip(order, join.arguments))
+    _pairs(first, second, join).createTempView(view)
     cleanup.callback(spark.catalog.dropTempView, view)
+    restored = " ".join(side.restored() for side in sides)
+    matching = f"SELECT {view}.* FROM {view} {restored} WHERE {join.other_terms}\n"
+    return f"{join.before} FROM ({matching}) {restored} {join.after}"
+
 
-    # Each lateral subquery gives one side its name and columns back, and is planned as a projection.
-    restored = " ".join(
-        "JOIN LATERAL (SELECT {}) {}".format(
-            ", ".join(f"{view}_{no}_{at} AS {quoted(name)}" for at, name in enumerate(side.rows.columns)),
-            side.alias,
-        )
-        for no, side in enumerate(sides)
-    )
-    remaining = f"{condition[: term.start('term')]} TRUE {condition[term.end('term') :]}"
-    return (
-        f"{statement[: relations.start()]} FROM (SELECT {view}.* FROM {view} {restored} WHERE {remaining}\n)"
-        f" {restored} {rest[len(condition) :]}"
-    )
-
-
-def _pairs(first: DataFrame, second: DataFrame, term: re.Match) -> DataFrame:
-    """The grid join of the two arguments of a spatial term, each given as the column ``shape``."""
-
-    def as_points(rows: DataFrame, prefix: str) -> DataFrame:
-        xy = (f"{planar.coordinate('shape', axis)} AS {prefix}{axis}" for axis in "xy")
+def _pairs(first: DataFrame, second: DataFrame, join: sql_text.SpatialJoin) -> DataFrame:
+    def as_points(rows: DataFrame, names: tuple[str, str]) -> DataFrame:
+        xy = (f"{planar.coordinate('shape', axis)} AS {name}" for axis, name in zip(XY, names))
         return rows.selectExpr("*", *xy).drop("shape")
 
-    if term["radius"] is None:
-        pairs = contains_join(first, as_points(second, ""), "shape")
+    if join.radius is None:
+        pairs = contains_join(first, as_points(second, XY), "shape")
     else:
-        radius = float(term["radius"])
-        limit = math.nextafter(radius, math.inf) if term["operator"] == "<=" else radius
-        pairs = distance_join(as_points(first, ""), as_points(second, "other_"), limit)
+        radius = math.nextafter(join.radius, math.inf) if join.inclusive else join.radius
+        pairs = distance_join(as_points(first, XY), as_points(second, OTHER_XY), radius)
     return pairs.select(*(name for name in pairs.columns if name.startswith(_HELPER)))
 
 
-def _renamed(side: _Side, prefix: str, shape: str) -> DataFrame:
-    columns = (f"{quoted(name)} AS {prefix}_{at}" for at, name in enumerate(side.rows.columns))
-    return side.rows.alias(side.alias).selectExpr(*columns, f"{shape}\n AS shape")
-
-
 def _side_of(expression: str, sides: list[_Side]) -> int | None:
     """The number of the only side whose columns an expression uses."""
-    used = set()
-    for name, dot in _COLUMN_NAME.findall(_code(expression).lower()):
-        by_alias = {no for no, side in enumerate(sides) if dot and name == side.alias.lower()}
-        used |= by_alias or {no for no, side in enumerate(sides) if name in map(str.lower, side.rows.columns)}
+    aliases, used = [side.alias.lower() for side in sides], set()
+    for name, is_qualifier in sql_text.leading_names(expression):
+        if is_qualifier and name in aliases:
+            used.add(aliases.index(name))
+        else:
+            used |= {no for no in (0, 1) if name in map(str.lower, sides[no].rows.columns)}
     return used.pop() if len(used) == 1 else None
-
-
-def _arguments(after_bracket: str) -> Iterator[str]:
-    start = 0
-    for argument in _outer_level(after_bracket).split(","):
-        yield after_bracket[start : start + len(argument)]
-        start += len(argument) + 1
-
-
-def _code(text: str) -> str:
-    """The text with strings, quoted names and comments blanked, and all positions unchanged."""
-    return _NOT_CODE.sub(lambda found: " " * len(found[0]), text)
-
-
-def _outer_level(text: str) -> str:
-    """The code up to the first unmatched closing bracket, with whatever is in brackets blanked."""
-    depth, kept = 0, []
-    for character in _code(text):
-        depth -= character == ")"
-        if depth < 0:
-            break
-        kept.append(" " if depth else character)
-        depth += character == "("
-    return "".join(kept)

@@ -1,0 +1,108 @@
+"""Spotting the one form of spatial join that can safely be swapped for a grid join.
+
+This only matches a pattern. Whatever does not fit it exactly is left for Spark as it stands.
+"""
+
+from __future__ import annotations
+
+import re
+from itertools import accumulate
+from typing import NamedTuple
+
+from tallymap.functions.text import NUMBER
+
+_NOT_CODE = re.compile(
+    r"""\b[rR]'[^']*' | '(?:[^'\\]|\\.)*' | "(?:[^"\\]|\\.)*" | `[^`]*` | --[^\n]* | /\*.*?\*/""",
+    re.DOTALL | re.VERBOSE,
+)
+_JOIN_KIND = "(?:INNER|CROSS|LEFT|RIGHT|FULL|OUTER|SEMI|ANTI|NATURAL)"
+_RELATION = rf"([\w.]+)(?:\s+(?:AS\s+)?(?!{_JOIN_KIND}\b)(\w+))??"
+_INNER_JOIN = r"(?:\s*,\s*|\s+(?:INNER\s+|CROSS\s+)?JOIN\s+)"
+_RELATION_PAIR = re.compile(rf"(?i)\bFROM\s+{_RELATION}{_INNER_JOIN}{_RELATION}\s+(?:WHERE|ON)\b")
+_CONDITION_END = re.compile(
+    r"(?i)\Z|;|,|(?<![\w.])(?:WHERE|HAVING|WINDOW|LIMIT|OFFSET|UNION|EXCEPT|MINUS|INTERSECT"
+    rf"|LATERAL|(?:GROUP|ORDER|SORT|CLUSTER|DISTRIBUTE)\s+BY|(?:{_JOIN_KIND}\s+)*JOIN)\b"
+)
+_NOT_A_PLAIN_LIST = re.compile(r"(?i)\b(?:OR|CASE)\b")
+_SPATIAL_TERM = re.compile(
+    r"(?i)(?:\A|\bAND\b)\s*(?P<term>ST_Contains\s*\(\s*\)"
+    rf"|ST_Distance\s*\(\s*\)\s*(?P<operator><=?)\s*(?P<radius>{NUMBER}))\s*(?=\Z|AND\b)"
+)
+_LEADING_NAME = re.compile(r"(?<![\w.])([a-z_]\w*+)(?!\s*\()(\s*\.)?")
+
+
+class SpatialJoin(NamedTuple):
+    """A statement cut up around a join. Without a radius, the join is on containment."""
+
+    before: str
+    tables: tuple[str, str]
+    aliases: list[str]
+    arguments: list[str]
+    radius: float | None
+    inclusive: bool
+    other_terms: str
+    after: str
+
+
+def relation_pairs(statement: str) -> list[re.Match]:
+    """Every ``FROM`` that starts with an inner join of two named relations and a condition."""
+    return list(_RELATION_PAIR.finditer(code(statement)))
+
+
+def spatial_join_at(statement: str, relations: re.Match) -> SpatialJoin | None:
+    """The join of these relations, if every row must satisfy a spatial term of its condition."""
+    tables, rest = relations.group(1, 3), statement[relations.end() :]
+    condition = rest[: _CONDITION_END.search(outer_level(rest)).start()]
+    terms = outer_level(condition)
+    term = _SPATIAL_TERM.search(terms)
+    if not term or _NOT_A_PLAIN_LIST.search(terms) or any(_defines(statement, t) for t in tables):
+        return None
+    start, end = term.span("term")
+    aliases = relations.group(2, 4)
+    return SpatialJoin(
+        before=statement[: relations.start()],
+        tables=tables,
+        aliases=[alias or table.split(".")[-1] for table, alias in zip(tables, aliases)],
+        arguments=_arguments(condition[terms.index("(", start) + 1 :]),
+        radius=float(term["radius"]) if term["radius"] else None,
+        inclusive=term["operator"] == "<=",
+        other_terms=f"{condition[:start]} TRUE {condition[end:]}",
+        after=rest[len(condition) :],
+    )
+
+
+def leading_names(expression: str) -> list[tuple[str, bool]]:
+    """The first part of each name in an expression, in lower case, and whether more follow."""
+    return [(name, bool(dot)) for name, dot in _LEADING_NAME.findall(code(expression).lower())]
+
+
+def code(text: str) -> str:
+    """The text with comments blanked and quoted parts masked, and all positions unchanged."""
+
+    def hidden(found: re.Match) -> str:
+        return (" " if found[0].startswith(("--", "/*")) else "?") * len(found[0])
+
+    return _NOT_CODE.sub(hidden, text)
+
+
+def outer_level(text: str) -> str:
+    """The code up to the first unmatched closing bracket, with whatever is in brackets blanked."""
+    depth, kept = 0, []
+    for character in code(text):
+        depth -= character == ")"
+        if depth < 0:
+            break
+        kept.append(" " if depth else character)
+        depth += character == "("
+    return "".join(kept)
+
+
+def _arguments(after_bracket: str) -> list[str]:
+    lengths = [len(argument) for argument in outer_level(after_bracket).split(",")]
+    starts = accumulate((length + 1 for length in lengths), initial=0)
+    return [after_bracket[start : start + length] for start, length in zip(starts, lengths)]
+
+
+def _defines(statement: str, name: str) -> bool:
+    """Whether a ``WITH`` clause may hide the view of this name."""
+    return bool(re.search(rf"(?i)(?:\b{re.escape(name)}|\?)\s*(?:AS\s*)?\(", code(statement)))

@@ -174,7 +174,7 @@ def rolling_buckets(
         .where(f"_seen AND _period < {n_periods}")
         # There is one median per period, so at most one per calendar day.
         .join(F.broadcast(medians), "_period", "left")
-        .withColumn("as_of_date", F.date_sub(F.lit(last_day), F.expr(f"int(_period * {step_days})")))
+        .withColumn("as_of_date", F.expr(f"{_date(last_day)} - int(_period * {step_days})"))
     )
     return with_rating(_with_ratio(videos), F.col("median"), rule).drop("_period", "_seen")
 

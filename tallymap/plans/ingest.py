@@ -21,7 +21,8 @@ SHAPE_ATTRIBUTES = (
 )
 
 _BOUNDS = ("geometry.xmin", "geometry.ymin", "geometry.xmax", "geometry.ymax")
-_N_VERTICES = "IF(geometry.kind = 'POINT', 1, array_size(flatten(flatten(geometry.polygons)))) AS n_vertices"
+_IS_POINT = "geometry.kind = 'POINT'"
+_N_VERTICES = f"IF({_IS_POINT}, 1, array_size(flatten(flatten(geometry.polygons)))) AS n_vertices"
 
 
 def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +36,9 @@ def passenger_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return checked.where("reason IS NULL").select("record.*")
 
 
-def passenger_csv_rejects(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
+def passenger_csv_rejects(
+    spark: SparkSession, data_dir: str, quarantine: str | None = None
+) -> DataFrame:
     """The lines that loading drops and why, written to a new ``quarantine`` table for repair."""
     checked = csv.check_lines(_lines(spark, data_dir, "passenger_lines"), SCHEMAS["passengers"])
     rejects = checked.where("reason IS NOT NULL").drop("record")
@@ -56,33 +59,35 @@ def wkt_geometry_load(spark: SparkSession, data_dir: str) -> DataFrame:
         rows = read_table(spark, data_dir, table)
         return rows.select(F.lit(table).alias("source_table"), F.col(key).alias("shape_id"), "wkt")
 
-    shapes = on_all_cores(texts("map_zones", "zone_id").union(texts("landmarks", "landmark_id")), "shape_id")
+    both = texts("map_zones", "zone_id").union(texts("landmarks", "landmark_id"))
+    shapes = on_all_cores(both, "shape_id")
     return wkt.with_geometry(shapes).selectExpr(
         "source_table",
         "shape_id",
         "coalesce(geometry.kind, 'INVALID') AS kind",
         "IF(geometry.kind = 'POINT', 0, array_size(geometry.polygons)) AS n_polygons",
-        "IF(geometry.kind = 'POINT', 0, array_size(flatten(geometry.polygons))) - n_polygons AS n_holes",
+        f"IF({_IS_POINT}, 0, array_size(flatten(geometry.polygons))) - n_polygons AS n_holes",
         _N_VERTICES,
         *_BOUNDS,
     )
 
 
 def shapefile_load(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
-    """Write all shapes, with geometry and typed attributes, to a new ``table`` and summarise them."""
+    """Write all shapes with geometry and typed attributes to a new table, and summarise them."""
     types = {field: type_name for field, _, type_name in SHAPE_ATTRIBUTES}
     names = {field: name for field, name, _ in SHAPE_ATTRIBUTES}
     shapes = shapefile.read_shapes(read_table(spark, data_dir, "shape_files"), types)
     stored = write_table(shapes.withColumnsRenamed(names), table or new_folder(spark, "shapes"))
-    return stored.selectExpr("file_path", "record_no", "geometry.kind", _N_VERTICES, *_BOUNDS, *names.values())
+    return stored.selectExpr(
+        "file_path", "record_no", "geometry.kind", _N_VERTICES, *_BOUNDS, *names.values()
+    )
 
 
 def shapefile_to_wkt(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every shape as well-known text, with each hole placed after the shell that it is cut from."""
     shapes = shapefile.read_shapes(read_table(spark, data_dir, "shape_files"), attributes={})
-    return shapes.where("geometry IS NOT NULL").select(
-        "file_path", "record_no", "geometry.kind", "n_shells", "n_holes", st_as_text("geometry").alias("wkt")
-    )
+    texts = shapes.where("geometry IS NOT NULL").withColumn("wkt", st_as_text("geometry"))
+    return texts.select("file_path", "record_no", "geometry.kind", "n_shells", "n_holes", "wkt")
 
 
 def shapefile_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -50,12 +50,13 @@ CREW_COVERAGE = """
 
 def zone_point_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every zone, with its layer, paired with each recorded point strictly inside it."""
-    pairs = contains_join(_stored_zones(spark, data_dir), _points(spark, data_dir), spread_by=["point_id"])
+    zones, points = _stored_zones(spark, data_dir), _points(spark, data_dir)
+    pairs = contains_join(zones, points, spread_by=["point_id"])
     return pairs.select("zone_id", "point_id", "layer")
 
 
 def zone_point_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per zone, empty ones too: points inside, points on the boundary, and crews that were inside."""
+    """Per zone, empty ones too: points inside, points on the boundary, and crews inside."""
     zones = _stored_zones(spark, data_dir)
     located = PolygonIndex.build(zones).locate(_points(spark, data_dir), spread_by=["point_id"])
     return (
@@ -73,13 +74,14 @@ def zone_point_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def points_outside_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """The points that no zone contains, and whether each lies on some zone's boundary."""
     points = _points(spark, data_dir).select("point_id", "x", "y")
-    located = PolygonIndex.build(_stored_zones(spark, data_dir)).locate(points, spread_by=["point_id"])
+    index = PolygonIndex.build(_stored_zones(spark, data_dir))
+    located = index.locate(points, spread_by=["point_id"])
     # The minimum is false if any zone contains the point, and null if none even touches it.
     return (
         located.select(*points.columns, "on_boundary")
         .unionByName(points, allowMissingColumns=True)
         .groupBy("point_id")
-        .agg(F.first("x").alias("x"), F.first("y").alias("y"), F.min("on_boundary").alias("on_boundary"))
+        .agg(*(F.min(name).alias(name) for name in ("x", "y", "on_boundary")))
         .where("on_boundary IS NOT FALSE")
         .fillna({"on_boundary": False})
     )
@@ -95,29 +97,39 @@ def shapefile_containment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zone_layer_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of zones in each map layer and the rectangle around them."""
-    layers = _zones(spark, data_dir).groupBy("layer").agg(
-        F.count("*").alias("n_zones"), st_envelope_agg("geometry").alias("box")
-    )
-    return layers.select(
-        "layer", "n_zones", "box.xmin", "box.ymin", "box.xmax", "box.ymax", st_as_text("box").alias("envelope_wkt")
+    return (
+        _zones(spark, data_dir)
+        .groupBy("layer")
+        .agg(F.count("*").alias("n_zones"), st_envelope_agg("geometry").alias("box"))
+        .withColumn("envelope_wkt", st_as_text("box"))
+        .select("layer", "n_zones", "box.xmin", "box.ymin", "box.xmax", "box.ymax", "envelope_wkt")
     )
 
 
 def landmark_point_pairs(spark: SparkSession, data_dir: str, radius: float = RADIUS) -> DataFrame:
     """Every landmark paired with each recorded point strictly closer than the radius."""
-    landmarks = _landmarks(spark, data_dir).selectExpr("landmark_id", "x AS other_x", "y AS other_y")
-    pairs = proximity.distance_join(_points(spark, data_dir), landmarks, radius, spread_by=["point_id"])
+    points, landmarks = _points(spark, data_dir), _landmarks(spark, data_dir)
+    others = landmarks.selectExpr("landmark_id", "x AS other_x", "y AS other_y")
+    pairs = proximity.distance_join(points, others, radius, spread_by=["point_id"])
     return pairs.select("landmark_id", "point_id", "distance")
 
 
 def point_neighbour_counts(spark: SparkSession, data_dir: str, radius: float = RADIUS) -> DataFrame:
-    """Local density: how many other points are within the radius of each, and how close they get."""
+    """Local density: how many other points are within the radius of each, and how close."""
     return density.neighbour_counts(_points(spark, data_dir), "point_id", radius)
 
 
+def close_pair_count(spark: SparkSession, data_dir: str, radius: float = RADIUS) -> DataFrame:
+    """The exact size of the distance self-join, with self-pairs and both orders, in one row."""
+    return point_neighbour_counts(spark, data_dir, radius).selectExpr(
+        "count(*) AS n_points", "coalesce(sum(n_neighbours + 1), 0) AS n_pairs"
+    )
+
+
 def nearest_landmark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every point with its nearest landmark, however far away that is."""
-    return nearest_site(_points(spark, data_dir), "point_id", _landmarks(spark, data_dir), "landmark_id")
+    points, landmarks = _points(spark, data_dir), _landmarks(spark, data_dir)
+    return nearest_site(points, "point_id", landmarks, "landmark_id")
 
 
 def point_clusters(spark: SparkSession, data_dir: str, radius: float = RADIUS) -> DataFrame:
@@ -136,7 +148,9 @@ def spatial_sql_views(spark: SparkSession, data_dir: str) -> DataFrame:
     return spatial_sql_ad_hoc(spark, data_dir, LANDMARKS_PER_ZONE)
 
 
-def spatial_sql_ad_hoc(spark: SparkSession, data_dir: str, statement: str = CREW_COVERAGE) -> DataFrame:
+def spatial_sql_ad_hoc(
+    spark: SparkSession, data_dir: str, statement: str = CREW_COVERAGE
+) -> DataFrame:
     """Run any statement over the map; by default, where each crew met zones and landmarks.
 
     The views ``zone_shapes``, ``landmark_shapes`` and ``point_shapes`` have a ``geometry``

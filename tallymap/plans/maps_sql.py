@@ -78,6 +78,11 @@ NEIGHBOUR_COUNTS = f"""
     FROM {POINTS} AS a JOIN {POINTS} AS b ON {CLOSE} GROUP BY a.point_id
 """
 
+CLOSE_PAIR_COUNT = f"""
+    SELECT count(DISTINCT a.point_id) AS n_points, count(*) AS n_pairs
+    FROM {POINTS} AS a JOIN {POINTS} AS b ON {CLOSE}
+"""
+
 NEAREST_LANDMARKS = f"""
     SELECT point_id, best.landmark_id, best.distance
     FROM (SELECT point_id, min({{'distance': {DISTANCE}, 'landmark_id': landmark_id}}) AS best

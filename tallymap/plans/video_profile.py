@@ -127,8 +127,9 @@ def video_days_to_peak(spark: SparkSession, data_dir: str) -> DataFrame:
     # The count in the high half and the reversed day in the low half make one number whose
     # maximum is the peak. Unlike a struct, it is aggregated without sorting the daily rows.
     last_int = 2**31 - 1
+    ranked = f"shiftleft(bigint(view_count), 32) + ({last_int}L - unix_date(view_date))"
     videos = counts.groupBy("video_id").agg(
-        F.expr(f"max(shiftleft(bigint(view_count), 32) + ({last_int}L - unix_date(view_date))) AS peak"),
+        F.expr(f"max({ranked}) AS peak"),
         F.max("view_date").alias("last_date"),
     )
     return videos.join(features, "video_id", "left").selectExpr(
@@ -152,7 +153,9 @@ def video_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     by_views, by_length = concurrently(
         spark,
         lambda: profiling.histogram(counts, "view_count"),
-        lambda: profiling.histogram(materialize(lengths, "lengths"), "video_length", weight="n_rows"),
+        lambda: profiling.histogram(
+            materialize(lengths, "lengths"), "video_length", weight="n_rows"
+        ),
     )
     return by_views.union(by_length)
 
@@ -187,11 +190,12 @@ def approx_distinct_videos(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The rows are read once, into one sketch per day. Longer spans merge those sketches.
     """
+    sketch = F.hll_sketch_agg("video_id", SKETCH_BITS)
     days = (
         read_table(spark, data_dir, "video_counts")
         .where("view_date IS NOT NULL AND view_count > 0")
         .groupBy("view_date")
-        .agg(F.count("*").alias("n_rows"), F.hll_sketch_agg("video_id", SKETCH_BITS).alias("videos"))
+        .agg(F.count("*").alias("n_rows"), sketch.alias("videos"))
     )
     # One row per day, so the calendar bounds this window.
     to_date = Window.orderBy(F.unix_date("view_date"))
@@ -206,4 +210,5 @@ def approx_distinct_videos(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _counts_and_features(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, data_dir, "video_counts"), read_table(spark, data_dir, "video_features")
+    counts = read_table(spark, data_dir, "video_counts")
+    return counts, read_table(spark, data_dir, "video_features")

@@ -42,9 +42,8 @@ def trend_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_trend_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trend buckets against an approximate median, which always takes just one extra scan."""
     counts = read_table(spark, data_dir, "video_counts")
-    first, last, median = counts.agg(
-        F.min("view_date"), F.max("view_date"), F.percentile_approx("view_count", 0.5, QUANTILE_ACCURACY)
-    ).first()
+    near_median = F.percentile_approx("view_count", 0.5, QUANTILE_ACCURACY)
+    first, last, median = counts.agg(F.min("view_date"), F.max("view_date"), near_median).first()
     videos = trends.indicators(counts, trends.Period(first, last)).select(
         "video_id", "count_mean", "trend_ratio", F.lit(median).cast("int").alias("median_views")
     )
@@ -79,7 +78,8 @@ def bucket_age_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_hot_videos_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
     """In each language, the twenty hot videos with the most views at the end of the period."""
-    hot = _described_videos(spark, data_dir).where(f"rating = {trends.HOT} AND video_language IS NOT NULL")
+    videos = _described_videos(spark, data_dir)
+    hot = videos.where(f"rating = {trends.HOT} AND video_language IS NOT NULL")
     return top_per_group(
         hot, ["video_language"], [F.desc("count_end"), "video_id"], HOT_VIDEOS_PER_LANGUAGE
     ).select("video_language", "place", "video_id", "count_end", "trend_ratio")
@@ -135,7 +135,8 @@ def trend_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.expr(f"try_divide({start}, {end}) AS ratio_{days}")
 
     popular = F.expr(trends.mean_views()) > F.lit(median)
-    videos = counts.groupBy("video_id").agg(popular.alias("popular"), *map(ratio, SWEPT_WINDOW_DAYS))
+    ratios = map(ratio, SWEPT_WINDOW_DAYS)
+    videos = counts.groupBy("video_id").agg(popular.alias("popular"), *ratios)
     settings = [
         f"""named_struct(
             'window_days', {days}, 'hot_below', {hot}D, 'stable_below', {stable}D,
@@ -165,11 +166,13 @@ def trend_buckets_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
     language_key = F.struct("video_language").alias("language_key")
 
     def indicators_with_language() -> DataFrame:
-        videos = trends.indicators(counts, trends.period_of(counts)).join(languages, "video_id", "left")
-        return materialize(videos.select("video_id", language_key, "count_mean", "trend_ratio"), "videos")
+        indicators = trends.indicators(counts, trends.period_of(counts))
+        videos = indicators.join(languages, "video_id", "left")
+        return materialize(videos.select(*indicators.columns, language_key), "videos")
 
     def language_medians() -> DataFrame:
-        medians = lower_median_by(catalogue.attach(counts, languages), ["video_language"], "view_count")
+        daily = catalogue.attach(counts, languages)
+        medians = lower_median_by(daily, ["video_language"], "view_count")
         return medians.select(language_key, F.col("median").alias("language_median"))
 
     videos, medians = concurrently(spark, indicators_with_language, language_medians)

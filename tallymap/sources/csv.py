@@ -6,9 +6,7 @@ A ``schema`` lists a file's fields in order, as int, bigint, double, date or str
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Sequence
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -47,13 +45,16 @@ def read_csv(
     without one give text columns ``_c0``, ``_c1`` and so on. With ``drop_malformed`` every field
     of a line is checked, so the rows that survive do not depend on the columns used later.
     """
-    reader = spark.read.options(header=header, inferSchema=header and schema is None, sep=delimiter, escape='"')
+    infer = header and schema is None
+    reader = spark.read.options(header=header, inferSchema=infer, sep=delimiter, escape='"')
     if drop_malformed:
         reader = reader.options(mode="DROPMALFORMED", columnPruning=False)
     return reader.options(**options).csv([paths] if isinstance(paths, str) else list(paths), schema)
 
 
-def read_inferred(spark: SparkSession, paths: Paths, expected: str, multiline: bool = False) -> InferredTable:
+def read_inferred(
+    spark: SparkSession, paths: Paths, expected: str, multiline: bool = False
+) -> InferredTable:
     """Files with headers and no declared schema, as the columns of ``expected`` that they have.
 
     Inference picks the narrowest type that fits, which can change from one delivery to the
@@ -63,11 +64,12 @@ def read_inferred(spark: SparkSession, paths: Paths, expected: str, multiline: b
     # With a null marker that never occurs, only a bare empty field is null and "" stays text.
     options = {"multiLine": multiline, "nullValue": "\0"}
     inferred = read_csv(spark, paths, **options).schema
-    wanted = {field.name: field for field in StructType.fromDDL(expected) if field.name in inferred.names}
+    wanted = [field for field in StructType.fromDDL(expected) if field.name in inferred.names]
     # Text that happens to look like numbers must keep its spelling.
-    texts = {name: field for name, field in wanted.items() if field.dataType == StringType()}
-    rows = read_csv(spark, paths, schema=StructType([texts.get(f.name, f) for f in inferred]), **options)
-    typed = rows.select(*(F.col(quoted(name)).cast(field.dataType) for name, field in wanted.items()))
+    texts = {field.name: field for field in wanted if field.dataType == StringType()}
+    schema = StructType([texts.get(field.name, field) for field in inferred])
+    rows = read_csv(spark, paths, schema=schema, **options)
+    typed = rows.select(*(F.col(quoted(field.name)).cast(field.dataType) for field in wanted))
     return InferredTable(typed, inferred)
 
 
@@ -87,7 +89,7 @@ def check_lines(lines: DataFrame, schema: str) -> DataFrame:
     ``too_few_fields``, ``too_many_fields`` and ``bad_number``. Works on streams too.
     """
     body = lines.where("line_no != 1 AND line_text != ''")
-    return _checked(body.withColumn("_fields", computed_once(text.csv_fields(F.col("line_text")))), schema)
+    return _checked(_with_fields(body), schema)
 
 
 def infer_types_per_file(lines: DataFrame) -> DataFrame:
@@ -96,15 +98,23 @@ def infer_types_per_file(lines: DataFrame) -> DataFrame:
     Only lines with as many fields as their header count. Lines are reduced to one row per file,
     width and column before they meet the headers, so a huge file costs no more per line.
     """
-    split = lines.withColumn("fields", computed_once(text.csv_fields(F.col("line_text"))))
     key = ["file_name", "n_fields", "position"]
 
-    def cells(rows: DataFrame) -> DataFrame:
-        return rows.selectExpr("file_name", "size(fields) AS n_fields", "posexplode(fields) AS (position, value)")
+    def cells(condition: str) -> DataFrame:
+        return _with_fields(lines.where(condition)).selectExpr(
+            "file_name", "size(_fields) AS n_fields", "posexplode(_fields) AS (position, value)"
+        )
 
-    names = cells(split.where("line_no = 1 AND line_text != ''")).groupBy(*key).agg(F.min("value").alias("name"))
-    fits = (F.bool_and(text.parse(F.col("value"), name).isNotNull()).alias(f"all_{name}") for name in text.SPELLINGS)
-    columns = cells(split.where("line_no > 1")).where("value != ''").groupBy(*key).agg(F.count("*").alias("n"), *fits)
+    def all_fit(name: str) -> Column:
+        return F.bool_and(text.parse(F.col("value"), name).isNotNull()).alias(f"all_{name}")
+
+    names = cells("line_no = 1 AND line_text != ''").groupBy(*key).agg(F.min("value").alias("name"))
+    columns = (
+        cells("line_no > 1")
+        .where("value != ''")
+        .groupBy(*key)
+        .agg(F.count("*").alias("n"), *map(all_fit, text.SPELLINGS))
+    )
     narrowest = " ".join(f"WHEN all_{name} THEN '{name}'" for name in text.SPELLINGS)
     return names.join(columns, key, "left").selectExpr(
         "file_name",
@@ -124,8 +134,12 @@ def read_points(spark: SparkSession, paths: Paths, delimiter: str = ",") -> Data
 
 def with_coordinates(lines: DataFrame) -> DataFrame:
     """All lines with their first two fields as decimal ``x`` and ``y``, each null if unusable."""
-    split = lines.withColumn("_fields", computed_once(text.csv_fields(F.col("line_text"))))
-    return split.select(*lines.columns, _coordinates(F.get("_fields", 0), F.get("_fields", 1)))
+    coordinates = _coordinates(F.get("_fields", 0), F.get("_fields", 1))
+    return _with_fields(lines).select(*lines.columns, coordinates)
+
+
+def _with_fields(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("_fields", computed_once(text.csv_fields(F.col("line_text"))))
 
 
 def _coordinates(x: Column, y: Column) -> Column:
@@ -141,14 +155,14 @@ def _checked(rows: DataFrame, schema: str) -> DataFrame:
         text.parse(F.get("_fields", no), field.dataType.simpleString()).alias(field.name)
         for no, field in enumerate(fields)
     )
-    unreadable = reduce(
-        operator.or_,
-        (F.expr(f"_fields[{no}] != '' AND record.{quoted(field.name)} IS NULL") for no, field in enumerate(fields)),
+    unreadable = " OR ".join(
+        f"(_fields[{no}] != '' AND record.{quoted(field.name)} IS NULL)"
+        for no, field in enumerate(fields)
     )
     reason = (
         F.when(F.col("n_fields") < len(fields), "too_few_fields")
         .when(F.col("n_fields") > len(fields), "too_many_fields")
-        .when(unreadable, "bad_number")
+        .when(F.expr(unreadable), "bad_number")
     )
     return (
         rows.withColumn("n_fields", F.size("_fields"))

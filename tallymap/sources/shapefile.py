@@ -8,13 +8,14 @@ The ``.shx`` index is not needed, since every record states its own length.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallymap.functions import planar, text
 from tallymap.functions.columns import computed_once
@@ -24,20 +25,32 @@ from tallymap.storage import qualified_path
 RECORDS_PER_RUN = 2_048
 MAX_ATTRIBUTES = 1_000
 
-_RUNS = "base_path string, first_record bigint, shapes binary, attributes binary"
-_RECORDS = f"base_path string, record_no bigint, shape_type int, x double, y double, rings array<{planar.RING}>"
+_RUN = pa.schema(
+    {"base_path": pa.string(), "skipped": pa.int32(), "shapes": pa.binary(), "rows": pa.binary()}
+)
+_FIELD = pa.schema({"name": pa.string(), "position": pa.int32(), "type": pa.string()})
 _FILE_COUNTS = "base_path string, extension string, status string, n_entries bigint, n_void bigint"
+_RECORD = (
+    "base_path string, record_no bigint, shape_type int, x double, y double, "
+    f"rings array<{planar.RING}>"
+)
 
 
 def read_files(spark: SparkSession, folder: str) -> DataFrame:
     """The shapefile parts in and below a folder, with paths that start at the folder's own name."""
     parent_length = qualified_path(spark, folder).rindex("/") + 1
-    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.{shp,shx,dbf}")
-    return reader.load(folder).selectExpr(f"substr(path, {parent_length + 1}) AS file_path", "content AS file_bytes")
+    return (
+        spark.read.format("binaryFile")
+        .options(recursiveFileLookup=True, pathGlobFilter="*.{shp,shx,dbf}")
+        .load(folder)
+        .selectExpr(f"substr(path, {parent_length + 1}) AS file_path", "content AS file_bytes")
+    )
 
 
 def read_shapes(
-    files: DataFrame, attributes: Mapping[str, str] | None = None, records_per_run: int = RECORDS_PER_RUN
+    files: DataFrame,
+    attributes: Mapping[str, str] | None = None,
+    records_per_run: int = RECORDS_PER_RUN,
 ) -> DataFrame:
     """One row per complete record that is not marked as deleted, from every valid ``.shp`` file.
 
@@ -47,32 +60,27 @@ def read_shapes(
     names to Spark types; by default all fields are read, as their files declare them.
     """
     attributes = attribute_types(files) if attributes is None else attributes
-    runs = (
+    raw_names = {name: f"field_{no}" for no, name in enumerate(attributes)}
+    records = (
         _parts(files, "shp", "dbf")
-        .mapInArrow(partial(_cut_into_runs, length=records_per_run), _RUNS)
-        .groupBy("base_path", "first_record")
-        .agg(F.max("shapes").alias("shapes"), F.max("attributes").alias("attributes"))
+        .mapInArrow(partial(_cut_into_runs, length=records_per_run), from_arrow_schema(_RUN))
+        .groupBy("base_path", "skipped")
+        .agg(F.max("shapes").alias("shapes"), F.max("rows").alias("rows"))
         .where("shapes IS NOT NULL")
-    )
-    raw_fields = "".join(f", field_{no} binary" for no in range(len(attributes)))
-    records = runs.mapInArrow(partial(_decode_runs, fields=list(attributes)), _RECORDS + raw_fields)
-
-    kind = "IF(n_shells > 1, 'MULTIPOLYGON', 'POLYGON')"
-    area = planar.let("_nested", planar.nested_rings("rings", "areas"), planar.area_geometry(kind, "_nested"))
-    return (
-        records.withColumn("areas", F.expr(f"transform(rings, _ring -> {planar.signed_area('_ring')})"))
-        .withColumn("n_shells", F.expr("size(filter(areas, _area -> _area < 0))"))
-        .withColumn("geometry", computed_once(F.expr(f"IF(size(rings) > 0, {area}, {planar.point('x', 'y')})")))
-        .select(
-            F.expr("base_path || '.shp' AS file_path"),
-            F.col("record_no").cast("int"),
-            "shape_type",
-            "n_shells",
-            F.expr("size(rings) - n_shells AS n_holes"),
-            "geometry",
-            *(_typed(f"field_{no}", attributes[name]).alias(name) for no, name in enumerate(attributes)),
+        .mapInArrow(
+            partial(_decode_runs, raw_names=raw_names),
+            ", ".join([_RECORD, *(f"{raw} binary" for raw in raw_names.values())]),
         )
     )
+    return _with_geometry(records).select(
+        F.expr("base_path || '.shp' AS file_path"),
+        F.col("record_no").cast("int"),
+        "shape_type",
+        "n_shells",
+        F.expr("size(rings) - n_shells AS n_holes"),
+        "geometry",
+        *(_typed(raw, attributes[name]).alias(name) for name, raw in raw_names.items()),
+    )
 
 
 def attribute_types(files: DataFrame) -> dict[str, str]:
@@ -82,19 +90,16 @@ def attribute_types(files: DataFrame) -> dict[str, str]:
     """
     declared = (
         _parts(files, "dbf")
-        .selectExpr("base_path", "extension", f"substr(file_bytes, 1, {2**16}) AS file_bytes")
-        .mapInArrow(_declared_fields, "name string, position bigint, type string")
+        .select(F.substring("file_bytes", 1, layout.MAX_DBF_HEADER_BYTES).alias("header"))
+        .mapInArrow(_declared_fields, from_arrow_schema(_FIELD))
         .groupBy("name")
-        .agg(F.min("position").alias("position"), F.sort_array(F.collect_set("type")).alias("types"))
+        .agg(F.min("position").alias("position"), F.collect_set("type").alias("types"))
         .orderBy("position", "name")
         .take(MAX_ATTRIBUTES + 1)
     )
     if len(declared) > MAX_ATTRIBUTES:
-        raise ValueError(f"The files declare over {MAX_ATTRIBUTES} different fields; name the ones to read")
-    return {
-        name: types[-1] if len(types) == 1 or types == ["bigint", "double"] else "string"
-        for name, _, types in declared
-    }
+        raise ValueError(f"The files declare over {MAX_ATTRIBUTES} fields; name the ones to read")
+    return {field.name: _common_type(field.types) for field in declared}
 
 
 def audit(files: DataFrame) -> DataFrame:
@@ -112,9 +117,26 @@ def audit(files: DataFrame) -> DataFrame:
 
 
 def _parts(files: DataFrame, *extensions: str) -> DataFrame:
-    wanted = files.where(F.expr("right(file_path, 4)").isin([f".{extension}" for extension in extensions]))
-    return wanted.selectExpr(
-        "left(file_path, length(file_path) - 4) AS base_path", "right(file_path, 3) AS extension", "file_bytes"
+    endings = [f".{extension}" for extension in extensions]
+    return files.where(F.expr("right(file_path, 4)").isin(endings)).selectExpr(
+        "left(file_path, length(file_path) - 4) AS base_path",
+        "right(file_path, 3) AS extension",
+        "file_bytes",
+    )
+
+
+def _with_geometry(records: DataFrame) -> DataFrame:
+    areas = f"transform(rings, _ring -> {planar.signed_area('_ring')})"
+    area = planar.let(
+        "_nested",
+        planar.nested_rings("rings", "areas"),
+        planar.area_geometry("IF(n_shells > 1, 'MULTIPOLYGON', 'POLYGON')", "_nested"),
+    )
+    geometry = f"IF(size(rings) > 0, {area}, {planar.point('x', 'y')})"
+    return (
+        records.withColumn("areas", F.expr(areas))
+        .withColumn("n_shells", F.expr("size(filter(areas, _area -> _area < 0))"))
+        .withColumn("geometry", computed_once(F.expr(geometry)))
     )
 
 
@@ -122,13 +144,20 @@ def _typed(raw: str, type_name: str) -> Column:
     """A field's padded UTF-8 bytes as a value; null if they are blank or unreadable."""
     value = F.expr(f"trim(try_validate_utf8(string({raw})))")
     if type_name == "boolean":
-        return F.when(F.upper(value).isin("T", "Y"), True).when(F.upper(value).isin("F", "N"), False)
+        letter = F.upper(value)
+        return F.when(letter.isin("T", "Y"), True).when(letter.isin("F", "N"), False)
     if type_name == "date":
         value = F.regexp_replace(value, r"\A([0-9]{4})([0-9]{2})([0-9]{2})\z", "$1-$2-$3")
     return text.parse(value, type_name)
 
 
-def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+def _common_type(types: Sequence[str]) -> str:
+    if len(types) == 1:
+        return types[0]
+    return "double" if set(types) == {"bigint", "double"} else "string"
+
+
+def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[list]:
     """One row at a time, so that only one file of a batch is copied out of Arrow at once."""
     for batch in batches:
         for values in zip(*batch.columns):
@@ -136,60 +165,45 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
 
 
 def _cut_into_runs(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """Runs of ``length`` records. Each run of attribute rows repeats its file's header."""
-
-    def run(base_path: str, first: int, shapes: bytes | None, attributes: bytes | None) -> pa.RecordBatch:
-        columns = [[base_path], [first + 1], pa.array([shapes], pa.binary()), pa.array([attributes], pa.binary())]
-        return pa.record_batch(columns, ["base_path", "first_record", "shapes", "attributes"])
-
     for base_path, extension, content in _rows(batches):
-        if extension == "dbf":
-            table = layout.read_attributes(content)
-            for first in range(0, len(table.rows), length):
-                yield run(base_path, first, None, table.header + table.rows[first : first + length].tobytes())
-        elif layout.shp_status(content) != "invalid":
-            bounds = layout.record_bounds(content, layout.SHP_HEADER_BYTES)
-            for first in range(0, len(bounds) - 1, length):
-                part = bounds[first : first + length + 1]
-                yield run(base_path, first, content[part[0] : part[-1]], None)
+        name, cut = ("rows", layout.dbf_runs) if extension == "dbf" else ("shapes", layout.shp_runs)
+        for no, run in enumerate(cut(content, length)):
+            row = {"base_path": base_path, "skipped": no * length, name: run}
+            yield pa.RecordBatch.from_pylist([row], _RUN)
 
 
-def _decode_runs(batches: Iterator[pa.RecordBatch], fields: Sequence[str]) -> Iterator[pa.RecordBatch]:
-    for base_path, first_record, records, attribute_rows in _rows(batches):
-        shapes, table = layout.read_shapes(records), layout.read_attributes(attribute_rows)
+def _decode_runs(
+    batches: Iterator[pa.RecordBatch], raw_names: Mapping[str, str]
+) -> Iterator[pa.RecordBatch]:
+    for base_path, skipped, records, rows in _rows(batches):
+        shapes, table = layout.read_shapes(records), layout.read_attributes(rows)
         n = len(shapes["shape_type"])
         kept = np.ones(n, bool)
         kept[: len(table.rows)] = ~table.deleted[:n]
-        keys = {"base_path": pa.repeat(base_path, n), "record_no": first_record + np.arange(n)}
-        values = {f"field_{no}": table.column(name, n) for no, name in enumerate(fields)}
+        keys = {"base_path": pa.repeat(base_path, n), "record_no": skipped + 1 + np.arange(n)}
+        values = {raw: table.column(name, n) for name, raw in raw_names.items()}
         yield pa.record_batch(keys | shapes | values).filter(kept)
 
 
 def _declared_fields(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def spark_type(field: layout.Field) -> str:
-        if field.type_code == "N" and not field.decimals:
-            return "bigint"
-        return {"N": "double", "F": "double", "D": "date", "L": "boolean"}.get(field.type_code, "string")
-
-    for _, _, content in _rows(batches):
-        if fields := layout.read_attributes(content).fields:
-            types = [spark_type(field) for field in fields.values()]
-            yield pa.record_batch({"name": list(fields), "position": range(len(fields)), "type": types})
+    for (header,) in _rows(batches):
+        fields = enumerate(layout.read_attributes(header).fields.items())
+        rows = [{"name": name, "position": no, "type": f.spark_type} for no, (name, f) in fields]
+        yield pa.RecordBatch.from_pylist(rows, _FIELD)
 
 
 def _count_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per file, its complete entries and how many of them are null shapes or deleted rows."""
 
-    def counts(base_path: str, extension: str, content: bytes) -> tuple:
+    def counts(base_path: str, extension: str, content: bytes) -> dict:
         status, void = layout.shp_status(content), np.zeros(0, bool)
         if extension == "dbf":
             void = layout.read_attributes(content).deleted
         elif extension == "shp" and status != "invalid":
             bounds = layout.record_bounds(content, layout.SHP_HEADER_BYTES)
             void = layout.shape_types(content, bounds) == layout.NULL_SHAPE
-        return base_path, extension, status, len(void), int(void.sum())
+        file = {"base_path": base_path, "extension": extension, "status": status}
+        return file | {"n_entries": len(void), "n_void": int(void.sum())}
 
     for batch in batches:
-        if rows := [counts(*file) for file in _rows([batch])]:
-            columns = [list(column) for column in zip(*rows)]
-            yield pa.record_batch(columns, ["base_path", "extension", "status", "n_entries", "n_void"])
+        yield pa.RecordBatch.from_pylist([counts(*file) for file in _rows([batch])])

@@ -7,6 +7,7 @@ be read is left out. They only slice bytes; geometry and attribute types are lef
 from __future__ import annotations
 
 import struct
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -14,6 +15,7 @@ import pyarrow as pa
 
 SHP_HEADER_BYTES = 100
 SHP_FILE_CODE = 9994
+MAX_DBF_HEADER_BYTES = 2**16
 
 # Shape types. Those with heights or measures are read as their two-dimensional outlines.
 NULL_SHAPE = 0
@@ -21,12 +23,18 @@ POINT_SHAPES = (1, 11, 21)
 POLYGON_SHAPES = (5, 15, 25)
 
 # Byte positions within a .shp record, counted from its record number.
-_SHAPE_TYPE_AT, _COORDINATES_AT, _POINT_END, _RING_COUNT_AT, _RING_STARTS_AT = 8, 12, 28, 44, 52
+_SHAPE_TYPE_AT = 8
+_COORDINATES_AT = 12
+_POINT_END = 28
+_RING_COUNT_AT = 44
+_RING_STARTS_AT = 52
+
 _VERTEX_BYTES = 16
 
 _DBF_BLOCK_BYTES = 32
 _DBF_END_OF_FIELDS = 0x0D
 _DELETED_MARK = ord("*")
+_SPARK_TYPES = {"N": "double", "F": "double", "D": "date", "L": "boolean"}
 
 
 class Field(NamedTuple):
@@ -37,6 +45,13 @@ class Field(NamedTuple):
     width: int
     decimals: int
 
+    @property
+    def spark_type(self) -> str:
+        """The type that holds the field's values. Unknown kinds of field are read as text."""
+        if self.type_code == "N" and not self.decimals:
+            return "bigint"
+        return _SPARK_TYPES.get(self.type_code, "string")
+
 
 class Attributes(NamedTuple):
     """A ``.dbf`` file: its header, its fields by name, and its complete rows as a byte matrix."""
@@ -51,7 +66,7 @@ class Attributes(NamedTuple):
         return self.rows[:, 0] == _DELETED_MARK
 
     def column(self, name: str, length: int) -> pa.Array:
-        """The raw bytes of one field for ``length`` shapes; null where the field or row is missing."""
+        """One field's bytes for ``length`` shapes; null where the field or the row is missing."""
         field = self.fields.get(name)
         if field is None or not field.width:
             return pa.nulls(length, pa.binary())
@@ -79,6 +94,21 @@ def record_bounds(content: bytes, start: int) -> np.ndarray:
     return np.array(bounds)
 
 
+def shp_runs(content: bytes, length: int) -> Iterator[bytes]:
+    """The complete records of a valid ``.shp`` file, ``length`` at a time."""
+    bounds = record_bounds(content, SHP_HEADER_BYTES) if shp_status(content) != "invalid" else []
+    for first in range(0, len(bounds) - 1, length):
+        run = bounds[first : first + length + 1]
+        yield content[run[0] : run[-1]]
+
+
+def dbf_runs(content: bytes, length: int) -> Iterator[bytes]:
+    """The complete rows of a ``.dbf`` file, ``length`` at a time, each time after its header."""
+    table = read_attributes(content)
+    for first in range(0, len(table.rows), length):
+        yield table.header + table.rows[first : first + length].tobytes()
+
+
 def shape_types(content: bytes, bounds: np.ndarray) -> np.ndarray:
     """The shape type of each record."""
     return _numbers_at(content, bounds[:-1] + _SHAPE_TYPE_AT, "<i4")
@@ -100,7 +130,8 @@ def read_shapes(records: bytes) -> dict[str, pa.Array]:
         ring_sizes += sizes
         vertices.append(coordinates)
     flat = np.frombuffer(b"".join(vertices), "<f8")
-    rings = _nested(n_rings, _nested(ring_sizes, pa.StructArray.from_arrays([flat[::2], flat[1::2]], "xy")))
+    points = pa.StructArray.from_arrays([flat[::2], flat[1::2]], ["x", "y"])
+    rings = _nested(n_rings, _nested(ring_sizes, points))
     return {"shape_type": pa.array(types), "x": pa.array(x), "y": pa.array(y), "rings": rings}
 
 
@@ -118,7 +149,8 @@ def read_attributes(content: bytes | None) -> Attributes:
         if content[at] == _DBF_END_OF_FIELDS:
             break
         name, type_code, width, decimals = struct.unpack_from("<11sB4xBB", content, at)
-        fields[name.split(b"\0")[0].decode(errors="replace")] = Field(chr(type_code), offset, width, decimals)
+        name = name.split(b"\0")[0].decode(errors="replace")
+        fields[name] = Field(chr(type_code), offset, width, decimals)
         offset += width
     if offset > row_bytes:
         return unreadable
@@ -138,7 +170,8 @@ def _rings(record: bytes) -> tuple[list[int], bytes]:
         return [], b""
     starts = (*struct.unpack_from(f"<{n_rings}I", record, _RING_STARTS_AT), n_vertices)
     sizes = [end - start for start, end in zip(starts, starts[1:])]
-    return (sizes, record[first:last]) if starts[0] == 0 and min(sizes, default=0) > 0 else ([], b"")
+    in_order = starts[0] == 0 and min(sizes, default=0) > 0
+    return (sizes, record[first:last]) if in_order else ([], b"")
 
 
 def _numbers_at(content: bytes, positions: np.ndarray, dtype: str) -> np.ndarray:

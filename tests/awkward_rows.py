@@ -20,7 +20,9 @@ def moment(hours):
 
 def lines(**files):
     numbered = [
-        (f"{name}.csv", no, text) for name, texts in files.items() for no, text in enumerate(texts, 1)
+        (f"{name}.csv", no, text)
+        for name, texts in files.items()
+        for no, text in enumerate(texts, 1)
     ]
     return [(line_id, *line) for line_id, line in enumerate(numbered)]
 
@@ -65,7 +67,10 @@ TABLES = {
         (99, None, None, None, None),
     ],
     "video_ratings": [
-        *((user, video, (user + video) % 3 + 1, moment(user)) for user in (1, 2) for video in (1, 2)),
+        (1, 1, 3, moment(1)),
+        (1, 2, 1, moment(1)),
+        (2, 1, 1, moment(2)),
+        (2, 2, 2, moment(2)),
         (1, 1, 1, moment(1)),
         (BIG_ID, BIG_ID, 3, moment(71.99)),
         (1, 2, 3, moment(72)),

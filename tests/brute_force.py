@@ -74,7 +74,8 @@ def fit_logistic(x, labels, penalty=0.01, l1_share=0.5):
 
 def probabilities(rows, fitted_on, inputs):
     """The chances that the converged default model of ``fitted_on`` gives to ``rows``."""
-    coefficients, intercept = fit_logistic(design_matrix(fitted_on, fitted_on, inputs)[1], fitted_on.label)
+    _, x = design_matrix(fitted_on, fitted_on, inputs)
+    coefficients, intercept = fit_logistic(x, fitted_on.label)
     return 1 / (1 + np.exp(-design_matrix(rows, fitted_on, inputs)[1] @ coefficients - intercept))
 
 

@@ -42,7 +42,8 @@ def test_coefficients_minimise_the_objective(spark, folder, examples):
     assert list(terms.feature_stddev[names]) == pytest.approx(x.std(axis=0, ddof=1))
 
     found = terms.coefficient[names].to_numpy(), terms.coefficient["intercept"]
-    lowest = brute_force.logistic_objective(x, examples.label, *brute_force.fit_logistic(x, examples.label))
+    best = brute_force.fit_logistic(x, examples.label)
+    lowest = brute_force.logistic_objective(x, examples.label, *best)
     assert brute_force.logistic_objective(x, examples.label, *found) < lowest + 1e-6
 
 
@@ -60,7 +61,8 @@ def test_the_penalty_path_reaches_every_minimum(spark, folder, examples):
 def test_holdout_scores_come_from_the_training_rows_alone(spark, folder, examples):
     scores = survival.survival_holdout_scores(spark, folder).toPandas().set_index("passenger_id")
     tested, trained = scores[scores.is_test], scores[~scores.is_test]
-    expected = brute_force.probabilities(examples.loc[tested.index], examples.loc[trained.index], INPUTS)
+    fitted_on = examples.loc[trained.index]
+    expected = brute_force.probabilities(examples.loc[tested.index], fitted_on, INPUTS)
     assert sorted(scores.index) == sorted(examples.index)
     assert list(tested.probability) == pytest.approx(expected, abs=2e-3)
     assert list(tested.prediction) == list(tested.raw_score > 0)
@@ -68,10 +70,12 @@ def test_holdout_scores_come_from_the_training_rows_alone(spark, folder, example
 
 
 def test_out_of_fold_scores_come_from_the_other_folds(spark, folder, examples):
-    scores = survival.survival_out_of_fold_scores(spark, folder).toPandas().set_index("passenger_id")
+    scores = survival.survival_out_of_fold_scores(spark, folder)
+    scores = scores.toPandas().set_index("passenger_id")
     assert sorted(scores.index) == sorted(examples.index)
     for _, fold in scores.groupby("fold"):
-        expected = brute_force.probabilities(examples.loc[fold.index], examples.drop(fold.index), INPUTS)
+        fitted_on = examples.drop(fold.index)
+        expected = brute_force.probabilities(examples.loc[fold.index], fitted_on, INPUTS)
         assert list(fold.probability) == pytest.approx(expected, abs=2e-3)
         area = brute_force.roc_area(fold.label, fold.probability)
         assert list(fold.fold_roc_area.unique()) == pytest.approx([area])
@@ -88,7 +92,7 @@ def test_unknown_outcomes_are_scored_by_the_saved_model(spark, folder, examples,
 
 
 def test_a_saved_model_loads_unchanged(spark, tmp_path):
-    encoding = (features.Feature("age"), features.Feature("sex", ""), features.Feature("sex", "'ø`"))
+    encoding = tuple(features.Feature("sex", category) for category in (None, "", "'ø`"))
     model = LogisticModel(encoding, (0.1, 0.0, -1 / 3), (2.0, 0.0, 0.5), -math.inf, 0.25)
     model.save(spark, f"{tmp_path}/model")
     assert LogisticModel.load(spark, f"{tmp_path}/model") == model
@@ -99,7 +103,8 @@ def test_confusion_by_class_adds_up_and_is_accurate(spark, data_dir):
     right, wrong = classes.true_pos + classes.true_neg, classes.false_pos + classes.false_neg
     assert 0.25 < (right + wrong).sum() / classes.n_complete.sum() < 0.35
     assert right.sum() / (right + wrong).sum() > 0.73
-    assert list(classes.recall_rate) == list(classes.true_pos / (classes.true_pos + classes.false_neg))
+    survivors = classes.true_pos + classes.false_neg
+    assert list(classes.recall_rate) == list(classes.true_pos / survivors)
 
 
 def test_the_grid_search_marks_the_first_best_of_100_settings(spark, data_dir, tmp_path):
@@ -134,7 +139,9 @@ def test_a_validated_fold_has_no_influence_on_its_model(folded):
             return joint.fit([Setting(2)], [0])[Setting(2), 0]
 
     changes = {"label": "1 - label", "fare": "fare * 3 + 50", "embarked": "'elsewhere'"}
-    altered = folded.withColumns({name: F.expr(f"IF(fold = 0, {new}, {name})") for name, new in changes.items()})
+    altered = folded.withColumns(
+        {name: F.expr(f"IF(fold = 0, {new}, {name})") for name, new in changes.items()}
+    )
     before, after = model_without_fold_0(folded), model_without_fold_0(altered)
     assert before.encoding == after.encoding
     assert before.coefficients == pytest.approx(after.coefficients, abs=1e-6)

@@ -8,6 +8,7 @@ import pytest
 
 from tallymap.__main__ import main
 from tallymap.jobs import maps, survival, videos
+from tallymap.operators.spatial.sql import spatial_sql
 from tallymap.plans import maps as map_queries
 from tallymap.plans import video_profile_sql, video_trends_sql
 from tests import brute_force
@@ -76,6 +77,9 @@ def test_points_in_polygons_reads_real_folders(spark, tmp_path):
     assert tuples(output.reports["pair_count"]) == [(2,)]
     texts = spark.sql("SELECT wkt FROM shapefile_points WHERE record_no = 1")
     assert tuples(texts) == [("POINT (0.5 0.5)",)]
+    from_texts = """SELECT * FROM shapefile_polygons a, shapefile_points b
+        WHERE ST_Contains(ST_GeomFromWKT(a.wkt), ST_GeomFromWKT(b.wkt))"""
+    assert spatial_sql(spark, from_texts).select().count() == 2
 
 
 def test_archived_shapefiles_are_paired_as_by_brute_force(spark, data_dir):

@@ -136,7 +136,8 @@ def test_new_users_are_added_once_and_nothing_else_changes(spark, planted, tmp_p
     stored = tuples(factorise(small_table(spark, planted, PAIRS)).save(path).table)
     arrived = [(7, 0, 3.0), (7, -(1 << 33), 1.0), (7, 5, 2.0), (8, 5, 2.0), (0, 0, 1.0)]
     added = factorisation.add_users(spark, path, small_table(spark, arrived, PAIRS))
-    assert_same_rows(added.select("user_id", "n_pairs", F.isnull("factors")), [(7, 2, False), (8, 0, True)])
+    outcomes = added.select("user_id", "n_pairs", F.isnull("factors"))
+    assert_same_rows(outcomes, [(7, 2, False), (8, 0, True)])
 
     factorisation.add_users(spark, path, small_table(spark, arrived, PAIRS))
     table = Factors.load(spark, path).table
@@ -177,6 +178,17 @@ def test_one_user_predictions_recover_the_trend_ratings(spark, data_dir):
     assert 0.25 < videos.n_test.sum() / videos.n_rows.sum() < 0.35
 
 
+def test_the_front_page_holds_the_most_watched_hot_videos(spark, data_dir):
+    predicted = recommendations.global_als_predictions(spark, data_dir).dropna()
+    hot = {row.video_id for row in predicted.where("rating = 3").collect()}
+    by_views = """SELECT video_id FROM video_counts
+        JOIN (FROM video_features WHERE COLUMNS(*) IS NOT NULL) USING (video_id)
+        GROUP BY ALL ORDER BY avg(view_count) DESC, video_id"""
+    expected = [(video, "Hot") for (video,) in tuples(run_sql(by_views, data_dir)) if video in hot]
+    top = recommendations.top_recommended_videos(spark, data_dir)
+    assert [(row.video_id, row.bucket) for row in top.collect()] == expected[:20]
+
+
 @pytest.fixture(scope="module")
 def odd_model(spark):
     """Vectors on a coarse grid, so with many ties, and among them copies, multiples and zeros."""
@@ -217,7 +229,8 @@ def test_similar_videos_are_the_nearest_by_cosine(odd_model, per_cell):
     cosines = directions @ directions.T
     np.fill_diagonal(cosines, -np.inf)
     found = vector_search.similar_videos(odd_model, 10, per_cell).toPandas()
-    found = found.sort_values(["video_id", "similarity", "similar_id"], ascending=[True, False, True])
+    order = ["video_id", "similarity", "similar_id"]
+    found = found.sort_values(order, ascending=[True, False, True])
     assert list(found.place) == list(range(1, 11)) * len(vectors)
     assert not found.duplicated(["video_id", "similar_id"]).any()
     assert np.allclose(found.similarity, cosines[found.video_id, found.similar_id], atol=1e-5)

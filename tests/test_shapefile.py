@@ -122,7 +122,8 @@ def test_random_damage_never_fails_a_job(files):
 
 def test_sample_shapes_survive_a_round_trip_through_text(spark, data_dir):
     shapes = shapefile.read_shapes(read_table(spark, data_dir, "shape_files"), attributes={})
-    again = shapes.withColumn("wkt", st_as_text("geometry")).select("geometry", st_geom_from_wkt("wkt"))
+    texts = shapes.withColumn("wkt", st_as_text("geometry"))
+    again = texts.select("geometry", st_geom_from_wkt("wkt"))
     rows = again.collect()
     assert {shape.kind for shape, _ in rows if shape} == {"POINT", "POLYGON", "MULTIPOLYGON"}
     assert all(shape == read_back for shape, read_back in rows)

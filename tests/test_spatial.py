@@ -84,7 +84,8 @@ def test_the_column_function_agrees_with_exact_ray_casting(spark):
     polygons = tangled_polygons(5)
     probes = polygon_table(spark, polygons).selectExpr("*", "explode(sequence(-30, 30)) AS step")
     probes = probes.withColumn("spot", geometry.st_point("step / 2", "step / 2"))
-    for zone, step, inside in tuples(probes.select("zone", "step", geometry.st_contains("geometry", "spot"))):
+    answers = probes.select("zone", "step", geometry.st_contains("geometry", "spot"))
+    for zone, step, inside in tuples(answers):
         assert inside == (brute_force.locate(polygons[zone], step / 2, step / 2) == "inside")
 
 
@@ -156,7 +157,11 @@ def test_a_pile_is_divided_among_tasks_without_losing_pairs(spark):
 MAPS = {
     "even": scattered(1, 900, 70),
     "piled": scattered(2, 300, 50) + [(0, 0)] * 300,
-    "clumped": scattered(3, 300, 60) + scattered(4, 900, 0.01, 2**-20) + scattered(5, 900, 5, 2**-9, 9),
+    "clumped": [
+        *scattered(3, 300, 60),
+        *scattered(4, 900, 0.01, 2**-20),
+        *scattered(5, 900, 5, 2**-9, 9),
+    ],
     "strays": scattered(6, 100, 30) + [(1e25, 0), (1e25, 1), (2e25, 0), (-3e9, 7e9)],
     "line": [(no * 1.75 + no // 100 * 0.25, 3) for no in range(700)],
     "single": [(1, 1)],
@@ -205,12 +210,15 @@ def test_clusters_find_the_one_link_that_a_crowded_cell_has(spark):
 def test_a_graph_too_large_for_one_task_is_shrunk_first(spark):
     nodes = random.Random(1).sample(range(-(2**40), 2**40), 700)
     chain, star, couples = nodes[:400], nodes[400:600], nodes[600:]
-    edges = [*zip(chain, chain[1:]), *((star[0], ray) for ray in star), *zip(couples[::2], couples[1::2])]
+    edges = [*zip(chain, chain[1:]), *zip(couples[::2], couples[1::2])]
+    edges += [(star[0], ray) for ray in star]
     found = graphs.connected_components(small_table(spark, edges, "a bigint, b bigint"), 100)
     assert_same_rows(found, brute_force.components(nodes, edges).items())
 
 
-@pytest.mark.parametrize(("name", "max_broadcast"), [*((name, 10**5) for name in MAPS), ("even", 0)])
+@pytest.mark.parametrize(
+    ("name", "max_broadcast"), [*((name, 10**5) for name in MAPS), ("even", 0)]
+)
 def test_the_nearest_site_is_found_at_any_distance(spark, monkeypatch, name, max_broadcast):
     monkeypatch.setattr(pyramid, "MAX_BROADCAST_ROWS", max_broadcast)
     points = scattered(7, 500, 120, 0.5) + scattered(8, 30, 1e7) + scattered(9, 30, 0.02, 2**-21)
@@ -218,7 +226,8 @@ def test_the_nearest_site_is_found_at_any_distance(spark, monkeypatch, name, max
     found = nearest.nearest_site(point_table(spark, points), "id", sites, "site")
     gaps = brute_force.distances(points, MAPS[name])
     assert_no_all_pairs_join(found)
-    assert_same_rows(found, [(no, int(row.argmin()), float(row.min())) for no, row in enumerate(gaps)])
+    expected = [(no, int(row.argmin()), float(row.min())) for no, row in enumerate(gaps)]
+    assert_same_rows(found, expected)
 
 
 def test_without_sites_every_point_keeps_its_row(spark):
@@ -228,7 +237,8 @@ def test_without_sites_every_point_keeps_its_row(spark):
 
 
 def test_pair_counts_are_estimated_within_a_tenth_despite_a_small_dense_clump(spark):
-    points = point_table(spark, scattered(1, 40_000, 900) + scattered(2, 300, 1, 2**-12) + [(5, 5)] * 99)
+    clump, pile = scattered(2, 300, 1, 2**-12), [(5, 5)] * 99
+    points = point_table(spark, scattered(1, 40_000, 900) + clump + pile)
     pairs = proximity.distance_join(points, points.toDF("other_id", *proximity.OTHER_XY), 16)
     exact = pairs.agg(*(F.count_if(F.col("distance") < radius) for radius in (1, 4, 16))).first()
     estimates = tuples(density.estimate_pair_counts(points, [1, 4, 16]))

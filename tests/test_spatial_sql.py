@@ -34,6 +34,7 @@ AS_WRITTEN = [
     "SELECT count(*) FROM areas LEFT JOIN spots ON ST_Contains(geometry, spot)",
     "SELECT count(*) FROM spots a, spots b WHERE ST_Distance(a.spot, b.spot) < 1 + 1",
     "SELECT count(*) FROM spots a, areas WHERE ST_Distance(a.spot, ST_Point(0, 0)) < 2",
+    "SELECT count(`an area`.layer) FROM areas `an area`, spots WHERE ST_Contains(geometry, spot)",
     """WITH spots AS (SELECT ST_Point(1, 5) AS spot)
        SELECT count(*) FROM areas, spots WHERE ST_Contains(geometry, spot)""",
     "SELECT 'FROM areas, spots WHERE ST_Contains(geometry, spot)', 'ST_Envelope_Aggr(spot)'",

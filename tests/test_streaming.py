@@ -27,7 +27,7 @@ from tallymap.streaming.trend_ratings import TrendRatings
 from tests.awkward_rows import TABLES, day, moment
 from tests.support import assert_same_rows, tuples, write_rows
 
-POINTS = [row for row in TABLES["map_points"] if None not in row[1:3] and math.isfinite(sum(row[1:3]))]
+POINTS = [row for row in TABLES["map_points"] if row[3] != "broken"]
 
 
 class Stopped(Exception):
@@ -107,7 +107,8 @@ def test_a_delivery_rewrites_only_the_weeks_it_touches(spark, tmp_path):
 
 def test_nightly_trends_survive_a_stop_and_a_repeated_delivery(spark, tmp_path, monkeypatch):
     schema = SCHEMAS["video_counts"]
-    first, second, third = (small_table(spark, rows, schema) for rows in shuffled_parts("video_counts"))
+    parts = shuffled_parts("video_counts")
+    first, second, third = (small_table(spark, rows, schema) for rows in parts)
     NightlyTrends(spark, str(tmp_path)).refresh(first)
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         patch.setattr(batch_folders, "create_marker", stop)
@@ -173,7 +174,8 @@ def test_close_pairs(spark, run_with_stops):
 
 def test_survival_scores(spark, tmp_path, run_with_stops):
     path = f"{tmp_path}/model"
-    LogisticModel((Feature("sex", "female"), Feature("age")), (2.0, -0.1), (1, 1), 1.0).save(spark, path)
+    encoding = (Feature("sex", "female"), Feature("age"))
+    LogisticModel(encoding, (2.0, -0.1), (1, 1), 1.0).save(spark, path)
     result = run_with_stops("passenger_lines", lambda folder: SurvivalScores(spark, folder, path))
     log_odds = {(1, 1): 0, (2, 1): 0, (3, None): 0.95, (4, 2**63 - 1): 0.6}
     assert_same_rows(result, [(*ids, 1 / (1 + math.exp(-x))) for ids, x in log_odds.items()])
