@@ -13,7 +13,7 @@ from tallymap.operators.learning.logistic import with_scores
 from tallymap.operators.passengers import INPUTS, labelled_examples
 from tallymap.operators.skew import on_all_cores
 from tallymap.sources import csv
-from tallymap.sources.tables import SCHEMAS
+from tallymap.sources.deliveries import load_passengers
 
 
 def classify_survival(
@@ -29,7 +29,7 @@ def classify_survival(
     ``n_test`` counts a cell's test rows and ``n_label`` all examples with its label.
     """
     output = JobOutput(spark, "survival-classification", output_folder)
-    loaded = csv.read_well_formed(spark, passenger_files, SCHEMAS["passengers"])
+    loaded = load_passengers(spark, passenger_files)
     # Ids in the files may be missing or repeated, so each stored row gets a key of its own.
     keyed = loaded.withColumn("row_id", F.monotonically_increasing_id())
     passengers = output.add_table("passengers", keyed)

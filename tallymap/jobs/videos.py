@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,21 +11,9 @@ from tallymap.operators import catalogue, trends
 from tallymap.operators.learning import metrics
 from tallymap.session import concurrently
 from tallymap.sources import csv
-from tallymap.sources.tables import SCHEMAS
+from tallymap.sources.deliveries import load_counts, load_features
 from tallymap.storage import materialize
 
-logger = logging.getLogger(__name__)
-
-
-def load_counts(spark: SparkSession, paths: csv.Paths) -> DataFrame:
-    """Daily view files with headers as a typed table. The schema they suggest is logged."""
-    return _load(spark, paths, "video_counts", multiline=False)
-
-
-def load_features(spark: SparkSession, paths: csv.Paths) -> DataFrame:
-    """Feature files with headers as a typed table. A language is free text and may span lines."""
-    return _load(spark, paths, "video_features", multiline=True)
-
 
 def recommend_videos(
     spark: SparkSession,
@@ -63,12 +49,6 @@ def recommend_videos(
     return output
 
 
-def _load(spark: SparkSession, paths: csv.Paths, table: str, multiline: bool) -> DataFrame:
-    rows, inferred = csv.read_inferred(spark, paths, SCHEMAS[table], multiline)
-    logger.info("Inferred schema of %s: %s", table, inferred.simpleString())
-    return rows
-
-
 def _write_daily_tables(output: JobOutput, counts: DataFrame, videos: DataFrame) -> None:
     master = output.add_table("master", catalogue.master_table(counts, videos, "prediction"))
     scored = master.where("is_test AND prediction IS NOT NULL")

@@ -56,7 +56,8 @@ class PolygonIndex:
         """Index the polygons in a geometry column. The table is read twice."""
         polygons = polygons.where(f"({geometry}).kind != 'POINT'")
         grids = _choose_grids(polygons, f"({geometry})")
-        return cls(_cut(polygons, f"({geometry})", grids), grids)
+        # Until they are stored Spark cannot tell the pieces' size, so it must not broadcast them.
+        return cls(_cut(polygons, f"({geometry})", grids).hint("merge"), grids)
 
     def stored(self, *columns: str) -> PolygonIndex:
         """The same index computed once, for repeated use, with just these polygon columns."""
@@ -76,10 +77,9 @@ class PolygonIndex:
             f"IF({_in_box(xy, *grid.box)}, {double(grid.cell_size)}, NULL)" for grid in self.grids
         )
         on_grids = points.withColumn("_cell_size", F.expr(f"explode(array({sizes}))"))
-        # Spark does not count the pieces, and must not take them for a table to broadcast.
         candidates = salted_join(
             with_cell(on_grids.where("_cell_size IS NOT NULL"), "_cell_size", xy),
-            self.pieces.hint("merge"),
+            self.pieces,
             _PIECE_KEY,
             spread_by=[*xy, *spread_by],
             rows_per_part=_POINTS_PER_PART,

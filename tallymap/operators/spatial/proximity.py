@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 
 from tallymap.functions import planar
 from tallymap.functions.columns import is_finite
-from tallymap.operators.skew import salted_join
+from tallymap.operators.skew import Salting
 from tallymap.operators.spatial.grid import CELL, OTHER_XY, XY, in_cells_within, with_cell
 
+MAX_BROADCAST_ROWS = 100_000
+
 # Work in a cell grows with the square of its points, so it is divided much sooner than a lookup.
 _POINTS_PER_PART = 500
 
@@ -24,26 +26,27 @@ def distance_join(
     left_xy: tuple[str, str] = XY,
     right_xy: tuple[str, str] = OTHER_XY,
     spread_by: Sequence[str] = (),
+    n_right_rows: int | None = None,
 ) -> DataFrame:
     """Every pair of rows strictly closer than ``radius``, exactly once, with its ``distance``.
 
     A left row stays in its own cell and a right row is copied to the four that it can reach, so
     pass the larger table as ``left``. The tables must not share column names, and rows without
     finite coordinates match nothing. ``spread_by`` names left columns that tell equal positions
-    apart, by which a crowded cell is divided among tasks.
+    apart, by which a crowded cell is divided among tasks. If the caller has counted the right
+    rows and they are few, they are broadcast and the left table is not shuffled at all.
     """
     if not math.isfinite(radius):
         raise ValueError(f"The radius must be finite, not {radius}")
     reach = radius if radius > 0 else 1.0
+    placed = with_cell(left.where(is_finite(*left_xy)), 2 * reach, left_xy)
     copies = in_cells_within(right.where(is_finite(*right_xy)), reach, 2 * reach, right_xy)
-    # Spark does not count the copies, and must not take them for a table small enough to broadcast.
-    candidates = salted_join(
-        with_cell(left.where(is_finite(*left_xy)), 2 * reach, left_xy),
-        copies.hint("merge"),
-        CELL,
-        spread_by=[*left_xy, *spread_by],
-        rows_per_part=_POINTS_PER_PART,
-    )
+    if n_right_rows is not None and n_right_rows <= MAX_BROADCAST_ROWS:
+        candidates = placed.join(F.broadcast(copies), list(CELL))
+    else:
+        # Spark's size estimate leaves the copying out, so it must not choose to broadcast.
+        salting = Salting.measure(placed, CELL, _POINTS_PER_PART)
+        candidates = salting.join(placed, copies.hint("merge"), "inner", [*left_xy, *spread_by])
     distance = planar.length(*(f"double({a}) - double({b})" for a, b in zip(left_xy, right_xy)))
     measured = candidates.withColumn("distance", F.expr(distance))
     return measured.where(F.col("distance") < radius).drop(*CELL)

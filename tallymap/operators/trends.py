@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymap.operators.quantiles import lower_median, lower_median_by
@@ -131,6 +131,15 @@ def buckets(counts: DataFrame, *extras: Column, rule: TrendRule = TrendRule()) -
     return rated.withColumn("bucket", bucket_name(F.col("rating")))
 
 
+def daily_series(counts: DataFrame, *video_columns: str) -> DataFrame:
+    """Each video's curve: its ``mean_views`` per date, with the dates numbered in ``day_no``."""
+    keys = ["video_id", "view_date", *video_columns]
+    dated = counts.where("view_date IS NOT NULL")
+    days = dated.groupBy(*keys).agg(F.avg("view_count").alias("mean_views"))
+    day_no = F.row_number().over(Window.partitionBy("video_id").orderBy("view_date"))
+    return days.select(*keys, day_no.alias("day_no"), "mean_views")
+
+
 def rolling_buckets(
     counts: DataFrame,
     last_day: date | None,

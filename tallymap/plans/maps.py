@@ -145,7 +145,7 @@ def approx_close_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def spatial_sql_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number and extent of the landmarks inside each zone, answered in SQL over named views."""
-    return spatial_sql_ad_hoc(spark, data_dir, LANDMARKS_PER_ZONE)
+    return spatial_sql(spark, LANDMARKS_PER_ZONE, **_shape_views(spark, data_dir))
 
 
 def spatial_sql_ad_hoc(
@@ -159,14 +159,18 @@ def spatial_sql_ad_hoc(
     return spatial_sql(
         spark,
         statement,
-        zone_shapes=_stored_zones(spark, data_dir),
-        landmark_shapes=_landmarks(spark, data_dir).withColumn("geometry", st_point("x", "y")),
+        **_shape_views(spark, data_dir),
         point_shapes=_points(spark, data_dir).withColumn("geometry", st_point("x", "y")),
         zone_texts=read_table(spark, data_dir, "map_zones"),
         landmark_texts=read_table(spark, data_dir, "landmarks"),
     )
 
 
+def _shape_views(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    landmarks = _landmarks(spark, data_dir).withColumn("geometry", st_point("x", "y"))
+    return {"zone_shapes": _stored_zones(spark, data_dir), "landmark_shapes": landmarks}
+
+
 def _zones(spark: SparkSession, data_dir: str) -> DataFrame:
     return wkt.polygons(on_all_cores(read_table(spark, data_dir, "map_zones"), "zone_id"))
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from itertools import product
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymap.operators import catalogue, trends
@@ -92,14 +92,7 @@ def bucket_check_series(spark: SparkSession, data_dir: str) -> DataFrame:
         trends.buckets(counts), ["rating"], [F.desc("count_mean"), "video_id"], CURVES_PER_BUCKET
     ).select("video_id", "rating")
     # Ten videos from each of three buckets are all that is broadcast.
-    days = (
-        counts.where("view_date IS NOT NULL")
-        .join(F.broadcast(chosen), "video_id")
-        .groupBy("video_id", "view_date", "rating")
-        .agg(F.avg("view_count").alias("mean_views"))
-    )
-    day_no = F.row_number().over(Window.partitionBy("video_id").orderBy("view_date"))
-    return days.select("video_id", "view_date", "rating", day_no.alias("day_no"), "mean_views")
+    return trends.daily_series(counts.join(F.broadcast(chosen), "video_id"), "rating")
 
 
 def trend_bucket_history(spark: SparkSession, data_dir: str) -> DataFrame:

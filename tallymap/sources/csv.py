@@ -1,12 +1,12 @@
 """Typed tables from CSV files, and from landing tables that hold such files line by line.
 
 ``lines`` is always a table with ``file_name``, ``line_no`` (from 1) and ``line_text``.
-A ``schema`` lists a file's fields in order, as int, bigint, double, date or string.
+Fields are checked strictly against the types int, bigint, double, date and string.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -68,25 +68,33 @@ def read_inferred(
     # Text that happens to look like numbers must keep its spelling.
     texts = {field.name: field for field in wanted if field.dataType == StringType()}
     schema = StructType([texts.get(field.name, field) for field in inferred])
-    rows = read_csv(spark, paths, schema=schema, **options)
+    rows = read_csv(spark, paths, schema=schema, enforceSchema=False, **options)
     typed = rows.select(*(F.col(quoted(field.name)).cast(field.dataType) for field in wanted))
     return InferredTable(typed, inferred)
 
 
-def read_well_formed(spark: SparkSession, paths: Paths, schema: str) -> DataFrame:
-    """Files with headers, without the lines that have a wrong number of fields or a bad number."""
-    names = StructType.fromDDL(schema).names
-    as_text = ", ".join(f"{quoted(name)} string" for name in names)
-    rows = read_csv(spark, paths, schema=as_text, drop_malformed=True)
-    checked = _checked(rows.select(F.array(*map(quoted, names)).alias("_fields")), schema)
+def read_well_formed(
+    spark: SparkSession, paths: Paths, schema: str, optional: Collection[str] = ()
+) -> DataFrame:
+    """Files with headers, without the lines that have a wrong number of fields or a bad number.
+
+    Fields are found by their names in the header, which must be the same in all files. Fields
+    that the schema does not name are left out, and ``optional`` ones that the files lack are null.
+    """
+    as_text = read_csv(spark, paths, drop_malformed=True, inferSchema=False, enforceSchema=False)
+    header, names = as_text.columns, StructType.fromDDL(schema).names
+    if header and (missing := set(names) - {*header, *optional}):
+        raise ValueError(f"The header {header} lacks {sorted(missing)}")
+    fields = ", ".join(quoted(name) if name in header else "string(NULL)" for name in names)
+    checked = _checked(as_text.selectExpr(f"array({fields}) AS _fields"), schema)
     return checked.where("reason IS NULL").select("record.*")
 
 
 def check_lines(lines: DataFrame, schema: str) -> DataFrame:
     """The non-empty lines after each header with ``n_fields``, a typed ``record`` and a ``reason``.
 
-    The reason is null for a well-formed line, or else the first that applies of
-    ``too_few_fields``, ``too_many_fields`` and ``bad_number``. Works on streams too.
+    ``schema`` lists all fields in order. The reason is null for a well-formed line, or else the
+    first that applies of ``too_few_fields``, ``too_many_fields`` and ``bad_number``.
     """
     body = lines.where("line_no != 1 AND line_text != ''")
     return _checked(_with_fields(body), schema)

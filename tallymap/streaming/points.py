@@ -4,10 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tallymap.functions.columns import is_finite, utc_day
 from tallymap.operators.spatial.containment import PolygonIndex
+from tallymap.operators.spatial.grid import OTHER_XY
 from tallymap.operators.spatial.proximity import distance_join
+from tallymap.session import setting
 from tallymap.streaming.batch_folders import AppendedTable, SnapshotTable
 from tallymap.streaming.job import StreamingJob
 
@@ -17,8 +20,9 @@ class CrewEnvelopes(StreamingJob):
 
     output_mode = "complete"
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, state_partitions: int | None = None):
         super().__init__(folder)
+        self.state_partitions = state_partitions or spark.sparkContext.defaultParallelism
         self.result = SnapshotTable(
             spark,
             f"{folder}/envelopes",
@@ -26,6 +30,11 @@ class CrewEnvelopes(StreamingJob):
             "ymax double, last_recorded_at timestamp",
         )
 
+    def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
+        """Start with ``state_partitions``, since each of them writes files in every batch."""
+        with setting(stream.sparkSession, "spark.sql.shuffle.partitions", self.state_partitions):
+            return super().start(stream, interval)
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         """A streaming aggregation, whose state is one row per crew."""
         return (
@@ -93,8 +102,15 @@ class ClosePairs(StreamingJob):
         new = known.where(f"batch_id = {batch_id}").selectExpr(
             "point_id AS new_id", "x AS other_x", "y AS other_y"
         )
+        ends = (end(axis) for axis in OTHER_XY for end in (F.min, F.max))
+        n_new, xmin, xmax, ymin, ymax = new.agg(F.count("*"), *ends).first()
+        # These bounds reach the Parquet scan, which skips the files of other regions.
+        in_reach = known.where(
+            F.col("x").between(F.lit(xmin) - self.radius, F.lit(xmax) + self.radius)
+            & F.col("y").between(F.lit(ymin) - self.radius, F.lit(ymax) + self.radius)
+        )
         pairs = (
-            distance_join(known, new, self.radius, spread_by=["point_id"])
+            distance_join(in_reach, new, self.radius, spread_by=["point_id"], n_right_rows=n_new)
             .where(f"batch_id < {batch_id} OR point_id < new_id")
             .selectExpr(
                 "least(point_id, new_id) AS left_id",

@@ -1,8 +1,9 @@
 import os
+from contextlib import ExitStack
 
 import pytest
 
-from tallymap.session import local_session
+from tallymap.session import local_session, setting
 from tallymap.sources.tables import SCHEMAS
 from tests import awkward_rows
 from tests.support import write_tables
@@ -36,12 +37,5 @@ def empty_dir(tmp_path_factory):
 @pytest.fixture
 def set_option(spark):
     """Set Spark options for one test."""
-    before = {}
-
-    def set_for_test(name, value):
-        before.setdefault(name, spark.conf.get(name))
-        spark.conf.set(name, value)
-
-    yield set_for_test
-    for name, value in before.items():
-        spark.conf.set(name, value)
+    with ExitStack() as changes:
+        yield lambda name, value: changes.enter_context(setting(spark, name, value))

@@ -6,13 +6,13 @@ from decimal import Decimal
 from itertools import product
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from tallymap.functions import text
 from tallymap.plans import ingest
 from tallymap.session import small_table
-from tallymap.sources import csv
-from tallymap.sources.tables import SCHEMAS
+from tallymap.sources import csv, deliveries
 from tests.awkward_rows import TABLES
 from tests.support import assert_same_rows, tuples, write_files
 
@@ -73,11 +73,33 @@ def test_inferred_types_are_reported_and_then_widened(spark, tmp_path):
 
 def test_passenger_files_load_like_their_lines(spark, awkward_dir, tmp_path):
     folder = write_files(tmp_path, TABLES["passenger_lines"])
-    loaded = csv.read_well_formed(spark, folder, SCHEMAS["passengers"])
+    loaded = deliveries.load_passengers(spark, f"{folder}/dirty.csv")
     assert loaded.count() == 5
     assert_same_rows(loaded, tuples(ingest.passenger_csv_load(spark, awkward_dir)))
 
 
+def test_fields_are_found_by_their_header_names(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("Ticket,Age,Sex\nT-1,4.5,male\nT-2,old,male\nT-3,9\n")
+    schema = "Name string, Sex string, Age double"
+    rows = csv.read_well_formed(spark, str(tmp_path), schema, optional=["Name"])
+    assert tuples(rows) == [(None, "male", 4.5)]
+    with pytest.raises(ValueError, match="lacks.*Name"):
+        csv.read_well_formed(spark, str(tmp_path), schema)
+
+
+def test_files_with_different_headers_are_not_mixed_up(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("Age,Fare\n1,2\n")
+    (tmp_path / "b.csv").write_text("Fare,Age\n2,1\n")
+    with pytest.raises(Py4JJavaError, match="header does not conform"):
+        csv.read_well_formed(spark, str(tmp_path), "Age int, Fare int").collect()
+
+
+def test_view_files_may_use_the_short_header(spark, tmp_path):
+    (tmp_path / "views.csv").write_text("video_id,count,date\n7,12,2015-01-02\n")
+    row = deliveries.load_counts(spark, str(tmp_path)).first()
+    assert row.asDict() == {"video_id": 7, "view_count": 12, "view_date": date(2015, 1, 2)}
+
+
 def test_point_files_load_like_their_lines(spark, awkward_dir, tmp_path):
     decimals = tuples(ingest.point_csv_load(spark, awkward_dir).where("is_point").select("x", "y"))
     points = csv.read_points(spark, write_files(tmp_path, TABLES["point_lines"]))

@@ -13,6 +13,7 @@ from tallymap.functions.columns import is_finite, utc_day
 from tallymap.operators import trends
 from tallymap.operators.learning.features import Feature
 from tallymap.operators.learning.logistic import LogisticModel
+from tallymap.operators.spatial import proximity
 from tallymap.operators.spatial.containment import contains_join
 from tallymap.session import small_table
 from tallymap.sources import wkt
@@ -166,7 +167,9 @@ def test_zone_counts(spark, awkward_dir, run_with_stops):
     assert_same_rows(result, tuples(expected))
 
 
-def test_close_pairs(spark, run_with_stops):
+@pytest.mark.parametrize("max_broadcast", [0, 1_000])
+def test_close_pairs(spark, run_with_stops, monkeypatch, max_broadcast):
+    monkeypatch.setattr(proximity, "MAX_BROADCAST_ROWS", max_broadcast)
     pairs = ((a[0], b[0], math.dist(a[1:3], b[1:3])) for a, b in combinations(sorted(POINTS), 2))
     result = run_with_stops("map_points", lambda folder: ClosePairs(spark, folder))
     assert_same_rows(result, [pair for pair in pairs if pair[2] < 2])
