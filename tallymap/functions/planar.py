@@ -174,7 +174,8 @@ def nested_rings(rings: str, areas: str) -> str:
     vertex = location(edges(f"array({rings}[_shell])"), "_v.x", "_v.y")
     encloses = f"""-{areas}[_shell] >= {areas}[_hole] AND {OUTSIDE} != aggregate(
         {rings}[_hole], {ON_BOUNDARY}, (_seen, _v) -> IF(_seen = {ON_BOUNDARY}, {vertex}, _seen))"""
-    smallest = f"""array_min(transform(filter(_shells, _shell -> {encloses}),
+    smallest = f"""array_min(transform(
+        filter(_shells, _shell -> size(_shells) = 1 OR {encloses}),
         _shell -> named_struct('area', -{areas}[_shell], 'shell', _shell))).shell"""
     owners = f"""transform({numbers},
         _hole -> IF({areas}[_hole] < 0, NULL, coalesce({smallest}, _shells[0])))"""

@@ -26,6 +26,7 @@ def points_in_polygons(
     shapes are offered as the views ``shapefile_polygons`` and ``shapefile_points``, with a ``wkt``
     column. The table is ``pairs`` and the report ``pair_count``.
     """
+    output = JobOutput(spark, "points-in-polygons", output_folder)
 
     def load(folder: str | DataFrame, view: str) -> DataFrame:
         files = shapefile.read_files(spark, folder) if isinstance(folder, str) else folder
@@ -48,7 +49,7 @@ def points_in_polygons(
         ),
         spread_by=["point_file", "point_no"],
     )
-    return _pairs_output(pairs.drop("geometry"), "points-in-polygons", output_folder)
+    return _with_pairs(output, pairs.drop("geometry"))
 
 
 def close_points(
@@ -64,6 +65,7 @@ def close_points(
     The points are offered as the views ``first_points`` and ``second_points``. The table is
     ``pairs`` and the report ``pair_count``.
     """
+    output = JobOutput(spark, "close-points", output_folder)
 
     def load(folder: csv.Paths) -> DataFrame:
         points = csv.read_points(spark, folder)
@@ -79,7 +81,7 @@ def close_points(
         ("x2", "y2"),
         spread_by=["row_id"],
     )
-    return _pairs_output(pairs.drop("row_id"), "close-points", output_folder)
+    return _with_pairs(output, pairs.drop("row_id"))
 
 
 def point_envelope(
@@ -107,8 +109,7 @@ def _offered(points: DataFrame, view: str) -> DataFrame:
     return shapes
 
 
-def _pairs_output(pairs: DataFrame, job: str, folder: str | None) -> JobOutput:
-    output = JobOutput(pairs.sparkSession, job, folder)
+def _with_pairs(output: JobOutput, pairs: DataFrame) -> JobOutput:
     stored = output.add_table("pairs", pairs)
     output.add_reports(pair_count=stored.agg(F.count("*").alias("n_pairs")))
     return output

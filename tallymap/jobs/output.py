@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymap.session import concurrently
-from tallymap.storage import new_folder, write_table
+from tallymap.storage import matching_paths, new_folder, write_table
 
 logger = logging.getLogger(__name__)
 
@@ -21,6 +21,8 @@ class JobOutput:
     """
 
     def __init__(self, spark: SparkSession, job: str, folder: str | None = None):
+        if folder and matching_paths(spark, folder, "*"):
+            raise FileExistsError(f"{folder} is not empty; give every run its own output folder")
         self._spark = spark
         self.folder = folder or new_folder(spark, job)
         self.tables: dict[str, DataFrame] = {}

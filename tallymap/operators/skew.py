@@ -47,24 +47,31 @@ class Salting:
         )
         return cls(keys, key_hash, dict(hottest.collect()))
 
+    @property
+    def salted_keys(self) -> list[str]:
+        """The columns to join or partition by. Without hot keys there is no salt among them."""
+        return [*self.keys, SALT] if self.parts else list(self.keys)
+
     def join(
         self, rows: DataFrame, other: DataFrame, how: str, spread_by: Sequence[str]
     ) -> DataFrame:
         """Join on the keys, with the rows of each hot key divided among its parts."""
         if how not in ("inner", "left", "left_semi", "left_anti"):
             raise ValueError(f"A salted {how} join would repeat unmatched rows of the other side")
-        if not self.parts:
-            return rows.join(other, list(self.keys), how)
-        salted = self.split(rows, spread_by).join(self.replicate(other), [*self.keys, SALT], how)
+        salted = self.split(rows, spread_by).join(self.replicate(other), self.salted_keys, how)
         return salted.drop(SALT)
 
     def split(self, rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
         """Give each row one part of its key. A retried task makes the same choice."""
+        if not self.parts:
+            return rows
         choice = F.xxhash64(F.spark_partition_id(), *spread_by)
         return rows.withColumn(SALT, F.pmod(choice, self._parts_of_key()).cast("int"))
 
     def replicate(self, rows: DataFrame) -> DataFrame:
         """Copy each row to every part of its key."""
+        if not self.parts:
+            return rows
         return rows.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._parts_of_key() - 1)))
 
     def is_hot(self) -> Column:
@@ -73,8 +80,6 @@ class Salting:
         return F.expr(f"{self.key_hash} IN ({hot})" if hot else "false")
 
     def _parts_of_key(self) -> Column:
-        if not self.parts:
-            return F.lit(1)
         parts = ", ".join(f"{key}L, {count}" for key, count in self.parts.items())
         return F.when(self.is_hot(), F.expr(f"map({parts})[{self.key_hash}]")).otherwise(1)
 

@@ -51,6 +51,7 @@ def read_shapes(
     files: DataFrame,
     attributes: Mapping[str, str] | None = None,
     records_per_run: int = RECORDS_PER_RUN,
+    charset: str = "UTF-8",
 ) -> DataFrame:
     """One row per complete record that is not marked as deleted, from every valid ``.shp`` file.
 
@@ -58,6 +59,7 @@ def read_shapes(
     ``n_holes``, ``geometry`` and the attributes. The geometry is null for null shapes, damaged
     records and shape types other than points and polygons. ``attributes`` maps the wanted field
     names to Spark types; by default all fields are read, as their files declare them.
+    Older files may need the ``charset`` ISO-8859-1.
     """
     attributes = attribute_types(files) if attributes is None else attributes
     raw_names = {name: f"field_{no}" for no, name in enumerate(attributes)}
@@ -79,7 +81,7 @@ def read_shapes(
         "n_shells",
         F.expr("size(rings) - n_shells AS n_holes"),
         "geometry",
-        *(_typed(raw, attributes[name]).alias(name) for name, raw in raw_names.items()),
+        *(_typed(raw, attributes[name], charset).alias(name) for name, raw in raw_names.items()),
     )
 
 
@@ -140,9 +142,10 @@ def _with_geometry(records: DataFrame) -> DataFrame:
     )
 
 
-def _typed(raw: str, type_name: str) -> Column:
-    """A field's padded UTF-8 bytes as a value; null if they are blank or unreadable."""
-    value = F.expr(f"trim(try_validate_utf8(string({raw})))")
+def _typed(raw: str, type_name: str, charset: str) -> Column:
+    """A field's padded bytes as a value; null if they are blank or unreadable."""
+    utf8 = F.try_validate_utf8(F.col(raw).cast("string"))
+    value = F.trim(utf8 if charset.upper() == "UTF-8" else F.decode(raw, charset))
     if type_name == "boolean":
         letter = F.upper(value)
         return F.when(letter.isin("T", "Y"), True).when(letter.isin("F", "N"), False)

@@ -11,7 +11,8 @@ from tests.support import write_tables
 
 @pytest.fixture(scope="session")
 def spark():
-    session = local_session()
+    """A session on all cores in which, as on a cluster, a failed task is tried again."""
+    session = local_session("*, 2", memory="2g")
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -23,13 +24,13 @@ def data_dir():
 
 
 @pytest.fixture(scope="session")
-def awkward_dir(tmp_path_factory):
+def awkward_dir(spark, tmp_path_factory):
     """A few hand-made rows per table, full of nulls, ties, extremes and broken text."""
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_rows.TABLES)
 
 
 @pytest.fixture(scope="session")
-def empty_dir(tmp_path_factory):
+def empty_dir(spark, tmp_path_factory):
     """Every table without any rows."""
     return write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(SCHEMAS, ()))
 

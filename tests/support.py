@@ -9,7 +9,6 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tallymap.session import local_session
 from tallymap.sources.tables import SCHEMAS
 
 ALL_PAIRS_JOINS = ("CartesianProduct", "BroadcastNestedLoopJoin")
@@ -17,7 +16,6 @@ ALL_PAIRS_JOINS = ("CartesianProduct", "BroadcastNestedLoopJoin")
 
 def write_rows(path, table, rows):
     """Write tuples as one Parquet file with the named table's schema."""
-    local_session()
     schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[table]))
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     pq.write_table(pa.Table.from_pylist(records, schema), path)

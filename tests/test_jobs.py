@@ -126,6 +126,12 @@ def test_point_envelope(spark, tmp_path, lines, ring):
     assert sorted(found) == [(no, *vertex) for no, vertex in enumerate(ring, 1)]
 
 
+def test_a_used_output_folder_is_refused_before_any_input_is_read(spark, tmp_path):
+    (tmp_path / "earlier result").touch()
+    with pytest.raises(FileExistsError):
+        maps.close_points(spark, "absent", "absent", output_folder=str(tmp_path))
+
+
 @pytest.mark.usefixtures("spark")
 def test_the_command_line_runs_a_job_and_prints_its_reports(tmp_path, capsys):
     points = tmp_path / "points.csv"

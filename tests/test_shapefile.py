@@ -41,6 +41,11 @@ def test_attributes_are_typed_and_unreadable_ones_are_null(files):
     )
 
 
+def test_text_in_another_charset(files):
+    contents = {"a.shp": shp(POINTS[:1]), "a.dbf": dbf([("Läke".encode("latin-1"), *ROWS[0][1:])])}
+    assert shapefile.read_shapes(files(contents), charset="ISO-8859-1").first().NAME == "Läke"
+
+
 def test_files_may_declare_different_fields(files):
     contents = {
         "a.dbf": dbf([], fields=[("SIZE", "N", 4, 0), ("KIND", "L", 1, 0)]),
