@@ -9,12 +9,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-INTEGER = r"[+-]?+[0-9]++"
+# Integers with too many digits are told by their spelling, as a cast that fails is slow.
+INT = r"[+-]?+0*[0-9]{1,10}"
+BIGINT = r"[+-]?+0*[0-9]{1,19}"
 NUMBER = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
 ISO_DATE = r"[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
 # The spelling that text must have to be read as each type, narrowest type first.
-SPELLINGS = {"int": INTEGER, "bigint": INTEGER, "double": NUMBER, "date": ISO_DATE}
+SPELLINGS = {"int": INT, "bigint": BIGINT, "double": NUMBER, "date": ISO_DATE}
 
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 _FIELD_AFTER_COMMA = rf',((?:"{_INSIDE_QUOTES}"?)?[^,]*+)'

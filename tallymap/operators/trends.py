@@ -22,8 +22,6 @@ from tallymap.session import concurrently
 HOT, STABLE, OTHER = 3, 2, 1
 BUCKET_NAMES = {HOT: "Hot", STABLE: "Stable and popular", OTHER: "Everything else"}
 
-_PERIODS_PER_GROUP = 8
-
 
 @dataclass(frozen=True)
 class TrendRule:
@@ -72,6 +70,17 @@ def mean_views(within: str = "true", n_values: str | None = None) -> str:
     return f"bigint(rint(try_divide(sum({views}), {n})))"
 
 
+def window_means(whole: str, at_start: str, at_end: str, n_values: str | None = None) -> str:
+    """SQL for the three named means of a period, given the conditions for its rows and windows."""
+    windows = {"count_mean": whole, "count_start": at_start, "count_end": at_end}
+    return ", ".join(f"{mean_views(rows, n_values)} AS {name}" for name, rows in windows.items())
+
+
+def with_ratio(means: DataFrame) -> DataFrame:
+    """Add ``trend_ratio``, which is null if a window has no values or the last mean is 0."""
+    return means.withColumn("trend_ratio", F.try_divide("count_start", "count_end"))
+
+
 def bucket_name(number: Column) -> Column:
     """The label of a bucket number. Any number that is not hot or stable counts as the rest."""
     return (
@@ -94,9 +103,9 @@ def indicators(
     aggregation, in which a video with very many rows is reduced before the shuffle.
     """
     edges = period.starts_with(window_days), period.ends_with(window_days)
-    means = F.expr(f"struct({_window_means('true', *edges, n_values)})")
+    means = F.expr(f"struct({window_means('true', *edges, n_values)})")
     videos = counts.groupBy("video_id").agg(*extras, means.alias("_means"))
-    return _with_ratio(videos.select("*", "_means.*").drop("_means"))
+    return with_ratio(videos.select("*", "_means.*").drop("_means"))
 
 
 def with_rating(videos: DataFrame, median: Column, rule: TrendRule = TrendRule()) -> DataFrame:
@@ -140,66 +149,5 @@ def daily_series(counts: DataFrame, *video_columns: str) -> DataFrame:
     return days.select(*keys, day_no.alias("day_no"), "mean_views")
 
 
-def rolling_buckets(
-    counts: DataFrame,
-    last_day: date | None,
-    n_periods: int,
-    period_days: int,
-    step_days: int = 1,
-    rule: TrendRule = TrendRule(),
-) -> DataFrame:
-    """Rate the videos afresh in each of several periods, named by their last day, ``as_of_date``.
-
-    The newest period ends on ``last_day`` and each earlier one ``step_days`` before the next.
-    A period has its own windows and its own median, and covers the videos with a row in it.
-    """
-    # Periods are numbered back from the newest; each row is in a run of consecutive ones.
-    covered = counts.withColumn("_age", F.datediff(F.lit(last_day), "view_date"))
-    newest = f"greatest(floor((_age - {period_days}) / {step_days}) + 1, 0)"
-    oldest = f"least(floor(_age / {step_days}), {n_periods - 1})"
-    covered = covered.where(f"_age IS NOT NULL AND {newest} <= {oldest}")
-
-    frequencies = covered.groupBy("_age", "view_count").count()
-    in_periods = frequencies.withColumn("_period", F.expr(f"explode(sequence({newest}, {oldest}))"))
-    medians = lower_median_by(in_periods, ["_period"], "view_count", weight="count")
-
-    # One group sums several periods side by side, so that a row is copied far less often.
-    width = min(max(n_periods, 1), _PERIODS_PER_GROUP)
-    groups = covered.withColumn(
-        "_group", F.expr(f"explode(sequence({newest} div {width}, {oldest} div {width}))")
-    ).withColumn("_age", F.expr(f"_age - _group * {width * step_days}"))
-
-    def period_in_group(no: int) -> str:
-        end, start = no * step_days, no * step_days + period_days - 1
-        whole, edge = _aged(end, start), rule.window_days - 1
-        means = _window_means(whole, _aged(start - edge, start), _aged(end, end + edge))
-        return f"struct(_group * {width} + {no} AS _period, any({whole}) AS _seen, {means})"
-
-    periods = F.expr(f"array({', '.join(map(period_in_group, range(width)))})")
-    videos = (
-        groups.groupBy("video_id", "_group")
-        .agg(periods.alias("_periods"))
-        .selectExpr("video_id", "inline(_periods)")
-        .where(f"_seen AND _period < {n_periods}")
-        # There is one median per period, so at most one per calendar day.
-        .join(F.broadcast(medians), "_period", "left")
-        .withColumn("as_of_date", F.expr(f"{_date(last_day)} - int(_period * {step_days})"))
-    )
-    return with_rating(_with_ratio(videos), F.col("median"), rule).drop("_period", "_seen")
-
-
-def _aged(youngest: int, oldest: int) -> str:
-    return f"_age >= {youngest} AND _age <= {oldest}"
-
-
-def _window_means(whole: str, at_start: str, at_end: str, n_values: str | None = None) -> str:
-    windows = {"count_mean": whole, "count_start": at_start, "count_end": at_end}
-    return ", ".join(f"{mean_views(rows, n_values)} AS {name}" for name, rows in windows.items())
-
-
 def _date(day: date | None) -> str:
     return f"DATE '{day}'" if day else "date(NULL)"
-
-
-def _with_ratio(means: DataFrame) -> DataFrame:
-    return means.withColumn("trend_ratio", F.try_divide("count_start", "count_end"))

@@ -11,6 +11,7 @@ from tallymap.operators import catalogue, trends
 from tallymap.operators.ordering import top_per_group
 from tallymap.operators.quantiles import lower_median_by
 from tallymap.operators.skew import salted_join
+from tallymap.operators.trend_history import Periods, rolling_buckets
 from tallymap.plans.video_profile import QUANTILE_ACCURACY
 from tallymap.session import concurrently
 from tallymap.sources.tables import read_table
@@ -100,7 +101,7 @@ def trend_bucket_history(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = read_table(spark, data_dir, "video_counts")
     first, last = trends.period_of(counts)
     n_periods = (last - first).days + 2 - PERIOD_DAYS if first else 0
-    return trends.rolling_buckets(counts, last, n_periods, PERIOD_DAYS).select(
+    return rolling_buckets(counts, Periods(last, n_periods, PERIOD_DAYS)).select(
         "as_of_date", "video_id", "rating", "trend_ratio"
     )
 
@@ -109,7 +110,7 @@ def bucket_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Videos per rating in the previous and the latest 15 days; 0 stands for no rows there."""
     counts = read_table(spark, data_dir, "video_counts")
     last = trends.period_of(counts).last
-    rated = trends.rolling_buckets(counts, last, 2, PERIOD_DAYS, step_days=PERIOD_DAYS)
+    rated = rolling_buckets(counts, Periods(last, 2, PERIOD_DAYS, step_days=PERIOD_DAYS))
     is_new = F.col("as_of_date") == F.lit(last)
     moves = rated.groupBy("video_id").agg(
         F.max(F.when(is_new, 0).otherwise(F.col("rating"))).alias("old_rating"),
