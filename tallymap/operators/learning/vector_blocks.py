@@ -1,0 +1,111 @@
+"""What the tasks of a vector search do: pack the vectors of a cell into blocks, and score them.
+
+A block is the bytes of a numpy record array, which Spark can join and shuffle as one value.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+
+from tallymap.operators.learning.vector_cells import Cells
+
+Batches = Iterator[pa.RecordBatch]
+
+_VECTORS_PER_BLOCK = 2_048
+_CELLS_PER_BATCH = 64
+
+# Few enough for their scores against a block to stay in the processor's cache.
+_QUERIES_PER_PRODUCT = 64
+
+
+def place(batches: Batches, cells: Cells) -> Batches:
+    """Put each row's ``cell`` in front of its columns."""
+    for batch in batches:
+        parts = _parts(_records(batch)["vector"].astype(float), _QUERIES_PER_PRODUCT)
+        yield batch.add_column(0, "cell", np.concatenate([cells.cell_of(part) for part in parts]))
+
+
+def pack_items(batches: Batches) -> Batches:
+    """Blocks of ``items`` from rows that are sorted by cell and id."""
+    for batch in batches:
+        cells, starts = np.unique(batch["cell"].to_numpy(), return_index=True)
+        yield _packed(dict(zip(cells, np.split(_records(batch), starts[1:]))), "items")
+
+
+def pack_queries(batches: Batches, cells: Cells, stage: int) -> Batches:
+    """Blocks of the ``queries`` that visit each cell in this stage."""
+    for batch in batches:
+        queries = _records(batch)
+        visitors = np.hstack(
+            [
+                cells.visits(part["vector"].astype(float), part["floor"], stage).T
+                for part in _parts(queries, _QUERIES_PER_PRODUCT)
+            ]
+        )
+        for visited in _parts(np.flatnonzero(visitors.any(axis=1)), _CELLS_PER_BATCH):
+            yield _packed({cell: queries[visitors[cell]] for cell in visited}, "queries")
+
+
+def score(batches: Batches, rank: int, max_score: float) -> Batches:
+    """For each two joined blocks, every query's ``depth`` best matches that reach its ``floor``."""
+    for batch in batches:
+        for query_block, item_block in zip(batch["queries"], batch["items"]):
+            queries = np.frombuffer(query_block.as_buffer(), _record_type(rank, is_query=True))
+            items = np.frombuffer(item_block.as_buffer(), _record_type(rank, is_query=False))
+            if found := list(_matches(queries, items, max_score)):
+                columns = [np.concatenate(parts) for parts in zip(*found)]
+                yield pa.record_batch(columns, ["id", "match", "score"])
+
+
+def _matches(queries: np.ndarray, items: np.ndarray, max_score: float) -> Iterator[tuple]:
+    vectors = np.ascontiguousarray(items["vector"].T, float)
+    # Most visitors find nothing here, which the best of their scores shows at little cost.
+    parts = _parts(queries["vector"].astype(float), _QUERIES_PER_PRODUCT)
+    best = np.concatenate([(part @ vectors).max(axis=1) for part in parts])
+    for part in _parts(queries[best >= queries["floor"]], _QUERIES_PER_PRODUCT):
+        scores = np.minimum(part["vector"].astype(float) @ vectors, max_score)
+        rows, columns = _contenders(scores, part["floor"], part["depth"])
+        yield part["id"][rows], items["id"][columns], scores[rows, columns]
+
+
+def _contenders(
+    scores: np.ndarray, floors: np.ndarray, depths: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Where each row's ``depth`` best scores that reach its floor are. Earlier columns win ties."""
+    kept = scores >= floors[:, None]
+    crowded = np.flatnonzero(np.count_nonzero(kept, axis=1) > depths)
+    rows, depths = scores[crowded], depths[crowded, None]
+    cut = np.take_along_axis(np.sort(rows, axis=1), -depths, axis=1)
+    above, tied = rows > cut, rows == cut
+    room = depths - above.sum(axis=1, keepdims=True)
+    kept[crowded] = above | (tied & (tied.cumsum(axis=1) <= room))
+    return np.divmod(np.flatnonzero(kept), scores.shape[1])
+
+
+def _record_type(rank: int, is_query: bool) -> np.dtype:
+    limits = [("floor", "<f8"), ("depth", "<i8")] if is_query else []
+    return np.dtype([("id", "<i8"), ("vector", "<f4", (rank,)), *limits])
+
+
+def _records(batch: pa.RecordBatch) -> np.ndarray:
+    vectors = batch["vector"].flatten().to_numpy().reshape(len(batch), -1)
+    records = np.empty(len(batch), _record_type(vectors.shape[1], "floor" in batch.column_names))
+    for name in records.dtype.names:
+        records[name] = vectors if name == "vector" else batch[name].to_numpy()
+    return records
+
+
+def _parts(values: np.ndarray, size: int) -> list[np.ndarray]:
+    return [values[start : start + size] for start in range(0, len(values), size)]
+
+
+def _packed(members: dict[int, np.ndarray], name: str) -> pa.RecordBatch:
+    blocks = [
+        {"cell": cell, name: part.tobytes()}
+        for cell, records in members.items()
+        for part in _parts(records, _VECTORS_PER_BLOCK)
+    ]
+    return pa.RecordBatch.from_pylist(blocks)

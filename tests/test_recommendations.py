@@ -189,6 +189,24 @@ def test_the_front_page_holds_the_most_watched_hot_videos(spark, data_dir):
     assert [(row.video_id, row.bucket) for row in top.collect()] == expected[:20]
 
 
+def test_recommendations_follow_from_the_saved_vectors(spark, data_dir, sample_pairs, tmp_path):
+    found = recommendations.als_top_videos_per_user(spark, data_dir, f"{tmp_path}/model")
+    users, videos = vectors_of(Factors.load(spark, f"{tmp_path}/model").table)
+    rated, expected = {pair[:2] for pair in tuples(sample_pairs)}, []
+    for user, vector in users.items():
+        scores = [float(vector @ videos[video]) for video in videos if (user, video) not in rated]
+        expected += [(user, *best) for best in enumerate(sorted(scores, reverse=True)[:10], 1)]
+    assert_same_rows(found.drop("video_id"), expected)
+
+
+def test_similarities_follow_from_the_saved_vectors(spark, data_dir, tmp_path):
+    found = recommendations.als_similar_videos(spark, data_dir, f"{tmp_path}/model").collect()
+    _, videos = vectors_of(Factors.load(spark, f"{tmp_path}/model").table)
+    unit = {video: vector / np.linalg.norm(vector) for video, vector in videos.items()}
+    assert len(found) == 10 * len(videos)
+    assert all(abs(unit[one] @ unit[other] - cosine) < 1e-5 for one, _, other, cosine in found)
+
+
 @pytest.fixture(scope="module")
 def odd_model(spark):
     """Vectors on a coarse grid, so with many ties, and among them copies, multiples and zeros."""
