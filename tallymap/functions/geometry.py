@@ -1,11 +1,13 @@
 """Geometry functions for DataFrame code and for SQL.
 
-Arguments are column names or SQL expressions. To join two tables on containment or distance,
-use :mod:`tallymap.operators.spatial`: as a bare join condition these would compare all pairs.
+Arguments are columns, column names or SQL expressions. To join two tables on containment or
+distance, use :mod:`tallymap.operators.spatial`: as a join condition these would compare all pairs.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,31 +37,42 @@ def register_sql_functions(spark: SparkSession, *names: str) -> None:
         spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}({parameters}) RETURN {body}")
 
 
-def st_point(x: str, y: str) -> Column:
+def st_point(x: Column | str, y: Column | str) -> Column:
     """A point from two numeric columns; null unless both are finite."""
-    return F.expr(planar.point(x, y))
+    return _call("ST_Point", planar.point, x, y)
 
 
-def st_geom_from_wkt(wkt: str) -> Column:
+def st_geom_from_wkt(wkt: Column | str) -> Column:
     """A point, polygon or multipolygon from well-known text; null if the text is unusable."""
-    return F.expr(planar.from_wkt(wkt))
+    return _call("ST_GeomFromWKT", planar.from_wkt, wkt)
 
 
-def st_as_text(geometry: str) -> Column:
+def st_as_text(geometry: Column | str) -> Column:
     """A geometry as well-known text that reads back exactly."""
-    return F.expr(planar.to_wkt(geometry))
+    return _call("ST_AsText", planar.to_wkt, geometry)
 
 
-def st_contains(polygon: str, point: str) -> Column:
+def st_contains(polygon: Column | str, point: Column | str) -> Column:
     """Whether the point is strictly inside the polygon. Boundaries and holes are outside."""
-    return F.expr(planar.contains(polygon, point))
+    return _call("ST_Contains", planar.contains, polygon, point)
 
 
-def st_distance(first: str, second: str) -> Column:
+def st_distance(first: Column | str, second: Column | str) -> Column:
     """The planar distance between two points."""
-    return F.expr(planar.distance(first, second))
+    return _call("ST_Distance", planar.distance, first, second)
 
 
-def st_envelope_agg(geometry: str) -> Column:
+def st_envelope_agg(geometry: Column | str) -> Column:
     """Aggregate: the bounding rectangle of a group as a closed polygon; null for no geometries."""
-    return F.expr(planar.envelope_aggregate(geometry))
+    if isinstance(geometry, str):
+        return F.expr(planar.envelope_aggregate(geometry))
+    ends = F.min(geometry.xmin), F.min(geometry.ymin), F.max(geometry.xmax), F.max(geometry.ymax)
+    return _call("ST_MakeEnvelope", planar.rectangle, *ends)
+
+
+def _call(name: str, formula: Callable[..., str], *arguments: Column | str) -> Column:
+    """Write text arguments straight into the formula, or pass columns to its SQL function."""
+    if all(isinstance(argument, str) for argument in arguments):
+        return F.expr(formula(*arguments))
+    register_sql_functions(SparkSession.active(), name)
+    return F.call_function(name, *(F.expr(a) if isinstance(a, str) else a for a in arguments))

@@ -22,7 +22,7 @@ from tallymap.functions.columns import is_finite
 from tallymap.functions.splits import uniform
 from tallymap.operators.graphs import connected_components, lowest_connected
 from tallymap.operators.skew import Salting, salted_join
-from tallymap.operators.spatial.grid import DISTANCE, OTHER_XY, XY, double
+from tallymap.operators.spatial.grid import DISTANCE, OTHER_XY, XY, checked_radius, double
 from tallymap.operators.spatial.proximity import distance_join, positions
 from tallymap.storage import materialize
 
@@ -42,9 +42,8 @@ def clusters(points: DataFrame, key: str, radius: float) -> DataFrame:
 
     Two points are linked if they are strictly closer than ``radius``. ``key`` is a unique integer.
     """
-    if not 0 < radius < math.inf:
-        raise ValueError(f"The radius must be positive and finite, not {radius}")
-    side = 2.0 ** math.floor(math.log2(radius / 1.5))
+    # A power of two keeps cell borders exact, and the cell's diagonal is shorter than the radius.
+    side = 2.0 ** math.floor(math.log2(checked_radius(radius) / 1.5))
     points = points.where(is_finite(*XY)).select(key, *XY)
     corners = _corners(_CORNER, XY, side)
     places = materialize(positions(points, F.min(key).cast("bigint").alias("lowest")), "positions")

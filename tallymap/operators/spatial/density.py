@@ -1,35 +1,22 @@
-"""Counts of close pairs that never list the pairs."""
+"""Exact numbers of neighbours, without listing the pairs of a pile or a dense clump."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from itertools import accumulate
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymap.functions.columns import is_finite
-from tallymap.functions.splits import uniform
 from tallymap.operators.skew import Salting, on_all_cores, salted_join
-from tallymap.operators.spatial.grid import (
-    CELL,
-    DISTANCE,
-    OTHER_XY,
-    XY,
-    double,
-    in_cells_within,
-    with_cell,
-)
+from tallymap.operators.spatial import grid
+from tallymap.operators.spatial.grid import CELL, OTHER_XY, XY
 from tallymap.operators.spatial.proximity import distance_join, positions
 from tallymap.operators.spatial.pyramid import Pyramid
-from tallymap.session import small_table
 from tallymap.storage import materialize
 
 # From about this many distinct positions in a cell, boxes are cheaper to count than pairs.
 CROWDED_CELL = 10_000
 
-_ELSEWHERE = "(x != other_x OR y != other_y)"
-_ESTIMATES = "radius double, n_points bigint, estimated_pairs bigint"
+_HOLDS_ANOTHER_POINT = f"(copies > 1 OR {grid.ELSEWHERE})"
 
 
 def neighbour_counts(points: DataFrame, key: str, radius: float) -> DataFrame:
@@ -38,91 +25,38 @@ def neighbour_counts(points: DataFrame, key: str, radius: float) -> DataFrame:
     Points are paired with distinct positions, so a pile costs as much as its size, not its square.
     Where even the distinct positions are crowded, they are counted box by box instead.
     """
-    places = materialize(positions(points), "positions")
-    sites = places.toDF(*OTHER_XY, "copies")
-    points = with_cell(points.where(is_finite(*XY)).select(key, *XY), 2 * radius)
-    crowds = Salting.measure(with_cell(places, 2 * radius), CELL, CROWDED_CELL // 2)
+    cell_size = 2 * grid.checked_radius(radius)
+    stored = materialize(positions(points), "positions")
+    sites, places = stored.toDF(*OTHER_XY, "copies"), grid.with_cell(stored, cell_size)
+    points = grid.with_cell(points.where(is_finite(*XY)).select(key, *XY), cell_size)
+    crowds = Salting.measure(places, CELL, CROWDED_CELL // 2)
 
-    uncrowded = points.where(~crowds.is_hot()).drop(*CELL)
     by_pairs = (
-        distance_join(uncrowded, sites, radius, spread_by=[key])
+        distance_join(points.where(~crowds.is_hot()).drop(*CELL), sites, radius, spread_by=[key])
         .groupBy(key)
         .agg(
             F.expr("sum(copies) - 1 AS n_neighbours"),
-            F.expr(f"min(IF(copies > 1 OR {_ELSEWHERE}, distance, NULL)) AS min_distance"),
+            F.expr(f"min(IF({_HOLDS_ANOTHER_POINT}, distance, NULL)) AS min_distance"),
         )
     )
     if not crowds.parts:
         return by_pairs
 
-    crowded = with_cell(places, 2 * radius).where(crowds.is_hot()).select(*XY)
-    by_boxes = _neighbours_by_boxes(on_all_cores(crowded, *XY), sites, radius)
+    crowded = on_all_cores(places.where(crowds.is_hot()).select(*XY), *XY)
+    in_reach = grid.in_cells_within(sites, radius, cell_size, OTHER_XY).where(crowds.is_hot())
+    by_boxes = _by_boxes(crowded, materialize(in_reach.drop(*CELL).distinct(), "sites"), radius)
     labelled = salted_join(points.where(crowds.is_hot()), by_boxes, XY, spread_by=[key])
     return by_pairs.union(labelled.select(*by_pairs.columns))
 
 
-def estimate_pair_counts(
-    points: DataFrame, radii: Sequence[float], probes: int = 5_000
-) -> DataFrame:
-    """The size of the distance self-join at each radius, to about ``1.3 / sqrt(probes)``.
-
-    Pairs at equal positions are counted exactly. For the rest, about ``probes`` positions per
-    radius have their neighbours counted in the whole table. They are drawn by a hash, in
-    proportion to how full their cell is, so a small area that yields many pairs is not missed.
-    In a very full cell the neighbours are sampled as well, which bounds the work per probe.
-    """
-    spark, radii = points.sparkSession, sorted({float(radius) for radius in radii})
-    cell_key = ["radius", *CELL]
-    places = on_all_cores(materialize(positions(points), "positions"), *XY)
-    places = places.withColumn("radius", F.explode(F.lit(radii)))
-    sums = ("sum(copies) AS n", "sum(copies * copies) AS equal")
-    gridded = with_cell(places, "2 * radius")
-    cells = materialize(gridded.groupBy(*cell_key).agg(*map(F.expr, sums)), "cells")
-    sums = ("sum(n) AS n", "sum(equal) AS equal", "sum(n * n) AS squares")
-    totals = sorted(cells.groupBy("radius").agg(*map(F.expr, sums)).collect())
-    if not totals:
-        return small_table(spark, [(radius, 0, 0) for radius in radii], _ESTIMATES)
-
-    # The quotas add up to ``probes`` per radius, which bounds both broadcasts whatever the data.
-    squares = " ".join(f"WHEN {double(row.radius)} THEN {row.squares}" for row in totals)
-    quotas = cells.withColumn("quota", F.expr(f"{probes} * pow(n, 2) / CASE radius {squares} END"))
-    probed_cells = F.broadcast(quotas.where(uniform(cell_key, "cell") < F.col("quota")))
-
-    def drawn(purpose: str, per_cell: str, how: str) -> DataFrame:
-        return (
-            gridded.join(probed_cells, cell_key, how)
-            .withColumn("chance", F.expr(f"least({per_cell} * copies / n, 1)"))
-            .where(uniform(["radius", *XY], purpose) < F.col("chance"))
-        )
-
-    chosen = (
-        drawn("probe", "greatest(quota, 1)", "inner")
-        .selectExpr("radius", *XY, "copies / chance / least(quota, 1)")
-        .toDF("radius", *OTHER_XY, "weight")
-    )
-    apart = dict(
-        with_cell(drawn("neighbour", f"{probes} / 2", "left"), "radius")
-        .join(F.broadcast(in_cells_within(chosen, "radius", "radius", OTHER_XY)), cell_key)
-        .where(f"{DISTANCE} < radius AND {_ELSEWHERE}")
-        .groupBy("radius", "weight")
-        .agg(F.expr("sum(copies / chance) AS neighbours"))
-        .groupBy("radius")
-        .agg(F.expr("sum(bigint(rint(weight * neighbours)))"))
-        .collect()
-    )
-    estimates = accumulate((row.equal + apart.get(row.radius, 0) for row in totals), max)
-    rows = [(row.radius, row.n, estimate) for row, estimate in zip(totals, estimates)]
-    return small_table(spark, rows, _ESTIMATES)
-
-
-def _neighbours_by_boxes(places: DataFrame, sites: DataFrame, radius: float) -> DataFrame:
+def _by_boxes(places: DataFrame, sites: DataFrame, radius: float) -> DataFrame:
     pyramid = Pyramid.build(sites, leaf_size=radius, weight="copies")
     counted = pyramid.weight_within(places, radius).selectExpr(*XY, "weight - 1 AS n_neighbours")
     searching = places.withColumn("_reach", F.lit(float(radius)))
     nearest = (
         pyramid.around_nearest(searching, XY, elsewhere=True)
-        .where(f"{DISTANCE} < {double(radius)} AND (copies > 1 OR {_ELSEWHERE})")
+        .where(f"{grid.DISTANCE} < {grid.double(radius)} AND {_HOLDS_ANOTHER_POINT}")
         .groupBy(*XY)
-        .agg(F.expr(f"min({DISTANCE}) AS min_distance"))
+        .agg(F.expr(f"min({grid.DISTANCE}) AS min_distance"))
     )
     return counted.join(nearest, list(XY), "left")

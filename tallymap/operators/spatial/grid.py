@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,7 +12,17 @@ from tallymap.functions import planar
 CELL = ("_cell_x", "_cell_y")
 XY = ("x", "y")
 OTHER_XY = ("other_x", "other_y")
+
+# SQL about a point and another one in the same row.
 DISTANCE = planar.length("x - other_x", "y - other_y")
+ELSEWHERE = "(x != other_x OR y != other_y)"
+
+
+def checked_radius(radius: float) -> float:
+    """The radius as a float, if a grid can be made for it."""
+    if not 0 < radius < math.inf:
+        raise ValueError(f"The radius must be positive and finite, not {radius}")
+    return float(radius)
 
 
 def with_cell(points: DataFrame, size: float | str, xy: tuple[str, str] = XY) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tallymap.operators.quantiles import lower_median
 from tallymap.session import concurrently
 
+# The rating that stands for each bucket, and the bucket's label.
 HOT, STABLE, OTHER = 3, 2, 1
 BUCKET_NAMES = {HOT: "Hot", STABLE: "Stable and popular", OTHER: "Everything else"}
 

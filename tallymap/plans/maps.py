@@ -16,6 +16,7 @@ from tallymap.operators.spatial import density, proximity
 from tallymap.operators.spatial.clusters import clusters
 from tallymap.operators.spatial.containment import PolygonIndex, contains_join
 from tallymap.operators.spatial.nearest import nearest_site
+from tallymap.operators.spatial.pair_estimates import estimate_pair_counts
 from tallymap.operators.spatial.sql import spatial_sql
 from tallymap.sources import wkt
 from tallymap.sources.tables import read_table
@@ -139,7 +140,7 @@ def point_clusters(spark: SparkSession, data_dir: str, radius: float = RADIUS) -
 
 def approx_close_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows a distance self-join would give at each of five radii, without running it."""
-    estimates = density.estimate_pair_counts(_points(spark, data_dir), ESTIMATED_RADII)
+    estimates = estimate_pair_counts(_points(spark, data_dir), ESTIMATED_RADII)
     return estimates.withColumn("radius", F.col("radius").cast("int"))
 
 

@@ -13,6 +13,7 @@ from tallymap.operators import graphs
 from tallymap.operators.skew import SALT
 from tallymap.operators.spatial import clusters, density, nearest, proximity, pyramid
 from tallymap.operators.spatial.containment import PolygonIndex, contains_join
+from tallymap.operators.spatial.pair_estimates import estimate_pair_counts
 from tallymap.plans import maps, maps_sql
 from tallymap.session import small_table
 from tallymap.sources import wkt
@@ -113,6 +114,16 @@ def test_distance_is_defined_between_points_only(spark):
     assert found == [(5.0,), (None,), (None,)]
 
 
+def test_the_functions_take_columns_as_well_as_names(spark):
+    square = "POLYGON ((0.0 0.0, 0.0 4.0, 3.0 4.0, 3.0 0.0, 0.0 0.0))"
+    spot = geometry.st_point(F.col("id") * 1.5, "id * 2")
+    inside = geometry.st_contains(geometry.st_geom_from_wkt(F.lit(square)), spot)
+    distance = geometry.st_distance(spot, geometry.st_point("0", "0"))
+    rows = spark.range(3)
+    assert tuples(rows.select(inside, distance)) == [(False, 0.0), (True, 2.5), (False, 5.0)]
+    assert rows.agg(geometry.st_as_text(geometry.st_envelope_agg(spot))).first()[0] == square
+
+
 def test_a_diagonal_of_1000_points_has_2998_close_pairs(diagonal):
     other = diagonal.toDF("other_id", *proximity.OTHER_XY)
     assert proximity.distance_join(diagonal, other, 2).count() == 2_998
@@ -241,7 +252,7 @@ def test_pair_counts_are_estimated_within_a_tenth_despite_a_small_dense_clump(sp
     points = point_table(spark, scattered(1, 40_000, 900) + clump + pile)
     pairs = proximity.distance_join(points, points.toDF("other_id", *proximity.OTHER_XY), 16)
     exact = pairs.agg(*(F.count_if(F.col("distance") < radius) for radius in (1, 4, 16))).first()
-    estimates = tuples(density.estimate_pair_counts(points, [1, 4, 16]))
+    estimates = tuples(estimate_pair_counts(points, [1, 4, 16]))
     assert [row[:2] for row in estimates] == [(1, 40_399), (4, 40_399), (16, 40_399)]
     assert [row[2] for row in estimates] == pytest.approx(list(exact), rel=0.1)
-    assert estimates == tuples(density.estimate_pair_counts(points.repartition(3), [16, 4, 1]))
+    assert estimates == tuples(estimate_pair_counts(points.repartition(3), [16, 4, 1]))
