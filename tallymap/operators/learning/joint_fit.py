@@ -66,12 +66,13 @@ class JointFit:
         self._slots = {feature: slot for slot, feature in enumerate(features)}
         values = (feature.value().alias(f"x{slot}") for feature, slot in self._slots.items())
         self._matrix = self._examples.select("fold", "label", *values)
-
-    def __enter__(self) -> JointFit:
-        self._moments = _moments_of(self._matrix.persist(), self._training_sets)
+        self._moments = _moments_of(self._matrix, self._training_sets)
         # Standard units of all rows only condition the arithmetic; they move no minimum.
         _, _, self._centre, deviations = self._moments[ALL_ROWS]
         self._unit = np.where(deviations > 0, deviations, 1)
+
+    def __enter__(self) -> JointFit:
+        self._matrix.persist()
         return self
 
     def __exit__(self, *_) -> None:

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
 from tallymap.functions.columns import quoted
 
@@ -24,6 +25,7 @@ class Salting:
     keys: Sequence[str]
     key_hash: str
     parts: dict[int, int]
+    salt: str = SALT
 
     @classmethod
     def measure(
@@ -50,7 +52,7 @@ class Salting:
     @property
     def salted_keys(self) -> list[str]:
         """The columns to join or partition by. Without hot keys there is no salt among them."""
-        return [*self.keys, SALT] if self.parts else list(self.keys)
+        return [*self.keys, self.salt] if self.parts else list(self.keys)
 
     def join(
         self, rows: DataFrame, other: DataFrame, how: str, spread_by: Sequence[str]
@@ -59,20 +61,24 @@ class Salting:
         if how not in ("inner", "left", "left_semi", "left_anti"):
             raise ValueError(f"A salted {how} join would repeat unmatched rows of the other side")
         salted = self.split(rows, spread_by).join(self.replicate(other), self.salted_keys, how)
-        return salted.drop(SALT)
+        return salted.drop(self.salt)
 
-    def split(self, rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
-        """Give each row one part of its key. A retried task makes the same choice."""
+    def split(self, rows: DataFrame, spread_by: Sequence[str] = ()) -> DataFrame:
+        """Give each row one part of its key. A retried task makes the same choice.
+
+        The choice follows from ``spread_by``, or else from all columns that are not nested.
+        """
         if not self.parts:
             return rows
-        choice = F.xxhash64(F.spark_partition_id(), *spread_by)
-        return rows.withColumn(SALT, F.pmod(choice, self._parts_of_key()).cast("int"))
+        plain = [field.name for field in rows.schema if isinstance(field.dataType, AtomicType)]
+        choice = F.xxhash64(F.spark_partition_id(), *map(quoted, spread_by or plain))
+        return rows.withColumn(self.salt, F.pmod(choice, self._parts_of_key()).cast("int"))
 
     def replicate(self, rows: DataFrame) -> DataFrame:
         """Copy each row to every part of its key."""
         if not self.parts:
             return rows
-        return rows.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._parts_of_key() - 1)))
+        return rows.withColumn(self.salt, F.explode(F.sequence(F.lit(0), self._parts_of_key() - 1)))
 
     def is_hot(self) -> Column:
         """True for the rows whose key has several parts."""
@@ -101,6 +107,20 @@ def salted_join(
     return Salting.measure(rows, keys, rows_per_part).join(rows, other, how, spread_by)
 
 
+def balanced_join(
+    left: DataFrame,
+    left_salting: Salting,
+    right: DataFrame,
+    right_salting: Salting,
+    spread_by: Sequence[str] = (),
+) -> DataFrame:
+    """An inner join in which either side may have hot keys. Each part meets each of the other's."""
+    right_salting = replace(right_salting, salt=f"{SALT}_right")
+    by_both = replace(left_salting, keys=right_salting.salted_keys)
+    sides = right_salting.replicate(left), right_salting.split(right)
+    return by_both.join(*sides, "inner", spread_by).drop(right_salting.salt)
+
+
 def on_all_cores(scan: DataFrame, *key: str) -> DataFrame:
     """Deal a scan out by a unique key if it has too few splits for the costly work that follows."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tallymap.functions import planar
 from tallymap.functions.columns import computed_once, quoted
-from tallymap.operators.skew import salted_join
+from tallymap.operators.skew import Salting, balanced_join
 from tallymap.operators.spatial.grid import CELL, XY, double, with_cell
 from tallymap.storage import materialize
 
@@ -29,6 +29,7 @@ from tallymap.storage import materialize
 _MAX_SPAN_BITS = 6
 _GRID_STEP_BITS = 3
 _POINTS_PER_PART = 25_000
+_PIECES_PER_PART = 1_000
 
 _PIECE_KEY = ("_cell_size", *CELL)
 _PIECE_SHAPE = ("_box", "_edges", "_exits", "_beyond")
@@ -50,14 +51,23 @@ class PolygonIndex:
 
     pieces: DataFrame
     grids: Sequence[_Grid]
+    salting: Salting
 
     @classmethod
     def build(cls, polygons: DataFrame, geometry: str = "geometry") -> PolygonIndex:
-        """Index the polygons in a geometry column. The table is read twice."""
-        polygons = polygons.where(f"({geometry}).kind != 'POINT'")
-        grids = _choose_grids(polygons, f"({geometry})")
+        """Index the polygons in a geometry column. The table is read three times."""
+        shape = f"({geometry})"
+        polygons = polygons.where(f"{shape}.kind != 'POINT'")
+        grids = _choose_grids(polygons, shape)
+        covering = _covering_cells(polygons, shape, grids)
+        salting = Salting.measure(covering, _PIECE_KEY, _PIECES_PER_PART)
+        pieces = (
+            covering.selectExpr("*", f"inline(array({_piece('_strip')}))")
+            .where(f"size(_edges) > 0 OR _beyond = {planar.INSIDE}")
+            .drop("_strip")
+        )
         # Until they are stored Spark cannot tell the pieces' size, so it must not broadcast them.
-        return cls(_cut(polygons, f"({geometry})", grids).hint("merge"), grids)
+        return cls(pieces.hint("merge"), grids, salting)
 
     def stored(self, *columns: str) -> PolygonIndex:
         """The same index computed once, for repeated use, with just these polygon columns."""
@@ -69,21 +79,17 @@ class PolygonIndex:
     ) -> DataFrame:
         """Every polygon with every point in it or, flagged as ``on_boundary``, on one of its rings.
 
-        The two tables must not share column names. ``spread_by`` names point columns that tell
-        equal positions apart, by which a crowded cell is divided among tasks.
+        The two tables must not share column names. A cell with very many points or polygons is
+        divided among tasks, for which ``spread_by`` may name a key of the points.
         """
         x, y = xy
         sizes = ", ".join(
             f"IF({_in_box(xy, *grid.box)}, {double(grid.cell_size)}, NULL)" for grid in self.grids
         )
         on_grids = points.withColumn("_cell_size", F.expr(f"explode(array({sizes}))"))
-        candidates = salted_join(
-            with_cell(on_grids.where("_cell_size IS NOT NULL"), "_cell_size", xy),
-            self.pieces,
-            _PIECE_KEY,
-            spread_by=[*xy, *spread_by],
-            rows_per_part=_POINTS_PER_PART,
-        )
+        placed = with_cell(on_grids.where("_cell_size IS NOT NULL"), "_cell_size", xy)
+        by_points = Salting.measure(placed, _PIECE_KEY, _POINTS_PER_PART)
+        candidates = balanced_join(placed, by_points, self.pieces, self.salting, spread_by)
         beyond = f"aggregate(_exits, _beyond, (_side, _exit) -> IF(_exit <= {y}, -_side, _side))"
         location = computed_once(F.expr(planar.location("_edges", x, y, beyond)))
         columns = self.pieces.drop(*_PIECE_KEY, *_PIECE_SHAPE).columns + points.columns
@@ -140,8 +146,8 @@ def _choose_grids(polygons: DataFrame, shape: str) -> list[_Grid]:
     return grids
 
 
-def _cut(polygons: DataFrame, shape: str, grids: Sequence[_Grid]) -> DataFrame:
-    """One row per polygon and cell in which a point can be inside it or on its boundary."""
+def _covering_cells(polygons: DataFrame, shape: str, grids: Sequence[_Grid]) -> DataFrame:
+    """Each polygon with every cell of its box, and as ``_strip`` its edges in that row of cells."""
 
     def cells(axis: str) -> str:
         ends = (f"floor({shape}.{axis}{end} / _cell_size)" for end in ("min", "max"))
@@ -157,9 +163,7 @@ def _cut(polygons: DataFrame, shape: str, grids: Sequence[_Grid]) -> DataFrame:
         .withColumn("_cell_y", F.expr(cells("y")))
         .withColumn("_strip", F.expr(strip))
         .withColumn("_cell_x", F.expr(cells("x")))
-        .selectExpr("*", f"inline(array({_piece('_strip')}))")
-        .where(f"size(_edges) > 0 OR _beyond = {planar.INSIDE}")
-        .drop("_outline", "_strip")
+        .drop("_outline")
     )
 
 

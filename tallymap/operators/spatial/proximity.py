@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 
 from tallymap.functions import planar
 from tallymap.functions.columns import is_finite
-from tallymap.operators.skew import Salting
+from tallymap.operators.skew import Salting, balanced_join
 from tallymap.operators.spatial.grid import CELL, OTHER_XY, XY, in_cells_within, with_cell
+from tallymap.session import concurrently
 
 MAX_BROADCAST_ROWS = 100_000
 
 # Work in a cell grows with the square of its points, so it is divided much sooner than a lookup.
-_POINTS_PER_PART = 500
+_POINTS_PER_PART = 1_000
 
 
 def distance_join(
@@ -32,9 +33,9 @@ def distance_join(
 
     A left row stays in its own cell and a right row is copied to the four that it can reach, so
     pass the larger table as ``left``. The tables must not share column names, and rows without
-    finite coordinates match nothing. ``spread_by`` names left columns that tell equal positions
-    apart, by which a crowded cell is divided among tasks. If the caller has counted the right
-    rows and they are few, they are broadcast and the left table is not shuffled at all.
+    finite coordinates match nothing. A cell that is crowded on either side is divided among tasks,
+    for which ``spread_by`` may name a key of ``left``. If the caller has counted the right rows and
+    they are few, they are broadcast and the left table is not shuffled at all.
     """
     if not math.isfinite(radius):
         raise ValueError(f"The radius must be finite, not {radius}")
@@ -44,9 +45,13 @@ def distance_join(
     if n_right_rows is not None and n_right_rows <= MAX_BROADCAST_ROWS:
         candidates = placed.join(F.broadcast(copies), list(CELL))
     else:
+        by_left, by_right = concurrently(
+            left.sparkSession,
+            lambda: Salting.measure(placed, CELL, _POINTS_PER_PART),
+            lambda: Salting.measure(copies, CELL, _POINTS_PER_PART),
+        )
         # Spark's size estimate leaves the copying out, so it must not choose to broadcast.
-        salting = Salting.measure(placed, CELL, _POINTS_PER_PART)
-        candidates = salting.join(placed, copies.hint("merge"), "inner", [*left_xy, *spread_by])
+        candidates = balanced_join(placed, by_left, copies.hint("merge"), by_right, spread_by)
     distance = planar.length(*(f"double({a}) - double({b})" for a, b in zip(left_xy, right_xy)))
     measured = candidates.withColumn("distance", F.expr(distance))
     return measured.where(F.col("distance") < radius).drop(*CELL)

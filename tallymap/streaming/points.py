@@ -11,6 +11,7 @@ from tallymap.operators.spatial.containment import PolygonIndex
 from tallymap.operators.spatial.grid import OTHER_XY
 from tallymap.operators.spatial.proximity import distance_join
 from tallymap.session import setting
+from tallymap.storage import materialize
 from tallymap.streaming.batch_folders import AppendedTable, SnapshotTable
 from tallymap.streaming.job import StreamingJob
 
@@ -60,7 +61,7 @@ class ZoneCounts(StreamingJob):
 
     def __init__(self, spark: SparkSession, folder: str, zones: DataFrame):
         super().__init__(folder)
-        self.zones = PolygonIndex.build(zones).stored("zone_id")
+        self.zones = PolygonIndex.build(materialize(zones, "zones")).stored("zone_id")
         self.result = SnapshotTable(
             spark, f"{folder}/counts", "zone_id bigint, recorded_day date, n_points bigint"
         )

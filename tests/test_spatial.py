@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pytest
@@ -81,6 +82,14 @@ def test_points_are_located_as_by_exact_ray_casting(spark, seed):
     assert_same_rows(located.select("zone", "id", "on_boundary"), expected)
 
 
+def test_many_copies_of_a_polygon_are_divided_among_tasks(spark):
+    square = [[(0, 0), (0, 3), (3, 3), (3, 0), (0, 0)]]
+    points = point_table(spark, [(1, 1), (2, 2), (3, 3)])
+    pairs = contains_join(polygon_table(spark, [square] * 4_000), points)
+    assert SALT in plan_of(pairs)
+    assert_same_rows(pairs.select("zone", "id"), product(range(4_000), [0, 1]))
+
+
 def test_the_column_function_agrees_with_exact_ray_casting(spark):
     polygons = tangled_polygons(5)
     probes = polygon_table(spark, polygons).selectExpr("*", "explode(sequence(-30, 30)) AS step")
