@@ -159,6 +159,23 @@ def test_crew_envelopes(spark, run_with_stops):
     assert_same_rows(result, expected)
 
 
+def test_a_running_job_picks_up_new_files_and_leaves_the_session_as_it_was(spark, tmp_path):
+    inbox, partitions = tmp_path / "inbox", spark.conf.get("spark.sql.shuffle.partitions")
+    inbox.mkdir()
+    job = CrewEnvelopes(spark, f"{tmp_path}/job", state_partitions=1)
+    query = job.start(arrivals(spark, str(inbox), "map_points"), "100 milliseconds")
+    try:
+        for n_files in (1, 2):
+            upload = tmp_path / f"{n_files}.parquet"
+            write_rows(upload, "map_points", [(n_files, 0.0, 0.0, "a", moment(0))])
+            (inbox / upload.name).hardlink_to(upload)
+            query.processAllAvailable()
+            assert job.result.read().first().n_points == n_files
+    finally:
+        query.stop()
+    assert spark.conf.get("spark.sql.shuffle.partitions") == partitions
+
+
 def test_zone_counts(spark, awkward_dir, run_with_stops):
     zones = wkt.polygons(read_table(spark, awkward_dir, "map_zones"))
     points = read_table(spark, awkward_dir, "map_points").where(is_finite("x", "y"))
