@@ -1,11 +1,15 @@
 """The edge cases of the trend rule by hand, and the error bounds of the approximate queries."""
 
+import random
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
+from itertools import chain
+from statistics import median_low
 
 import pytest
 
 from tallymap.operators import trends
+from tallymap.operators.trend_history import Periods, rolling_buckets
 from tallymap.plans import video_profile, video_trends
 from tallymap.session import small_table
 from tallymap.sources.tables import read_table
@@ -61,6 +65,19 @@ def test_the_rule_is_a_parameter(spark, awkward_dir):
     assert (ratings[2], ratings[3], ratings[10]) == (3, 2, 1)
 
 
+def test_every_period_has_its_exact_median(spark):
+    draw = random.Random(2)
+    sizes = [draw.choice([1, 2, 3, 4, 700]) for _ in range(30)]
+    views = [[draw.randrange(10 ** (1 + no % 7)) for _ in range(n)] for no, n in enumerate(sizes)]
+    rows = [(1, day(no), count) for no, counts in enumerate(views) for count in [*counts, None]]
+    counts = small_table(spark, rows, "video_id bigint, view_date date, view_count int")
+    for days in (1, 4):
+        rated = rolling_buckets(counts, Periods(day(29), 31 - days, days))
+        assert dict(tuples(rated.select("as_of_date", "median"))) == {
+            day(no + days - 1): median_low(chain(*views[no : no + days])) for no in range(31 - days)
+        }
+
+
 def test_buckets_take_one_shuffle_and_no_join(spark, data_dir):
     plan = plan_of(video_trends.trend_buckets(spark, data_dir))
     assert plan.count("Exchange") == 1
