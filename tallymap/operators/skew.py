@@ -13,6 +13,7 @@ from tallymap.functions.columns import quoted
 
 SALT = "_salt"
 ROWS_PER_PART = 100_000
+MAX_BROADCAST_BYTES = 32 << 20
 MAX_HOT_KEYS = 1_000
 MAX_PARTS = 10_000
 _SAMPLED_ROWS_PER_PART = 40
@@ -107,6 +108,24 @@ def salted_join(
     return Salting.measure(rows, keys, rows_per_part).join(rows, other, how, spread_by)
 
 
+def lookup_join(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    spread_by: Sequence[str] = (),
+    row_bytes: Column | int = 64,
+) -> DataFrame:
+    """Join a stored ``table`` without moving ``rows`` if it is small, and by salting otherwise.
+
+    Its size is measured first, as the sum of ``row_bytes`` over its rows.
+    """
+    if table.agg(F.zeroifnull(F.sum(F.lit(row_bytes)))).first()[0] <= MAX_BROADCAST_BYTES:
+        return rows.join(F.broadcast(table), list(keys), how)
+    return salted_join(rows, table, keys, how, spread_by=spread_by)
+
+
 def balanced_join(
     left: DataFrame,
     left_salting: Salting,
