@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymap.operators.skew import salted_join
-from tallymap.storage import materialize
+from tallymap.storage import materialize, release
 
 MAX_EDGES_IN_ONE_TASK = 2_000_000
 
@@ -29,9 +29,12 @@ def connected_components(
     merges = []
     while edges.count() > max_edges_in_one_task:
         merges.append(materialize(_leaders(edges, seed=len(merges)), "leaders"))
-        merged = _renamed(materialize(_renamed(edges, "a", merges[-1]), "edges"), "b", merges[-1])
+        half_merged = materialize(_renamed(edges, "a", merges[-1]), "edges")
+        release(edges)
+        merged = _renamed(half_merged, "b", merges[-1])
         ordered = merged.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
         edges = materialize(ordered.distinct(), "edges")
+        release(half_merged)
     solved = edges.coalesce(1).mapInArrow(_solve, "node bigint, component bigint")
     if not merges:
         return solved

@@ -10,11 +10,15 @@ import functools
 import re
 import tempfile
 import uuid
+from contextlib import closing
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scratch_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may do without one."""
@@ -43,7 +47,17 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once into a scratch table that lasts until the application ends."""
     spark = rows.sparkSession
     scratch = _scratch_folder(spark, shared_folder(spark))
-    return write_table(rows, f"{scratch}/{purpose}-{uuid.uuid4().hex}")
+    path = f"{scratch}/{purpose}-{uuid.uuid4().hex}"
+    table = write_table(rows, path)
+    _scratch_paths[table] = path
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Free scratch tables that nothing will read again. Each must come from :func:`materialize`."""
+    for table in tables:
+        files, path = _locate(table.sparkSession, _scratch_paths.pop(table))
+        files.delete(path, True)
 
 
 def matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
@@ -53,10 +67,27 @@ def matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in files.globStatus(path) or ())
 
 
-def create_marker(spark: SparkSession, path: str) -> None:
-    """Create an empty file, whose presence says that the files beside it are complete."""
-    files, marker = _locate(spark, path)
-    files.create(marker, False).close()
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    files, located = _locate(spark, path)
+    return files.exists(located)
+
+
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small text file that appears whole or not at all. An existing path is an error."""
+    files, target = _locate(spark, path)
+    draft = target.suffix(f".{uuid.uuid4().hex}")
+    with closing(files.create(draft, False)) as stream:
+        stream.write(text.encode())
+    if files.exists(target) or not files.rename(draft, target):
+        raise FileExistsError(path)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small text file."""
+    files, located = _locate(spark, path)
+    with closing(files.open(located)) as stream:
+        return stream.readAllBytes().decode()
 
 
 def qualified_path(spark: SparkSession, path: str) -> str:
