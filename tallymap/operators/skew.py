@@ -10,45 +10,55 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
 from tallymap.functions.columns import quoted
+from tallymap.session import small_table
+from tallymap.storage import materialize
 
 SALT = "_salt"
 ROWS_PER_PART = 100_000
 MAX_BROADCAST_BYTES = 32 << 20
-MAX_HOT_KEYS = 1_000
-MAX_PARTS = 10_000
+
 _SAMPLED_ROWS_PER_PART = 40
+_HOT_KEYS_HELD_IN_MEMORY = 1_000
+_HOT_KEY_BYTES = 32
 
 
 @dataclass(frozen=True)
 class Salting:
-    """Into how many parts each hot key of a table is split. All other keys have one part."""
+    """Into how many parts each hot key of a table is split. All other keys have one part.
+
+    ``parts`` is a table with a row for every hot key, however many there are, or None.
+    """
 
     keys: Sequence[str]
     key_hash: str
-    parts: dict[int, int]
+    parts: DataFrame | None
     salt: str = SALT
 
     @classmethod
     def measure(
         cls, rows: DataFrame, keys: Sequence[str], rows_per_part: int = ROWS_PER_PART
     ) -> Salting:
-        """Find the hottest keys from a sample of the key columns.
+        """Find the hot keys from a sample of the key columns.
 
         The sample only decides where rows are sent, never which rows are used.
         """
         types = dict(rows.dtypes)
         key_hash = f"xxhash64({', '.join(f'try_cast({quoted(k)} AS {types[k]})' for k in keys)})"
         sampled_per_part = min(_SAMPLED_ROWS_PER_PART, rows_per_part)
-        hottest = (
+        hot = (
             rows.select(*keys)
             .sample(sampled_per_part / rows_per_part, seed=0)
-            .groupBy(F.expr(key_hash))
-            .agg(F.expr(f"least(count(*) div {sampled_per_part}, {MAX_PARTS}) AS parts"))
-            .where("parts > 1")
-            .orderBy(F.desc("parts"))
-            .limit(MAX_HOT_KEYS)
+            .groupBy(F.expr(key_hash).alias("_hot_key"))
+            .agg(F.expr(f"int(count(*) div {sampled_per_part}) AS _n_parts"))
+            .where("_n_parts > 1")
         )
-        return cls(keys, key_hash, dict(hottest.collect()))
+        found = hot.take(_HOT_KEYS_HELD_IN_MEMORY)
+        if len(found) < _HOT_KEYS_HELD_IN_MEMORY:
+            few = small_table(rows.sparkSession, found, hot.schema.toDDL()) if found else None
+            return cls(keys, key_hash, few and F.broadcast(few))
+        many = materialize(hot, "hot-keys")
+        fits = many.count() * _HOT_KEY_BYTES <= MAX_BROADCAST_BYTES
+        return cls(keys, key_hash, F.broadcast(many) if fits else many)
 
     @property
     def salted_keys(self) -> list[str]:
@@ -73,22 +83,28 @@ class Salting:
             return rows
         plain = [field.name for field in rows.schema if isinstance(field.dataType, AtomicType)]
         choice = F.xxhash64(F.spark_partition_id(), *map(quoted, spread_by or plain))
-        return rows.withColumn(self.salt, F.pmod(choice, self._parts_of_key()).cast("int"))
+        part = F.pmod(choice, F.coalesce("_n_parts", F.lit(1))).cast("int")
+        return self._with_salt(rows, part)
 
     def replicate(self, rows: DataFrame) -> DataFrame:
         """Copy each row to every part of its key."""
         if not self.parts:
             return rows
-        return rows.withColumn(self.salt, F.explode(F.sequence(F.lit(0), self._parts_of_key() - 1)))
+        return self._with_salt(rows, F.expr("explode(sequence(0, coalesce(_n_parts, 1) - 1))"))
+
+    def hot_rows(self, rows: DataFrame) -> DataFrame:
+        """The rows whose key has several parts."""
+        return self._with_parts(rows, "left_semi") if self.parts else rows.limit(0)
+
+    def other_rows(self, rows: DataFrame) -> DataFrame:
+        """The rows whose key has one part."""
+        return self._with_parts(rows, "left_anti") if self.parts else rows
 
-    def is_hot(self) -> Column:
-        """True for the rows whose key has several parts."""
-        hot = ", ".join(f"{key}L" for key in self.parts)
-        return F.expr(f"{self.key_hash} IN ({hot})" if hot else "false")
+    def _with_salt(self, rows: DataFrame, salt: Column) -> DataFrame:
+        return self._with_parts(rows, "left").withColumn(self.salt, salt).drop(*self.parts.columns)
 
-    def _parts_of_key(self) -> Column:
-        parts = ", ".join(f"{key}L, {count}" for key, count in self.parts.items())
-        return F.when(self.is_hot(), F.expr(f"map({parts})[{self.key_hash}]")).otherwise(1)
+    def _with_parts(self, rows: DataFrame, how: str) -> DataFrame:
+        return rows.join(self.parts, F.expr(f"{self.key_hash} = _hot_key"), how)
 
 
 def salted_join(

@@ -32,7 +32,7 @@ def neighbour_counts(points: DataFrame, key: str, radius: float) -> DataFrame:
     crowds = Salting.measure(places, CELL, CROWDED_CELL // 2)
 
     by_pairs = (
-        distance_join(points.where(~crowds.is_hot()).drop(*CELL), sites, radius, spread_by=[key])
+        distance_join(crowds.other_rows(points).drop(*CELL), sites, radius, spread_by=[key])
         .groupBy(key)
         .agg(
             F.expr("sum(copies) - 1 AS n_neighbours"),
@@ -42,10 +42,10 @@ def neighbour_counts(points: DataFrame, key: str, radius: float) -> DataFrame:
     if not crowds.parts:
         return by_pairs
 
-    crowded = on_all_cores(places.where(crowds.is_hot()).select(*XY), *XY)
-    in_reach = grid.in_cells_within(sites, radius, cell_size, OTHER_XY).where(crowds.is_hot())
+    crowded = on_all_cores(crowds.hot_rows(places).select(*XY), *XY)
+    in_reach = crowds.hot_rows(grid.in_cells_within(sites, radius, cell_size, OTHER_XY))
     by_boxes = _by_boxes(crowded, materialize(in_reach.drop(*CELL).distinct(), "sites"), radius)
-    labelled = salted_join(points.where(crowds.is_hot()), by_boxes, XY, spread_by=[key])
+    labelled = salted_join(crowds.hot_rows(points), by_boxes, XY, spread_by=[key])
     return by_pairs.union(labelled.select(*by_pairs.columns))
 
 

@@ -35,7 +35,7 @@ def distance_join(
     pass the larger table as ``left``. The tables must not share column names, and rows without
     finite coordinates match nothing. A cell that is crowded on either side is divided among tasks,
     for which ``spread_by`` may name a key of ``left``. If the caller has counted the right rows and
-    they are few, they are broadcast and the left table is not shuffled at all.
+    they are few, they are broadcast and only the crowded cells of the left table are shuffled.
     """
     if not math.isfinite(radius):
         raise ValueError(f"The radius must be finite, not {radius}")
@@ -43,7 +43,11 @@ def distance_join(
     placed = with_cell(left.where(is_finite(*left_xy)), 2 * reach, left_xy)
     copies = in_cells_within(right.where(is_finite(*right_xy)), reach, 2 * reach, right_xy)
     if n_right_rows is not None and n_right_rows <= MAX_BROADCAST_ROWS:
-        candidates = placed.join(F.broadcast(copies), list(CELL))
+        crowds = Salting.measure(placed, CELL, _POINTS_PER_PART)
+        dealt = crowds.split(crowds.hot_rows(placed), spread_by)
+        n_tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        spread = dealt.repartition(n_tasks, *crowds.salted_keys).drop(crowds.salt)
+        candidates = crowds.other_rows(placed).union(spread).join(F.broadcast(copies), list(CELL))
     else:
         by_left, by_right = concurrently(
             left.sparkSession,
