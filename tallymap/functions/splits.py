@@ -8,13 +8,33 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallymap.functions.columns import quoted
+
 SEED = 42
 TEST_SHARE = 0.3
 FOLDS = 3
 
+_COPIES_PER_RUN = 100_000
+
+
+def with_copy_numbers(rows: DataFrame) -> DataFrame:
+    """Number equal rows from 1 in ``copy_no``, so that all columns together make a key.
+
+    This is for tables without one, and takes a shuffle, in which equal rows travel as a count.
+    """
+    columns, run = [quoted(name) for name in rows.columns], _COPIES_PER_RUN
+    numbers = F.expr(f"explode(sequence(_first, least(_first + {run - 1}, _copies)))")
+    return (
+        rows.groupBy(columns)
+        .agg(F.count("*").alias("_copies"))
+        .selectExpr("*", f"explode(sequence(1L, _copies, {run})) AS _first")
+        .withColumn("copy_no", numbers)
+        .drop("_copies", "_first")
+    )
+
 
 def uniform(keys: Sequence[str], purpose: str, seed: int = SEED) -> Column:
     """A number in [0, 1) for each key. Draws made for different purposes are independent."""

@@ -11,12 +11,12 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallymap.functions import splits
+from tallymap.functions.splits import with_copy_numbers
 from tallymap.operators import profiling, trends
-from tallymap.operators.learning.factorisation import factorise_audience
-from tallymap.operators.ordering import number_rows
-from tallymap.operators.skew import salted_join
+from tallymap.operators.ordering import number_rows, running_totals
+from tallymap.operators.skew import lookup_join, salted_join
 from tallymap.session import small_table
+from tallymap.storage import materialize
 
 FEATURES = ("video_length", "video_language", "video_upload_date", "video_quality")
 
@@ -34,7 +34,7 @@ def described_videos(
     rated = trends.buckets(
         counts,
         F.count("view_count").alias("n_values"),
-        F.expr("sum(double(view_count) * view_count) AS squared_views"),
+        F.var_pop("view_count").alias("view_variance"),
         F.min("view_count").alias("min_views"),
         F.max("view_count").alias("max_views"),
         *extras,
@@ -52,10 +52,9 @@ def attach(counts: DataFrame, per_video: DataFrame) -> DataFrame:
     return salted_join(daily, per_video, ["video_id"], "left", spread_by=varying)
 
 
-def master_table(counts: DataFrame, videos: DataFrame, *extras: str) -> DataFrame:
+def master_table(counts: DataFrame, videos: DataFrame) -> DataFrame:
     """The working table: daily rows with their video's features, rating and age when last seen."""
-    columns = [*FEATURES, "rating", "days_to_last_seen", *extras]
-    return attach(counts, videos.select("video_id", *columns))
+    return attach(counts, videos.select("video_id", *FEATURES, "rating", "days_to_last_seen"))
 
 
 def column_statistics(counts: DataFrame, features: DataFrame) -> DataFrame:
@@ -86,37 +85,24 @@ def bucket_sizes(videos: DataFrame) -> DataFrame:
 def bucket_statistics(videos: DataFrame, rating: int = trends.HOT) -> DataFrame:
     """Statistics of views, length and age over the daily rows of one bucket."""
 
-    def sums(name: str, n: str, total: str, squares: str, low: str, high: str) -> Column:
+    def summary(name: str, n: str, mean: str, variance: str, low: str, high: str) -> Column:
         return F.expr(
-            f"""struct('{name}' AS column_name, {n} AS n, double({total}) AS total,
-            {squares} AS squares, {low} AS low, {high} AS high)"""
+            f"""struct('{name}' AS column_name, {n} AS n, double({mean}) AS mean,
+            {variance} AS variance, bigint({low}) AS low, bigint({high}) AS high)"""
         )
 
     def on_every_row(name: str) -> Column:
-        total, squares = f"double({name}) * n_rows", f"pow({name}, 2) * n_rows"
-        return sums(name, f"nvl2({name}, n_rows, 0)", total, squares, name, name)
+        return summary(name, f"nvl2({name}, n_rows, 0)", name, "0D", name, name)
 
     columns = F.array(
-        sums("view_count", "n_values", "total_views", "squared_views", "min_views", "max_views"),
+        summary("view_count", "n_values", "mean_views", "view_variance", "min_views", "max_views"),
         on_every_row("video_length"),
         on_every_row("days_to_last_seen"),
     )
     # A row of nulls keeps all three columns in the report when the bucket is empty.
     blank = small_table(videos.sparkSession, [[0]], "n_values bigint")
-    n, total = F.sum("n"), F.sum("total")
-    return (
-        videos.where(F.col("rating") == rating)
-        .unionByName(blank, allowMissingColumns=True)
-        .select(F.inline(columns))
-        .groupBy("column_name")
-        .agg(
-            n.alias("n_values"),
-            F.try_divide(total, n).alias("mean_value"),
-            profiling.stddev_from_sums(n, total, F.sum("squares")).alias("stddev_value"),
-            F.min("low").cast("bigint").alias("min_value"),
-            F.max("high").cast("bigint").alias("max_value"),
-        )
-    )
+    bucket = videos.where(F.col("rating") == rating).unionByName(blank, allowMissingColumns=True)
+    return profiling.pooled(bucket.select(F.inline(columns)))
 
 
 def bucket_mix(videos: DataFrame, rating: int = trends.HOT) -> DataFrame:
@@ -140,39 +126,19 @@ def age_distribution(videos: DataFrame) -> DataFrame:
     return ages.select(place.alias("place"), "*")
 
 
-def with_test_flag(scan: DataFrame, seed: int = splits.SEED) -> DataFrame:
-    """Mark a random 30% of the daily rows as ``is_test``.
-
-    Daily rows have no key to hash, so the draw follows their order. Apply it straight to a file
-    scan, whose order is the same in every run and in a retried task.
-    """
-    return scan.withColumn("is_test", F.rand(seed) < splits.TEST_SHARE)
-
-
-def split_sizes() -> list[Column]:
-    """Aggregates: the numbers of training and test rows."""
-    return [F.expr("count_if(NOT is_test) AS n_train"), F.expr("count_if(is_test) AS n_test")]
-
-
-def with_audience_prediction(videos: DataFrame) -> DataFrame:
-    """Factorise the training rows' ratings, and add the ``prediction`` for each video's test rows.
+def video_curves(counts: DataFrame, features: DataFrame, named: DataFrame) -> DataFrame:
+    """Every daily row of the videos whose ``video_id`` is in ``named``, with their features.
 
-    It is null for a video without test rows, and for one that training never saw.
+    ``row_no`` numbers a video's rows by date, arrival and count, nulls first. A video that
+    reports all day long is numbered in ranges, by many tasks.
     """
-    prediction = factorise_audience(videos, weight="n_train").predict(F.col("rating"))
-    return videos.withColumn("prediction", F.when(F.expr("n_train > 0 AND n_test > 0"), prediction))
-
-
-def audience_scores(predicted: DataFrame) -> DataFrame:
-    """The videos that lack no value, with features, both means and their prediction's label."""
-    # With one user, all test rows of a video get the same prediction, which is thus their mean.
-    return predicted.select(
-        "video_id",
-        *FEATURES,
-        F.col("prediction").alias("mean_prediction"),
-        "mean_views",
-        trends.bucket_name(F.rint("prediction")).alias("bucket"),
-    ).dropna()
+    ids = materialize(named.select("video_id").distinct(), "named-videos")
+    order = ["view_date", "received_at", "view_count"]
+    rows = with_copy_numbers(lookup_join(counts, ids, ["video_id"], "left_semi", spread_by=order))
+    numbered = running_totals(
+        rows.withColumn("rows", F.lit(1)), ["video_id"], F.struct(*order, "copy_no"), ["rows"]
+    ).selectExpr("video_id", "rows_so_far AS row_no", "view_date", "view_count", "received_at")
+    return salted_join(numbered, features, ["video_id"], "left", spread_by=["row_no"])
 
 
 def ranking(scored: DataFrame) -> DataFrame:

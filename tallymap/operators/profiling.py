@@ -19,21 +19,32 @@ from tallymap.storage import materialize
 def describe(
     rows: DataFrame, columns: Sequence[str] | None = None, weight: str | None = None
 ) -> DataFrame:
-    """One row per column: count, mean, sample deviation and the extremes as text, in one scan.
+    """One row per column: count, mean, sample deviation and the extremes as text.
 
     Unlike ``DataFrame.describe`` the statistics are numbers, and dates are covered too.
-    Columns that are not numeric have no mean or deviation.
+    Columns that are not numeric have no mean or deviation. It takes one scan, or two with a
+    weight, since deviations are then measured from the weighted means.
     """
-    summaries = []
-    for name in columns or _all_but(rows, weight):
-        value = F.col(quoted(name))
-        numeric = isinstance(rows.schema[name].dataType, NumericType)
-        number = (value if numeric else F.lit(None)).cast("double")
+
+    def as_number(name: str) -> Column:
+        is_numeric = isinstance(rows.schema[name].dataType, NumericType)
+        return (F.col(quoted(name)) if is_numeric else F.lit(None)).cast("double")
+
+    def weighted_count(name: str) -> Column:
+        return F.zeroifnull(F.sum(F.when(F.isnotnull(quoted(name)), F.col(weight))))
+
+    def weighted_mean(name: str) -> Column:
+        return F.try_divide(F.sum(as_number(name) * F.col(weight)), weighted_count(name))
+
+    columns, summaries = columns or _all_but(rows, weight), []
+    if weight:
+        rows = rows.withColumn("_means", rows.agg(F.array(*map(weighted_mean, columns))).scalar())
+    for no, name in enumerate(columns):
+        value, number = F.col(quoted(name)), as_number(name)
         if weight:
-            n_values = F.zeroifnull(F.sum(F.when(value.isNotNull(), F.col(weight))))
-            total = F.sum(number * F.col(weight))
-            mean = F.try_divide(total, n_values)
-            stddev = stddev_from_sums(n_values, total, F.sum(number * number * F.col(weight)))
+            n_values, mean = weighted_count(name), weighted_mean(name)
+            squares = F.sum((number - F.col("_means")[no]) ** 2 * F.col(weight))
+            stddev = _sample_deviation(n_values, squares)
         else:
             n_values, mean, stddev = F.count(value), F.avg(number), F.stddev_samp(number)
         summaries.append(
@@ -49,9 +60,25 @@ def describe(
     return _row_per_summary(rows, summaries)
 
 
-def stddev_from_sums(n: Column, total: Column, squares: Column) -> Column:
-    """The sample deviation of ``n`` values from their sum and sum of squares; null below two."""
-    return F.when(n > 1, F.sqrt(F.abs(squares - total * (total / n)) / (n - 1)))
+def pooled(groups: DataFrame) -> DataFrame:
+    """The statistics of each ``column_name``, from summaries of any groups of its values.
+
+    A group has ``n`` values with their ``mean``, population ``variance``, ``low`` and ``high``.
+    Deviations are measured from the overall mean, so large values that lie close keep theirs.
+    """
+    mean = F.expr("try_divide(sum(n * mean), sum(n)) AS centre")
+    squares = F.expr("sum(n * (variance + pow(mean - centre, 2)))")
+    return (
+        groups.join(F.broadcast(groups.groupBy("column_name").agg(mean)), "column_name")
+        .groupBy("column_name")
+        .agg(
+            F.sum("n").alias("n_values"),
+            F.max("centre").alias("mean_value"),
+            _sample_deviation(F.sum("n"), squares).alias("stddev_value"),
+            F.min("low").alias("min_value"),
+            F.max("high").alias("max_value"),
+        )
+    )
 
 
 def null_counts(
@@ -149,6 +176,10 @@ def histogram(rows: DataFrame, column: str, bins: int = 20, weight: str | None =
     )
 
 
+def _sample_deviation(n: Column, centred_squares: Column) -> Column:
+    return F.when(n > 1, F.sqrt(centred_squares / (n - 1)))
+
+
 def _all_but(rows: DataFrame, name: str | None) -> list[str]:
     return [column for column in rows.columns if column != name]
 
