@@ -9,7 +9,6 @@ from tallymap.functions import splits
 from tallymap.jobs.output import JobOutput
 from tallymap.operators import profiling
 from tallymap.operators.learning import metrics, tuning
-from tallymap.operators.learning.logistic import with_scores
 from tallymap.operators.passengers import INPUTS, labelled_examples
 from tallymap.operators.skew import on_all_cores
 from tallymap.sources import csv
@@ -29,9 +28,9 @@ def classify_survival(
     ``n_test`` counts a cell's test rows and ``n_label`` all examples with its label.
     """
     output = JobOutput(spark, "survival-classification", output_folder)
-    loaded = load_passengers(spark, passenger_files)
-    # Ids in the files may be missing or repeated, so each stored row gets a key of its own.
-    keyed = loaded.withColumn("row_id", F.monotonically_increasing_id())
+    # Ids in the files may be missing or repeated, so each row gets a key from its content.
+    loaded = splits.with_copy_numbers(load_passengers(spark, passenger_files))
+    keyed = loaded.withColumn("row_id", F.xxhash64(*loaded.columns)).drop("copy_no")
     passengers = output.add_table("passengers", keyed)
     examples = labelled_examples(passengers, "row_id", "passenger_id")
 
@@ -39,7 +38,7 @@ def classify_survival(
     training = examples.where(~is_test).withColumn("fold", splits.fold(["row_id"], seed=seed))
     search = tuning.grid_search(on_all_cores(training, "row_id"), INPUTS)
     search.model.save(spark, f"{output.folder}/model")
-    scored = with_scores(examples.where(is_test), search.model.raw_score())
+    scored = search.model.score(examples.where(is_test))
 
     matrix = (
         metrics.confusion_matrix(output.add_table("test_scores", scored))

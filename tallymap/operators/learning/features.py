@@ -1,25 +1,28 @@
 """One-hot encoding and scaling of a classifier's inputs.
 
 A numeric input is one feature. A text input becomes a 0/1 indicator per value, most frequent
-first and ties by code point, except that the last value gets none. Text is compared exactly.
+first and ties by code point; by default the last value gets none. Text is compared exactly.
 
-MLlib's indexer and encoder cannot both leave out the last value and let an unseen value set no
-indicator, and they reject the empty string. So the indicators here are column expressions.
+Rows find their indicator by a join with the dictionary and carry only the features that are set,
+so a row costs the same however many values there are. MLlib's indexer is not used, because it
+cannot both leave out the last value and let an unseen value set no indicator.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from typing import NamedTuple
+from collections.abc import Mapping, Sequence
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from tallymap.functions.columns import computed_once, quoted
 from tallymap.operators.ordering import running_totals
 from tallymap.operators.profiling import value_counts
-
-MAX_CATEGORIES = 10_000
+from tallymap.operators.skew import MAX_BROADCAST_BYTES, lookup_join, salted_join
+from tallymap.session import small_table
+from tallymap.storage import materialize
 
 
 class Feature(NamedTuple):
@@ -33,11 +36,6 @@ class Feature(NamedTuple):
         """``age`` for a numeric column, ``sex=female`` for an indicator."""
         return self.column if self.category is None else f"{self.column}={self.category}"
 
-    def value(self) -> Column:
-        """The feature as a double, null where its input is."""
-        source = F.col(self.column)
-        return (source if self.category is None else source == self.category).cast("double")
-
 
 Encoding = tuple[Feature, ...]
 
@@ -51,26 +49,24 @@ def category_index(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def fit_encoding(rows: DataFrame, inputs: Sequence[str]) -> Encoding:
+def fit_encoding(rows: DataFrame, inputs: Sequence[str], drop_last: bool = True) -> Encoding:
     """The features of ``inputs`` in their order, with indicators for the values in ``rows``."""
-    return fit_encodings(rows, inputs, [F.lit(True)])[0]
+    return fit_encodings(rows, inputs, [F.lit(True)], drop_last)[0]
 
 
 def fit_encodings(
-    rows: DataFrame, inputs: Sequence[str], subsets: Sequence[Column]
+    rows: DataFrame, inputs: Sequence[str], subsets: Sequence[Column], drop_last: bool = True
 ) -> list[Encoding]:
     """One encoding per subset of the rows, each blind to all other rows, from a single scan."""
     texts = [name for name in inputs if isinstance(rows.schema[name].dataType, StringType)]
     sizes = F.array(*map(F.count_if, subsets)).alias("sizes")
-    counted = value_counts(rows, texts, sizes).dropna().take(MAX_CATEGORIES + 1) if texts else []
-    if len(counted) > MAX_CATEGORIES:
-        raise ValueError(f"{texts} have over {MAX_CATEGORIES} values, too many for indicators")
+    counted = value_counts(rows, texts, sizes).dropna().collect() if texts else []
 
     def features_of(name: str, subset: int) -> list[Feature]:
         if name not in texts:
             return [Feature(name)]
         seen = [(-n[subset], value) for column, value, n in counted if column == name and n[subset]]
-        return [Feature(name, value) for _, value in sorted(seen)[:-1]]
+        return [Feature(name, value) for _, value in sorted(seen)[: -1 if drop_last else None]]
 
     return [
         tuple(feature for name in inputs for feature in features_of(name, subset))
@@ -78,13 +74,57 @@ def fit_encodings(
     ]
 
 
-def feature_vector(encoding: Encoding) -> Column:
-    """All features of a row as an array of doubles."""
-    return F.array(*(feature.value() for feature in encoding))
+def with_entries(
+    rows: DataFrame, encoding: Encoding, labels: Sequence | None = None, label_type: str = "int"
+) -> DataFrame:
+    """Add each row's sparse vector as ``entries``: per input, a ``label`` and a ``value``.
+
+    A feature's label is its place in the encoding, unless ``labels`` gives another. The label is
+    null where a text sets no indicator, and the value is null where the input is.
+    """
+    by_column: dict[str, dict[str | None, Any]] = {}
+    for (column, category), label in zip(encoding, labels or range(len(encoding))):
+        by_column.setdefault(column, {})[category] = label
+
+    entries, columns = [], [quoted(name) for name in rows.columns]
+    for no, (column, known) in enumerate(by_column.items()):
+        if None in known:
+            label, value = F.lit(known[None]).cast(label_type), F.col(quoted(column)).cast("double")
+        else:
+            rows = _with_lookup(rows, column, known, f"_label_{no} {label_type}")
+            label, value = F.col(f"_label_{no}"), F.when(F.isnotnull(quoted(column)), 1.0)
+        entries.append(F.struct(label.alias("label"), value.alias("value")))
+    vector = F.array(*entries).cast(f"array<struct<label: {label_type}, value: double>>")
+    return rows.select(*columns, vector.alias("entries"))
+
+
+def with_dense_vector(rows: DataFrame, encoding: Encoding) -> DataFrame:
+    """Add all ``features`` of a row as an array of doubles."""
+    by_slot = F.expr("map_from_entries(filter(entries, entry -> isnotnull(entry.label)))")
+    dense = f"transform(array_repeat(0D, {len(encoding)}), (zero, no) -> nvl(entries[no], zero))"
+    sparse = with_entries(rows, encoding).withColumn("entries", computed_once(by_slot))
+    return sparse.withColumn("features", F.expr(dense)).drop("entries")
+
+
+def scaled_entries(rows: DataFrame, key: str, encoding: Encoding) -> DataFrame:
+    """Per key and ``slot_no``, the feature divided by its sample deviation, unless that gives 0."""
+    entries = with_entries(rows, encoding).selectExpr(key, "inline(entries) AS (slot_no, value)")
+    entries, n_rows = entries.dropna(subset="slot_no"), rows.count()
+    # The rows that have no entry for a feature are zeros, which lie its mean away from the others.
+    squares = f"count(*) * (var_pop(value) + pow(avg(value), 2) * (1 - count(*) / {n_rows or 1}))"
+    deviation = F.expr(f"sqrt({squares} / {max(n_rows - 1, 1)}) AS deviation")
+    deviations = materialize(entries.groupBy("slot_no").agg(deviation), "deviations")
+    return (
+        lookup_join(entries, deviations.where("deviation > 0"), ["slot_no"], spread_by=[key])
+        .selectExpr(key, "slot_no", "value / deviation AS scaled_value")
+        .where("scaled_value != 0")
+    )
 
 
-def scaled_feature_vector(rows: DataFrame, encoding: Encoding) -> Column:
-    """Each feature divided by its sample deviation in ``rows``; a constant one becomes 0."""
-    values = [feature.value() for feature in encoding]
-    deviations = rows.agg(*map(F.stddev_samp, values)).first()
-    return F.array(*(x / scale if scale else F.lit(0.0) for x, scale in zip(values, deviations)))
+def _with_lookup(rows: DataFrame, column: str, known: Mapping[str, Any], field: str) -> DataFrame:
+    table = small_table(rows.sparkSession, known.items(), f"{quoted(column)} string, {field}")
+    if sum(len(value) + 64 for value in known) <= MAX_BROADCAST_BYTES:
+        return rows.join(F.broadcast(table), column, "left")
+    if rows.isStreaming:
+        return rows.join(table, column, "left")
+    return salted_join(rows, table, [column], "left")

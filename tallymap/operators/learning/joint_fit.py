@@ -1,9 +1,9 @@
 """Fitting and validating many logistic models in the same few scans of the data.
 
 ``CrossValidator`` scans the data once per iteration of every setting on every fold, which is
-thousands of scans for a grid of 100. Here one scan sums the loss, gradient and Hessian of all
-models at once, and Newton steps converge in under ten scans. Settings that differ only in their
-iteration limit share one descent. The minimum is the one that :func:`fit_logistic` finds.
+thousands of scans for a grid of 100. Here one scan sums the loss and gradient of all models at
+once, and settings that differ only in their iteration limit share one descent. The method is the
+same for any number of features, and its minimum is the one that :func:`fit_logistic` finds.
 """
 
 from __future__ import annotations
@@ -17,19 +17,18 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymap.operators.learning import newton
-from tallymap.operators.learning.features import Encoding, fit_encodings
-from tallymap.operators.learning.logistic import LogisticModel, Setting, fit_logistic
+from tallymap.functions.splits import uniform
+from tallymap.operators.learning import quasi_newton
+from tallymap.operators.learning.features import Encoding, fit_encodings, with_entries
+from tallymap.operators.learning.logistic import LogisticModel, Setting
 
 # A training set is named by the fold that it leaves out. This one leaves out nothing.
 ALL_ROWS = -1
+ROC_BINS = 2_000
 
-# Hessians grow with the square of the features, so wider models are fitted one by one.
-MAX_JOINT_FEATURES = 200
-ROC_BINS = 1_000
 _ROWS_PER_BLOCK = 1_024
 
 
@@ -41,11 +40,21 @@ class _Moments(NamedTuple):
 
 
 class _Block(NamedTuple):
-    """Some examples in a task. ``x`` holds their standardised features and then a constant 1."""
+    """Some examples: their numeric features, and per text input the slot of their indicator.
+
+    The numeric features have the first slots. After all features comes a slot for "no indicator",
+    whose weight is always 0, and then the intercept.
+    """
 
     fold: np.ndarray
     label: np.ndarray
-    x: np.ndarray
+    numbers: np.ndarray
+    indicators: np.ndarray
+
+    def margins(self, weights: np.ndarray) -> np.ndarray:
+        """By row and model, the log-odds under ``weights``, which are by slot and model."""
+        of_numbers = self.numbers @ weights[: self.numbers.shape[1]] + weights[-1]
+        return sum((weights[slots] for slots in self.indicators.T), of_numbers)
 
 
 class JointFit:
@@ -56,22 +65,28 @@ class JointFit:
     """
 
     def __init__(self, examples: DataFrame, inputs: Sequence[str], folds: int = 0):
-        self._examples = examples if folds else examples.withColumn("fold", F.lit(0))
-        self._inputs = inputs
-        self._training_sets = [ALL_ROWS, *range(folds)]
-        subsets = [_in_training(held_out) for held_out in self._training_sets]
-        encodings = fit_encodings(self._examples, inputs, subsets)
-        self._encodings = dict(zip(self._training_sets, encodings))
+        examples = examples if folds else examples.withColumn("fold", F.lit(0))
+        training_sets = [ALL_ROWS, *range(folds)]
+        encodings = fit_encodings(examples, inputs, [F.col("fold") != no for no in training_sets])
+        self._encodings = dict(zip(training_sets, encodings))
         features = dict.fromkeys(feature for encoding in encodings for feature in encoding)
+        features = tuple(sorted(features, key=lambda feature: feature.category is not None))
         self._slots = {feature: slot for slot, feature in enumerate(features)}
-        values = (feature.value().alias(f"x{slot}") for feature, slot in self._slots.items())
-        self._matrix = self._examples.select("fold", "label", *values)
-        self._moments = _moments_of(self._matrix, self._training_sets)
-        # Standard units of all rows only condition the arithmetic; they move no minimum.
-        _, _, self._centre, deviations = self._moments[ALL_ROWS]
-        self._unit = np.where(deviations > 0, deviations, 1)
+        self._n_numbers = sum(feature.category is None for feature in features)
+        self._width = len(features) + 2
+        n_entries = len({feature.column for feature in features})
+        self._matrix = with_entries(examples, features).selectExpr(
+            "fold",
+            "label",
+            *(f"entries[{no}].value AS x{no}" for no in range(self._n_numbers)),
+            *(
+                f"nvl(entries[{no}].label, {len(features)}) AS x{no}"
+                for no in range(self._n_numbers, n_entries)
+            ),
+        )
 
     def __enter__(self) -> JointFit:
+        self._moments = self._measure()
         self._matrix.persist()
         return self
 
@@ -83,9 +98,6 @@ class JointFit:
     ) -> dict[tuple[Setting, int], LogisticModel]:
         """A model for every setting on every training set."""
         wanted = list(product(settings, training_sets))
-        if len(self._slots) > MAX_JOINT_FEATURES:
-            return {(s, held_out): self._fit_alone(s, held_out) for s, held_out in wanted}
-
         descents = list(dict.fromkeys((held_out, s.penalty, s.l1_share) for s, held_out in wanted))
         max_steps = max(setting.max_iterations for setting in settings)
         paths = dict(zip(descents, self._descend(descents, max_steps)))
@@ -96,14 +108,20 @@ class JointFit:
         return models
 
     def roc_areas(self, trials: Sequence[tuple[LogisticModel, int]]) -> list[float]:
-        """The binned ROC area of each model on the given fold; 0.5 if that lacks a label."""
+        """The ROC area of each model on the given fold; 0.5 if that lacks a label.
+
+        All rows are counted, in bins that are cut between the scores of a sample. A bin so holds
+        about one in ``ROC_BINS`` of the distinct rows, however far out some scores lie.
+        """
         distinct = list(dict.fromkeys(trials))
-        directions = np.zeros((len(distinct), len(self._slots)))
-        for direction, (model, _) in zip(directions, distinct):
-            direction[self._slots_of(model.encoding)] = model.coefficients
-            direction *= self._unit
-            direction /= np.linalg.norm(direction) or 1
-        add = partial(_add_bin_counts, directions, np.array([fold for _, fold in distinct]))
+        weights = np.zeros((self._width, len(distinct)))
+        for no, (model, _) in enumerate(distinct):
+            weights[self._slots_of(model.encoding), no] = model.coefficients
+        inputs = self._matrix.withColumns({"fold": F.lit(0), "label": F.lit(0)}).distinct()
+        sample = inputs.orderBy(uniform(inputs.columns, "bins")).limit(ROC_BINS).toArrow()
+        levels = map(np.unique, _block_of(sample, self._n_numbers).margins(weights).T)
+        cuts = [(scores[:-1] + scores[1:]) / 2 for scores in levels]
+        add = partial(_add_bin_counts, weights, cuts, [fold for _, fold in distinct])
         counts = np.rint(self._sum_over_rows(add, len(distinct), 2 * ROC_BINS))
 
         negative, positive = np.hsplit(counts, 2)
@@ -112,50 +130,50 @@ class JointFit:
         areas = dict(zip(distinct, np.where(pairs, ordered / np.maximum(pairs, 1), 0.5).tolist()))
         return [areas[trial] for trial in trials]
 
-    def _fit_alone(self, setting: Setting, held_out: int) -> LogisticModel:
-        return fit_logistic(self._examples.where(_in_training(held_out)), self._inputs, setting)
-
     def _descend(
         self, descents: Sequence[tuple[int, float, float]], max_steps: int
-    ) -> list[newton.Path]:
-        """Minimise for each training set, penalty and L1 share, from the best constant model."""
-        width = len(self._slots) + 1
-        start, l1, l2, free = np.zeros((4, len(descents), width))
-        for no, (held_out, penalty, l1_share) in enumerate(descents):
-            slots = self._slots_of(self._encodings[held_out])
-            scale = (self._moments[held_out].deviations / self._unit)[slots]
-            l1[no, slots] = penalty * l1_share * scale
-            l2[no, slots] = penalty * (1 - l1_share) * scale**2
-            free[no, slots], free[no, -1] = scale > 0, 1
-            share = np.clip(self._moments[held_out].positive_share, 1e-15, 1 - 1e-15)
-            start[no, -1] = np.log(share / (1 - share))
-        left_out = np.array([held_out for held_out, _, _ in descents])
-        n_rows = np.array([[max(self._moments[held_out].n_rows, 1)] for held_out in left_out])
-        i, j = np.triu_indices(width)
-
-        def derivatives(models: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, ...]:
-            add = partial(_add_derivatives, weights, left_out[models])
-            means = self._sum_over_rows(add, len(models), 1 + width + len(i)) / n_rows[models]
-            loss, gradient, upper = np.hsplit(means, [1, 1 + width])
-            movable, hessian = free[models], np.zeros((len(models), width, width))
-            hessian[:, i, j] = hessian[:, j, i] = upper * movable[:, i] * movable[:, j]
-            return loss.ravel(), gradient * movable, hessian
+    ) -> list[quasi_newton.Path]:
+        """Minimise for each training set, penalty and L1 share, from the best constant model.
 
-        return newton.descend(derivatives, start, l1, l2, max_steps)
+        The weights are those of the features in the standard units of their training set.
+        """
+        left_out, penalty, l1_share = map(np.array, zip(*descents))
+        means, factors = map(np.array, zip(*map(self._standard_units, left_out)))
+        n_rows = np.array([[max(self._moments[held_out].n_rows, 1)] for held_out in left_out])
+        share = np.clip([self._moments[no].positive_share for no in left_out], 1e-15, 1 - 1e-15)
+
+        def derivatives(models: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            plain = _in_own_units(weights, means[models], factors[models])
+            add = partial(_add_derivatives, plain.T.copy(), left_out[models])
+            sums = self._sum_over_rows(add, len(models), self._width + 1) / n_rows[models]
+            of_slots, of_intercept, loss = sums[:, :-1], sums[:, -2:-1], sums[:, -1]
+            return loss, (of_slots - means[models] * of_intercept) * factors[models]
+
+        start, is_penalised = np.zeros_like(means), np.arange(self._width) < self._width - 1
+        start[:, -1] = np.log(share / (1 - share))
+        l1, l2 = (np.outer(penalty * part, is_penalised) for part in (l1_share, 1 - l1_share))
+        return quasi_newton.descend(derivatives, start, share * (1 - share), l1, l2, max_steps)
+
+    def _standard_units(self, held_out: int) -> tuple[np.ndarray, np.ndarray]:
+        """Per slot, the mean and 1 / deviation. Both are 0 for a feature that the model lacks."""
+        means, factors = np.zeros((2, self._width))
+        slots, moments = self._slots_of(self._encodings[held_out]), self._moments[held_out]
+        slots = slots[moments.deviations[slots] > 0]
+        means[slots], factors[slots] = moments.means[slots], 1 / moments.deviations[slots]
+        factors[-1] = 1
+        return means, factors
 
     def _sum_over_rows(
         self, add: Callable[[np.ndarray, _Block], None], n_models: int, width: int
     ) -> np.ndarray:
         """One scan: tasks ``add`` their rows to a vector per model, and Spark sums the vectors."""
-        centre, unit = self._centre, self._unit
+        n_numbers = self._n_numbers
 
         def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sums = np.zeros((n_models, width))
             for batch in batches:
-                rows = np.column_stack([*batch.columns, np.ones(len(batch))])
-                rows[:, 2:-1] = (rows[:, 2:-1] - centre) / unit
-                for part in np.array_split(rows, len(rows) // _ROWS_PER_BLOCK + 1):
-                    add(sums, _Block(part[:, 0], part[:, 1], part[:, 2:]))
+                for start in range(0, len(batch), _ROWS_PER_BLOCK):
+                    add(sums, _block_of(batch.slice(start, _ROWS_PER_BLOCK), n_numbers))
             yield pa.record_batch({"model": np.arange(n_models), "sums": list(sums)})
 
         totals = (
@@ -166,65 +184,95 @@ class JointFit:
         return np.stack(totals.toArrow().sort_by("model")["sums"].to_numpy())
 
     def _model(self, held_out: int, weights: np.ndarray, objective: float) -> LogisticModel:
-        encoding = self._encodings[held_out]
-        slots, coefficients = self._slots_of(encoding), weights[:-1] / self._unit
+        plain = _in_own_units(weights, *self._standard_units(held_out))
+        slots = self._slots_of(self._encodings[held_out])
         return LogisticModel(
-            encoding,
-            tuple(coefficients[slots].tolist()),
+            self._encodings[held_out],
+            tuple(plain[slots].tolist()),
             tuple(self._moments[held_out].deviations[slots].tolist()),
-            float(weights[-1] - coefficients @ self._centre),
+            float(plain[-1]),
             objective,
         )
 
-    def _slots_of(self, encoding: Encoding) -> list[int]:
-        return [self._slots[feature] for feature in encoding]
+    def _slots_of(self, encoding: Encoding) -> np.ndarray:
+        return np.array([self._slots[feature] for feature in encoding], int)
+
+    def _measure(self) -> dict[int, _Moments]:
+        """The moments of every training set, pooled from one aggregation by fold and slot."""
+        entries = [
+            f"{no}, {name}" if no < self._n_numbers else f"{name}, 1D"
+            for no, name in enumerate(self._matrix.columns[2:])
+        ]
+        entries.append(f"{self._width - 1}, double(label)")
+        stacked = f"stack({len(entries)}, {', '.join(entries)}) AS (slot, value)"
+        groups = (
+            self._matrix.selectExpr("fold", stacked)
+            .groupBy("fold", "slot")
+            .agg(F.count("*"), F.avg("value"), F.var_pop("value"), F.min("value"), F.max("value"))
+            .toArrow()
+            .sort_by("fold")
+        )
+        fold, *columns = (column.to_numpy() for column in groups.columns)
+        return {
+            held_out: _pooled(self._width, *(column[fold != held_out] for column in columns))
+            for held_out in self._encodings
+        }
+
+
+def _block_of(rows: pa.RecordBatch | pa.Table, n_numbers: int) -> _Block:
+    values = np.column_stack(rows.columns).astype(float)
+    fold, label, numbers, indicators = np.hsplit(values, [1, 2, 2 + n_numbers])
+    return _Block(fold, label, numbers, indicators.astype(int))
 
 
-def _in_training(held_out: int) -> Column:
-    return F.col("fold") != held_out
+def _in_own_units(weights: np.ndarray, means: np.ndarray, factors: np.ndarray) -> np.ndarray:
+    plain = weights * factors
+    plain[..., -1] -= (plain * means).sum(axis=-1)
+    return plain
 
 
 def _add_derivatives(
     weights: np.ndarray, left_out: np.ndarray, sums: np.ndarray, block: _Block
 ) -> None:
-    """Add the log-loss, its gradient and the upper half of its Hessian to each model's sums."""
-    fold, label, x = block
-    margin, trained = weights @ x.T, left_out[:, None] != fold
+    """Add the gradient of the log-loss, and then the loss itself, to each model's sums."""
+    margin, trained = block.margins(weights), block.fold != left_out
     tail = np.exp(-abs(margin))
-    chance = np.where(margin > 0, 1, tail) / (1 + tail)
-    loss = np.maximum(margin, 0) + np.log1p(tail) - label * margin
-    i, j = np.triu_indices(x.shape[1])
-    gradient = ((chance - label) * trained) @ x
-    hessian = (chance * (1 - chance) * trained) @ (x[:, i] * x[:, j])
-    sums += np.column_stack([(loss * trained).sum(axis=1), gradient, hessian])
+    errors = (np.where(margin > 0, 1, tail) / (1 + tail) - block.label) * trained
+    loss = np.maximum(margin, 0) + np.log1p(tail) - block.label * margin
+    sums[:, : block.numbers.shape[1]] += errors.T @ block.numbers
+    for slots in block.indicators.T:
+        by_slot = np.argsort(slots)
+        present, firsts = np.unique(slots[by_slot], return_index=True)
+        sums[:, present] += np.add.reduceat(errors[by_slot], firsts).T
+    sums[:, -2] += errors.sum(axis=0)
+    sums[:, -1] += (loss * trained).sum(axis=0)
 
 
 def _add_bin_counts(
-    directions: np.ndarray, folds: np.ndarray, counts: np.ndarray, block: _Block
+    weights: np.ndarray,
+    cuts: Sequence[np.ndarray],
+    folds: Sequence[int],
+    counts: np.ndarray,
+    block: _Block,
 ) -> None:
-    """Count each model's fold by label and score. The bins are finest around the mean score."""
-    rows, models = np.nonzero(block.fold[:, None] == folds)
-    score = (block.x[:, :-1] @ directions.T)[rows, models]
-    bins = np.rint((score / (1 + abs(score)) + 1) / 2 * (ROC_BINS - 1))
-    np.add.at(counts.ravel(), ((2 * models + block.label[rows]) * ROC_BINS + bins).astype(int), 1.0)
-
-
-def _moments_of(matrix: DataFrame, training_sets: Sequence[int]) -> dict[int, _Moments]:
-    """The moments of every training set, pooled from one aggregation by fold."""
-    names = matrix.columns[1:]
-    statistics = (F.array(*map(function, names)) for function in (F.avg, F.var_pop))
-    by_fold = sorted(matrix.groupBy("fold").agg(F.count("*"), *statistics).collect())
-
-    def without(held_out: int) -> _Moments:
-        parts = [row for row in by_fold if row.fold != held_out]
-        if not parts:
-            return _Moments(0, 0.5, np.zeros(len(names) - 1), np.zeros(len(names) - 1))
-        _, sizes, means, variances = map(np.array, zip(*parts))
-        if not np.isfinite(variances).all():
-            raise ValueError("The classifier's inputs must be finite")
-        # Measured from the first fold's mean, a constant feature keeps a deviation of exactly 0.
-        mean = means[0] + sizes @ (means - means[0]) / sizes.sum()
-        deviations = np.sqrt(sizes @ (variances + (means - mean) ** 2) / max(sizes.sum() - 1, 1))
-        return _Moments(sizes.sum(), mean[0], mean[1:], deviations[1:])
-
-    return {held_out: without(held_out) for held_out in training_sets}
+    """Count the rows of each model's fold by label and bin."""
+    first_bins = ROC_BINS * block.label.ravel().astype(int)
+    for own_counts, scores, own_cuts, fold in zip(counts, block.margins(weights).T, cuts, folds):
+        rows = block.fold.ravel() == fold
+        np.add.at(own_counts, first_bins[rows] + np.searchsorted(own_cuts, scores[rows]), 1.0)
+
+
+def _pooled(width: int, slot: np.ndarray, n: np.ndarray, *statistics: np.ndarray) -> _Moments:
+    """Moments from groups of a slot's values. The rows in no group of a slot are zeros there."""
+    mean, variance, low, high = statistics
+    if not np.isfinite(variance).all():
+        raise ValueError("The classifier's inputs must be finite")
+    n_set = np.bincount(slot, n, width)
+    n_rows, lowest, highest = int(n_set[-1]), np.full(width, np.inf), np.full(width, -np.inf)
+    np.minimum.at(lowest, slot, low)
+    np.maximum.at(highest, slot, high)
+    means = np.bincount(slot, n * mean, width) / max(n_rows, 1)
+    squares = np.bincount(slot, n * (variance + (mean - means[slot]) ** 2), width)
+    deviations = np.sqrt((squares + (n_rows - n_set) * means**2) / max(n_rows - 1, 1))
+    deviations[(lowest == highest) & (n_set == n_rows)] = 0
+    return _Moments(n_rows, means[-1] if n_rows else 0.5, means, deviations)

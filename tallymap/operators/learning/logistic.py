@@ -9,16 +9,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import groupby
 from typing import NamedTuple
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import StandardScaler
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml.feature import OneHotEncoder, StandardScaler, VectorAssembler
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymap.operators.learning.features import Encoding, Feature, feature_vector, fit_encoding
+from tallymap.operators.learning.features import Encoding, Feature, fit_encoding, with_entries
 from tallymap.session import small_table
 
 # MLlib stops at this relative gain, by when probabilities are within about 0.0002 of their limit.
@@ -47,11 +47,21 @@ class LogisticModel:
     intercept: float = 0.0
     objective: float | None = None
 
-    def raw_score(self) -> Column:
-        """The log-odds of label 1."""
-        weighted = zip(self.encoding, self.coefficients)
-        terms = [feature.value() * weight for feature, weight in weighted if weight]
-        return _balanced_sum([F.lit(self.intercept), *terms])
+    def score(self, rows: DataFrame) -> DataFrame:
+        """Add the log-odds of label 1 as ``raw_score``, its ``probability`` and the ``prediction``.
+
+        The prediction is 1 above one half. All three are null where an input is.
+        """
+        n_inputs = len({feature.column for feature in self.encoding})
+        entries = (F.col("entries")[no] for no in range(n_inputs))
+        total = sum((F.zeroifnull(e.label) * e.value for e in entries), F.lit(self.intercept))
+        return (
+            with_entries(rows, self.encoding, self.coefficients, "double")
+            .withColumn("raw_score", total)
+            .drop("entries")
+            .withColumn("probability", F.expr("1 / (1 + exp(-raw_score))"))
+            .withColumn("prediction", F.expr("int(probability > 0.5)"))
+        )
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the model to a new one-row Parquet table."""
@@ -68,40 +78,19 @@ class LogisticModel:
 
 
 def fit_logistic(
-    examples: DataFrame, inputs: Sequence[str], setting: Setting = Setting()
+    examples: DataFrame, inputs: Sequence[str], setting: Setting = Setting(), drop_last: bool = True
 ) -> LogisticModel:
-    """Fit encoding, scaling and classifier on the same rows. With no rows, the odds are even."""
-    if examples.isEmpty():
-        return LogisticModel()
-    encoding = fit_encoding(examples, inputs)
-    pipeline = Pipeline(
-        stages=[
-            StandardScaler(inputCol="unscaled", outputCol="features"),
-            LogisticRegression(
-                family="binomial",
-                maxIter=setting.max_iterations,
-                regParam=setting.penalty,
-                elasticNetParam=setting.l1_share,
-                tol=_TOLERANCE,
-            ),
-        ]
-    )
-    vectors = examples.select("label", array_to_vector(feature_vector(encoding)).alias("unscaled"))
-    scaler, classifier = pipeline.fit(vectors).stages
-    deviations = tuple(scaler.std.toArray().tolist())
-    scaled = zip(classifier.coefficients.toArray().tolist(), deviations)
-    coefficients = tuple(weight / scale if scale else 0.0 for weight, scale in scaled)
-    objective = classifier.summary.objectiveHistory[-1]
-    return LogisticModel(encoding, coefficients, deviations, classifier.intercept, objective)
-
+    """Fit encoding, scaling and classifier on the same rows. With no rows, the odds are even.
 
-def with_scores(rows: DataFrame, raw_score: Column) -> DataFrame:
-    """Add ``raw_score``, its ``probability`` and the ``prediction``, which is 1 above one half."""
-    return (
-        rows.withColumn("raw_score", raw_score)
-        .withColumn("probability", F.expr("1 / (1 + exp(-raw_score))"))
-        .withColumn("prediction", F.expr("int(probability > 0.5)"))
-    )
+    Without ``drop_last``, the rarest value of a text input gets an indicator too.
+    """
+    cached = examples.select("label", *inputs).persist()
+    try:
+        if not cached.count():
+            return LogisticModel()
+        return _fit_pipeline(cached, fit_encoding(cached, inputs, drop_last), setting)
+    finally:
+        cached.unpersist()
 
 
 def has_both_labels(examples: DataFrame) -> bool:
@@ -109,7 +98,36 @@ def has_both_labels(examples: DataFrame) -> bool:
     return tuple(examples.agg(F.min("label"), F.max("label")).first()) == (0, 1)
 
 
-def _balanced_sum(terms: Sequence[Column]) -> Column:
-    """A sum whose expression tree stays shallow for thousands of terms."""
-    half = len(terms) // 2
-    return _balanced_sum(terms[:half]) + _balanced_sum(terms[half:]) if half else terms[0]
+def _fit_pipeline(examples: DataFrame, encoding: Encoding, setting: Setting) -> LogisticModel:
+    by_input = [list(features) for _, features in groupby(encoding, lambda f: f.column)]
+    places = [place for features in by_input for place in range(len(features))]
+    columns, encoders = [], []
+    for no, features in enumerate(by_input):
+        entry = F.col("entries")[no]
+        if features[0].category is None:
+            columns.append(entry.value.alias(f"x{no}"))
+            continue
+        # One more category stands for "no indicator"; the encoder leaves that last one out.
+        nominal = {"ml_attr": {"type": "nominal", "num_vals": len(features) + 1}}
+        columns.append(F.nvl(entry.label, F.lit(len(features))).alias(f"no{no}", metadata=nominal))
+        encoders.append(OneHotEncoder(inputCol=f"no{no}", outputCol=f"x{no}"))
+
+    stages = [
+        *encoders,
+        VectorAssembler(inputCols=[f"x{no}" for no in range(len(by_input))], outputCol="unscaled"),
+        StandardScaler(inputCol="unscaled", outputCol="features"),
+        LogisticRegression(
+            family="binomial",
+            maxIter=setting.max_iterations,
+            regParam=setting.penalty,
+            elasticNetParam=setting.l1_share,
+            tol=_TOLERANCE,
+        ),
+    ]
+    numbered = with_entries(examples, encoding, places).select("label", *columns)
+    *_, scaler, classifier = Pipeline(stages=stages).fit(numbered).stages
+    deviations = tuple(scaler.std.toArray().tolist())
+    scaled = zip(classifier.coefficients.toArray().tolist(), deviations)
+    coefficients = tuple(weight / scale if scale else 0.0 for weight, scale in scaled)
+    objective = classifier.summary.objectiveHistory[-1]
+    return LogisticModel(encoding, coefficients, deviations, classifier.intercept, objective)

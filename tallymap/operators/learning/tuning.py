@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 from itertools import product
 from statistics import fmean
 
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallymap.functions.splits import FOLDS
 from tallymap.operators.learning.joint_fit import ALL_ROWS, JointFit
-from tallymap.operators.learning.logistic import LogisticModel, Setting, with_scores
+from tallymap.operators.learning.logistic import LogisticModel, Setting
 from tallymap.session import small_table
 
 # The values that tuning tries. Among equally good settings, the earliest in this order wins.
@@ -44,14 +45,17 @@ class Search:
 def grid_search(
     examples: DataFrame, inputs: Sequence[str], grid: Sequence[Setting] = GRID, folds: int = FOLDS
 ) -> Search:
-    """Validate every setting on every fold, then refit the best one on all examples."""
+    """Validate every setting on every fold, and give the best one's model of all examples.
+
+    Every setting is fitted to all examples in the same scans, which spares the winner its own.
+    """
+    trials = list(product(grid, range(folds)))
     with JointFit(examples, inputs, folds) as joint:
-        models = joint.fit(grid, range(folds))
-        trials = [(model, fold) for (_, fold), model in models.items()]
-        areas = dict(zip(models, joint.roc_areas(trials)))
-        means = {setting: fmean(areas[setting, fold] for fold in range(folds)) for setting in grid}
-        best = max(means, key=means.get)
-        return Search(means, best, joint.fit([best])[best, ALL_ROWS])
+        models = joint.fit(grid, [*range(folds), ALL_ROWS])
+        areas = dict(zip(trials, joint.roc_areas([(models[s, no], no) for s, no in trials])))
+    means = {setting: fmean(areas[setting, fold] for fold in range(folds)) for setting in grid}
+    best = max(means, key=means.get)
+    return Search(means, best, models[best, ALL_ROWS])
 
 
 def out_of_fold_scores(
@@ -60,5 +64,5 @@ def out_of_fold_scores(
     """Score every example with the model that was fitted without its fold."""
     with JointFit(examples, inputs, folds) as joint:
         models = joint.fit([setting], range(folds))
-    scores = (F.when(F.col("fold") == no, model.raw_score()) for (_, no), model in models.items())
-    return with_scores(examples, F.coalesce(*scores))
+    scored = (model.score(examples.where(F.col("fold") == no)) for (_, no), model in models.items())
+    return reduce(DataFrame.union, scored)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from itertools import product
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymap.functions import splits
@@ -21,7 +21,6 @@ from tallymap.operators.learning.logistic import (
     Setting,
     fit_logistic,
     has_both_labels,
-    with_scores,
 )
 from tallymap.operators.passengers import INPUTS, has_inputs, labelled_examples
 from tallymap.operators.skew import on_all_cores
@@ -66,16 +65,14 @@ def category_index(spark: SparkSession, data_dir: str) -> DataFrame:
 def passenger_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each example's unscaled feature vector, with the text inputs one-hot encoded."""
     examples = _examples(spark, data_dir)
-    vector = features.feature_vector(features.fit_encoding(examples, INPUTS))
-    return examples.select(KEY, "label", vector.alias("features"))
+    vectors = features.with_dense_vector(examples, features.fit_encoding(examples, INPUTS))
+    return vectors.select(KEY, "label", "features")
 
 
 def scaled_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The non-zero entries of the feature vectors, scaled to unit deviation but not centred."""
     examples = _examples(spark, data_dir)
-    vector = features.scaled_feature_vector(examples, features.fit_encoding(examples, INPUTS))
-    entries = examples.select(KEY, F.posexplode(vector).alias("slot_no", "scaled_value"))
-    return entries.where("scaled_value != 0")
+    return features.scaled_entries(examples, KEY, features.fit_encoding(examples, INPUTS))
 
 
 def feature_roc_areas(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,9 +163,9 @@ def survival_batch_scoring(
     """
     model_path = model_path or new_folder(spark, "survival-model")
     fit_logistic(_examples(spark, data_dir), INPUTS).save(spark, model_path)
-    raw_score = F.when(has_inputs(), LogisticModel.load(spark, model_path).raw_score())
     unknown = read_table(spark, data_dir, "passengers").where("survived IS NULL")
-    return with_scores(unknown, raw_score).select(KEY, "probability", "prediction")
+    scored = _scored_where(has_inputs(), LogisticModel.load(spark, model_path), unknown)
+    return scored.select(KEY, "probability", "prediction")
 
 
 def _examples(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -182,7 +179,12 @@ def _folded_examples(spark: SparkSession, data_dir: str) -> DataFrame:
 def _with_holdout_scores(examples: DataFrame) -> DataFrame:
     examples = examples.withColumn("is_test", splits.is_test([KEY]))
     model = fit_logistic(examples.where("NOT is_test"), INPUTS)
-    return with_scores(examples, F.when(F.col("is_test"), model.raw_score()))
+    return _scored_where(F.col("is_test"), model, examples)
+
+
+def _scored_where(condition: Column, model: LogisticModel, rows: DataFrame) -> DataFrame:
+    scores = ("raw_score", "probability", "prediction")
+    return model.score(rows).withColumns({name: F.when(condition, F.col(name)) for name in scores})
 
 
 def _area_per_input(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallymap.operators.learning.logistic import LogisticModel, with_scores
+from tallymap.operators.learning.logistic import LogisticModel
 from tallymap.operators.passengers import has_inputs
 from tallymap.sources.csv import check_lines
 from tallymap.sources.tables import SCHEMAS
@@ -26,7 +26,7 @@ class SurvivalScores(StreamingJob):
         """Parse and score each line by itself, with no state and no shuffle."""
         lines = check_lines(stream, SCHEMAS["passengers"]).where("reason IS NULL")
         passengers = lines.select("line_id", "record.*").where(has_inputs())
-        return with_scores(passengers, self.model.raw_score())
+        return self.model.score(passengers)
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         """Append the batch's scores."""

@@ -7,9 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallymap.functions import splits
-from tallymap.operators.learning import features, joint_fit, metrics, tuning
+from tallymap.operators.learning import features, metrics, tuning
 from tallymap.operators.learning.joint_fit import ALL_ROWS, JointFit
-from tallymap.operators.learning.logistic import LogisticModel, Setting, fit_logistic, with_scores
+from tallymap.operators.learning.logistic import LogisticModel, Setting, fit_logistic
 from tallymap.operators.passengers import INPUTS, labelled_examples
 from tallymap.plans import survival, survival_sql
 from tallymap.session import small_table
@@ -129,7 +129,7 @@ def test_joint_fits_agree_with_mllib_and_improve_with_every_iteration(folded):
     assert models[Setting(), 1].encoding == alone.encoding
     assert models[Setting(), 1].deviations == pytest.approx(alone.deviations)
     assert objectives[-1] == pytest.approx(alone.objective, abs=1e-6)
-    validation = folded.where("fold = 1").select("label", alone.raw_score())
+    validation = alone.score(folded.where("fold = 1")).select("label", "raw_score")
     assert area == pytest.approx(brute_force.roc_area(*zip(*tuples(validation))), abs=1e-3)
 
 
@@ -147,19 +147,51 @@ def test_a_validated_fold_has_no_influence_on_its_model(folded):
     assert before.coefficients == pytest.approx(after.coefficients, abs=1e-6)
 
 
-def test_wide_models_are_fitted_one_by_one(folded, monkeypatch):
-    setting = Setting(penalty=1.0, l1_share=0.01)
-    with JointFit(folded, INPUTS) as joint:
+def test_hundreds_of_features_change_nothing_about_a_step(folded):
+    is_extra = F.col("fold") == 0
+    widened = folded.withColumn("deck", F.when(is_extra, F.hex("passenger_id")).otherwise("main"))
+    models = []
+    for inputs in (INPUTS, (*INPUTS, "deck")):
+        with JointFit(widened, inputs, folds=3) as joint:
+            models.append(joint.fit([Setting(1)], [0, ALL_ROWS]))
+    narrow, wide = (fitted[Setting(1), 0] for fitted in models)
+    assert len(models[1][Setting(1), ALL_ROWS].encoding) > 1_000
+    assert wide.coefficients == pytest.approx(narrow.coefficients)
+
+
+def test_many_thousands_of_categories_are_fitted_and_scored(spark):
+    code = "string(IF(id % 2 = 0, id, id % 6)) AS code"
+    examples = spark.range(24_000).selectExpr("int(id % 6 = 1 OR id % 50 = 3) AS label", code, "id")
+    setting, inputs = Setting(penalty=0.05), ["code", "id"]
+    alone = fit_logistic(examples, inputs, setting)
+    with JointFit(examples, inputs) as joint:
         together = joint.fit([setting])[setting, ALL_ROWS]
-        monkeypatch.setattr(joint_fit, "MAX_JOINT_FEATURES", 3)
-        alone = joint.fit([setting])[setting, ALL_ROWS]
-    assert alone.coefficients == pytest.approx(together.coefficients, abs=1e-4)
-
-
-def test_too_many_categories_are_refused_rather_than_cut(folded, monkeypatch):
-    monkeypatch.setattr(features, "MAX_CATEGORIES", 3)
-    with pytest.raises(ValueError, match="too many"):
-        features.fit_encoding(folded, INPUTS)
+    assert len(alone.encoding) > 12_000
+    assert together.objective == pytest.approx(alone.objective, abs=1e-5)
+    assert alone.score(examples).where("prediction != int(code = '1')").isEmpty()
+
+
+@pytest.mark.parametrize("age", [999_999, 19_850_101])
+def test_one_absurd_age_does_not_spoil_the_validation_areas(folded, age):
+    is_first = F.col("passenger_id") == folded.first().passenger_id
+    rows = folded.withColumn("age", F.when(is_first, age).otherwise(F.col("age")))
+    with JointFit(rows, INPUTS, folds=3) as joint:
+        models = joint.fit([Setting(1), Setting(10, 0.1, 0.01)], range(3))
+        trials = [(model, fold) for (_, fold), model in models.items()]
+        areas = joint.roc_areas(trials)
+    for (model, fold), area in zip(trials, areas):
+        validation = model.score(rows.where(F.col("fold") == fold)).select("label", "raw_score")
+        assert area == pytest.approx(brute_force.roc_area(*zip(*tuples(validation))), abs=2e-4)
+
+
+def test_the_split_holds_out_three_tenths_and_folds_the_rest(spark, data_dir):
+    split = survival.passenger_train_test_split(spark, data_dir).toPandas()
+    complete = run_sql(survival_sql.LABELLED_PASSENGERS, data_dir).select(["passenger_id", "label"])
+    assert sorted(zip(split.passenger_id, split.label)) == sorted(tuples(complete))
+    assert split.is_test.mean() == pytest.approx(0.3, abs=0.02)
+    assert list(split.fold.isna()) == list(split.is_test)
+    shares = split.fold.value_counts(normalize=True).to_dict()
+    assert shares == pytest.approx(dict.fromkeys(range(3), 1 / 3), abs=0.03)
 
 
 @pytest.mark.parametrize("label", [0, 1])
@@ -191,6 +223,6 @@ def test_exact_roc_areas_add_up_across_partitions(spark, set_option):
 
 
 def test_even_odds_predict_0_and_empty_cells_are_listed(spark):
-    scored = with_scores(small_table(spark, [[0], [1], [1]], "label int"), F.lit(0.0))
+    scored = LogisticModel().score(small_table(spark, [[0], [1], [1]], "label int"))
     expected = [(0, 0, 1), (0, 1, 0), (1, 0, 2), (1, 1, 0)]
     assert_same_rows(metrics.confusion_matrix(scored), expected)
