@@ -1,100 +1,84 @@
-"""Ways to divide vectors into cells so that a search can rule most cells out unseen.
-
-A division is made from a bounded sample and is small enough to travel with every task. Its
-quality decides only how much is ruled out: the bounds hold for any vectors.
-"""
+"""The arithmetic of a vector search: k-means groups, bounds on their scores, and the best few."""
 
 from __future__ import annotations
 
-import math
-from dataclasses import dataclass
-from typing import Protocol
+from typing import NamedTuple
 
 import numpy as np
 
-_STAGE_GROWTH = 32
 _CENTRE_UPDATES = 6
+_ROWS_PER_PRODUCT = 1_024
 
-# Bounds are widened by this much, so that rounding never rules out a cell.
-_MARGIN = 1e-5
-
-
-class Cells(Protocol):
-    """A division of vectors into numbered cells, which a query visits in ``n_stages`` stages."""
-
-    n_stages: int
-
-    def cell_of(self, vectors: np.ndarray) -> np.ndarray:
-        """The cell of each vector."""
-
-    def visits(self, queries: np.ndarray, floors: np.ndarray, stage: int) -> np.ndarray:
-        """Per query and cell: whether it is due in this stage and can reach the query's floor."""
-
-
-@dataclass(frozen=True)
-class LengthShells:
-    """Shells of ever shorter vectors, for dot products. A short vector cannot score high."""
+# Bounds are widened by this much, so that rounding never rules out a group.
+_MARGIN = 1e-6
 
-    max_lengths: np.ndarray
-
-    @classmethod
-    def fit(cls, sample: np.ndarray, n_cells: int) -> LengthShells:
-        """Equally full shells."""
-        borders = np.quantile(np.linalg.norm(sample, axis=1), 1 - np.arange(1, n_cells) / n_cells)
-        return cls(np.concatenate([[np.finfo(np.float32).max], borders]))
-
-    @property
-    def n_stages(self) -> int:
-        """The first stage visits one shell, and each later one 32 times as many as came before."""
-        return 1 + math.ceil(math.log2(len(self.max_lengths)) / math.log2(_STAGE_GROWTH))
 
-    def cell_of(self, vectors: np.ndarray) -> np.ndarray:
-        """The last shell that allows each vector's length."""
-        return np.searchsorted(-self.max_lengths[1:], -np.linalg.norm(vectors, axis=1), "right")
-
-    def visits(self, queries: np.ndarray, floors: np.ndarray, stage: int) -> np.ndarray:
-        """A dot product is at most the product of the two lengths."""
-        shells, end = np.arange(len(self.max_lengths)), _STAGE_GROWTH**stage
-        ceilings = np.outer(np.linalg.norm(queries, axis=1) * (1 + _MARGIN), self.max_lengths)
-        return (shells >= end // _STAGE_GROWTH) & (shells < end) & (ceilings >= floors[:, None])
-
-
-@dataclass(frozen=True)
-class DirectionCells:
-    """The cells around k-means centres, for cosines between vectors of length 1 or 0."""
+class Balls(NamedTuple):
+    """Groups of vectors, each within a radius of its centre and no longer than a maximum."""
 
     centres: np.ndarray
+    radii: np.ndarray
+    max_lengths: np.ndarray
 
     @classmethod
-    def fit(cls, sample: np.ndarray, n_cells: int) -> DirectionCells:
-        """Centres that start as sample vectors and move to the mean direction of their cells."""
-        cells = cls(sample[:n_cells])
-        for _ in range(_CENTRE_UPDATES):
-            sums = np.zeros_like(cells.centres)
-            for part in np.array_split(sample, len(sample) // 1_024 + 1):
-                np.add.at(sums, cells.cell_of(part), part)
-            cells = cls(sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-300))
-        # With so few bits all products are exact, so every task puts a vector in the same cell.
-        return cls(np.unique(np.rint(cells.centres * 2**20) / 2**20, axis=0))
-
-    @property
-    def n_stages(self) -> int:
-        """A query's own cell comes first, then its neighbours."""
-        return min(2, len(self.centres))
-
-    def cell_of(self, vectors: np.ndarray) -> np.ndarray:
-        """The centre that is closest in direction."""
-        return (vectors @ self.centres.T).argmax(axis=1)
-
-    def visits(self, queries: np.ndarray, floors: np.ndarray, stage: int) -> np.ndarray:
-        """Another cell lies beyond the plane halfway to its centre, and is no closer than that."""
-        closeness = queries @ self.centres.T
-        own = closeness.argmax(axis=1)
-        is_own = own[:, None] == np.arange(len(self.centres))
-        if stage == 0:
-            return is_own
-        squares = (self.centres**2).sum(axis=1)
-        squared_gaps = squares[own, None] + squares - 2 * self.centres[own] @ self.centres.T
-        squared_reach = 1 + _MARGIN - np.maximum(floors, 0) ** 2
-        lead = closeness.max(axis=1, keepdims=True) - closeness
-        return ~is_own & (lead**2 <= squared_reach[:, None] * squared_gaps)
+    def around(cls, groups: list[np.ndarray]) -> Balls:
+        """The ball around the mean of each group of vectors."""
+        centres = np.array([group.mean(axis=0) for group in groups])
+        radii = [lengths(group - centre).max() for group, centre in zip(groups, centres)]
+        return cls(centres, np.array(radii), np.array([lengths(group).max() for group in groups]))
+
+    def ceilings(self, queries: np.ndarray, reach: float = 1.0) -> np.ndarray:
+        """By query and group, the highest dot product possible within ``reach`` of the radius.
+
+        It is reached where the query's direction leaves the ball, or at the maximum length in
+        that direction, or else on the rim where those two spheres meet.
+        """
+        size, away = lengths(queries)[:, None], lengths(self.centres).clip(1e-100)
+        radius, longest = self.radii * reach + _MARGIN * self.max_lengths, self.max_lengths
+        cosine = (queries @ self.centres.T / (size.clip(1e-100) * away)).clip(-1, 1)
+        rim = ((longest**2 + away**2 - radius**2) / (2 * away)).clip(-longest, longest)
+        on_rim = rim * cosine + np.sqrt((longest**2 - rim**2) * (1 - cosine**2))
+        is_short = away**2 + 2 * radius * away * cosine + radius**2 <= longest**2
+        on_sphere = np.where(longest * cosine >= rim, longest, on_rim)
+        return size * (np.where(is_short, away * cosine + radius, on_sphere) + _MARGIN * longest)
+
+
+def lengths(vectors: np.ndarray) -> np.ndarray:
+    """The Euclidean length of each vector."""
+    return np.linalg.norm(vectors, axis=1)
+
+
+def k_means(sample: np.ndarray, n_groups: int) -> np.ndarray:
+    """At most so many centres, which start as the first vectors and move to their groups' means."""
+    centres = sample[:n_groups]
+    for _ in range(_CENTRE_UPDATES):
+        _, _, group, sizes = np.unique_all(nearest(sample, centres))
+        centres = np.column_stack([np.bincount(group, axis) for axis in sample.T]) / sizes[:, None]
+    return centres
+
+
+def nearest(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """The number of the centre that is closest to each vector."""
+    parts = np.array_split(vectors, len(vectors) // _ROWS_PER_PRODUCT + 1)
+    offsets = (centres**2).sum(axis=1) / 2
+    return np.concatenate([(part @ centres.T - offsets).argmax(axis=1) for part in parts])
+
+
+class Shortlists:
+    """Each query's ``k`` best matches so far. Its floor is the score that another must reach."""
+
+    def __init__(self, floors: np.ndarray, k: int):
+        self.floors = floors.copy()
+        self.scores = np.full((len(floors), k), -np.inf)
+        self.matches = np.zeros((len(floors), k), np.int64)
+
+    def offer(self, rows: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
+        """Consider the ``scores`` of some queries for some ids. Ties go to the lower id."""
+        contends = scores.max(axis=1) >= self.floors[rows]
+        rows, k = rows[contends], self.scores.shape[1]
+        scores = np.hstack([self.scores[rows], scores[contends]])
+        matches = np.hstack([self.matches[rows], np.broadcast_to(ids, (len(rows), len(ids)))])
+        best = np.lexsort((matches, -scores))[:, :k]
+        self.scores[rows] = np.take_along_axis(scores, best, axis=1)
+        self.matches[rows] = np.take_along_axis(matches, best, axis=1)
+        self.floors[rows] = np.maximum(self.floors[rows], self.scores[rows, -1])
