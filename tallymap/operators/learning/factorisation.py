@@ -6,34 +6,25 @@ several times and should be a stored table.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 from itertools import batched
 from statistics import fmean
 
-import numpy as np
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymap.functions import splits
 from tallymap.operators.learning import metrics
 from tallymap.operators.learning.least_squares import AlsSetting, alternate, solve_vectors
-from tallymap.operators.ordering import number_rows
 from tallymap.operators.skew import Salting, salted_join
-from tallymap.session import concurrently, small_table
-from tallymap.storage import materialize, write_table
+from tallymap.session import concurrently
+from tallymap.storage import materialize, release, write_table
 
 SIDES = ("user", "video")
 PAIR = ("user_id", "video_id")
 
-# MLlib numbers users and videos with 32 bits, and keeps all pairs of one of them in one task.
-MAX_MLLIB_IDS = 2**31 - 1
-MAX_PAIRS_PER_BLOCK = 5_000_000
-_MIN_PAIRS_PER_BLOCK = 100_000
-
 _VECTORS = "side string, entity_id bigint, n_pairs bigint, factors array<float>"
 
 
@@ -62,9 +53,13 @@ class Factors:
     def predict(self, rows: DataFrame, drop_cold: bool = False) -> DataFrame:
         """Add ``prediction``. It is null, or the row is dropped, for an unknown user or video."""
         users, videos = (_one_side(self.table, side, f"factors AS _{side}") for side in SIDES)
-        dot = " + ".join(f"double(_user[{no}]) * _video[{no}]" for no in range(self.rank))
         joined = join_users_and_videos(rows, users, videos, "inner" if drop_cold else "left")
-        return joined.select(*rows.columns, F.expr(dot).alias("prediction"))
+        return joined.select(*rows.columns, self.dot_product("_user", "_video").alias("prediction"))
+
+    def dot_product(self, user: str, video: str) -> Column:
+        """The prediction from two columns of this model's vectors; null if either is."""
+        terms = (f"double({user}[{no}]) * {video}[{no}]" for no in range(self.rank))
+        return F.expr(" + ".join(terms))
 
     def mean_predictions(self) -> DataFrame:
         """Per video, ``n_pairs`` and its ``mean_prediction``, which is that for the mean user."""
@@ -74,60 +69,6 @@ class Factors:
         return self.vectors("video").select("video_id", "n_pairs", dot.alias("mean_prediction"))
 
 
-class Trainer:
-    """Pairs prepared once for any number of fits by alternating least squares.
-
-    MLlib does the work, on ids that are numbered for it. Where there are too many of them, or
-    one has too many pairs for a task, the same equations are solved by aggregation instead.
-    A trainer that is ``reused`` stores the numbered pairs.
-    """
-
-    def __init__(self, pairs: DataFrame, reused: bool = False):
-        self._pairs = pairs
-        ends = pairs.selectExpr("stack(2, 'user', user_id, 'video', video_id) AS (side, entity_id)")
-        counted = ends.groupBy("side", "entity_id").agg(F.count("*").alias("n_pairs"))
-        self._entities = number_rows(counted, ["side", "entity_id"], "id")
-        self._n_ids, self._n_pairs, most_pairs = self._entities.selectExpr(
-            "count(*)", "sum(n_pairs) div 2", "max(n_pairs)"
-        ).first()
-        self._numbered = None
-        if 0 < self._n_ids <= MAX_MLLIB_IDS and most_pairs <= MAX_PAIRS_PER_BLOCK:
-            ids = (_one_side(self._entities, side, f"int(id) AS {side}") for side in SIDES)
-            numbered = join_users_and_videos(pairs, *ids, "inner").select(*SIDES, "rating")
-            self._numbered = materialize(numbered, "numbered-pairs") if reused else numbered
-
-    def fit(self, setting: AlsSetting = AlsSetting()) -> Factors:
-        """The vectors of all users and videos. Users are solved last."""
-        if not self._n_ids:
-            return Factors(small_table(self._pairs.sparkSession, [], _VECTORS), setting.rank)
-        solve = self._by_aggregation if self._numbered is None else self._by_mllib
-        return Factors(solve(setting), setting.rank)
-
-    def _by_mllib(self, setting: AlsSetting) -> DataFrame:
-        # One block per core, unless that makes the blocks needlessly small or too large for a task.
-        cores = self._pairs.sparkSession.sparkContext.defaultParallelism
-        busy_cores = min(cores, math.ceil(self._n_pairs / _MIN_PAIRS_PER_BLOCK))
-        blocks = max(busy_cores, math.ceil(self._n_pairs / MAX_PAIRS_PER_BLOCK))
-        model = ALS(
-            itemCol="video",
-            rank=setting.rank,
-            regParam=setting.penalty,
-            maxIter=setting.iterations,
-            seed=setting.seed,
-            numUserBlocks=blocks,
-            numItemBlocks=blocks,
-        ).fit(self._numbered)
-        vectors = self._entities.join(model.userFactors.union(model.itemFactors), "id")
-        return vectors.selectExpr("side", "entity_id", "n_pairs", "features AS factors")
-
-    def _by_aggregation(self, setting: AlsSetting) -> DataFrame:
-        users, videos = (
-            solved.selectExpr(f"'{side}' AS side", f"{side}_id AS entity_id", "n_pairs", "factors")
-            for side, solved in zip(SIDES, alternate(self._pairs, setting)[-1])
-        )
-        return users.union(videos)
-
-
 def mean_pairs(ratings: DataFrame) -> DataFrame:
     """Each user and video that have complete rating rows, once, with their mean ``rating``."""
     complete = ratings.dropna(subset=[*PAIR, "rating"])
@@ -135,8 +76,18 @@ def mean_pairs(ratings: DataFrame) -> DataFrame:
 
 
 def factorise(pairs: DataFrame, setting: AlsSetting = AlsSetting()) -> Factors:
-    """Fit one model to the pairs."""
-    return Trainer(pairs).fit(setting)
+    """Fit the vectors of all users and videos by alternating least squares, users last."""
+    # An iteration's videos are computed from the users before it, so two iterations are kept.
+    recent = []
+    for iteration in alternate(pairs, setting):
+        recent.append(iteration)
+        if len(recent) > 2:
+            release(recent.pop(0).users)
+    users, videos = (
+        solved.selectExpr(f"'{side}' AS side", f"{side}_id AS entity_id", "n_pairs", "factors")
+        for side, solved in zip(SIDES, recent[-1])
+    )
+    return Factors(users.union(videos), setting.rank)
 
 
 def join_users_and_videos(
@@ -153,11 +104,9 @@ def cross_validate(
 ) -> dict[AlsSetting, float | None]:
     """Each setting's mean held-out RMSE over the same random folds; None if nothing is scorable."""
     spark, fold = pairs.sparkSession, splits.fold(PAIR, folds)
-    preparations = (partial(Trainer, pairs.where(fold != no), reused=True) for no in range(folds))
-    trainers = concurrently(spark, *preparations)
 
     def error_of(setting: AlsSetting, held_out: int) -> float | None:
-        model = trainers[held_out].fit(setting)
+        model = factorise(pairs.where(fold != held_out), setting)
         predicted = model.predict(pairs.where(fold == held_out), drop_cold=True)
         return predicted.agg(metrics.rmse(F.expr("prediction - rating"))).first()[0]
 
@@ -190,38 +139,5 @@ def add_users(
     )
 
 
-@dataclass(frozen=True)
-class AudienceFactors:
-    """A factorisation with one user. A video's vector is ``per_star`` times its mean rating."""
-
-    user: np.ndarray
-    per_star: np.ndarray
-
-    def predict(self, mean_rating: Column) -> Column:
-        """The dot product of the user's vector and that of a video with this training rating."""
-        return mean_rating * float(self.user @ self.per_star)
-
-
-def factorise_audience(
-    videos: DataFrame, weight: str, setting: AlsSetting = AlsSetting()
-) -> AudienceFactors:
-    """Alternating least squares for one user who gave each video its ``rating``, ``weight`` times.
-
-    MLlib would put all rows of that user into one task. But every video's equations then share
-    one matrix, and the user's depend on the data only through the mean squared rating. So a
-    single aggregation is enough to carry out all the iterations exactly.
-    """
-    squares = f"try_divide(sum(pow(rating, 2) * {weight}), sum({weight}))"
-    mean_square = videos.selectExpr(squares).first()[0] or 0.0
-    ridge = setting.penalty * np.eye(setting.rank)
-    user = np.random.default_rng(setting.seed).normal(size=setting.rank)
-    user, per_star = user / np.linalg.norm(user), np.zeros(setting.rank)
-    for _ in range(setting.iterations):
-        per_star = np.linalg.solve(np.outer(user, user) + ridge, user)
-        gram = mean_square * np.outer(per_star, per_star)
-        user = np.linalg.solve(gram + ridge, mean_square * per_star)
-    return AudienceFactors(user, per_star)
-
-
 def _one_side(entities: DataFrame, side: str, *columns: str) -> DataFrame:
     return entities.where(f"side = '{side}'").selectExpr(f"entity_id AS {side}_id", *columns)

@@ -3,14 +3,19 @@
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.ml.recommendation import ALS
 from pyspark.sql import functions as F
 
-from tallymap.operators.learning import factorisation, least_squares, vector_search
+from tallymap.operators import audience
+from tallymap.operators.learning import factorisation, least_squares, metrics, vector_search
 from tallymap.operators.learning.factorisation import Factors, factorise
 from tallymap.operators.learning.least_squares import AlsSetting, alternate
-from tallymap.plans import recommendations, video_trends
+from tallymap.plans import recommendations, video_trends, video_trends_sql
 from tallymap.session import small_table
+from tallymap.sources.tables import read_table
+from tallymap.storage import materialize
 from tests import brute_force
 from tests.support import assert_same_rows, run_sql, tuples
 
@@ -66,11 +71,7 @@ def test_a_fit_is_repeatable_whatever_the_layout(spark, planted):
 
 
 @pytest.mark.parametrize("max_broadcast", [0, 10**6])
-def test_a_user_too_large_for_one_task_is_solved_by_aggregation(
-    spark, planted, monkeypatch, max_broadcast
-):
-    monkeypatch.setattr(factorisation, "MAX_PAIRS_PER_BLOCK", 5)
-    monkeypatch.setattr(factorisation, "ALS", None)
+def test_vectors_are_optimal_if_broadcast_or_joined(spark, planted, monkeypatch, max_broadcast):
     monkeypatch.setattr(least_squares, "MAX_BROADCAST_NUMBERS", max_broadcast)
     model = factorise(small_table(spark, planted, PAIRS), AlsSetting(rank=3, iterations=3))
     users, videos = vectors_of(model.table)
@@ -155,16 +156,70 @@ def test_users_of_the_last_three_days_get_optimal_vectors(spark, data_dir, sampl
     assert_users_are_optimal(users, videos, tuples(sample_pairs))
 
 
-def test_the_one_user_shortcut_equals_solving_row_by_row(spark):
-    videos = [(1, 7), (3, 2), (2, 5), (1, 1)]
-    table = small_table(spark, videos, "rating int, n int")
-    user = factorisation.factorise_audience(table, "n", AlsSetting(iterations=0)).user
-    for _ in range(5):
-        vectors = [brute_force.ridge_vector([user] * n, [rating] * n) for rating, n in videos]
-        rows = [(vector, rating) for vector, (rating, n) in zip(vectors, videos) for _ in range(n)]
-        user = brute_force.ridge_vector(*zip(*rows))
-    prediction = factorisation.factorise_audience(table, "n").predict(F.col("rating"))
-    assert [row[0] for row in table.select(prediction).collect()] == pytest.approx(vectors @ user)
+def test_the_fit_is_as_good_as_that_of_mllib(spark, planted):
+    pairs = small_table(spark, [(user >> 40, video >> 33, r) for user, video, r in planted], PAIRS)
+    mllib = ALS(userCol="user_id", itemCol="video_id", maxIter=5, regParam=0.01, seed=1).fit(pairs)
+    own, theirs = (
+        predicted.agg(metrics.rmse(F.expr("prediction - rating"))).first()[0]
+        for predicted in (factorise(pairs).predict(pairs), mllib.transform(pairs))
+    )
+    assert own < theirs + 0.01
+
+
+def test_a_weighted_pair_counts_like_its_rows(spark, tmp_path):
+    videos = [(1, 1, 7), (2, 3, 2), (3, 2, 5), (4, 1, 0)]
+    table = small_table(spark, videos, "video_id bigint, rating int, n_train bigint")
+    rows = [(1, video, rating) for video, rating, n in videos for _ in range(n)]
+    weighted = vectors_of(audience.fit(table, f"{tmp_path}/model").table)
+    repeated = vectors_of(factorise(small_table(spark, rows, PAIRS)).table)
+    for found, expected in zip(weighted, repeated):
+        assert found == {key: pytest.approx(vector, abs=1e-5) for key, vector in expected.items()}
+
+
+def test_held_out_ratings_change_no_prediction(spark, tmp_path):
+    rows = [(1, 3, 4, 2), (2, 1, 5, 1), (3, 2, 0, 3), (4, 2, 3, 0)]
+    videos = small_table(spark, rows, "video_id bigint, rating int, n_train bigint, n_test bigint")
+    audience.fit(videos, f"{tmp_path}/model")
+    model = Factors.load(spark, f"{tmp_path}/model")
+    for scored in (videos, videos.withColumn("rating", F.lit(9)), videos.drop("rating")):
+        found = audience.with_prediction(scored, model).select("video_id", F.round("prediction", 1))
+        assert_same_rows(found, [(1, 3.0), (2, 1.0), (3, None), (4, None)])
+
+
+def test_the_split_of_daily_rows_ignores_their_layout(spark, data_dir):
+    counts = read_table(spark, data_dir, "video_counts")
+    flagged = audience.with_test_flag(counts)
+    assert flagged.drop("is_test").exceptAll(counts).isEmpty() and flagged.count() == counts.count()
+    assert audience.with_test_flag(counts.repartition(3)).exceptAll(flagged).isEmpty()
+
+
+def test_new_days_are_scored_with_the_saved_vectors(spark, data_dir, tmp_path):
+    path = f"{tmp_path}/model"
+    scored = recommendations.global_als_batch_scoring(spark, data_dir, path).collect()
+    users, videos = vectors_of(Factors.load(spark, path).table)
+    sizes = """SELECT video_id, count(*) - count(is_new), count(is_new) FROM (
+        SELECT *, CASE WHEN view_date > max(view_date) OVER () - 3 THEN 1 END AS is_new
+        FROM video_counts) GROUP BY ALL"""
+    found = [(row.video_id, row.n_train, row.n_new) for row in scored]
+    assert_same_rows(found, tuples(run_sql(sizes, data_dir)))
+    trained = [(1, row.video_id, row.rating) for row in scored for _ in range(row.n_train)]
+    assert_users_are_optimal(users, videos, trained)
+    for row in scored:
+        expected = users[1] @ videos[row.video_id] if row.n_train and row.n_new else None
+        assert (row.user_factors, row.prediction) == (list(users[1]), pytest.approx(expected))
+
+
+def test_the_prediction_profile_covers_all_daily_rows(spark, data_dir):
+    profile = recommendations.global_als_prediction_profile(spark, data_dir).toPandas()
+    test, rest = (profile[profile.row_set == s].set_index("column_name") for s in ("test", "rest"))
+    master = run_sql(video_trends_sql.MASTER_TABLE, data_dir).to_pandas()
+    for name in audience.PROFILED[:-1]:
+        total = sum(part.n_values[name] * part.mean_value[name] for part in (test, rest))
+        assert test.n_values[name] + rest.n_values[name] == master[name].count()
+        assert total == pytest.approx(master[name].sum())
+    assert 0.25 < test.n_values["prediction"] / len(master) < 0.35
+    assert rest.n_values["prediction"] == 0
+    assert test.mean_value["prediction"] == pytest.approx(test.mean_value["rating"], abs=0.02)
 
 
 def test_one_user_predictions_recover_the_trend_ratings(spark, data_dir):
@@ -223,11 +278,11 @@ def odd_model(spark):
     return Factors(small_table(spark, rows, schema), 4)
 
 
-@pytest.mark.parametrize(("per_cell", "max_broadcast"), [(8, 10**6), (100, 0), (1_000, 10**6)])
+@pytest.mark.parametrize(("per_leaf", "per_part"), [(1, 10**6), (8, 10), (1_000, 10**6)])
 def test_recommendations_are_the_best_unrated_videos(
-    spark, odd_model, monkeypatch, per_cell, max_broadcast
+    spark, odd_model, monkeypatch, per_leaf, per_part
 ):
-    monkeypatch.setattr(vector_search, "MAX_BROADCAST_NUMBERS", max_broadcast)
+    monkeypatch.setattr(vector_search, "_QUERIES_PER_PART", per_part)
     users, videos = vectors_of(odd_model.table)
     rated, expected = [], []
     for user, vector in users.items():
@@ -236,20 +291,53 @@ def test_recommendations_are_the_best_unrated_videos(
         rated += [(user, video, 1.0) for _, video in ranked[:n_rated]]
         best = enumerate(ranked[n_rated : n_rated + 10], 1)
         expected += [(user, place, video, -score) for place, (score, video) in best]
-    found = vector_search.recommend(odd_model, small_table(spark, rated, PAIRS), 10, per_cell)
+    found = vector_search.recommend(odd_model, small_table(spark, rated, PAIRS), 10, per_leaf, 1)
     assert_same_rows(found, expected)
 
 
-@pytest.mark.parametrize("per_cell", [8, 100, 1_000])
-def test_similar_videos_are_the_nearest_by_cosine(odd_model, per_cell):
+@pytest.mark.parametrize("per_leaf", [2, 100, 1_000])
+def test_similar_videos_are_the_nearest_by_cosine(odd_model, per_leaf):
     vectors = np.array([vector for _, vector in sorted(vectors_of(odd_model.table)[1].items())])
     directions = vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-30)
     cosines = directions @ directions.T
     np.fill_diagonal(cosines, -np.inf)
-    found = vector_search.similar_videos(odd_model, 10, per_cell).toPandas()
+    found = vector_search.similar_videos(odd_model, 10, per_leaf, reach=1).toPandas()
     order = ["video_id", "similarity", "similar_id"]
     found = found.sort_values(order, ascending=[True, False, True])
     assert list(found.place) == list(range(1, 11)) * len(vectors)
     assert not found.duplicated(["video_id", "similar_id"]).any()
     assert np.allclose(found.similarity, cosines[found.video_id, found.similar_id], atol=1e-5)
     assert np.allclose(found.similarity, -np.sort(-cosines)[:, :10].ravel(), atol=1e-5)
+
+
+def test_the_work_per_user_grows_far_more_slowly_than_the_catalogue(spark, monkeypatch):
+    scored = spark.sparkContext.accumulator(0)
+
+    class CountingShortlists(vector_search.Shortlists):
+        def offer(self, rows, ids, scores):
+            scored.add(scores.size)
+            super().offer(rows, ids, scores)
+
+    monkeypatch.setattr(vector_search, "Shortlists", CountingShortlists)
+    vectors, work = np.random.default_rng(3).normal(size=(128_100, 10)).astype(np.float32), []
+    for n_videos in (4_000, 128_000):
+        users, videos, scored.value = vectors[:100], vectors[100:][:n_videos], 0
+        table = pa.table(
+            {
+                "side": ["user"] * 100 + ["video"] * n_videos,
+                "entity_id": np.r_[:100, :n_videos],
+                "n_pairs": np.ones(100 + n_videos, int),
+                "factors": list(vectors[: 100 + n_videos]),
+            }
+        )
+        # User 0 stands for a guest account that has rated a third of all videos.
+        rated = spark.range(0, n_videos, 3).selectExpr("0L AS user_id", "id AS video_id")
+        model = Factors(materialize(spark.createDataFrame(table), "vectors"), 10)
+        found = vector_search.recommend(model, rated).toPandas()
+        scores = users.astype(float) @ videos.T
+        scores[0, ::3] = -np.inf
+        is_best = scores[found.user_id, found.video_id] >= np.sort(scores)[found.user_id, -10]
+        assert len(found) == 1_000
+        assert min(is_best.mean(), is_best[found.user_id == 0].mean()) >= 0.9
+        work.append(scored.value)
+    assert work[1] < 8 * work[0]
