@@ -1,4 +1,4 @@
-"""From daily view files and feature files to a ranked, labelled list of videos."""
+"""From daily views and features to a ranked list of videos, or to their chances of being hot."""
 
 from __future__ import annotations
 
@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tallymap.functions import splits
 from tallymap.jobs.output import JobOutput
-from tallymap.operators import catalogue, trends
+from tallymap.operators import audience, catalogue, trends
 from tallymap.operators.learning import metrics
+from tallymap.operators.learning.logistic import fit_logistic, has_both_labels
 from tallymap.session import concurrently
 from tallymap.sources import csv
 from tallymap.sources.deliveries import load_counts, load_features
@@ -25,38 +26,88 @@ def recommend_videos(
 ) -> JobOutput:
     """Profile the inputs, rate the videos by trend, factorise those ratings and rank the catalogue.
 
-    The tables are ``buckets``, ``master``, ``test_predictions``, ``residuals`` and ``ranking``.
-    The reports cover both inputs, the buckets, the hot videos and the model's test error.
+    The tables are ``buckets``, ``master``, ``test_predictions``, ``residuals`` and ``ranking``, and
+    the vectors are saved as ``model``. The reports cover both inputs, the buckets, the hot videos,
+    the test predictions and their error.
     """
     output = JobOutput(spark, "video-recommendations", output_folder)
 
     def split_counts() -> DataFrame:
-        return catalogue.with_test_flag(load_counts(spark, count_files), seed)
+        return audience.with_test_flag(load_counts(spark, count_files), seed)
 
     counts, features = concurrently(
         spark,
         lambda: materialize(split_counts(), "counts"),
         lambda: materialize(load_features(spark, feature_files), "features"),
     )
-    rated = catalogue.described_videos(counts, features, *catalogue.split_sizes(), rule=rule)
-    videos = catalogue.with_audience_prediction(output.add_table("buckets", rated))
+    rated = catalogue.described_videos(counts, features, *audience.split_sizes(), rule=rule)
+    videos = output.add_table("buckets", rated)
     concurrently(
         spark,
-        lambda: _write_daily_tables(output, counts, videos),
-        lambda: output.add_table("ranking", catalogue.ranking(catalogue.audience_scores(videos))),
+        lambda: _predict_and_rank(output, counts, videos),
+        lambda: output.add_table("master", catalogue.master_table(counts, videos)),
         lambda: _report_profiles(output, counts.drop("is_test"), features, videos),
     )
     return output
 
 
-def _write_daily_tables(output: JobOutput, counts: DataFrame, videos: DataFrame) -> None:
-    master = output.add_table("master", catalogue.master_table(counts, videos, "prediction"))
-    scored = master.where("is_test AND prediction IS NOT NULL")
-    errors = output.add_table("test_predictions", scored).selectExpr(
-        "video_id", "view_date", "abs(prediction - rating) AS residual"
+def classify_hot_videos(
+    spark: SparkSession,
+    counts: csv.Paths | DataFrame,
+    features: csv.Paths | DataFrame,
+    output_folder: str | None = None,
+    rule: trends.TrendRule = trends.TrendRule(),
+    seed: int = splits.SEED,
+) -> JobOutput:
+    """Learn from their features which videos turn hot, and score uploads that have no views yet.
+
+    The inputs are tables or CSV files. The table ``scores`` has a row per fully described video:
+    its ``label``, null without views, whether it is among the 30% held out, and its
+    ``probability``, null unless training saw both labels. The report is ``test_roc_area``.
+    """
+    output = JobOutput(spark, "hot-videos", output_folder)
+    if not isinstance(counts, DataFrame):
+        counts = materialize(load_counts(spark, counts), "counts")
+    if not isinstance(features, DataFrame):
+        features = load_features(spark, features)
+
+    label = (F.col("rating") == trends.HOT).cast("int").alias("label")
+    videos = materialize(
+        features.dropna()
+        .join(trends.buckets(counts, rule=rule).select("video_id", label), "video_id", "left")
+        .withColumn("is_test", F.isnotnull("label") & splits.is_test(["video_id"], seed=seed))
+        .withColumn("video_upload_date", F.unix_date("video_upload_date")),
+        "labelled-videos",
+    )
+    training = videos.where("label IS NOT NULL AND NOT is_test")
+    scored = videos.withColumn("probability", F.lit(None).cast("double"))
+    if has_both_labels(training):
+        model = fit_logistic(training, catalogue.FEATURES, drop_last=False)
+        model.save(spark, f"{output.folder}/model")
+        scored = model.score(videos)
+    columns = ["video_id", "label", "is_test", "probability"]
+    scores = output.add_table("scores", scored.select(columns))
+    tested = scores.where("is_test").withColumnRenamed("probability", "score")
+    output.add_reports(test_roc_area=metrics.roc_areas(tested, "is_test").drop("is_test"))
+    return output
+
+
+def _predict_and_rank(output: JobOutput, counts: DataFrame, videos: DataFrame) -> None:
+    predicted = audience.with_prediction(videos, audience.fit(videos, f"{output.folder}/model"))
+    scored = audience.scored_rows(counts, predicted)
+    tested = scored.where("is_test AND prediction IS NOT NULL")
+    residuals = tested.selectExpr("video_id", "view_date", "abs(prediction - rating) AS residual")
+    reports = {
+        "test_error": residuals.agg(*metrics.error_summary(F.col("residual"))),
+        "prediction_profile": audience.prediction_profile(scored),
+    }
+    concurrently(
+        videos.sparkSession,
+        lambda: output.add_table("ranking", catalogue.ranking(audience.scores(predicted))),
+        lambda: output.add_table("test_predictions", tested),
+        lambda: output.add_table("residuals", residuals),
+        lambda: output.add_reports(**reports),
     )
-    residuals = output.add_table("residuals", errors)
-    output.add_reports(test_error=residuals.agg(*metrics.error_summary(F.col("residual"))))
 
 
 def _report_profiles(

@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from itertools import product
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymap.functions.columns import utc_day
+from tallymap.jobs.videos import classify_hot_videos
 from tallymap.operators import catalogue, trends
 from tallymap.operators.ordering import top_per_group
 from tallymap.operators.quantiles import lower_median_by
 from tallymap.operators.skew import salted_join
 from tallymap.operators.trend_history import Periods, rolling_buckets
 from tallymap.plans.video_profile import QUANTILE_ACCURACY
-from tallymap.session import concurrently
+from tallymap.session import concurrently, small_table
 from tallymap.sources.tables import read_table
 from tallymap.storage import materialize
 
@@ -21,6 +24,9 @@ PERIOD_DAYS = 15
 CURVES_PER_BUCKET = 10
 HOT_VIDEOS_PER_LANGUAGE = 20
 
+# The videos whose curves are inspected whether or not anyone rated them lately.
+WATCH_LIST = (1483,)
+
 # The settings that the threshold sweep compares.
 SWEPT_WINDOW_DAYS = (1, 3, 7)
 SWEPT_HOT_BELOW = (0.25, 0.5, 0.75)
@@ -96,6 +102,23 @@ def bucket_check_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.daily_series(counts.join(F.broadcast(chosen), "video_id"), "rating")
 
 
+def named_video_curves(
+    spark: SparkSession, data_dir: str, video_ids: Iterable[int] = WATCH_LIST
+) -> DataFrame:
+    """All daily rows, in order, of the given videos and of those rated on the latest day."""
+    ratings, day = read_table(spark, data_dir, "video_ratings"), utc_day("rated_at")
+    just_rated = ratings.where(day == ratings.agg(F.max(day)).scalar()).select("video_id")
+    named = small_table(spark, [[video_id] for video_id in video_ids], "video_id bigint")
+    counts, features = (read_table(spark, data_dir, f"video_{t}") for t in ("counts", "features"))
+    return catalogue.video_curves(counts, features, named.union(just_rated))
+
+
+def hot_video_chances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each fully described video's chance of being hot, judged by its features alone."""
+    counts, features = (read_table(spark, data_dir, f"video_{t}") for t in ("counts", "features"))
+    return classify_hot_videos(spark, counts, features).tables["scores"]
+
+
 def trend_bucket_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rating that each video would have got on each past day, from the 15 days up to it."""
     counts = read_table(spark, data_dir, "video_counts")

@@ -114,6 +114,17 @@ CHECK_SERIES = f"""
     WHERE view_date IS NOT NULL GROUP BY video_id, view_date, rating
 """
 
+NAMED_CURVES = """
+    WITH rated AS (SELECT video_id, epoch_us(rated_at) // 86400000000 AS day FROM video_ratings)
+    SELECT video_id,
+           row_number() OVER (PARTITION BY video_id
+               ORDER BY view_date NULLS FIRST, received_at, view_count NULLS FIRST) AS row_no,
+           view_date, view_count, received_at, video_features.* EXCLUDE (video_id)
+    FROM video_counts LEFT JOIN video_features USING (video_id)
+    WHERE video_id = 1483
+       OR video_id IN (SELECT video_id FROM rated WHERE day = (SELECT max(day) FROM rated))
+"""
+
 _EVERY_DAY = "generate_series(min(view_date) + 14, max(view_date), INTERVAL 1 DAY)"
 
 BUCKET_HISTORY = f"""
