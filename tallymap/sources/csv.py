@@ -73,6 +73,12 @@ def read_inferred(
     return InferredTable(typed, inferred)
 
 
+def has_multiline_records(spark: SparkSession, paths: Paths) -> bool:
+    """Whether any line leaves a quote open, so that its record goes on in the next line."""
+    lines = spark.read.text([paths] if isinstance(paths, str) else list(paths))
+    return not lines.where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty()
+
+
 def read_well_formed(
     spark: SparkSession, paths: Paths, schema: str, optional: Collection[str] = ()
 ) -> DataFrame:

@@ -32,8 +32,12 @@ def load_counts(spark: SparkSession, paths: csv.Paths) -> DataFrame:
 
 
 def load_features(spark: SparkSession, paths: csv.Paths) -> DataFrame:
-    """Video feature files, read likewise. A language is free text and may span lines."""
-    rows, inferred = csv.read_inferred(spark, paths, SCHEMAS["video_features"], multiline=True)
+    """Video feature files, read likewise.
+
+    A language is free text and may span lines. Unless one does, files are divided among tasks.
+    """
+    multiline = csv.has_multiline_records(spark, paths)
+    rows, inferred = csv.read_inferred(spark, paths, SCHEMAS["video_features"], multiline)
     logger.info("Inferred schema of the video features: %s", inferred.simpleString())
     return rows
 

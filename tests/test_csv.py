@@ -100,6 +100,16 @@ def test_view_files_may_use_the_short_header(spark, tmp_path):
     assert row.asDict() == {"video_id": 7, "view_count": 12, "view_date": date(2015, 1, 2)}
 
 
+@pytest.mark.parametrize("language", ['a, ""b""', "two\nlines"])
+def test_a_feature_file_is_divided_unless_text_spans_lines(spark, tmp_path, set_option, language):
+    set_option("spark.sql.files.maxPartitionBytes", "1k")
+    lines = "".join(f'{no},"{language}"\n' for no in range(300))
+    (tmp_path / "features.csv").write_text(f"video_id,video_language\n{lines}")
+    features = deliveries.load_features(spark, str(tmp_path))
+    assert_same_rows(features, [(no, language.replace('""', '"')) for no in range(300)])
+    assert (features.rdd.getNumPartitions() > 1) == ("\n" not in language)
+
+
 def test_point_files_load_like_their_lines(spark, awkward_dir, tmp_path):
     decimals = tuples(ingest.point_csv_load(spark, awkward_dir).where("is_point").select("x", "y"))
     points = csv.read_points(spark, write_files(tmp_path, TABLES["point_lines"]))
