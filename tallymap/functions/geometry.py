@@ -58,7 +58,7 @@ def st_contains(polygon: Column | str, point: Column | str) -> Column:
 
 
 def st_distance(first: Column | str, second: Column | str) -> Column:
-    """The planar distance between two points."""
+    """The planar distance of a point from a point or a polygon. Two polygons raise an error."""
     return _call("ST_Distance", planar.distance, first, second)
 
 

@@ -119,8 +119,33 @@ def gap(box: str, x: str, y: str) -> str:
 
 
 def distance(first: str, second: str) -> str:
-    """The distance between two point geometries; null if either is anything else."""
-    return length(*(f"{coordinate(first, axis)} - {coordinate(second, axis)}" for axis in "xy"))
+    """The distance of a point from another point or from a polygon, in which it is 0.
+
+    Two polygons raise an error.
+    """
+
+    def to_area(area: str, spot: str) -> str:
+        x, y = f"({spot}).xmin", f"({spot}).ymin"
+        is_outside = f"{location('_outline', x, y)} = {OUTSIDE}"
+        measured = f"IF({is_outside}, {distance_to_edges('_outline', x, y)}, 0D)"
+        return let("_outline", edges(f"flatten(({area}).polygons)"), measured)
+
+    between_points = length(*(f"({first}).{axis}min - ({second}).{axis}min" for axis in "xy"))
+    return f"""CASE WHEN isnull(({first}).kind) OR isnull(({second}).kind) THEN NULL
+        WHEN ({first}).kind = 'POINT' AND ({second}).kind = 'POINT' THEN {between_points}
+        WHEN ({first}).kind = 'POINT' THEN {to_area(second, first)}
+        WHEN ({second}).kind = 'POINT' THEN {to_area(first, second)}
+        ELSE raise_error('The distance between two polygons is not supported') END"""
+
+
+def distance_to_edges(ring_edges: str, x: str, y: str) -> str:
+    """The distance from a point to the nearest position on any of the edges; null without any."""
+    (ax, ay), (bx, by) = ((f"({x} - _e.x{end})", f"({y} - _e.y{end})") for end in (1, 2))
+    dx, dy = "(_e.x2 - _e.x1)", "(_e.y2 - _e.y1)"
+    return f"""array_min(transform({ring_edges}, _e -> CASE
+        WHEN {ax} * {dx} + {ay} * {dy} <= 0 THEN {length(ax, ay)}
+        WHEN {bx} * {dx} + {by} * {dy} >= 0 THEN {length(bx, by)}
+        ELSE try_divide(abs({ax} * {dy} - {ay} * {dx}), {length(dx, dy)}) END))"""
 
 
 def contains(area: str, position: str) -> str:

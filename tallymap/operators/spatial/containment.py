@@ -6,6 +6,9 @@ and cells deep inside hold no edges at all. A point lies in one cell, so no pair
 
 Cells are about as wide as the median polygon. A much wider polygon goes on a coarser grid, which
 keeps its number of pieces bounded. All sizes are powers of two, which makes cell borders exact.
+
+For a join on distance the pieces also cover a margin around the polygon, and each holds the edges
+that come that close to its cell.
 """
 
 from __future__ import annotations
@@ -16,7 +19,7 @@ from dataclasses import dataclass, replace
 from itertools import accumulate, groupby
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymap.functions import planar
@@ -32,7 +35,7 @@ _POINTS_PER_PART = 25_000
 _PIECES_PER_PART = 1_000
 
 _PIECE_KEY = ("_cell_size", *CELL)
-_PIECE_SHAPE = ("_box", "_edges", "_exits", "_beyond")
+_PIECE_SHAPE = ("_box", "_edges", "_exits", "_beyond", "_in_margin")
 _LEFT, _BOTTOM = (f"{number} * _cell_size" for number in CELL)
 _RIGHT, _TOP = (f"({number} + 1) * _cell_size" for number in CELL)
 
@@ -54,16 +57,20 @@ class PolygonIndex:
     salting: Salting
 
     @classmethod
-    def build(cls, polygons: DataFrame, geometry: str = "geometry") -> PolygonIndex:
+    def build(
+        cls, polygons: DataFrame, geometry: str = "geometry", margin: float = 0
+    ) -> PolygonIndex:
         """Index the polygons in a geometry column. The table is read three times."""
-        shape = f"({geometry})"
+        shape, ends = f"({geometry})", {"min": double(-margin), "max": double(margin)}
+        box = (f"{shape}.{axis}{end} + {ends[end]} AS {axis}{end}" for end in ends for axis in XY)
         polygons = polygons.where(f"{shape}.kind != 'POINT'")
-        grids = _choose_grids(polygons, shape)
-        covering = _covering_cells(polygons, shape, grids)
+        polygons = polygons.withColumn("_box", F.struct(*map(F.expr, box)))
+        grids = _choose_grids(polygons, "_box")
+        covering = _covering_cells(polygons, shape, grids, margin)
         salting = Salting.measure(covering, _PIECE_KEY, _PIECES_PER_PART)
         pieces = (
             covering.selectExpr("*", f"inline(array({_piece('_strip')}))")
-            .where(f"size(_edges) > 0 OR _beyond = {planar.INSIDE}")
+            .where(f"size(_edges) + size(_in_margin) > 0 OR _beyond = {planar.INSIDE}")
             .drop("_strip")
         )
         # Until they are stored Spark cannot tell the pieces' size, so it must not broadcast them.
@@ -82,6 +89,23 @@ class PolygonIndex:
         The two tables must not share column names. A cell with very many points or polygons is
         divided among tasks, for which ``spread_by`` may name a key of the points.
         """
+        candidates, columns = self._candidates(points, xy, spread_by)
+        found = candidates.where(f"_location != {planar.OUTSIDE}")
+        return found.selectExpr(*columns, f"_location = {planar.ON_BOUNDARY} AS on_boundary")
+
+    def measure(
+        self, points: DataFrame, xy: tuple[str, str] = XY, spread_by: Sequence[str] = ()
+    ) -> DataFrame:
+        """As :meth:`locate`, but with the ``distance``, which is exact within the margin."""
+        candidates, columns = self._candidates(points, xy, spread_by)
+        outside = planar.distance_to_edges("_in_margin", *xy)
+        distance = computed_once(F.expr(f"IF(_location = {planar.OUTSIDE}, {outside}, 0D)"))
+        return candidates.select(*columns, distance.alias("distance"))
+
+    def _candidates(
+        self, points: DataFrame, xy: tuple[str, str], spread_by: Sequence[str]
+    ) -> tuple[DataFrame, list[str]]:
+        """Points with the pieces in their cell and their ``_location``, and both sides' columns."""
         x, y = xy
         sizes = ", ".join(
             f"IF({_in_box(xy, *grid.box)}, {double(grid.cell_size)}, NULL)" for grid in self.grids
@@ -93,12 +117,8 @@ class PolygonIndex:
         beyond = f"aggregate(_exits, _beyond, (_side, _exit) -> IF(_exit <= {y}, -_side, _side))"
         location = computed_once(F.expr(planar.location("_edges", x, y, beyond)))
         columns = self.pieces.drop(*_PIECE_KEY, *_PIECE_SHAPE).columns + points.columns
-        return (
-            candidates.where(_in_box(xy, "_box.xmin", "_box.ymin", "_box.xmax", "_box.ymax"))
-            .withColumn("_location", location)
-            .where(f"_location != {planar.OUTSIDE}")
-            .selectExpr(*map(quoted, columns), f"_location = {planar.ON_BOUNDARY} AS on_boundary")
-        )
+        in_box = candidates.where(_in_box(xy, "_box.xmin", "_box.ymin", "_box.xmax", "_box.ymax"))
+        return in_box.withColumn("_location", location), [quoted(name) for name in columns]
 
 
 def contains_join(
@@ -113,6 +133,24 @@ def contains_join(
     return located.where("NOT on_boundary").drop("on_boundary")
 
 
+def near_polygon_join(
+    polygons: DataFrame,
+    points: DataFrame,
+    radius: float,
+    geometry: str = "geometry",
+    xy: tuple[str, str] = XY,
+    spread_by: Sequence[str] = (),
+) -> DataFrame:
+    """Every polygon with every point strictly closer than ``radius``, once, with its ``distance``.
+
+    The distance is 0 inside the polygon and on its rings, and otherwise that to the nearest edge.
+    """
+    if not math.isfinite(radius):
+        raise ValueError(f"The radius must be finite, not {radius}")
+    index = PolygonIndex.build(polygons, geometry, max(radius, 0))
+    return index.measure(points, xy, spread_by).where(F.col("distance") < radius)
+
+
 def _in_box(xy: tuple[str, str], *box: float | str) -> str:
     (x, y), (xmin, ymin, xmax, ymax) = xy, map(double, box)
     return f"{x} >= {xmin} AND {x} <= {xmax} AND {y} >= {ymin} AND {y} <= {ymax}"
@@ -146,23 +184,31 @@ def _choose_grids(polygons: DataFrame, shape: str) -> list[_Grid]:
     return grids
 
 
-def _covering_cells(polygons: DataFrame, shape: str, grids: Sequence[_Grid]) -> DataFrame:
+def _covering_cells(
+    polygons: DataFrame, shape: str, grids: Sequence[_Grid], margin: float
+) -> DataFrame:
     """Each polygon with every cell of its box, and as ``_strip`` its edges in that row of cells."""
 
     def cells(axis: str) -> str:
-        ends = (f"floor({shape}.{axis}{end} / _cell_size)" for end in ("min", "max"))
+        ends = (f"floor(_box.{axis}{end} / _cell_size)" for end in ("min", "max"))
         return f"explode(sequence({', '.join(ends)}))"
 
-    width = _width_bits(shape)
+    def within_margin(edges: str, axis: str, low: str, high: str) -> Column:
+        ends, reach = f"(_e.{axis}1, _e.{axis}2)", double(margin)
+        is_close = f"greatest{ends} + {reach} >= {low} AND least{ends} - {reach} <= {high}"
+        return F.expr(f"filter({edges}, _e -> {is_close})" if margin else f"slice({edges}, 1, 0)")
+
+    width = _width_bits("_box")
     sizes = (f"WHEN {width} <= {g.max_width_bits} THEN {double(g.cell_size)}" for g in grids)
     strip = f"filter(_outline, _e -> _e.y2 >= {_BOTTOM} AND _e.y1 < {_TOP})"
     return (
         polygons.withColumn("_cell_size", F.expr(f"CASE {' '.join(sizes)} END"))
-        .withColumn("_box", F.expr(shape).dropFields("kind", "polygons"))
         .withColumn("_outline", F.expr(planar.edges(f"flatten({shape}.polygons)")))
         .withColumn("_cell_y", F.expr(cells("y")))
         .withColumn("_strip", F.expr(strip))
+        .withColumn("_in_margin", within_margin("_outline", "y", _BOTTOM, _TOP))
         .withColumn("_cell_x", F.expr(cells("x")))
+        .withColumn("_in_margin", within_margin("_in_margin", "x", _LEFT, _RIGHT))
         .drop("_outline")
     )
 

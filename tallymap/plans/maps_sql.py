@@ -8,6 +8,11 @@ _ZONES = f"(FROM {readable_shapes('map_zones')} WHERE kind != 'POINT')"
 _LANDMARKS = f"""(
     SELECT landmark_id, xmin AS x, ymin AS y FROM {readable_shapes("landmarks")}
     WHERE kind = 'POINT')"""
+_EDGES = f"""(
+    SELECT zone_id, ymin, ymax, ring[i][1] AS x1, ring[i][2] AS y1,
+           ring[i + 1][1] AS x2, ring[i + 1][2] AS y2
+    FROM (SELECT *, unnest(range(1, len(ring))) AS i
+          FROM (SELECT zone_id, ymin, ymax, unnest(rings) AS ring FROM {_ZONES})))"""
 
 DISTANCE = "sqrt((a.x - b.x) * (a.x - b.x) + (a.y - b.y) * (a.y - b.y))"
 CLOSE = f"b.x BETWEEN a.x - 2 AND a.x + 2 AND {DISTANCE} < 2"
@@ -16,11 +21,7 @@ CLOSE = f"b.x BETWEEN a.x - 2 AND a.x + 2 AND {DISTANCE} < 2"
 def zone_locations(points: str) -> str:
     """SQL for points with ``zone_id``, ``on_boundary`` and ``inside``, by casting a ray upwards."""
     return f"""(
-    WITH edges AS (
-        SELECT zone_id, ymin, ymax, ring[i][1] AS x1, ring[i][2] AS y1,
-               ring[i + 1][1] AS x2, ring[i + 1][2] AS y2
-        FROM (SELECT *, unnest(range(1, len(ring))) AS i
-              FROM (SELECT zone_id, ymin, ymax, unnest(rings) AS ring FROM {_ZONES}))),
+    WITH edges AS {_EDGES},
     sides AS (
         SELECT *, (x2 - x1) * (y - y1) - (y2 - y1) * (x - x1) AS side
         FROM edges JOIN (SELECT DISTINCT x, y FROM {points})
@@ -48,6 +49,22 @@ ZONE_POINT_COUNTS = f"""
     FROM {_ZONES} LEFT JOIN {_LOCATED} USING (zone_id) GROUP BY zone_id
 """
 
+ZONE_POINT_DISTANCES = f"""
+    WITH feet AS (
+        SELECT *, x2 - x1 AS dx, y2 - y1 AS dy, (x - x1) * dx + (y - y1) * dy AS along
+        FROM {_EDGES} JOIN {POINTS}
+          ON x BETWEEN least(x1, x2) - 2 AND greatest(x1, x2) + 2
+         AND y BETWEEN least(y1, y2) - 2 AND greatest(y1, y2) + 2),
+    gaps AS (
+        SELECT zone_id, point_id, least(
+            sqrt((x - x1) * (x - x1) + (y - y1) * (y - y1)),
+            CASE WHEN along > 0 AND along < dx * dx + dy * dy
+                 THEN abs((x - x1) * dy - (y - y1) * dx) / sqrt(dx * dx + dy * dy) END) AS gap
+        FROM feet
+        UNION ALL SELECT zone_id, point_id, 0 FROM {_LOCATED} WHERE inside)
+    SELECT zone_id, point_id, min(gap) AS distance FROM gaps WHERE gap < 2 GROUP BY ALL
+"""
+
 POINTS_OUTSIDE_ZONES = f"""
     WITH located AS {_LOCATED}
     SELECT point_id, x, y,

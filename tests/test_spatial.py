@@ -3,27 +3,30 @@
 import math
 import random
 from collections import Counter
-from itertools import product
+from itertools import permutations, product
 
 import numpy as np
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from tallymap.functions import geometry
 from tallymap.operators import graphs
 from tallymap.operators.skew import SALT
 from tallymap.operators.spatial import clusters, density, nearest, proximity, pyramid
-from tallymap.operators.spatial.containment import PolygonIndex, contains_join
+from tallymap.operators.spatial.containment import PolygonIndex, contains_join, near_polygon_join
 from tallymap.operators.spatial.pair_estimates import estimate_pair_counts
 from tallymap.plans import maps, maps_sql
 from tallymap.session import small_table
 from tallymap.sources import wkt
+from tallymap.storage import materialize
 from tests import brute_force
 from tests.support import (
     assert_matches_sql,
     assert_no_all_pairs_join,
     assert_same_rows,
     plan_of,
+    run_sql,
     tuples,
 )
 
@@ -115,12 +118,33 @@ def test_text_reads_back_to_the_same_doubles(spark):
     assert tuples(wkt.points(texts)) == positions
 
 
-def test_distance_is_defined_between_points_only(spark):
-    rows = [["POINT (3 4)"], ["POLYGON ((0 0, 1 0, 1 1, 0 0))"], ["POINT (1e999 0)"]]
-    shapes = wkt.with_geometry(small_table(spark, rows, "wkt string"))
+def test_distance_is_defined_from_a_point_to_any_shape(spark):
+    around = "(-9 -9, -9 9, 9 9, 9 -9, -9 -9)"
+    texts = {
+        "POINT (3 4)": 5.0,
+        "POLYGON ((0 0, 1 0, 1 1, 0 0))": 0.0,
+        "POLYGON ((3 4, 9 4, 9 4, 9 9, 3 4))": 5.0,
+        f"POLYGON ({around})": 0.0,
+        f"POLYGON ({around}, (-2 -3, -2 3, 5 3, 5 -3, -2 -3))": 2.0,
+        "POINT (1e999 0)": None,
+    }
+    shapes = wkt.with_geometry(small_table(spark, [[text] for text in texts], "wkt string"))
     shapes = shapes.withColumn("origin", geometry.st_point("0", "0"))
-    found = tuples(shapes.select(geometry.st_distance("geometry", "origin")))
-    assert found == [(5.0,), (None,), (None,)]
+    both_ways = (geometry.st_distance(*pair) for pair in permutations(["geometry", "origin"]))
+    assert tuples(shapes.select(*both_ways)) == [(gap, gap) for gap in texts.values()]
+    with pytest.raises(SparkRuntimeException, match="two polygons"):
+        shapes.select(geometry.st_distance("geometry", "geometry")).collect()
+
+
+@pytest.mark.parametrize("radius", [0, 0.75, 2, 40])
+def test_the_polygon_distance_join_agrees_with_measuring_all_pairs(spark, radius):
+    polygons = materialize(polygon_table(spark, tangled_polygons(7)), "polygons")
+    points = point_table(spark, scattered(7, 500, 60, 0.5) + scattered(9, 99, 9e4))
+    measured = polygons.crossJoin(points.withColumn("spot", geometry.st_point("x", "y")))
+    expected = tuples(measured.select("zone", "id", geometry.st_distance("geometry", "spot")))
+    pairs = near_polygon_join(polygons, points, radius).select("zone", "id", "distance")
+    assert_no_all_pairs_join(pairs)
+    assert_same_rows(pairs, [row for row in expected if row[2] is not None and row[2] < radius])
 
 
 def test_the_functions_take_columns_as_well_as_names(spark):
@@ -265,3 +289,27 @@ def test_pair_counts_are_estimated_within_a_tenth_despite_a_small_dense_clump(sp
     assert [row[:2] for row in estimates] == [(1, 40_399), (4, 40_399), (16, 40_399)]
     assert [row[2] for row in estimates] == pytest.approx(list(exact), rel=0.1)
     assert estimates == tuples(estimate_pair_counts(points.repartition(3), [16, 4, 1]))
+
+
+@pytest.fixture(scope="module")
+def sample_points(data_dir):
+    return run_sql(f"SELECT point_id, x, y FROM {maps_sql.POINTS}", data_dir).to_pandas()
+
+
+def test_the_sample_points_fall_into_their_connected_clusters(spark, data_dir, sample_points):
+    links = f"""SELECT a.point_id, b.point_id AS other
+        FROM {maps_sql.POINTS} AS a JOIN {maps_sql.POINTS} AS b ON {maps_sql.CLOSE}"""
+    lowest = brute_force.components(list(sample_points.point_id), tuples(run_sql(links, data_dir)))
+    sizes = Counter(lowest.values())
+    expected = [(point, cluster, sizes[cluster]) for point, cluster in lowest.items()]
+    assert_same_rows(maps.point_clusters(spark, data_dir), expected)
+
+
+def test_the_sample_pairs_are_estimated_within_a_tenth(spark, data_dir, sample_points):
+    xy, exact = sample_points[["x", "y"]].to_numpy(), Counter()
+    for part in np.array_split(xy, 50):
+        gaps = brute_force.distances(part, xy)
+        exact.update({radius: (gaps < radius).sum() for radius in maps.ESTIMATED_RADII})
+    for radius, n_points, n_pairs in maps.approx_close_pair_counts(spark, data_dir).collect():
+        assert (n_points, n_pairs) == (len(xy), pytest.approx(exact.pop(radius), rel=0.1))
+    assert not exact
