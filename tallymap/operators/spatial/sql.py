@@ -1,15 +1,16 @@
 """Run an analyst's SQL over geometry views.
 
-Spark parses and runs the statement, with the ``ST_`` functions defined as SQL functions. Two
-things cannot be SQL functions, and are substituted in the text beforehand:
+Spark parses and runs the statement, with the ``ST_`` functions defined as SQL functions. As a
+join condition they would make it compare all pairs of rows, so such a plan is refused. There are
+two ways to join on geometry instead:
 
-* ``ST_Envelope_Aggr(g)`` becomes four minima and maxima.
-* ``FROM a, b WHERE ...`` or ``FROM a JOIN b ON ...`` over two named views or tables becomes a
-  grid join if the condition is a list of ``AND`` terms, of which one is
-  ``ST_Contains(polygon, point)`` or ``ST_Distance(point, point) < number`` (or ``<=``).
+* Offer a :func:`~tallymap.operators.spatial.joins.spatial_join` of any kind as a named view.
+* Join two named views in one of these forms, with geometry columns as the arguments::
 
-Any other use of the functions gives the right result too, but as the only condition of a join
-it makes Spark compare all pairs of rows. Name the two sides as views to avoid that.
+      FROM a, b WHERE ST_Contains(a.shape, b.spot)
+      FROM a [LEFT] JOIN b ON ST_Distance(a.spot, b.spot) < 2 [AND ...]
+
+  The second view is then narrowed, by a grid join, to the rows that match the first.
 """
 
 from __future__ import annotations
@@ -17,108 +18,110 @@ from __future__ import annotations
 import math
 import re
 import uuid
-from contextlib import ExitStack
-from typing import NamedTuple
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymap.functions import planar
-from tallymap.functions.columns import quoted
 from tallymap.functions.geometry import SQL_FUNCTIONS, register_sql_functions
-from tallymap.operators.spatial import sql_text
-from tallymap.operators.spatial.containment import contains_join
-from tallymap.operators.spatial.grid import OTHER_XY, XY
-from tallymap.operators.spatial.proximity import distance_join
-
-_HELPER = "_spatial_"
+from tallymap.functions.text import NUMBER
+from tallymap.operators.spatial.joins import matches_by_shape, shape_key
+
+_NOT_CODE = re.compile(
+    r"""\b[rR]'[^']*' | '(?:[^'\\]|\\.)*' | "(?:[^"\\]|\\.)*" | `[^`]*` | --[^\n]* | /\*.*?\*/""",
+    re.DOTALL | re.VERBOSE,
+)
+_PLAIN_JOIN = re.compile(
+    rf"""\bFROM \s+ (?P<a>\w+) (?: \s+ (?:AS\s+)? (?!RIGHT\b|FULL\b|SEMI\b|ANTI\b) (?P<as_a>\w+) )??
+    (?: \s*, | \s+ (?:(?:INNER|CROSS|LEFT|LEFT\s+OUTER)\s+)? JOIN\b ) \s*
+    (?P<second> (?P<b>\w+) (?: \s+ (?:AS\s+)? (?P<as_b>\w+) )?? ) \s+ (?:ON|(?P<where>WHERE)) \s+
+    (?P<term> ST_(?:Contains|(?P<distance>Distance)) \s*
+        \( \s* (?P<first_argument>[\w.]+) \s*,\s* (?P<second_argument>[\w.]+) \s* \)
+        (?(distance) \s* < (?P<inclusive>=)? \s* (?P<radius>{NUMBER}) ) )
+    \s* (?= \Z | [;)] | AND\b(?!.*\bOR\b)
+        | (?:WHERE|GROUP|HAVING|ORDER|LIMIT|UNION|EXCEPT|INTERSECT|JOIN|INNER|LEFT)\b )""",
+    re.DOTALL | re.IGNORECASE | re.VERBOSE,
+)
 _ENVELOPE_CALL = re.compile(r"(?i)\bST_Envelope_Aggr\s*\(")
-
-
-class _Side(NamedTuple):
-    """One of two joined relations: its name in the statement, and a prefix for its columns."""
-
-    alias: str
-    rows: DataFrame
-    prefix: str
-
-    def with_shape(self, expression: str) -> DataFrame:
-        """The rows under column names that cannot clash, with the expression as ``shape``."""
-        columns = (f"{name} AS {hidden}" for name, hidden in self._names().items())
-        return self.rows.alias(self.alias).selectExpr(*columns, f"{expression}\n AS shape")
-
-    def restored(self) -> str:
-        """SQL that brings the side's name and columns back. Spark plans it as a projection."""
-        columns = ", ".join(f"{hidden} AS {name}" for name, hidden in self._names().items())
-        return f"JOIN LATERAL (SELECT {columns}) {self.alias}"
-
-    def _names(self) -> dict[str, str]:
-        return {quoted(name): f"{self.prefix}_{no}" for no, name in enumerate(self.rows.columns)}
+_DEFINITION = re.compile(r"(?is)\s*(CREATE|CACHE|ALTER)\b.*?\bAS\b(?=[\s(]*(SELECT|WITH|FROM)\b)")
+# The bodies of ST_Contains and ST_Distance show in a plan by these two functions.
+_ALL_PAIRS = re.compile(r"(?:BroadcastNestedLoopJoin|CartesianProduct) .*\b(?:SIGNUM|SQRT)\(")
 
 
 def spatial_sql(spark: SparkSession, statement: str, **views: DataFrame) -> DataFrame:
-    """Offer ``views`` under their names, replacing earlier ones, and run ``statement``."""
+    """Offer ``views`` under their names, replacing earlier ones, and run ``statement``.
+
+    Raises ``ValueError``, before the statement runs, if it would compare all pairs of geometries.
+    """
     for name, rows in views.items():
         rows.createOrReplaceTempView(name)
     if used := [name for name in SQL_FUNCTIONS if name.lower() in statement.lower()]:
         register_sql_functions(spark, *used)
 
-    with ExitStack() as cleanup:
-        # Working backwards keeps the positions of the earlier matches valid.
-        for relations in reversed(sql_text.relation_pairs(statement)):
-            if join := sql_text.spatial_join_at(statement, relations):
-                statement = _as_grid_join(spark, join, cleanup) or statement
-        result = spark.sql(_with_envelopes_expanded(statement))
-    return result.drop(*(name for name in result.columns if name.startswith(_HELPER)))
+    statement, helpers = _with_envelopes_expanded(statement), []
+    # Working backwards keeps the positions of the earlier matches valid.
+    for join in reversed(list(_PLAIN_JOIN.finditer(_code(statement)))):
+        statement = _with_grid_join(spark, statement, join, helpers)
+    definition = _DEFINITION.match(_code(statement))
+    try:
+        query = statement[definition.end() :] if definition else statement
+        if _ALL_PAIRS.search(spark.sql(f"EXPLAIN {query}").first()[0]):
+            raise ValueError(
+                "This statement would compare all pairs of rows on a spatial condition. Join two "
+                "named views on their geometry columns, or offer a spatial_join() as a view."
+            )
+        return spark.sql(statement)
+    finally:
+        # A view keeps its statement as text, so it needs the helpers for as long as it exists.
+        for helper in () if definition else helpers:
+            spark.catalog.dropTempView(helper)
+
+
+def _code(statement: str) -> str:
+    """The text with comments blanked and quoted parts masked, and all positions unchanged."""
+
+    def hidden(found: re.Match) -> str:
+        return (" " if found[0].startswith(("--", "/*")) else "?") * len(found[0])
+
+    return _NOT_CODE.sub(hidden, statement)
 
 
 def _with_envelopes_expanded(statement: str) -> str:
-    for call in reversed(list(_ENVELOPE_CALL.finditer(sql_text.code(statement)))):
-        end = call.end() + len(sql_text.outer_level(statement[call.end() :]))
+    """Spell out ``ST_Envelope_Aggr``, since a SQL function cannot be an aggregate."""
+    for call in reversed(list(_ENVELOPE_CALL.finditer(_code(statement)))):
+        rest = _code(statement)[call.end() :]
+        end = call.end() + list(accumulate((c == "(") - (c == ")") for c in rest)).index(-1)
         aggregate = planar.envelope_aggregate(statement[call.end() : end])
         statement = statement[: call.start()] + aggregate + statement[end + 1 :]
     return statement
 
 
-def _as_grid_join(
-    spark: SparkSession, join: sql_text.SpatialJoin, cleanup: ExitStack
-) -> str | None:
-    """The statement reading from the joined pairs; None unless each argument has its own side."""
-    view = f"{_HELPER}{uuid.uuid4().hex}"
-    sides = [
-        _Side(alias, spark.table(name), f"{view}_{no}")
-        for no, (name, alias) in enumerate(zip(join.tables, join.aliases))
+def _with_grid_join(spark: SparkSession, statement: str, join: re.Match, helpers: list[str]) -> str:
+    """Put the second view's matching rows in its place, if each view gives one argument."""
+    is_shadowed = re.search(rf"(?i)(?:\b{join['a']}|\b{join['b']}|\?)\s*(?:AS\s*)?\(", join.string)
+    if is_shadowed or join["where"] and re.search(r"(?i)\bLEFT\b", join[0]):
+        return statement
+    tables = {(join[f"as_{side}"] or join[side]).lower(): spark.table(join[side]) for side in "ab"}
+    arguments = [
+        [
+            (alias, name)
+            for alias, table in tables.items()
+            for name in table.columns
+            if argument.lower() in (name.lower(), f"{alias}.{name.lower()}")
+        ]
+        for argument in join.group("first_argument", "second_argument")
     ]
-    order = [_side_of(argument, sides) for argument in join.arguments]
-    if order not in ([0, 1], [1, 0]):
-        return None
-
-    first, second = (sides[no].with_shape(shape) for no, shape in zip(order, join.arguments))
-    _pairs(first, second, join).createTempView(view)
-    cleanup.callback(spark.catalog.dropTempView, view)
-    restored = " ".join(side.restored() for side in sides)
-    matching = f"SELECT {view}.* FROM {view} {restored} WHERE {join.other_terms}\n"
-    return f"{join.before} FROM ({matching}) {restored} {join.after}"
-
-
-def _pairs(first: DataFrame, second: DataFrame, join: sql_text.SpatialJoin) -> DataFrame:
-    def as_points(rows: DataFrame, names: tuple[str, str]) -> DataFrame:
-        xy = (f"{planar.coordinate('shape', axis)} AS {name}" for axis, name in zip(XY, names))
-        return rows.selectExpr("*", *xy).drop("shape")
-
-    if join.radius is None:
-        pairs = contains_join(first, as_points(second, XY), "shape")
-    else:
-        radius = math.nextafter(join.radius, math.inf) if join.inclusive else join.radius
-        pairs = distance_join(as_points(first, XY), as_points(second, OTHER_XY), radius)
-    return pairs.select(*(name for name in pairs.columns if name.startswith(_HELPER)))
-
-
-def _side_of(expression: str, sides: list[_Side]) -> int | None:
-    """The number of the only side whose columns an expression uses."""
-    aliases, used = [side.alias.lower() for side in sides], set()
-    for name, is_qualifier in sql_text.leading_names(expression):
-        if is_qualifier and name in aliases:
-            used.add(aliases.index(name))
-        else:
-            used |= {no for no in (0, 1) if name in map(str.lower, sides[no].rows.columns)}
-    return used.pop() if len(used) == 1 else None
+    columns = dict(found[0] for found in arguments if len(found) == 1)
+    if len(columns) < 2:
+        return statement
+
+    (first, second), relation = tables, "contains" if list(columns) == list(tables) else "within"
+    if join["distance"]:
+        relation = math.nextafter(float(join["radius"]), math.inf, steps=bool(join["inclusive"]))
+    helpers.append(helper := f"_spatial_{uuid.uuid4().hex}")
+    on = columns[first], columns[second]
+    matches_by_shape(*tables.values(), on, relation).createTempView(helper)
+    key = shape_key(f"{first}.{columns[first]}")
+    matching = f"LATERAL (SELECT other.* FROM {helper} WHERE shape_key = {key}) {second}"
+    (start, stop), (term_start, term_stop) = join.span("second"), join.span("term")
+    return f"{statement[:start]} {matching}{statement[stop:term_start]}TRUE {statement[term_stop:]}"

@@ -3,40 +3,58 @@
 import pytest
 
 from tallymap.functions.geometry import register_sql_functions
+from tallymap.operators.spatial.joins import spatial_join
 from tallymap.operators.spatial.sql import spatial_sql
 from tallymap.plans import maps, maps_sql
 from tallymap.sources import wkt
 from tallymap.sources.tables import read_table
 from tests.support import assert_no_all_pairs_join, assert_same_rows, run_sql, tuples
 
+INSIDE = "FROM areas a, spots s WHERE ST_Contains(a.geometry, s.spot)"
+
 GRID_JOINS = [
     "select * from areas, spots where ST_Contains(areas.geometry, spots.spot) ",
     "SELECT zone_id, point_id FROM spots, areas WHERE st_contains(geometry, spot);",
-    """SELECT a.*, s.x FROM areas AS a INNER JOIN spots AS s
-       ON a.layer = 'park' AND ST_Contains(a.geometry, ST_Point(s.x + 1, s.y)) -- or not
-       WHERE s.x > 3 OR s.y > 3""",
+    """SELECT a.*, s.x FROM areas AS a INNER JOIN spots AS s -- or not
+       ON ST_Contains(a.geometry, s.spot) WHERE s.x > 3 OR s.y > 3""",
     """SELECT a.point_id, b.point_id AS other FROM spots a, spots b
-       WHERE a.x BETWEEN 0 AND 4 AND ST_Distance(a.spot,b.spot) < 2 AND (b.y = 1 OR b.y = 2)""",
+       WHERE ST_Distance(a.spot,b.spot) < 2 AND a.x BETWEEN 0 AND 4""",
     "SELECT count(*) FROM spots a JOIN spots b ON ST_Distance(b.spot, a.spot) <= 2.0",
     """SELECT zone_name, count(*) FROM areas a CROSS JOIN spots s
        WHERE ST_Contains(a.geometry, s.spot) AND point_tag != ') or (' GROUP BY 1 ORDER BY 1""",
     """SELECT a.zone_id, t.point_tag FROM areas a JOIN spots s ON ST_Contains(a.geometry, s.spot)
        LEFT JOIN spots t ON t.point_id = s.point_id + 100""",
-    """SELECT point_id FROM spots WHERE point_id IN
-       (SELECT point_id FROM areas, spots WHERE ST_Contains(geometry, spot) AND zone_id = 3)""",
+    f"SELECT point_id FROM spots WHERE point_id IN (SELECT point_id {INSIDE} AND zone_id = 3)",
+    f"SELECT * {INSIDE} UNION ALL SELECT * FROM areas JOIN spots ON zone_id = point_id",
+    f"SELECT struct(*) AS pair {INSIDE}",
+    f"SELECT count(*) {INSIDE} AND CASE WHEN s.x > 2 THEN true END",
+    "SELECT zone_id, point_id FROM areas LEFT JOIN spots ON ST_Contains(geometry, spot) AND x > 1",
+    "SELECT zone_id, point_id FROM areas, spots WHERE ST_Distance(geometry, spot) < 2",
+    "SELECT zone_id, point_id FROM spots, areas WHERE ST_Distance(geometry, spot) <= 1",
 ]
 
-AS_WRITTEN = [
-    "SELECT count(*) FROM areas, spots WHERE ST_Contains(geometry, spot) OR x = 11",
-    "SELECT count(*) FROM areas, spots WHERE x = 11 OR y > 0 AND ST_Contains(geometry, spot)",
+REFUSED = [
+    f"SELECT count(*) {INSIDE} OR x = 11",
+    f"SELECT count(*) {INSIDE} AND y > 0 OR x = 11",
     "SELECT count(*) FROM areas, spots WHERE NOT ST_Contains(geometry, spot)",
     "SELECT count(*) FROM areas, spots WHERE ST_Contains(geometry, spot) = false",
-    "SELECT count(*) FROM areas LEFT JOIN spots ON ST_Contains(geometry, spot)",
+    "SELECT count(*) FROM areas JOIN spots ON (ST_Contains(geometry, spot))",
+    "SELECT count(*) FROM areas RIGHT JOIN spots ON ST_Contains(geometry, spot)",
+    "SELECT count(*) FROM areas, spots WHERE ST_Contains(geometry, ST_Point(x + 1, y))",
     "SELECT count(*) FROM spots a, spots b WHERE ST_Distance(a.spot, b.spot) < 1 + 1",
+    "SELECT count(*) FROM spots a, spots b WHERE 2 > ST_Distance(a.spot, b.spot)",
+    "SELECT count(*) FROM `areas`, spots WHERE ST_Contains(geometry, spot)",
+    "SELECT count(*) FROM areas, (SELECT * FROM spots) WHERE ST_Contains(geometry, spot)",
+    "SELECT * FROM spots WHERE NOT EXISTS (SELECT 1 FROM areas WHERE ST_Contains(geometry, spot))",
+    f"WITH spots AS (SELECT ST_Point(id, 5) AS spot FROM range(9)) SELECT count(*) {INSIDE}",
+    """SELECT count(*) FROM areas a JOIN spots s ON ST_Contains(a.geometry, s.spot)
+       JOIN spots t ON ST_Distance(s.spot, t.spot) < 2""",
+    f"CREATE TEMP VIEW refused AS SELECT zone_id {INSIDE} OR x = 11",
+]
+
+AS_WRITTEN = [
     "SELECT count(*) FROM spots a, areas WHERE ST_Distance(a.spot, ST_Point(0, 0)) < 2",
-    "SELECT count(`an area`.layer) FROM areas `an area`, spots WHERE ST_Contains(geometry, spot)",
-    """WITH spots AS (SELECT ST_Point(1, 5) AS spot)
-       SELECT count(*) FROM areas, spots WHERE ST_Contains(geometry, spot)""",
+    "SELECT count(*) FROM areas JOIN spots ON zone_id = point_id AND ST_Contains(geometry, spot)",
     "SELECT 'FROM areas, spots WHERE ST_Contains(geometry, spot)', 'ST_Envelope_Aggr(spot)'",
 ]
 
@@ -62,6 +80,52 @@ def test_other_conditions_keep_their_meaning(spark, statement):
     assert spatial_sql(spark, statement).collect() == spark.sql(statement).collect()
 
 
+@pytest.mark.parametrize("statement", REFUSED)
+def test_a_plan_that_compares_all_pairs_is_refused(spark, statement):
+    with pytest.raises(ValueError, match="all pairs"):
+        spatial_sql(spark, statement)
+
+
+def test_a_view_over_a_spatial_join_stays_readable(spark):
+    session = spark.newSession()
+    for name, shape in [("areas", "ST_MakeEnvelope(0, 0, id, id)"), ("spots", "ST_Point(id, id)")]:
+        spatial_sql(session, f"CREATE TEMP VIEW {name} AS SELECT id, {shape} AS g FROM range(4)")
+    pairs = "SELECT a.id AS area, s.id AS spot FROM areas a, spots s WHERE ST_Contains(a.g, s.g)"
+    spatial_sql(session, f"CREATE TEMP VIEW hits AS {pairs}")
+    assert_no_all_pairs_join(session.table("hits"))
+    assert_same_rows(session.table("hits"), [(2, 1), (3, 1), (3, 2)])
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+@pytest.mark.parametrize(
+    ("relation", "condition"),
+    [("within", "ST_Contains(geometry, spot)"), (1.5, "ST_Distance(geometry, spot) < 1.5")],
+)
+def test_a_join_of_any_kind_can_be_offered_as_a_view(spark, how, relation, condition):
+    spots, areas = spark.table("spots"), spark.table("areas")
+    joined = spatial_join(spots, areas, ("spot", "geometry"), relation, how)
+    result = spatial_sql(spark, "WITH own AS (FROM `joined` SELECT *) TABLE own", joined=joined)
+    as_written = spark.sql(f"SELECT * FROM spots {how.replace('_', ' ')} JOIN areas ON {condition}")
+    assert_no_all_pairs_join(result)
+    assert sorted(map(repr, result.collect())) == sorted(map(repr, as_written.collect())) != []
+
+
+def test_a_self_join_renames_the_right_columns_and_needs_points_on_one_side(spark):
+    spots, areas = spark.table("spots").select("point_id", "spot"), spark.table("areas")
+    joined = spatial_join(spots, spots, ("spot", "spot"), 2)
+    assert joined.columns == ["point_id", "spot", "point_id_right", "spot_right"]
+    with pytest.raises(ValueError, match="two polygons"):
+        spatial_join(areas, areas, relation=2)
+
+
+def test_a_diagonal_of_1000_points_has_2998_close_pairs(spark):
+    points = """SELECT ST_Point(cast(id + 0.1 AS Decimal(24,20)),
+        cast(id + 100.1 AS Decimal(24,20)), "tag") AS shape FROM range(1, 1001)"""
+    diagonal = spatial_sql(spark, points)
+    statement = "select * from one, two where ST_Distance(one.shape,two.shape) < 2"
+    assert spatial_sql(spark, statement, one=diagonal, two=diagonal).count() == 2_998
+
+
 def test_the_envelope_aggregate_takes_any_expression(spark):
     statement = """SELECT ST_AsText(ST_Envelope_Aggr(ST_Point(cast(id AS Decimal(24,20)), -id)))
         FROM range(1, 4)"""
