@@ -31,10 +31,12 @@ def build_parser() -> argparse.ArgumentParser:
 
     for command in (
         add(videos.recommend_videos, "count_files", "feature_files"),
+        add(videos.classify_hot_videos, "counts", "features"),
         add(survival.classify_survival, "passenger_files"),
     ):
         command.add_argument("--seed", type=int, default=SEED, help="seed of the random split")
     add(maps.points_in_polygons, "polygon_folder", "point_folder")
+    add(maps.summarise_polygons, "polygon_folder", "point_folder")
     add(maps.point_envelope, "point_folder")
     close_points = add(maps.close_points, "first_folder", "second_folder")
     close_points.add_argument("--radius", type=float, default=argparse.SUPPRESS)

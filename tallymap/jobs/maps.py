@@ -11,8 +11,18 @@ from tallymap.operators.spatial.containment import contains_join
 from tallymap.operators.spatial.proximity import distance_join
 from tallymap.session import concurrently
 from tallymap.sources import csv, shapefile
+from tallymap.sources.shapefile_layout import POLYGON_SHAPES
 from tallymap.storage import materialize
 
+# The attributes that a summary of polygons draws on, with their types.
+SURVEY_FIELDS = {
+    "NAME": "string",
+    "CODE": "int",
+    "HEIGHT": "double",
+    "SURVEYED": "date",
+    "ACTIVE": "boolean",
+}
+
 
 def points_in_polygons(
     spark: SparkSession,
@@ -23,33 +33,50 @@ def points_in_polygons(
     """Pair each polygon of one shapefile folder with every point of another strictly inside it.
 
     A folder is a path, or a table that holds its files as ``file_path`` and ``file_bytes``. The
-    shapes are offered as the views ``shapefile_polygons`` and ``shapefile_points``, with a ``wkt``
-    column. The table is ``pairs`` and the report ``pair_count``.
+    shapes are offered as the views ``shapefile_polygons`` and ``shapefile_points``, with all their
+    attributes and a ``wkt`` column. The table is ``pairs`` and the report ``pair_count``.
     """
     output = JobOutput(spark, "points-in-polygons", output_folder)
+    polygons, points = _load_shapefiles(spark, polygon_folder, point_folder)
+    return _with_pairs(output, _contained(polygons, points))
 
-    def load(folder: str | DataFrame, view: str) -> DataFrame:
-        files = shapefile.read_files(spark, folder) if isinstance(folder, str) else folder
-        shapes = materialize(shapefile.read_shapes(files, attributes={}), "shapes")
-        shapes.withColumn("wkt", st_as_text("geometry")).createOrReplaceTempView(view)
-        return shapes
 
-    polygons, points = concurrently(
-        spark,
-        lambda: load(polygon_folder, "shapefile_polygons"),
-        lambda: load(point_folder, "shapefile_points"),
+def summarise_polygons(
+    spark: SparkSession,
+    polygon_folder: str | DataFrame,
+    point_folder: str | DataFrame,
+    output_folder: str | None = None,
+) -> JobOutput:
+    """Report for each named polygon of one shapefile folder on the points of another inside it.
+
+    Folders and views are as for :func:`points_in_polygons`. The table ``polygons`` gives each one's
+    NAME and CODE, its number of points and of ACTIVE ones, their latest SURVEYED date, and their
+    greatest HEIGHT with the NAME of the first point that has it. Absent attributes are null.
+    """
+    output = JobOutput(spark, "polygon-summaries", output_folder)
+    shapes = _load_shapefiles(spark, polygon_folder, point_folder)
+    polygons, points = map(_with_survey_fields, shapes)
+    by_height = "IF(isnull(HEIGHT), NULL, struct(-HEIGHT, point_file, point_no, NAME))"
+    inside = (
+        _contained(polygons, points, *SURVEY_FIELDS)
+        .groupBy("polygon_file", "polygon_no")
+        .agg(
+            F.count("*").alias("n_points"),
+            F.count_if("ACTIVE").alias("n_active"),
+            F.max("SURVEYED").alias("last_surveyed"),
+            F.max("HEIGHT").alias("max_height"),
+            F.expr(f"min({by_height}).NAME AS highest_name"),
+        )
     )
-    pairs = contains_join(
-        polygons.selectExpr("file_path AS polygon_file", "record_no AS polygon_no", "geometry"),
-        points.where("geometry.kind = 'POINT'").selectExpr(
-            "file_path AS point_file",
-            "record_no AS point_no",
-            "geometry.xmin AS x",
-            "geometry.ymin AS y",
-        ),
-        spread_by=["point_file", "point_no"],
+    named = polygons.where(F.col("shape_type").isin(*POLYGON_SHAPES)).selectExpr(
+        "file_path AS polygon_file",
+        "record_no AS polygon_no",
+        "NAME AS polygon_name",
+        "CODE AS code",
     )
-    return _with_pairs(output, pairs.drop("geometry"))
+    summaries = named.join(inside, ["polygon_file", "polygon_no"], "left")
+    output.add_table("polygons", summaries.fillna(0, ["n_points", "n_active"]))
+    return output
 
 
 def close_points(
@@ -103,6 +130,46 @@ def point_envelope(
     return output
 
 
+def _load_shapefiles(
+    spark: SparkSession, polygon_folder: str | DataFrame, point_folder: str | DataFrame
+) -> list[DataFrame]:
+    def load(folder: str | DataFrame, view: str) -> DataFrame:
+        files = shapefile.read_files(spark, folder) if isinstance(folder, str) else folder
+        shapes = materialize(shapefile.read_shapes(files), "shapes")
+        shapes.withColumn("wkt", st_as_text("geometry")).createOrReplaceTempView(view)
+        return shapes
+
+    return concurrently(
+        spark,
+        lambda: load(polygon_folder, "shapefile_polygons"),
+        lambda: load(point_folder, "shapefile_points"),
+    )
+
+
+def _with_survey_fields(shapes: DataFrame) -> DataFrame:
+    present = {name.upper() for name in shapes.columns}
+    return shapes.withColumns(
+        {
+            name: (F.col(name) if name in present else F.lit(None)).cast("string").try_cast(kind)
+            for name, kind in SURVEY_FIELDS.items()
+        }
+    )
+
+
+def _contained(polygons: DataFrame, points: DataFrame, *point_columns: str) -> DataFrame:
+    return contains_join(
+        polygons.selectExpr("file_path AS polygon_file", "record_no AS polygon_no", "geometry"),
+        points.where("geometry.kind = 'POINT'").selectExpr(
+            "file_path AS point_file",
+            "record_no AS point_no",
+            "geometry.xmin AS x",
+            "geometry.ymin AS y",
+            *point_columns,
+        ),
+        spread_by=["point_file", "point_no"],
+    ).drop("geometry")
+
+
 def _offered(points: DataFrame, view: str) -> DataFrame:
     shapes = points.withColumn("geometry", st_point("x", "y"))
     shapes.createOrReplaceTempView(view)

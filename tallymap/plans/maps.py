@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from tallymap.functions.columns import is_finite
 from tallymap.functions.geometry import st_as_text, st_envelope_agg, st_point
-from tallymap.jobs.maps import points_in_polygons
+from tallymap.jobs.maps import points_in_polygons, summarise_polygons
 from tallymap.operators.skew import on_all_cores
 from tallymap.operators.spatial import density, proximity
 from tallymap.operators.spatial.clusters import clusters
-from tallymap.operators.spatial.containment import PolygonIndex, contains_join
+from tallymap.operators.spatial.containment import PolygonIndex, contains_join, near_polygon_join
 from tallymap.operators.spatial.nearest import nearest_site
 from tallymap.operators.spatial.pair_estimates import estimate_pair_counts
 from tallymap.operators.spatial.sql import spatial_sql
@@ -39,8 +39,7 @@ CREW_COVERAGE = """
         WHERE ST_Contains(z.geometry, p.geometry)
     ), at_landmarks AS (
         SELECT p.point_tag, p.geometry
-        FROM point_shapes p JOIN landmark_texts l
-          ON ST_Distance(ST_Point(p.x, p.y), ST_GeomFromWKT(l.wkt)) < 2
+        FROM landmark_shapes l JOIN point_shapes p ON ST_Distance(p.geometry, l.geometry) < 2
     )
     SELECT point_tag, relation, count(*) AS n_pairs, ST_AsText(ST_Envelope_Aggr(geometry)) AS extent
     FROM (SELECT 'in a zone' AS relation, * FROM in_zones
@@ -72,6 +71,13 @@ def zone_point_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def zone_point_distances(spark: SparkSession, data_dir: str, radius: float = RADIUS) -> DataFrame:
+    """Every zone with each point in it or closer to it than the radius, and how far that is."""
+    zones, points = _stored_zones(spark, data_dir), _points(spark, data_dir)
+    pairs = near_polygon_join(zones, points, radius, spread_by=["point_id"])
+    return pairs.select("zone_id", "point_id", "distance")
+
+
 def points_outside_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """The points that no zone contains, and whether each lies on some zone's boundary."""
     points = _points(spark, data_dir).select("point_id", "x", "y")
@@ -90,10 +96,12 @@ def points_outside_zones(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shapefile_containment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each polygon of the archived ``polygons`` folder with the shapes of ``points`` inside it."""
-    archive = read_table(spark, data_dir, "shape_files")
-    folder = F.substring_index("file_path", "/", 1)
-    polygons, points = archive.where(folder == "polygons"), archive.where(folder == "points")
-    return points_in_polygons(spark, polygons, points).tables["pairs"]
+    return points_in_polygons(spark, *_shapefile_folders(spark, data_dir)).tables["pairs"]
+
+
+def shapefile_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each archived polygon, by name, with what the attributes of the points inside it say."""
+    return summarise_polygons(spark, *_shapefile_folders(spark, data_dir)).tables["polygons"]
 
 
 def zone_layer_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,6 +175,12 @@ def spatial_sql_ad_hoc(
     )
 
 
+def _shapefile_folders(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    archive = read_table(spark, data_dir, "shape_files")
+    folder = F.substring_index("file_path", "/", 1)
+    return archive.where(folder == "polygons"), archive.where(folder == "points")
+
+
 def _shape_views(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     landmarks = _landmarks(spark, data_dir).withColumn("geometry", st_point("x", "y"))
     return {"zone_shapes": _stored_zones(spark, data_dir), "landmark_shapes": landmarks}

@@ -8,6 +8,7 @@ The ``.shx`` index is not needed, since every record states its own length.
 
 from __future__ import annotations
 
+import codecs
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import partial
 
@@ -19,11 +20,11 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallymap.functions import planar, text
 from tallymap.functions.columns import computed_once
+from tallymap.operators.skew import lookup_join
 from tallymap.sources import shapefile_layout as layout
 from tallymap.storage import qualified_path
 
 RECORDS_PER_RUN = 2_048
-MAX_ATTRIBUTES = 1_000
 
 _RUN = pa.schema(
     {"base_path": pa.string(), "skipped": pa.int32(), "shapes": pa.binary(), "rows": pa.binary()}
@@ -41,7 +42,7 @@ def read_files(spark: SparkSession, folder: str) -> DataFrame:
     parent_length = qualified_path(spark, folder).rindex("/") + 1
     return (
         spark.read.format("binaryFile")
-        .options(recursiveFileLookup=True, pathGlobFilter="*.{shp,shx,dbf}")
+        .options(recursiveFileLookup=True, pathGlobFilter="*.{shp,shx,dbf,cpg}")
         .load(folder)
         .selectExpr(f"substr(path, {parent_length + 1}) AS file_path", "content AS file_bytes")
     )
@@ -59,20 +60,23 @@ def read_shapes(
     ``n_holes``, ``geometry`` and the attributes. The geometry is null for null shapes, damaged
     records and shape types other than points and polygons. ``attributes`` maps the wanted field
     names to Spark types; by default all fields are read, as their files declare them.
-    Older files may need the ``charset`` ISO-8859-1.
+    Text is in the encoding that a shapefile's ``.cpg`` names, or else in ``charset``.
     """
     attributes = attribute_types(files) if attributes is None else attributes
     raw_names = {name: f"field_{no}" for no, name in enumerate(attributes)}
-    records = (
+    code_page = "make_valid_utf8(string(substr(file_bytes, 1, 64))) AS code_page"
+    code_pages = _parts(files, "cpg").selectExpr("base_path", code_page)
+    runs = (
         _parts(files, "shp", "dbf")
         .mapInArrow(partial(_cut_into_runs, length=records_per_run), from_arrow_schema(_RUN))
         .groupBy("base_path", "skipped")
         .agg(F.max("shapes").alias("shapes"), F.max("rows").alias("rows"))
         .where("shapes IS NOT NULL")
-        .mapInArrow(
-            partial(_decode_runs, raw_names=raw_names),
-            ", ".join([_RECORD, *(f"{raw} binary" for raw in raw_names.values())]),
-        )
+    )
+    size = F.octet_length("base_path") + 128
+    records = lookup_join(runs, code_pages, ["base_path"], "left", row_bytes=size).mapInArrow(
+        partial(_decode_runs, raw_names=raw_names, charset=codecs.lookup(charset).name),
+        ", ".join([_RECORD, *(f"{raw} binary" for raw in raw_names.values())]),
     )
     return _with_geometry(records).select(
         F.expr("base_path || '.shp' AS file_path"),
@@ -81,7 +85,7 @@ def read_shapes(
         "n_shells",
         F.expr("size(rings) - n_shells AS n_holes"),
         "geometry",
-        *(_typed(raw, attributes[name], charset).alias(name) for name, raw in raw_names.items()),
+        *(_typed(raw, attributes[name]).alias(name) for name, raw in raw_names.items()),
     )
 
 
@@ -97,10 +101,8 @@ def attribute_types(files: DataFrame) -> dict[str, str]:
         .groupBy("name")
         .agg(F.min("position").alias("position"), F.collect_set("type").alias("types"))
         .orderBy("position", "name")
-        .take(MAX_ATTRIBUTES + 1)
+        .collect()
     )
-    if len(declared) > MAX_ATTRIBUTES:
-        raise ValueError(f"The files declare over {MAX_ATTRIBUTES} fields; name the ones to read")
     return {field.name: _common_type(field.types) for field in declared}
 
 
@@ -142,10 +144,9 @@ def _with_geometry(records: DataFrame) -> DataFrame:
     )
 
 
-def _typed(raw: str, type_name: str, charset: str) -> Column:
-    """A field's padded bytes as a value; null if they are blank or unreadable."""
-    utf8 = F.try_validate_utf8(F.col(raw).cast("string"))
-    value = F.trim(utf8 if charset.upper() == "UTF-8" else F.decode(raw, charset))
+def _typed(raw: str, type_name: str) -> Column:
+    """A field's padded UTF-8 bytes as a value; null if they are blank or unreadable."""
+    value = F.trim(F.try_validate_utf8(F.col(raw).cast("string")))
     if type_name == "boolean":
         letter = F.upper(value)
         return F.when(letter.isin("T", "Y"), True).when(letter.isin("F", "N"), False)
@@ -176,15 +177,16 @@ def _cut_into_runs(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[p
 
 
 def _decode_runs(
-    batches: Iterator[pa.RecordBatch], raw_names: Mapping[str, str]
+    batches: Iterator[pa.RecordBatch], raw_names: Mapping[str, str], charset: str
 ) -> Iterator[pa.RecordBatch]:
-    for base_path, skipped, records, rows in _rows(batches):
+    for base_path, skipped, records, rows, code_page in _rows(batches):
         shapes, table = layout.read_shapes(records), layout.read_attributes(rows)
         n = len(shapes["shape_type"])
         kept = np.ones(n, bool)
         kept[: len(table.rows)] = ~table.deleted[:n]
         keys = {"base_path": pa.repeat(base_path, n), "record_no": skipped + 1 + np.arange(n)}
-        values = {raw: table.column(name, n) for name, raw in raw_names.items()}
+        codec = layout.codec_of(code_page) or charset
+        values = {raw: table.column(name, n, codec) for name, raw in raw_names.items()}
         yield pa.record_batch(keys | shapes | values).filter(kept)
 
 

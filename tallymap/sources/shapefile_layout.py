@@ -6,8 +6,11 @@ be read is left out. They only slice bytes; geometry and attribute types are lef
 
 from __future__ import annotations
 
+import codecs
+import re
 import struct
 from collections.abc import Iterator
+from contextlib import suppress
 from typing import NamedTuple
 
 import numpy as np
@@ -65,16 +68,28 @@ class Attributes(NamedTuple):
         """Which rows are marked as deleted."""
         return self.rows[:, 0] == _DELETED_MARK
 
-    def column(self, name: str, length: int) -> pa.Array:
-        """One field's bytes for ``length`` shapes; null where the field or the row is missing."""
+    def column(self, name: str, length: int, codec: str) -> pa.Array:
+        """One field as UTF-8 for ``length`` shapes; null where the field or the row is missing."""
         field = self.fields.get(name)
         if field is None or not field.width:
             return pa.nulls(length, pa.binary())
         cells = np.ascontiguousarray(self.rows[:length, field.offset : field.offset + field.width])
         values = pa.array(cells.view(f"S{field.width}").ravel(), pa.binary())
+        if codec != "utf-8":
+            values = pa.array([_as_utf8(cell, codec) for cell in values.to_pylist()], pa.binary())
         return pa.concat_arrays([values, pa.nulls(length - len(values), pa.binary())])
 
 
+def codec_of(code_page: str | None) -> str | None:
+    """The codec for what a ``.cpg`` file says, such as UTF-8, ANSI 1251 or 88591, if known."""
+    name = (code_page or "").lstrip("\N{BYTE ORDER MARK}").strip()
+    if numbered := re.fullmatch(r"(?i)(?:ANSI|OEM)?\s*(8859)?-?([0-9]+)", name):
+        name = f"iso8859-{numbered[2]}" if numbered[1] else f"cp{numbered[2]}"
+    with suppress(LookupError, ValueError):
+        return codecs.lookup(name).name if b" 1".decode(name) == " 1" else None
+    return None
+
+
 def shp_status(content: bytes) -> str:
     """``invalid`` without a proper header, ``truncated`` if shorter than it says, else ``ok``."""
     if len(content) < SHP_HEADER_BYTES or struct.unpack_from(">i", content)[0] != SHP_FILE_CODE:
@@ -159,6 +174,12 @@ def read_attributes(content: bytes | None) -> Attributes:
     return Attributes(content[:header_bytes], fields, rows.reshape(n_rows, row_bytes))
 
 
+def _as_utf8(cell: bytes, codec: str) -> bytes | None:
+    with suppress(UnicodeError):
+        return cell.decode(codec).encode()
+    return None
+
+
 def _rings(record: bytes) -> tuple[list[int], bytes]:
     """The ring sizes and vertex bytes of a polygon record; none if its counts do not add up."""
     if len(record) < _RING_STARTS_AT:

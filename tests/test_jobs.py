@@ -1,7 +1,10 @@
 """The end-to-end jobs, from real files to the tables and reports that they write."""
 
 from collections import Counter
+from datetime import date
 
+import numpy as np
+import pandas as pd
 import pyarrow.csv
 import pyarrow.parquet as pq
 import pytest
@@ -11,8 +14,11 @@ from tallymap.jobs import maps, survival, videos
 from tallymap.operators.spatial.sql import spatial_sql
 from tallymap.plans import maps as map_queries
 from tallymap.plans import video_profile_sql, video_trends_sql
+from tallymap.session import small_table
+from tallymap.sources.tables import SCHEMAS, read_table
 from tests import brute_force
 from tests.awkward_rows import TABLES
+from tests.shapefile_bytes import dbf, shell, shp
 from tests.support import assert_matches_sql, assert_same_rows, run_sql, tuples, write_files
 
 VIDEO_TABLES = {"buckets", "master", "test_predictions", "residuals", "ranking"}
@@ -33,14 +39,17 @@ def test_recommend_videos(spark, request, tmp_path, tables):
         pyarrow.csv.write_csv(pq.read_table(f"{folder}/{name}.parquet"), tmp_path / name)
     output = videos.recommend_videos(spark, *(f"{tmp_path}/{name}" for name in (*names, "out")))
 
-    assert {path.name for path in (tmp_path / "out").iterdir()} == {*VIDEO_TABLES, "reports"}
+    written = {path.name for path in (tmp_path / "out").iterdir()}
+    assert written == {*VIDEO_TABLES, "model", "reports"}
     for name, statement in VIDEO_REPORTS.items():
         assert_matches_sql(output.reports[name], statement, folder)
     master = output.tables["master"]
-    assert_matches_sql(master.drop("is_test", "prediction"), video_trends_sql.MASTER_TABLE, folder)
+    assert_matches_sql(master.drop("is_test"), video_trends_sql.MASTER_TABLE, folder)
     error = output.reports["test_error"].first()
     assert error.n_scored == output.tables["test_predictions"].count()
     assert error.rmse < 0.05
+    profile = output.reports["prediction_profile"].where("column_name = 'prediction'")
+    assert_same_rows(profile.select("row_set", "n_values"), [("test", error.n_scored), ("rest", 0)])
 
     ranking = sorted(output.tables["ranking"].collect(), key=lambda row: row.place)
     assert [row.place for row in ranking] == list(range(1, len(ranking) + 1))
@@ -66,6 +75,38 @@ def test_classify_survival(spark, data_dir, tmp_path):
     assert output.reports["ports"].toPandas().n_rows.sum() == output.tables["passengers"].count()
 
 
+def test_the_survival_split_ignores_the_order_of_the_lines(spark, tmp_path_factory):
+    header = "Survived,Pclass,Sex,Age,SibSp,Parch,Fare,Embarked"
+    lines, tested = [f"{no % 2},1,male,{no // 4},0,0,9,S" for no in range(60)], []
+    for ordered in (lines, lines[::-1]):
+        file = tmp_path_factory.mktemp("lines") / "passengers.csv"
+        file.write_text("\n".join([header, *ordered]))
+        scores = survival.classify_survival(spark, str(file)).tables["test_scores"]
+        tested.append(sorted(tuples(scores.select("label", "age"))))
+    assert tested[0] == tested[1] != []
+
+
+def test_hot_videos_are_classified_from_their_features(spark, data_dir):
+    inputs = (read_table(spark, data_dir, name) for name in ("video_counts", "video_features"))
+    output = videos.classify_hot_videos(spark, *inputs)
+    described = f"""SELECT video_id, (rating = 3)::int AS hot, video_length, video_language,
+            video_quality, video_upload_date - DATE '1970-01-01' AS days
+        FROM (FROM video_features WHERE COLUMNS(*) IS NOT NULL)
+        LEFT JOIN ({video_trends_sql.BUCKETS}) USING (video_id)"""
+    rows = output.tables["scores"].toPandas()
+    rows = rows.merge(run_sql(described, data_dir).to_pandas(), "outer")
+    assert list(rows.label.fillna(-1)) == list(rows.hot.fillna(-1))
+    assert not rows.is_test[rows.label.isna()].any()
+
+    inputs = rows[["video_length", "days", "video_language", "video_quality"]]
+    x, trains = pd.get_dummies(inputs).to_numpy(float), rows.label.notna() & ~rows.is_test
+    coefficients, intercept = brute_force.fit_logistic(x[trains], rows.label[trains])
+    expected = 1 / (1 + np.exp(-x @ coefficients - intercept))
+    assert list(rows.probability) == pytest.approx(expected, abs=2e-3)
+    area = brute_force.roc_area(rows.label[rows.is_test], rows.probability[rows.is_test])
+    assert output.reports["test_roc_area"].first().roc_area == pytest.approx(area)
+
+
 def test_points_in_polygons_reads_real_folders(spark, tmp_path):
     delivery = tmp_path / "map sheets"
     for path, content in TABLES["shape_files"]:
@@ -77,9 +118,38 @@ def test_points_in_polygons_reads_real_folders(spark, tmp_path):
     assert tuples(output.reports["pair_count"]) == [(2,)]
     texts = spark.sql("SELECT wkt FROM shapefile_points WHERE record_no = 1")
     assert tuples(texts) == [("POINT (0.5 0.5)",)]
-    from_texts = """SELECT * FROM shapefile_polygons a, shapefile_points b
-        WHERE ST_Contains(ST_GeomFromWKT(a.wkt), ST_GeomFromWKT(b.wkt))"""
-    assert spatial_sql(spark, from_texts).select().count() == 2
+    areas, spots = (
+        spatial_sql(spark, f"SELECT *, ST_GeomFromWKT(wkt) AS shape FROM shapefile_{view}")
+        for view in ("polygons", "points")
+    )
+    named = "SELECT spots.NAME FROM areas, spots WHERE ST_Contains(areas.shape, spots.shape)"
+    assert spatial_sql(spark, named, areas=areas, spots=spots).dropna().count() == 2
+
+
+def test_polygons_are_summarised_from_the_attributes_of_their_points(spark):
+    # Made-up sheets: a polygon with points, a null shape, a deleted and an undescribed polygon.
+    square, far = [shell(0, 0, 9, 9)], [shell(20, 20, 30, 30)]
+    polygon_rows = [(name, "7", "", "", "") for name in ("Lake", "Nothing", "Gone")]
+    point_rows = [
+        ("low", "", "1.0", "20240301", "y"),
+        ("", "", "5.5", "20240105", "F"),
+        ("tied", "", "5.5", "", "T"),
+        ("edge", "", "9.0", "20250101", "T"),
+    ]
+    polygons, points = (
+        small_table(spark, [("a.shp", shp(shapes)), ("a.dbf", table)], SCHEMAS["shape_files"])
+        for shapes, table in [
+            ([square, None, square, far], dbf(polygon_rows, deleted=[3])),
+            ([(1, 1), (2, 2), (2, 2), (9, 3), (4, 4)], dbf(point_rows)),
+        ]
+    )
+    assert_same_rows(
+        maps.summarise_polygons(spark, polygons, points).tables["polygons"],
+        [
+            ("a.shp", 1, "Lake", 7, 4, 2, date(2024, 3, 1), 5.5, None),
+            ("a.shp", 4, None, None, 0, 0, None, None, None),
+        ],
+    )
 
 
 def test_archived_shapefiles_are_paired_as_by_brute_force(spark, data_dir):

@@ -45,6 +45,7 @@ EXPECTED_SQL = {
     video_trends.bucket_age_distribution: video_trends_sql.AGE_DISTRIBUTION,
     video_trends.top_hot_videos_by_language: video_trends_sql.TOP_HOT_BY_LANGUAGE,
     video_trends.bucket_check_series: video_trends_sql.CHECK_SERIES,
+    video_trends.named_video_curves: video_trends_sql.NAMED_CURVES,
     video_trends.trend_bucket_history: video_trends_sql.BUCKET_HISTORY,
     video_trends.bucket_transitions: video_trends_sql.BUCKET_TRANSITIONS,
     video_trends.trend_threshold_sweep: video_trends_sql.THRESHOLD_SWEEP,
@@ -60,6 +61,7 @@ EXPECTED_SQL = {
     recommendations.baseline_rating_error: recommendations_sql.BASELINE_ERRORS,
     maps.zone_point_pairs: maps_sql.ZONE_POINT_PAIRS,
     maps.zone_point_counts: maps_sql.ZONE_POINT_COUNTS,
+    maps.zone_point_distances: maps_sql.ZONE_POINT_DISTANCES,
     maps.points_outside_zones: maps_sql.POINTS_OUTSIDE_ZONES,
     maps.landmark_point_pairs: maps_sql.LANDMARK_POINT_PAIRS,
     maps.point_neighbour_counts: maps_sql.NEIGHBOUR_COUNTS,

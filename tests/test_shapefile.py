@@ -46,6 +46,23 @@ def test_text_in_another_charset(files):
     assert shapefile.read_shapes(files(contents), charset="ISO-8859-1").first().NAME == "Läke"
 
 
+def test_each_file_is_read_in_the_encoding_that_it_names(files):
+    named = [
+        (b"ANSI 1251\r\n", "Озеро".encode("cp1251"), "Озеро"),
+        (b"88592", "Łąka".encode("iso8859-2"), "Łąka"),
+        (b"Shift_JIS", "湖".encode("shift_jis"), "湖"),
+        (b"65001", "Łąka".encode(), "Łąka"),
+        (b"\xff\0 no such page", "Łąka".encode(), "Łąka"),
+        (b"1252", b"\x81", None),
+    ]
+    contents = {}
+    for no, (code_page, name, _) in enumerate(named):
+        contents[f"{no}.shp"], contents[f"{no}.cpg"] = shp(POINTS[:1]), code_page
+        contents[f"{no}.dbf"] = dbf([(name, str(no), "", "", "")])
+    shapes = shapefile.read_shapes(files(contents)).select("CODE", "NAME")
+    assert_same_rows(shapes, [(no, name) for no, (_, _, name) in enumerate(named)])
+
+
 def test_files_may_declare_different_fields(files):
     contents = {
         "a.dbf": dbf([], fields=[("SIZE", "N", 4, 0), ("KIND", "L", 1, 0)]),
