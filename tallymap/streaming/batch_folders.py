@@ -1,27 +1,39 @@
 """Parquet output that can be stopped at any moment without losing or repeating rows.
 
-Every attempt at a batch writes a new folder, which counts only once its marker file exists.
-Nothing is overwritten, so readers never see half a batch, and a batch that Structured Streaming
-delivers again after a stop is read from just one of its attempts.
+Every attempt at a batch writes a new folder and then a new, numbered manifest, which lists the
+folders that make up the table from then on. Only the newest manifest counts, so readers never see
+half a batch and never list old folders. Nothing is overwritten, and a batch that Structured
+Streaming delivers again after a stop takes the place of its earlier attempt.
 """
 
 from __future__ import annotations
 
-import re
+import json
 import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Collection, Sequence
+from bisect import bisect_left
+from collections.abc import Collection
 from dataclasses import dataclass
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tallymap.session import small_table
-from tallymap.storage import create_marker, matching_paths
+from tallymap.storage import exists, matching_paths, publish_text, read_text
 
-_MARKER = "_COMPLETE"
-_BATCH_NUMBER = re.compile(r"batch-(\d+)-\w+$")
+_WHOLE_TABLE = ""
+
+# For each partition, the folders that hold its rows, oldest first.
+Parts = dict[str, list[str]]
+
+
+class _Manifest(NamedTuple):
+    version: int
+    batch_id: int
+    parts: Parts
+    version_before: int
 
 
 @dataclass(frozen=True)
@@ -32,81 +44,131 @@ class BatchFolders(ABC):
     path: str
     schema: str
 
-    def batches(self) -> dict[int, str]:
-        """The folder of every complete batch, oldest first."""
-        markers = matching_paths(self.spark, self.path, f"batch-*/{_MARKER}")
-        folders = (marker.removesuffix(f"/{_MARKER}") for marker in markers)
-        return {int(_BATCH_NUMBER.search(folder)[1]): folder for folder in folders}
+    def next_batch_id(self) -> int:
+        """The number after that of the newest complete batch, or 0."""
+        return self._manifest().batch_id + 1
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        """Store the rows of one batch."""
-        folder = f"{self.path}/batch-{batch_id:012d}-{uuid.uuid4().hex}"
-        self._write_files(rows.select(*StructType.fromDDL(self.schema).names), folder)
-        create_marker(self.spark, f"{folder}/{_MARKER}")
+        """Store the rows of a new batch, or of the newest one again."""
+        newest, folder = self._manifest(), f"batch-{batch_id:012d}-{uuid.uuid4().hex}"
+        before = newest if newest.batch_id < batch_id else self._manifest(batch_id)
+        parts = self._store(self._in_order(rows), folder, before.parts)
+        manifest = _Manifest(newest.version + 1, batch_id, parts, before.version)
+        publish_text(self.spark, self._path_of(manifest.version), json.dumps(manifest._asdict()))
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is now, or as it was before the given batch."""
-        folders = [folder for no, folder in self.batches().items() if before is None or no < before]
-        in_use = self._in_use(folders)
-        return self._scan(in_use) if in_use else small_table(self.spark, [], self.schema)
+        return self._read(self._manifest(before).parts)
 
     def unused_folders(self) -> list[str]:
         """Superseded batches and abandoned attempts, for a retention job to remove between runs.
 
         The table before the newest batch is kept, since that batch may be delivered again.
         """
-        folders = list(self.batches().values())
-        needed = {*self._in_use(folders), *self._in_use(folders[:-1]), *folders[-1:]}
+        newest = self._manifest()
+        states = newest.parts, self._manifest(newest.batch_id).parts
+        needed = {folder for parts in states for folders in parts.values() for folder in folders}
         attempts = matching_paths(self.spark, self.path, "batch-*")
-        return [folder for folder in attempts if folder not in needed]
+        return [folder for folder in attempts if folder.rsplit("/", 1)[1] not in needed]
 
     @abstractmethod
-    def _in_use(self, folders: Sequence[str]) -> Collection[str]:
-        """Those of these complete batches that make up the table."""
+    def _store(self, rows: DataFrame, folder: str, before: Parts) -> Parts:
+        """Write the rows to a new folder, and tell what the table then consists of."""
+
+    def _in_order(self, rows: DataFrame) -> DataFrame:
+        return rows.select(StructType.fromDDL(self.schema).names)
+
+    def _read(self, parts: Parts) -> DataFrame:
+        return self._scan(parts) if parts else small_table(self.spark, [], self.schema)
+
+    def _scan(self, parts: Parts) -> DataFrame:
+        paths = (f"{self.path}/{folder}" for folder in parts[_WHOLE_TABLE])
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    def _manifest(self, before: int | None = None) -> _Manifest:
+        """The newest manifest, found by bisection, or the last one before the given batch."""
+
+        def is_free(version: int) -> bool:
+            return not exists(self.spark, self._path_of(version))
 
-    def _write_files(self, rows: DataFrame, folder: str) -> None:
-        rows.write.parquet(folder)
+        limit = 1
+        while not is_free(limit):
+            limit *= 2
+        version = bisect_left(range(limit), True, lo=limit // 2 + 1, key=is_free) - 1
+        while version:
+            manifest = _Manifest(**json.loads(read_text(self.spark, self._path_of(version))))
+            if before is None or manifest.batch_id < before:
+                return manifest
+            version = manifest.version_before
+        return _Manifest(0, -1, {}, 0)
 
-    def _scan(self, folders: Collection[str]) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*folders)
+    def _path_of(self, version: int) -> str:
+        return f"{self.path}/manifests/{version:012d}.json"
 
 
 class AppendedTable(BatchFolders):
     """A table to which every batch adds rows."""
 
-    def _in_use(self, folders: Sequence[str]) -> Sequence[str]:
-        return folders
+    def _store(self, rows: DataFrame, folder: str, before: Parts) -> Parts:
+        rows.write.parquet(f"{self.path}/{folder}")
+        return {_WHOLE_TABLE: [*before.get(_WHOLE_TABLE, ()), folder]}
 
 
 class SnapshotTable(BatchFolders):
     """A table that every batch replaces as a whole."""
 
-    def _in_use(self, folders: Sequence[str]) -> Sequence[str]:
-        return folders[-1:]
+    def _store(self, rows: DataFrame, folder: str, before: Parts) -> Parts:
+        rows.write.parquet(f"{self.path}/{folder}")
+        return {_WHOLE_TABLE: [folder]}
 
 
 @dataclass(frozen=True)
 class PartitionedTable(BatchFolders):
-    """A table of which every batch replaces just the partitions that it has rows for."""
+    """A table of which every batch replaces just the partitions that it has rows for.
+
+    ``column`` holds dates or whole numbers, and no nulls.
+    """
 
     column: str
 
-    def _in_use(self, folders: Sequence[str]) -> dict[str, list[str]]:
-        """The partitions of which each folder holds the newest version."""
-        paths = matching_paths(self.spark, self.path, f"batch-*/{self.column}=*")
-        written, complete = (path.rsplit("/", 1) for path in paths), set(folders)
-        newest = {name: folder for folder, name in written if folder in complete}
-        partitions: dict[str, list[str]] = {}
-        for name, folder in newest.items():
-            partitions.setdefault(folder, []).append(f"{folder}/{name}")
-        return partitions
-
-    def _write_files(self, rows: DataFrame, folder: str) -> None:
-        rows.write.partitionBy(self.column).parquet(folder)
-
-    def _scan(self, folders: dict[str, list[str]]) -> DataFrame:
-        parts = (
-            self.spark.read.schema(self.schema).option("basePath", folder).parquet(*partitions)
-            for folder, partitions in folders.items()
+    def read_partitions(self, values: Collection, before: int | None = None) -> DataFrame:
+        """As :meth:`read`, but of these partitions only. No other file is even listed."""
+        parts, names = self._manifest(before).parts, {f"{self.column}={value}" for value in values}
+        return self._read({name: folders for name, folders in parts.items() if name in names})
+
+    def _store(self, rows: DataFrame, folder: str, before: Parts) -> Parts:
+        return before | {name: [folder] for name in self._write_partitions(rows, folder)}
+
+    def _write_partitions(self, rows: DataFrame, folder: str) -> list[str]:
+        path = f"{self.path}/{folder}"
+        rows.hint("rebalance", self.column).write.partitionBy(self.column).parquet(path)
+        written = matching_paths(self.spark, path, f"{self.column}=*")
+        return [partition.rsplit("/", 1)[1] for partition in written]
+
+    def _scan(self, parts: Parts) -> DataFrame:
+        by_folder: dict[str, list[str]] = {}
+        for name, folders in parts.items():
+            for path in (f"{self.path}/{folder}" for folder in folders):
+                by_folder.setdefault(path, []).append(f"{path}/{name}")
+        scans = (
+            self.spark.read.schema(self.schema).option("basePath", path).parquet(*partitions)
+            for path, partitions in by_folder.items()
         )
-        return reduce(DataFrame.union, parts)
+        return self._in_order(reduce(DataFrame.union, scans))
+
+
+@dataclass(frozen=True)
+class GrowingPartitions(PartitionedTable):
+    """A table to whose partitions every batch adds rows.
+
+    A partition that comes to lie in more than ``max_folders`` folders is copied into one.
+    """
+
+    max_folders: int = 8
+
+    def _store(self, rows: DataFrame, folder: str, before: Parts) -> Parts:
+        written = self._write_partitions(rows, folder)
+        grown = {name: [*before.get(name, ()), folder] for name in written}
+        if scattered := {name: own for name, own in grown.items() if len(own) > self.max_folders}:
+            grown = super()._store(self._scan(scattered), f"{folder}-compacted", grown)
+        return before | grown

@@ -13,40 +13,36 @@ from pyspark.sql import functions as F
 
 from tallymap.operators import trends
 from tallymap.operators.ordering import top_per_group
-from tallymap.sources.tables import SCHEMAS
 from tallymap.streaming.batch_folders import PartitionedTable, SnapshotTable
 from tallymap.streaming.job import StreamingJob
+from tallymap.streaming.trend_ratings import TrendState
 
 
 class DailyCounts:
-    """The report that counts for each video and day. A delivery rewrites only its own weeks."""
+    """The report that counts for each video and day. A delivery touches only its own days."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.table = PartitionedTable(spark, folder, f"{SCHEMAS['video_counts']}, week int", "week")
+        schema = "video_id bigint, view_date date, view_count int, received_at timestamp"
+        self.table = PartitionedTable(spark, folder, schema, "view_date")
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self.table.read().select("video_id", "view_date", "view_count", "received_at")
-
-    def next_batch_id(self) -> int:
-        """The number of the next delivery."""
-        return max(self.table.batches(), default=-1) + 1
+        return self.table.read()
 
     def merge(self, delivery: DataFrame, batch_id: int | None = None) -> list[date]:
         """Insert new days and replace corrected ones, all or nothing. Returns the days touched.
 
         Reports without a date or a count are ignored.
         """
-        batch_id = self.next_batch_id() if batch_id is None else batch_id
+        batch_id = self.table.next_batch_id() if batch_id is None else batch_id
         reports = delivery.where("view_date IS NOT NULL AND view_count IS NOT NULL")
-        reports = reports.withColumn("week", F.expr("int(floor(unix_date(view_date) / 7))"))
-        weeks = dict(reports.select("view_date", "week").distinct().collect())
-        stored = self.table.read(before=batch_id).where(F.col("week").isin(set(weeks.values())))
+        days = sorted(day for (day,) in reports.select("view_date").distinct().collect())
+        stored = self.table.read_partitions(days, before=batch_id)
         candidates = stored.union(reports.select(*stored.columns))
         newest_first = [F.desc("received_at"), F.desc("view_count")]
         winners = top_per_group(candidates, ["video_id", "view_date"], newest_first, 1)
         self.table.write(winners, batch_id)
-        return sorted(weeks)
+        return days
 
 
 class NightlyTrends:
@@ -55,8 +51,8 @@ class NightlyTrends:
     def __init__(
         self, spark: SparkSession, folder: str, rule: trends.TrendRule = trends.TrendRule()
     ):
-        self.rule = rule
         self.counts = DailyCounts(spark, f"{folder}/counts")
+        self.state = TrendState(spark, folder, rule)
         self.result = SnapshotTable(
             spark,
             f"{folder}/buckets",
@@ -66,11 +62,14 @@ class NightlyTrends:
     def refresh(self, delivery: DataFrame) -> None:
         """Merge a delivery and rate all videos again, since it moves the windows and the median.
 
-        After a stop, call it again with the same delivery.
+        The ratings come from running sums, in which the touched days' old reports give way to
+        their new ones, so no other day is read. After a stop, call it again with the same delivery.
         """
-        batch_id = self.counts.next_batch_id()
-        self.counts.merge(delivery, batch_id)
-        self.result.write(trends.buckets(self.counts.read(), rule=self.rule), batch_id)
+        batch_id, stored = self.result.next_batch_id(), self.counts.table
+        days = self.counts.merge(delivery, batch_id)
+        old = stored.read_partitions(days, before=batch_id).withColumn("n_rows", F.lit(-1))
+        new = stored.read_partitions(days).withColumn("n_rows", F.lit(1))
+        self.result.write(self.state.add(old.union(new), batch_id), batch_id)
 
 
 class DailyViewTotals(StreamingJob):
@@ -88,10 +87,10 @@ class DailyViewTotals(StreamingJob):
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         """Merge the reports, and add up again just the days that they touch."""
-        touched = F.col("view_date").isin(self.counts.merge(batch, batch_id))
+        days = self.counts.merge(batch, batch_id)
+        touched = F.col("view_date").isin(days)
         totals = (
-            self.counts.read()
-            .where(touched)
+            self.counts.table.read_partitions(days)
             .join(self.languages, "video_id", "left")
             .groupBy("view_date", "video_language")
             .agg(F.count("*").alias("n_videos"), F.sum("view_count").alias("total_views"))

@@ -26,7 +26,6 @@ class StreamingJob(ABC):
     """
 
     result: BatchFolders
-    output_mode = "append"
 
     def __init__(self, folder: str):
         self.folder = folder
@@ -44,8 +43,7 @@ class StreamingJob(ABC):
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
             self.prepare(stream)
-            .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.folder}/progress")
+            .writeStream.option("checkpointLocation", f"{self.folder}/progress")
             .foreachBatch(self.update)
             .trigger(**trigger)
             .start()

@@ -4,26 +4,27 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from tallymap.functions.columns import is_finite, utc_day
 from tallymap.operators.spatial.containment import PolygonIndex
-from tallymap.operators.spatial.grid import OTHER_XY
+from tallymap.operators.spatial.grid import checked_radius, in_cells_within, with_cell
 from tallymap.operators.spatial.proximity import distance_join
-from tallymap.session import setting
+from tallymap.session import concurrently
 from tallymap.storage import materialize
-from tallymap.streaming.batch_folders import AppendedTable, SnapshotTable
+from tallymap.streaming.batch_folders import (
+    AppendedTable,
+    GrowingPartitions,
+    PartitionedTable,
+    SnapshotTable,
+)
 from tallymap.streaming.job import StreamingJob
 
 
 class CrewEnvelopes(StreamingJob):
     """Each crew's number of points, the rectangle around them, and the time of the latest."""
 
-    output_mode = "complete"
-
-    def __init__(self, spark: SparkSession, folder: str, state_partitions: int | None = None):
+    def __init__(self, spark: SparkSession, folder: str):
         super().__init__(folder)
-        self.state_partitions = state_partitions or spark.sparkContext.defaultParallelism
         self.result = SnapshotTable(
             spark,
             f"{folder}/envelopes",
@@ -31,29 +32,20 @@ class CrewEnvelopes(StreamingJob):
             "ymax double, last_recorded_at timestamp",
         )
 
-    def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Start with ``state_partitions``, since each of them writes files in every batch."""
-        with setting(stream.sparkSession, "spark.sql.shuffle.partitions", self.state_partitions):
-            return super().start(stream, interval)
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        """A streaming aggregation, whose state is one row per crew."""
-        return (
-            stream.where(is_finite("x", "y"))
+    def update(self, batch: DataFrame, batch_id: int) -> None:
+        """Widen the stored rectangles, one per crew, to take in the new points."""
+        points = batch.where(is_finite("x", "y"))
+        envelopes = (
+            self.result.read(before=batch_id)
+            .union(points.selectExpr("point_tag", "1", "x", "y", "x", "y", "recorded_at"))
             .groupBy("point_tag")
             .agg(
-                F.count("*").alias("n_points"),
-                F.min("x").alias("xmin"),
-                F.min("y").alias("ymin"),
-                F.max("x").alias("xmax"),
-                F.max("y").alias("ymax"),
-                F.max("recorded_at").alias("last_recorded_at"),
+                F.sum("n_points").alias("n_points"),
+                *(F.min(name).alias(name) for name in ("xmin", "ymin")),
+                *(F.max(name).alias(name) for name in ("xmax", "ymax", "last_recorded_at")),
             )
         )
-
-    def update(self, batch: DataFrame, batch_id: int) -> None:
-        """Store the aggregation's current rows."""
-        self.result.write(batch, batch_id)
+        self.result.write(envelopes, batch_id)
 
 
 class ZoneCounts(StreamingJob):
@@ -62,16 +54,18 @@ class ZoneCounts(StreamingJob):
     def __init__(self, spark: SparkSession, folder: str, zones: DataFrame):
         super().__init__(folder)
         self.zones = PolygonIndex.build(materialize(zones, "zones")).stored("zone_id")
-        self.result = SnapshotTable(
-            spark, f"{folder}/counts", "zone_id bigint, recorded_day date, n_points bigint"
-        )
+        schema = "zone_id bigint, recorded_day date, n_points bigint"
+        self.result = PartitionedTable(spark, f"{folder}/counts", schema, "recorded_day")
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        """Locate the new points in the zones, which were indexed once, and add up the counts."""
-        inside = self.zones.locate(batch, spread_by=["point_id"]).where("NOT on_boundary")
+        """Locate the new points in the zones, which were indexed once, and recount their days."""
+        dated = batch.dropna(subset="recorded_at")
+        points = dated.withColumn("recorded_day", utc_day("recorded_at"))
+        days = [day for (day,) in points.select("recorded_day").distinct().collect()]
+        inside = self.zones.locate(points, spread_by=["point_id"]).where("NOT on_boundary")
         counts = (
-            self.result.read(before=batch_id)
-            .union(inside.select("zone_id", utc_day("recorded_at"), F.lit(1)))
+            self.result.read_partitions(days, before=batch_id)
+            .union(inside.select("zone_id", "recorded_day", F.lit(1)))
             .groupBy("zone_id", "recorded_day")
             .agg(F.sum("n_points").alias("n_points"))
         )
@@ -83,40 +77,55 @@ class ClosePairs(StreamingJob):
 
     A pair is written with the batch in which its later point arrives. Earlier points are kept in
     a table, because a stream-to-stream join would hold them all in its state store for good.
+
+    That table is partitioned by square tiles of ``radii_per_tile`` radii, and a batch reads only
+    the tiles within reach of its points. Tile numbers start again after ``tiles_per_side``, which
+    bounds the partitions on any map. Keep all three settings for the life of the folder.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, radius: float = 2.0):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        radius: float = 2.0,
+        radii_per_tile: int = 64,
+        tiles_per_side: int = 64,
+    ):
         super().__init__(folder)
-        self.radius = radius
-        self.points = AppendedTable(
-            spark, f"{folder}/points", "point_id bigint, x double, y double, batch_id bigint"
-        )
+        self.radius, self.tile_size = checked_radius(radius), radius * radii_per_tile
+        column, row = (F.pmod(f"_cell_{axis}", F.lit(tiles_per_side)) for axis in "xy")
+        self.tile = (row * tiles_per_side + column).alias("tile")
+        schema = "point_id bigint, x double, y double, tile bigint"
+        self.points = GrowingPartitions(spark, f"{folder}/points", schema, "tile")
         self.result = AppendedTable(
             spark, f"{folder}/pairs", "left_id bigint, right_id bigint, distance double"
         )
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        """Store the new points, and pair them with each other and with all earlier ones."""
-        arrived = batch.where(is_finite("x", "y")).selectExpr("*", f"{batch_id}L AS batch_id")
-        self.points.write(arrived, batch_id)
-        known = self.points.read()
-        new = known.where(f"batch_id = {batch_id}").selectExpr(
-            "point_id AS new_id", "x AS other_x", "y AS other_y"
-        )
-        ends = (end(axis) for axis in OTHER_XY for end in (F.min, F.max))
-        n_new, xmin, xmax, ymin, ymax = new.agg(F.count("*"), *ends).first()
-        # These bounds reach the Parquet scan, which skips the files of other regions.
-        in_reach = known.where(
-            F.col("x").between(F.lit(xmin) - self.radius, F.lit(xmax) + self.radius)
-            & F.col("y").between(F.lit(ymin) - self.radius, F.lit(ymax) + self.radius)
-        )
-        pairs = (
-            distance_join(in_reach, new, self.radius, spread_by=["point_id"], n_right_rows=n_new)
-            .where(f"batch_id < {batch_id} OR point_id < new_id")
+        """Store the new points, and pair them with each other and with the earlier ones nearby."""
+        new = batch.where(is_finite("x", "y")).select("point_id", "x", "y").persist()
+        tiled = with_cell(new, self.tile_size).withColumn("tile", self.tile)
+        try:
+            concurrently(
+                self.result.spark,
+                lambda: self.points.write(tiled, batch_id),
+                lambda: self.result.write(self._pairs(new, batch_id), batch_id),
+            )
+        finally:
+            new.unpersist()
+
+    def _pairs(self, new: DataFrame, batch_id: int) -> DataFrame:
+        in_reach = in_cells_within(new, self.radius, self.tile_size).select(self.tile).distinct()
+        tiles = [tile for (tile,) in in_reach.collect()]
+        earlier = self.points.read_partitions(tiles, before=batch_id).select(new.columns)
+        known = earlier.withColumn("is_earlier", F.lit(True)).union(new.select("*", F.lit(False)))
+        arrived, n_new = new.toDF("new_id", "other_x", "other_y"), new.count()
+        return (
+            distance_join(known, arrived, self.radius, spread_by=["point_id"], n_right_rows=n_new)
+            .where("is_earlier OR point_id < new_id")
             .selectExpr(
                 "least(point_id, new_id) AS left_id",
                 "greatest(point_id, new_id) AS right_id",
                 "distance",
             )
         )
-        self.result.write(pairs, batch_id)

@@ -16,29 +16,25 @@ _SUMS = "video_id bigint, view_date date, n_rows bigint, n_values bigint, view_c
 _RATINGS = "video_id bigint, n_rows bigint, count_mean bigint, rating int"
 
 
-class TrendRatings(StreamingJob):
-    """Every video's rating, equal to what :func:`trends.buckets` gives for all rows read so far.
+class TrendState:
+    """What it takes to rate every video, without the daily rows themselves.
 
-    The rows themselves are not kept. The state is the frequency of each view count, for the
-    median, and each video's sums per day of the two windows. The windows only ever move outwards,
-    so all days between them share one undated row, and the state does not grow with time.
+    That is the frequency of each view count, for the median, and each video's sums per day of the
+    two windows. The windows only ever move outwards, so all days between them share one undated
+    row, and the state does not grow with time.
     """
 
-    def __init__(
-        self, spark: SparkSession, folder: str, rule: trends.TrendRule = trends.TrendRule()
-    ):
-        super().__init__(folder)
+    def __init__(self, spark: SparkSession, folder: str, rule: trends.TrendRule):
         self.rule = rule
         self.frequencies = SnapshotTable(spark, f"{folder}/frequencies", _FREQUENCIES)
         self.sums = SnapshotTable(spark, f"{folder}/sums", _SUMS)
-        self.result = SnapshotTable(spark, f"{folder}/ratings", _RATINGS)
 
-    def update(self, batch: DataFrame, batch_id: int) -> None:
-        """Add the batch to the state, then rate every video from the state alone."""
+    def add(self, reports: DataFrame, batch_id: int) -> DataFrame:
+        """Count each report ``n_rows`` times, or take it back if that is negative, and rate."""
         median, period = concurrently(
-            self.result.spark,
-            lambda: self._add_frequencies(batch, batch_id),
-            lambda: self._add_sums(batch, batch_id),
+            self.sums.spark,
+            lambda: self._add_frequencies(reports, batch_id),
+            lambda: self._add_sums(reports, batch_id),
         )
         videos = trends.indicators(
             self.sums.read(),
@@ -47,18 +43,18 @@ class TrendRatings(StreamingJob):
             window_days=self.rule.window_days,
             n_values="n_values",
         )
-        self.result.write(trends.with_rating(videos, F.lit(median), self.rule), batch_id)
+        return trends.with_rating(videos, F.lit(median), self.rule)
 
-    def _add_frequencies(self, batch: DataFrame, batch_id: int) -> int | None:
-        rows = self.frequencies.read(before=batch_id).union(batch.selectExpr("view_count", "1"))
+    def _add_frequencies(self, reports: DataFrame, batch_id: int) -> int | None:
+        rows = self.frequencies.read(before=batch_id).union(reports.select("view_count", "n_rows"))
         frequencies = rows.groupBy("view_count").agg(F.sum("n_rows").alias("n_rows"))
-        self.frequencies.write(frequencies, batch_id)
+        self.frequencies.write(frequencies.where("n_rows > 0"), batch_id)
         return lower_median(self.frequencies.read(), "view_count", weight="n_rows")
 
-    def _add_sums(self, batch: DataFrame, batch_id: int) -> trends.Period:
-        rows = self.sums.read(before=batch_id).union(
-            batch.selectExpr("video_id", "view_date", "1", "nvl2(view_count, 1, 0)", "view_count")
-        )
+    def _add_sums(self, reports: DataFrame, batch_id: int) -> trends.Period:
+        amounts = "n_rows", "nvl2(view_count, n_rows, 0)", "bigint(view_count) * n_rows"
+        added = reports.selectExpr("video_id", "view_date", *amounts)
+        rows = self.sums.read(before=batch_id).union(added)
         period, days = trends.period_of(rows), self.rule.window_days
         window_day = f"IF({period.starts_with(days)} OR {period.ends_with(days)}, view_date, NULL)"
         sums = rows.groupBy("video_id", F.expr(window_day).alias("view_date")).agg(
@@ -66,3 +62,22 @@ class TrendRatings(StreamingJob):
         )
         self.sums.write(sums, batch_id)
         return period
+
+
+class TrendRatings(StreamingJob):
+    """Every video's rating, equal to what :func:`trends.buckets` gives for all rows read so far."""
+
+    def __init__(
+        self, spark: SparkSession, folder: str, rule: trends.TrendRule = trends.TrendRule()
+    ):
+        super().__init__(folder)
+        self.state = TrendState(spark, folder, rule)
+        self.result = SnapshotTable(spark, f"{folder}/ratings", _RATINGS)
+
+    def update(self, batch: DataFrame, batch_id: int) -> None:
+        """Read the batch once, add it to the state, and rate every video from the state alone."""
+        reports = batch.selectExpr("video_id", "view_date", "view_count", "1 AS n_rows").persist()
+        try:
+            self.result.write(self.state.add(reports, batch_id), batch_id)
+        finally:
+            reports.unpersist()

@@ -1,9 +1,8 @@
 import os
-from contextlib import ExitStack
 
 import pytest
 
-from tallymap.session import local_session, setting
+from tallymap.session import local_session
 from tallymap.sources.tables import SCHEMAS
 from tests import awkward_rows
 from tests.support import write_tables
@@ -38,5 +37,12 @@ def empty_dir(spark, tmp_path_factory):
 @pytest.fixture
 def set_option(spark):
     """Set Spark options for one test."""
-    with ExitStack() as changes:
-        yield lambda name, value: changes.enter_context(setting(spark, name, value))
+    before = {}
+
+    def change(name, value):
+        before.setdefault(name, spark.conf.get(name))
+        spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
+        spark.conf.set(name, value)

@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter
+from datetime import timedelta
 from itertools import combinations
 
 import pytest
@@ -19,7 +20,7 @@ from tallymap.session import small_table
 from tallymap.sources import wkt
 from tallymap.sources.tables import SCHEMAS, read_table
 from tallymap.streaming import batch_folders
-from tallymap.streaming.batch_folders import AppendedTable, SnapshotTable
+from tallymap.streaming.batch_folders import AppendedTable, GrowingPartitions, SnapshotTable
 from tallymap.streaming.daily_counts import DailyCounts, DailyViewTotals, NightlyTrends
 from tallymap.streaming.job import arrivals
 from tallymap.streaming.points import ClosePairs, CrewEnvelopes, ZoneCounts
@@ -50,6 +51,15 @@ def stop(*_):
     raise Stopped
 
 
+def spoil(folder, partition):
+    """Overwrite a partition's files with made-up bytes, so that any attempt to read them fails."""
+    files = list(folder.rglob(f"{partition}/*.parquet"))
+    assert files
+    for file in files:
+        file.write_bytes(b"spoiled")
+    return files
+
+
 @pytest.fixture
 def run_with_stops(spark, tmp_path):
     """Stream a table in three batches. The second is stored, then stopped, and so comes twice."""
@@ -71,7 +81,7 @@ def run_with_stops(spark, tmp_path):
 
         write_rows(inbox / "third.parquet", table, third)
         result = make_job(folder).catch_up(stream)
-        assert list(job.result.batches()) == [0, 1, 2]
+        assert job.result.next_batch_id() == 3
         return result
 
     return run
@@ -81,7 +91,7 @@ def test_a_batch_counts_only_once_it_is_complete_and_then_only_once(spark, tmp_p
     table = AppendedTable(spark, str(tmp_path), "id bigint")
     table.write(spark.range(2), 0)
     table.write(spark.range(2), 0)
-    monkeypatch.setattr(batch_folders, "create_marker", stop)
+    monkeypatch.setattr(batch_folders, "publish_text", stop)
     with pytest.raises(Stopped):
         table.write(spark.range(5, 9), 1)
     assert_same_rows(table.read(), [(0,), (1,)])
@@ -93,17 +103,17 @@ def test_snapshots_before_the_last_two_are_reported_as_unused(spark, tmp_path):
     for batch_id in (8, 9, 10):
         table.write(spark.range(batch_id), batch_id)
     assert (table.read().count(), table.read(before=10).count()) == (10, 9)
-    assert table.unused_folders() == [table.batches()[8]]
+    assert [int(folder.split("-")[-2]) for folder in table.unused_folders()] == [8]
 
 
-def test_a_delivery_rewrites_only_the_weeks_it_touches(spark, tmp_path):
+def test_a_delivery_rewrites_only_the_days_it_touches(spark, tmp_path):
     counts = DailyCounts(spark, str(tmp_path))
     first = [(1, 5, day(0), moment(1)), (1, 6, day(9), moment(1)), (2, 7, day(10), moment(1))]
     for rows in (first, [(1, 4, day(9), moment(2)), (1, None, day(0), moment(2))], []):
         counts.merge(small_table(spark, rows, SCHEMAS["video_counts"]))
     assert sorted(row.view_count for row in counts.read().collect()) == [4, 5, 7]
-    versions = Counter(path.name for path in tmp_path.glob("*/week=*"))
-    assert [versions[week] for week in sorted(versions)] == [1, 2]
+    versions = Counter(path.name for path in tmp_path.glob("*/view_date=*"))
+    assert [versions[name] for name in sorted(versions)] == [1, 2, 1]
 
 
 def test_nightly_trends_survive_a_stop_and_a_repeated_delivery(spark, tmp_path, monkeypatch):
@@ -112,7 +122,7 @@ def test_nightly_trends_survive_a_stop_and_a_repeated_delivery(spark, tmp_path,
     first, second, third = (small_table(spark, rows, schema) for rows in parts)
     NightlyTrends(spark, str(tmp_path)).refresh(first)
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(batch_folders, "create_marker", stop)
+        patch.setattr(batch_folders, "publish_text", stop)
         NightlyTrends(spark, str(tmp_path)).refresh(second)
     nightly = NightlyTrends(spark, str(tmp_path))
     for delivery in (second, third, first):
@@ -123,6 +133,23 @@ def test_nightly_trends_survive_a_stop_and_a_repeated_delivery(spark, tmp_path,
     assert_same_rows(result, tuples(trends.buckets(nightly.counts.read()).select(*result.columns)))
 
 
+def test_a_nightly_refresh_neither_reads_nor_rewrites_other_days(spark, tmp_path):
+    nightly, schema = NightlyTrends(spark, str(tmp_path)), SCHEMAS["video_counts"]
+    nightly.refresh(small_table(spark, [(1, 4, day(no), moment(1)) for no in (0, 9)], schema))
+    files = spoil(tmp_path, f"view_date={day(0)}")
+    nightly.refresh(small_table(spark, [(1, 20, day(9), moment(2))], schema))
+    assert tuples(nightly.result.read()) == [(1, 12, 4, 20, trends.HOT)]
+    assert spoil(tmp_path, f"view_date={day(0)}") == files
+
+
+def test_reading_a_table_lists_no_batch_folders(spark, tmp_path, monkeypatch):
+    table = SnapshotTable(spark, str(tmp_path), "id bigint")
+    monkeypatch.setattr(batch_folders, "matching_paths", stop)
+    for batch_id in range(7):
+        table.write(spark.range(batch_id, batch_id + 1, 1, 1), batch_id)
+        assert tuples(table.read()) == [(batch_id,)]
+
+
 def test_daily_view_totals(spark, awkward_dir, run_with_stops):
     features = read_table(spark, awkward_dir, "video_features")
     languages = {row[0]: row[2] for row in TABLES["video_features"]}
@@ -147,7 +174,7 @@ def test_trend_ratings_follow_windows_that_move_outwards(spark, awkward_dir, tmp
         job.update(counts.where(from_middle.between(nearest, farthest)), batch_id)
     result = job.result.read()
     assert_same_rows(result, tuples(trends.buckets(counts).select(*result.columns)))
-    assert job.sums.read().where("video_id = 11").count() == 7
+    assert job.state.sums.read().where("video_id = 11").count() == 7
 
 
 def test_crew_envelopes(spark, run_with_stops):
@@ -159,10 +186,10 @@ def test_crew_envelopes(spark, run_with_stops):
     assert_same_rows(result, expected)
 
 
-def test_a_running_job_picks_up_new_files_and_leaves_the_session_as_it_was(spark, tmp_path):
-    inbox, partitions = tmp_path / "inbox", spark.conf.get("spark.sql.shuffle.partitions")
+def test_a_running_job_picks_up_new_files(spark, tmp_path):
+    inbox = tmp_path / "inbox"
     inbox.mkdir()
-    job = CrewEnvelopes(spark, f"{tmp_path}/job", state_partitions=1)
+    job = CrewEnvelopes(spark, f"{tmp_path}/job")
     query = job.start(arrivals(spark, str(inbox), "map_points"), "100 milliseconds")
     try:
         for n_files in (1, 2):
@@ -173,7 +200,6 @@ def test_a_running_job_picks_up_new_files_and_leaves_the_session_as_it_was(spark
             assert job.result.read().first().n_points == n_files
     finally:
         query.stop()
-    assert spark.conf.get("spark.sql.shuffle.partitions") == partitions
 
 
 def test_zone_counts(spark, awkward_dir, run_with_stops):
@@ -192,6 +218,36 @@ def test_close_pairs(spark, run_with_stops, monkeypatch, max_broadcast):
     assert_same_rows(result, [pair for pair in pairs if pair[2] < 2])
 
 
+def test_zone_counts_neither_read_nor_rewrite_other_days(spark, tmp_path):
+    square = [(1, "POLYGON ((0 0, 0 9, 9 9, 9 0, 0 0))")]
+    zones = wkt.polygons(small_table(spark, square, "zone_id bigint, wkt string"))
+    job, times = ZoneCounts(spark, str(tmp_path), zones), [moment(0), moment(0) + timedelta(days=5)]
+    points = [(no, 1.0, 1.0, "a", at) for no, at in enumerate(times)]
+    job.update(small_table(spark, points, SCHEMAS["map_points"]), 0)
+    files = spoil(tmp_path, f"recorded_day={times[0].date()}")
+    job.update(small_table(spark, points[1:], SCHEMAS["map_points"]), 1)
+    assert tuples(job.result.read_partitions([times[1].date()])) == [(1, times[1].date(), 2)]
+    assert spoil(tmp_path, f"recorded_day={times[0].date()}") == files
+
+
+def test_close_pairs_read_neighbouring_tiles_and_no_others(spark, tmp_path):
+    job, schema = ClosePairs(spark, str(tmp_path)), "point_id bigint, x double, y double"
+    job.update(small_table(spark, [(1, 127.5, 9.0), (2, 300.0, 9.0)], schema), 0)
+    files = spoil(tmp_path, "tile=2")
+    job.update(small_table(spark, [(3, 128.5, 9.0)], schema), 1)
+    assert tuples(job.result.read()) == [(1, 3, 1.0)]
+    assert spoil(tmp_path, "tile=2") == files
+
+
+def test_a_partition_in_many_folders_is_compacted(spark, tmp_path):
+    table = GrowingPartitions(spark, str(tmp_path), "id int, tile int", "tile", max_folders=2)
+    batches = [[(0, 0), (0, 1)], [(1, 0)], [(2, 0)]]
+    for batch_id in (0, 1, 2, 2):
+        table.write(small_table(spark, batches[batch_id], table.schema), batch_id)
+    assert_same_rows(table.read(), [row for rows in batches for row in rows])
+    assert len(table.read_partitions([0]).inputFiles()) == 1
+
+
 def test_survival_scores(spark, tmp_path, run_with_stops):
     path = f"{tmp_path}/model"
     encoding = (Feature("sex", "female"), Feature("age"))
