@@ -152,7 +152,7 @@ class _Stock:
                 yield from (filling for filling in fillings if target < room or len(filling) != 2)
 
     def _is_dominated(self, largest: int, filling: Bin) -> bool:
-        """Whether an item outside the bin could join it, or stand in for a part that is no larger."""
+        """Whether an item outside the bin could join it, or replace a part that is no larger."""
         waste = self.capacity - largest - sum(filling)
         self.remove((largest, *filling))
         outside = self.present

@@ -34,7 +34,8 @@ END = ""
 
 _MAX_FREQUENT_WORD_BYTES = 32
 _BYTES_PER_CALL = 4 << 20
-_LOOKED_UP = "n_tokens long, n_known long, log_counts double, rare array<struct<word string, n long>>"
+_RARE_WORDS = "array<struct<word: string, n: bigint>>"
+_LOOKED_UP = f"n_tokens bigint, n_known bigint, log_counts double, rare {_RARE_WORDS}"
 
 
 class WordCounts(NamedTuple):
@@ -72,7 +73,7 @@ def unigram_scores(docs: DataFrame, counts: WordCounts) -> DataFrame:
     row = F.struct("*").dropFields("text", "n_tokens", "n_known", "unigram_score")
     scored = docs.select(row.alias("row"), looked_up.alias("words"))
     # Stored at once, so that the numbers stay as they are if a task has to be run again.
-    scored = materialize(scored.withColumn("row_no", F.monotonically_increasing_id()), "word-scores")
+    scored = materialize(scored.withColumn("row_no", F.monotonically_increasing_id()), "scores")
     rare = scored.select("row_no", F.inline("words.rare"))
     of_rare = (
         salted_join(rare, counts.table, ["word"], spread_by=["row_no"])
