@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import batched
+from itertools import accumulate, batched, groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tallymap.llm import crf
 from tallymap.llm.spans import SPANS, Span, apart_from, masked_text
-from tallymap.llm.texts import per_text, whole_text, with_fields
+from tallymap.llm.texts import CHUNK_BYTES, per_text, whole_text, with_fields
 from tallymap.llm.word_shapes import N_SHAPES, Tokens
 
 MAX_EXAMPLES = 20_000
@@ -29,6 +29,7 @@ MASK = "[PERSONAL]"
 
 _MIN_WORD_COUNT = 20
 _EXAMPLES_PER_BATCH = 64
+_SECTION = regex.compile(r"(?s).{1,100000}\Z|.{1,100000}\n|.{1,100000}\s|.{1,100000}")
 
 
 def _digits(text: str) -> list[int]:
@@ -75,7 +76,22 @@ class Tagger(NamedTuple):
     vocabulary: Sequence[bytes]
 
     def tag(self, texts: Sequence[str]) -> list[list[Span]]:
-        """The spans on the most likely tagging of each text. A tie goes to the lower tag."""
+        """The spans on the most likely tagging of each text. A tie goes to the lower tag.
+
+        A long text is tagged in sections, which end at line breaks wherever there are any.
+        """
+        found: list[list[Span]] = [[] for _ in texts]
+        sections = [(no, part) for no, text in enumerate(texts) for part in _SECTION.finditer(text)]
+        ends = accumulate(len(part[0]) for _, part in sections)
+        for _, chunk in groupby(zip(sections, ends), lambda pair: pair[1] // (2 * CHUNK_BYTES)):
+            numbers, parts = zip(*(section for section, _ in chunk))
+            for no, tag, start, end in self._decode([part[0] for part in parts]).tolist():
+                kind, offset = self.kinds[tag // 2], parts[no].start()
+                found[numbers[no]].append(Span(kind, offset + start, offset + end, False))
+        return found
+
+    def _decode(self, texts: Sequence[str]) -> np.ndarray:
+        """A row per span: the number of its text, its first tag, its start and its end."""
         tokens = Tokens.of(texts)
         tags = self.field.decode(tokens.chains(self.vocabulary))
         tags[np.cumsum(tokens.line_lengths) - 1] = 0
@@ -83,10 +99,7 @@ class Tagger(NamedTuple):
         lasts = breaks[np.searchsorted(breaks, firsts, side="right")] - 1
         text_no = np.searchsorted(tokens.text_starts, tokens.starts[firsts], side="right") - 1
         starts, ends = [tokens.starts[firsts], tokens.ends[lasts]] - tokens.text_starts[text_no]
-        found: list[list[Span]] = [[] for _ in texts]
-        for no, tag, start, end in np.c_[text_no, tags[firsts], starts, ends].tolist():
-            found[no].append(Span(self.kinds[tag // 2], start, end, False))
-        return found
+        return np.c_[text_no, tags[firsts], starts, ends]
 
 
 def train_tagger(labelled: DataFrame, max_examples: int = MAX_EXAMPLES) -> Tagger:

@@ -19,7 +19,7 @@ from tallymap.functions.columns import quoted
 CHUNK_BYTES = 1 << 20
 ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
-_ROWS_HELD_FOR_SUMMING = 500_000
+_BYTES_HELD_FOR_SUMMING = 16 << 20
 
 
 def whole_text() -> Column:
@@ -123,7 +123,7 @@ def lists_by_text(text_no: np.ndarray, values: pa.Array, n_texts: int) -> pa.Lis
 
 
 def partial_sums(counts: Iterable[pa.Table], keys: Sequence[str]) -> Iterator[pa.RecordBatch]:
-    """Add up column ``n`` by key within a task, passing the sums on whenever they grow too many."""
+    """Add up column ``n`` by key within a task, passing the sums on whenever they grow large."""
 
     def merged(tables: list[pa.Table]) -> pa.Table:
         groups = pa.concat_tables(tables).group_by(keys, use_threads=False)
@@ -132,9 +132,9 @@ def partial_sums(counts: Iterable[pa.Table], keys: Sequence[str]) -> Iterator[pa
     held: list[pa.Table] = []
     for table in counts:
         held.append(table)
-        if sum(map(len, held)) > 2 * _ROWS_HELD_FOR_SUMMING:
+        if sum(part.nbytes for part in held) > 2 * _BYTES_HELD_FOR_SUMMING:
             held = [merged(held)]
-            if len(held[0]) > _ROWS_HELD_FOR_SUMMING:
+            if held[0].nbytes > _BYTES_HELD_FOR_SUMMING:
                 yield from held.pop().to_batches()
     if held:
         yield from merged(held).to_batches()

@@ -19,7 +19,7 @@ from tallymap.llm.simhash import near_duplicate_groups
 from tallymap.llm.tokens import Vocabulary
 from tallymap.llm.toxicity import score_toxicity
 from tallymap.llm.word_counts import count_words, unigram_scores
-from tests.llm.corpora import ODD_ROWS, documents, with_clashing_columns
+from tests.llm.corpora import ODD_ROWS, documents, prose, with_clashing_columns
 from tests.support import assert_no_all_pairs_join, assert_same_rows, tuples
 
 QUERIES = [
@@ -56,6 +56,12 @@ def test_empty_tables_give_no_rows_and_the_usual_columns(spark, odd_corpus, empt
     assert (empty.dtypes, empty.collect()) == (odd.dtypes, [])
 
 
+@pytest.mark.parametrize("name", ["near duplicates", "benchmark", "packing", "passages"])
+def test_ids_may_be_narrow_and_declared_not_null(spark, name):
+    docs = spark.range(9, 12).select(F.expr("int(id) AS doc_id"), F.lit(prose(40, 0)).alias("text"))
+    assert sorted(row.doc_id for row in OPERATORS[name](docs).collect()) == [9, 10, 11]
+
+
 @pytest.mark.parametrize("name", OPERATORS)
 def test_every_row_gets_a_result_that_extra_columns_do_not_change(spark, name):
     not_utf8 = spark.sql("SELECT 13L, string(x'41ff20c3')")

@@ -98,6 +98,13 @@ def test_very_long_runs_are_scanned_in_one_pass(tagger):
     assert [span.kind for span in spans if span.certain] == ["email", "ip"]
 
 
+def test_a_text_of_many_sections_keeps_every_span_in_its_place(tagger):
+    line = f"{prose(400, 0)} Ask Dr. Tovi Marlock about it.\n"
+    first = line.index("Tovi")
+    expected = [(first + no * len(line), first + no * len(line) + 12) for no in range(1_200)]
+    assert [span[1:3] for span in tagger.tag(["", line * 1_200])[1]] == expected
+
+
 def test_viterbi_finds_the_best_of_all_taggings(small_field):
     field, chains, path_scores = small_field
     best = [tag for scores in path_scores(field) for tag in max(scores, key=scores.get)]
