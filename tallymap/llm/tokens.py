@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
-from itertools import batched, repeat
+from itertools import batched
 from pathlib import Path
 from typing import NamedTuple
 
@@ -21,17 +21,17 @@ FOLDER_VARIABLE = "TOKENIZER_DIR"
 DEFAULT_FILE = "word_bpe_49k.json"
 
 _ID = np.dtype("<u4")
-_MAX_REMEMBERED_WORDS = 600_000
+_MAX_REMEMBERED_BYTES = 48 << 20
 _WORDS_PER_CALL = 256
-_BYTES_PER_CALL = 4 << 20
+_BYTES_PER_CALL = 2 << 20
 _PIECE = "piece int, start bigint, length bigint, ids_crc32 bigint"
 
 
 class Vocabulary(NamedTuple):
     """A ``tokenizers`` definition, and the id that ends each document.
 
-    ``by_word`` says that the tokenizer drops white space and never looks across it. Each distinct
-    word is then encoded once instead of every time that it occurs.
+    ``by_word`` says that the tokenizer drops white space, and looks neither across it nor from a
+    letter to a stop or comma after it. A word is then encoded once, not every time that it occurs.
     """
 
     definition: str
@@ -54,16 +54,18 @@ def token_pieces(
     (of the ids as little-endian 32-bit numbers) and, if asked for, the ``ids``. A null or empty
     text is one piece of just the end id. Only the application needs the tokenizer's file.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(vocabulary.definition)
-    end, by_word = np.array(vocabulary.end_id, _ID).tobytes(), vocabulary.by_word
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": vocabulary.definition})
+    make_encoder = _WordEncoder if vocabulary.by_word else _TextEncoder
+    end = np.array(vocabulary.end_id, _ID).tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # A task has one core, so the tokenizer must not start threads of its own.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        encode = None
+        # A Python worker keeps a broadcast value from task to task, and with it the known words.
+        if "encoder" not in (kept := shared.value):
+            kept["encoder"] = make_encoder(kept["definition"])
         for batch in chunked(batches, _BYTES_PER_CALL):
-            encode = encode or (_WordEncoder if by_word else _TextEncoder)(definition.value)
-            encoded = [np.frombuffer(ids + end, _ID) for ids in encode(batch["text"])]
+            encoded = [np.frombuffer(ids + end, _ID) for ids in kept["encoder"](batch["text"])]
             yield _pieces(batch["doc_id"], encoded, max_length, with_ids)
 
     fields = f"{docs.select('doc_id').schema.toDDL()}, {_PIECE}" + ", ids array<int>" * with_ids
@@ -99,31 +101,30 @@ class _WordEncoder(_TextEncoder):
         self.forget()
 
     def __call__(self, texts: pa.Array) -> list[bytes]:
-        if len(self.numbers) > _MAX_REMEMBERED_WORDS:
+        if self.words.nbytes + self.ids.nbytes > _MAX_REMEMBERED_BYTES:
             self.forget()
-        text_no, words = split_words(texts)
-        coded = words.dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
-        numbers = np.fromiter(map(self.numbers.get, distinct, repeat(-1)), int, len(distinct))
-        numbers[numbers < 0] = self.remember(distinct[numbers < 0].tolist())
+        text_no, words = split_words(pc.replace_substring_regex(texts, "([a-z])([.,])", r"\1 \2"))
+        coded = words.cast(self.words.type).dictionary_encode()
+        # Looking the many known words up among the few present ones keeps the hash table small.
+        places = pc.index_in(self.words, coded.dictionary).fill_null(-1).to_numpy()
+        numbers = np.full(len(coded.dictionary), -1)
+        numbers[places[places >= 0]] = np.flatnonzero(places >= 0)
+        numbers[numbers < 0] = self.remember(coded.dictionary.filter(numbers < 0))
         by_text = lists_by_text(text_no, self.ids.take(numbers).take(coded.indices), len(texts))
         return pc.binary_join(by_text, pa.scalar(b"", self.ids.type)).to_pylist()
 
     def forget(self) -> None:
-        self.numbers: dict[str, int] = {}
-        self.ids = pa.array([], pa.large_binary())
+        self.words, self.ids = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
 
-    def remember(self, words: list[str]) -> range:
-        lines = ("\n".join(some) + "\n" for some in batched(words, _WORDS_PER_CALL))
+    def remember(self, words: pa.Array) -> np.ndarray:
+        lines = ("\n".join(some) + "\n" for some in batched(words.to_pylist(), _WORDS_PER_CALL))
         ids = np.concatenate([np.empty(0, _ID), *map(self.ids_of, lines)])
         is_separator = ids == self.separator
         ends = (np.flatnonzero(is_separator) - np.arange(len(words))) * _ID.itemsize
         buffers = [None, pa.py_buffer(np.r_[0, ends]), pa.py_buffer(ids[~is_separator])]
-        numbers = range(len(self.ids), len(self.ids) + len(words))
-        self.numbers.update(zip(words, numbers))
         added = pa.Array.from_buffers(self.ids.type, len(words), buffers)
-        self.ids = pa.concat_arrays([self.ids, added])
-        return numbers
+        self.words, self.ids = map(pa.concat_arrays, [(self.words, words), (self.ids, added)])
+        return np.arange(len(self.ids) - len(words), len(self.ids))
 
 
 def _pieces(
