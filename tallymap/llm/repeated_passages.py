@@ -28,7 +28,7 @@ from tallymap.llm.texts import (
     text_key,
     whole_text,
 )
-from tallymap.operators.skew import lookup_join
+from tallymap.operators.skew import lookup_join, salted_join
 from tallymap.storage import materialize
 
 # A sentence ends with its line, or with a stop that white space follows; it takes that along.
@@ -71,7 +71,7 @@ def remove_repeated_passages(docs: DataFrame, rule: RunRule = RunRule()) -> Data
     own, place = runs.where("NOT echo").drop("echo"), F.coalesce("doc_id", F.lit(_NO_ID))
     holders = own.groupBy(_HASH).agg(F.min(place).alias("earliest"), F.count("*").alias("n"))
     shared = materialize(holders.where("n > 1").drop("n"), "shared-runs")
-    later = lookup_join(own, shared, _HASH, spread_by=["doc_id"]).where(place > F.col("earliest"))
+    later = salted_join(own, shared, _HASH, spread_by=["doc_id"]).where(place > F.col("earliest"))
     repeats = later.unionByName(runs.where("echo"), allowMissingColumns=True)
     cuts = materialize(
         repeats.select(document_key(), F.explode(F.sequence("first", "last")).alias("sentence"))
