@@ -146,6 +146,23 @@ def point_clusters(spark: SparkSession, data_dir: str, radius: float = RADIUS) -
     return clusters(_points(spark, data_dir), "point_id", radius)
 
 
+def crowd_densities(spark: SparkSession, data_dir: str, radius: float = RADIUS) -> DataFrame:
+    """How hemmed in each position in a crowd is: the others within the radius, and the closest."""
+    return density.neighbour_counts(read_table(spark, data_dir, "crowd_points"), "point_id", radius)
+
+
+def crowd_extents(spark: SparkSession, data_dir: str, radius: float = RADIUS) -> DataFrame:
+    """Each crowd, which steps shorter than the radius connect, with its size and its rectangle."""
+    points = read_table(spark, data_dir, "crowd_points")
+    ends = (F.expr(f"{end}({axis}) AS {axis}{end}") for end in ("min", "max") for axis in "xy")
+    return (
+        clusters(points, "point_id", radius)
+        .join(points, "point_id")
+        .groupBy(F.col("cluster_id").alias("crowd_id"))
+        .agg(F.count("*").alias("n_points"), *ends)
+    )
+
+
 def approx_close_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows a distance self-join would give at each of five radii, without running it."""
     estimates = estimate_pair_counts(_points(spark, data_dir), ESTIMATED_RADII)

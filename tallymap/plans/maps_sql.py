@@ -3,6 +3,7 @@
 from tallymap.plans.ingest_sql import readable_shapes
 
 POINTS = "(FROM map_points WHERE isfinite(x) AND isfinite(y))"
+CROWD_POINTS = "(FROM crowd_points WHERE isfinite(x) AND isfinite(y))"
 
 _ZONES = f"(FROM {readable_shapes('map_zones')} WHERE kind != 'POINT')"
 _LANDMARKS = f"""(
@@ -36,6 +37,14 @@ def zone_locations(points: str) -> str:
     FROM {points} JOIN locations USING (x, y))"""
 
 
+def neighbour_counts(points: str) -> str:
+    """SQL for each point's number of neighbours closer than 2 and its distance to the nearest."""
+    return f"""
+    SELECT a.point_id, count(*) - 1 AS n_neighbours,
+           min({DISTANCE}) FILTER (a.point_id != b.point_id) AS min_distance
+    FROM {points} AS a JOIN {points} AS b ON {CLOSE} GROUP BY a.point_id"""
+
+
 _LOCATED = zone_locations(POINTS)
 
 ZONE_POINT_PAIRS = f"""
@@ -89,11 +98,8 @@ LANDMARK_POINT_PAIRS = f"""
     FROM {_LANDMARKS} AS a JOIN {POINTS} AS b ON {CLOSE}
 """
 
-NEIGHBOUR_COUNTS = f"""
-    SELECT a.point_id, count(*) - 1 AS n_neighbours,
-           min({DISTANCE}) FILTER (a.point_id != b.point_id) AS min_distance
-    FROM {POINTS} AS a JOIN {POINTS} AS b ON {CLOSE} GROUP BY a.point_id
-"""
+NEIGHBOUR_COUNTS = neighbour_counts(POINTS)
+CROWD_DENSITIES = neighbour_counts(CROWD_POINTS)
 
 CLOSE_PAIR_COUNT = f"""
     SELECT count(DISTINCT a.point_id) AS n_points, count(*) AS n_pairs

@@ -19,6 +19,7 @@ SCHEMAS = {
     ),
     "passenger_lines": _LINES,
     "map_points": "point_id bigint, x double, y double, point_tag string, recorded_at timestamp",
+    "crowd_points": "point_id bigint, x double, y double",
     "point_lines": _LINES,
     "map_zones": "zone_id bigint, zone_name string, layer string, wkt string",
     "landmarks": "landmark_id bigint, landmark_name string, wkt string",

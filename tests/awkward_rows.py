@@ -142,6 +142,13 @@ TABLES = {
         (2_004, 1e30, 5.0, "stray", moment(1)),
         (BIG_ID, -4e9, -7e9, "stray", moment(1)),
     ],
+    "crowd_points": [
+        *((no, no % 7 / 64, no // 7 / 64) for no in range(49)),
+        (50, 0.0, 0.0),
+        (51, -2.0, 0.0),
+        (52, nan, None),
+        (BIG_ID, 1e30, inf),
+    ],
     "map_zones": [
         (1, "ring", "park", "POLYGON ((0 0, 10 0, 10 10, 0 10, 0 0), (2 2, 8 2, 8 8, 2 8, 2 2))"),
         (2, None, None, "\tpolygon((5 0,10 5,10 5,5 1e1,\n0 5,+5.0 0)) "),

@@ -65,6 +65,7 @@ EXPECTED_SQL = {
     maps.points_outside_zones: maps_sql.POINTS_OUTSIDE_ZONES,
     maps.landmark_point_pairs: maps_sql.LANDMARK_POINT_PAIRS,
     maps.point_neighbour_counts: maps_sql.NEIGHBOUR_COUNTS,
+    maps.crowd_densities: maps_sql.CROWD_DENSITIES,
     maps.close_pair_count: maps_sql.CLOSE_PAIR_COUNT,
     maps.nearest_landmark: maps_sql.NEAREST_LANDMARKS,
     maps.spatial_sql_views: maps_sql.LANDMARKS_PER_ZONE,

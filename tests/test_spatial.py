@@ -305,6 +305,15 @@ def test_the_sample_points_fall_into_their_connected_clusters(spark, data_dir, s
     assert_same_rows(maps.point_clusters(spark, data_dir), expected)
 
 
+def test_each_sample_crowd_has_its_size_and_rectangle(spark, data_dir):
+    points = run_sql(f"FROM {maps_sql.CROWD_POINTS}", data_dir).to_pandas()
+    xy, ids = points[["x", "y"]], points.point_id.to_numpy()
+    links = ids[np.argwhere(np.triu(brute_force.distances(xy, xy) < 2))]
+    crowds = points.groupby(points.point_id.map(brute_force.components(ids, links.tolist())))
+    expected = [(no, len(p), p.x.min(), p.y.min(), p.x.max(), p.y.max()) for no, p in crowds]
+    assert_same_rows(maps.crowd_extents(spark, data_dir), expected)
+
+
 def test_the_sample_pairs_are_estimated_within_a_tenth(spark, data_dir, sample_points):
     xy, exact = sample_points[["x", "y"]].to_numpy(), Counter()
     for part in np.array_split(xy, 50):
