@@ -70,8 +70,13 @@ def test_a_fit_is_repeatable_whatever_the_layout(spark, planted):
     assert all(first[user] == pytest.approx(second[user], abs=1e-4) for user in first)
 
 
+@pytest.mark.parametrize("per_part", [5, 10**6])
 @pytest.mark.parametrize("max_broadcast", [0, 10**6])
-def test_vectors_are_optimal_if_broadcast_or_joined(spark, planted, monkeypatch, max_broadcast):
+def test_vectors_are_optimal_however_the_pairs_are_divided(
+    spark, planted, monkeypatch, set_option, max_broadcast, per_part
+):
+    set_option("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    monkeypatch.setattr(least_squares, "_PAIRS_PER_PART", per_part)
     monkeypatch.setattr(least_squares, "MAX_BROADCAST_NUMBERS", max_broadcast)
     model = factorise(small_table(spark, planted, PAIRS), AlsSetting(rank=3, iterations=3))
     users, videos = vectors_of(model.table)
