@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import codecs
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -38,14 +38,19 @@ _RECORD = (
 
 
 def read_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The shapefile parts in and below a folder, with paths that start at the folder's own name."""
-    parent_length = qualified_path(spark, folder).rindex("/") + 1
-    return (
+    """The shapefile parts in and below a folder, with paths that start at the folder's own name.
+
+    Each ``extension`` has a scan of its own, so a step opens only the kinds of file that it needs.
+    """
+    path = f"substr(path, {qualified_path(spark, folder).rindex('/') + 2}) AS file_path"
+    scans = (
         spark.read.format("binaryFile")
-        .options(recursiveFileLookup=True, pathGlobFilter="*.{shp,shx,dbf,cpg}")
+        .options(recursiveFileLookup=True, pathGlobFilter=f"*.{extension}")
         .load(folder)
-        .selectExpr(f"substr(path, {parent_length + 1}) AS file_path", "content AS file_bytes")
+        .selectExpr(path, "content AS file_bytes", f"'{extension}' AS extension")
+        for extension in ("shp", "shx", "dbf", "cpg")
     )
+    return reduce(DataFrame.union, scans)
 
 
 def read_shapes(
@@ -121,11 +126,10 @@ def audit(files: DataFrame) -> DataFrame:
 
 
 def _parts(files: DataFrame, *extensions: str) -> DataFrame:
-    endings = [f".{extension}" for extension in extensions]
-    return files.where(F.expr("right(file_path, 4)").isin(endings)).selectExpr(
-        "left(file_path, length(file_path) - 4) AS base_path",
-        "right(file_path, 3) AS extension",
-        "file_bytes",
+    if "extension" not in files.columns:
+        files = files.withColumn("extension", F.regexp_extract("file_path", r"\.(\w{3})\z", 1))
+    return files.where(F.col("extension").isin(*extensions)).selectExpr(
+        "left(file_path, length(file_path) - 4) AS base_path", "extension", "file_bytes"
     )
 
 
