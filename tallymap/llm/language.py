@@ -36,6 +36,7 @@ MAX_ORDER = 4
 MIN_SHARE = 1e-5
 SLOT_BITS = 20
 N_HASHES = 3
+MAX_LANGUAGES = 2_000
 
 _BLANK = ord(" ")
 _CHARACTERS_PER_PASS = 1 << 16
@@ -71,18 +72,25 @@ class LanguageFilters(NamedTuple):
 
 
 def learn_filters(
-    docs: DataFrame, min_share: float = MIN_SHARE, slot_bits: int = SLOT_BITS
+    docs: DataFrame,
+    min_share: float = MIN_SHARE,
+    slot_bits: int = SLOT_BITS,
+    max_languages: int = MAX_LANGUAGES,
 ) -> LanguageFilters:
     """Count the n-grams of all rows that have a ``lang``, and file the usual ones.
 
     An n-gram is usual if it makes up ``min_share`` of its language's n-grams. So a filter holds
     at most ``1 / min_share`` of them and never fills up, however large the corpus. A language
-    takes ``2 ** slot_bits`` bits. Languages are ordered by their amount of text, then by name.
+    takes ``2 ** slot_bits`` bits on every worker, so more than ``max_languages`` are an error.
+    Languages are ordered by their amount of text, then by name.
     """
     labelled = docs.where(F.isnotnull("lang")).select(F.col("lang").cast("string"), whole_text())
     partial = labelled.mapInArrow(_count_in_task, "lang string, gram bigint, n bigint")
     counts = materialize(partial.groupBy("lang", "gram").agg(F.sum("n").alias("n")), "n-grams")
-    totals = sorted(counts.groupBy("lang").sum("n").collect(), key=lambda row: (-row[1], row[0]))
+    sizes = counts.groupBy("lang").agg(F.sum("n").alias("n"))
+    totals = sizes.orderBy(F.desc("n"), "lang").take(max_languages + 1)
+    if len(totals) > max_languages:
+        raise ValueError(f"The column lang has over {max_languages} values; are they languages?")
 
     floors = [(lang, no, min_share * total) for no, (lang, total) in enumerate(totals)]
     numbered = small_table(docs.sparkSession, floors, "lang string, no int, floor double")

@@ -66,6 +66,11 @@ def test_the_correction_takes_off_what_a_crowded_filter_accepts_by_chance(spark)
     assert column(identify_languages(documents(spark, [foreign]), filters), "score")[0] < 0.3
 
 
+def test_too_many_languages_are_refused_rather_than_cut(spark):
+    with pytest.raises(ValueError, match="over 10 values"):
+        filters_of(spark, TRAINING, max_languages=10)
+
+
 def test_ties_go_to_the_larger_language_and_texts_without_letters_to_none(spark):
     filters = filters_of(spark, [("a", "same"), ("b", "same same"), (None, "same same same")])
     docs = documents(spark, ["SAME", "漢字", "12 + 3 😀", "", None])
