@@ -20,6 +20,7 @@ from tallymap.llm.repeated_passages import remove_repeated_passages
 from tallymap.llm.repetition import measure_repetition
 from tallymap.llm.simhash import near_duplicate_groups
 from tallymap.llm.spans import span_report
+from tallymap.llm.texts import prefer_small_batches
 from tallymap.llm.tokens import Vocabulary
 from tallymap.operators.skew import on_all_cores
 from tallymap.session import concurrently
@@ -114,5 +115,6 @@ def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _documents(spark: SparkSession, data_dir: str, *more: str) -> DataFrame:
+    prefer_small_batches(spark)
     docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text", *more)
     return on_all_cores(docs, "doc_id")

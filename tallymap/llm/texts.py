@@ -9,7 +9,7 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -20,6 +20,17 @@ CHUNK_BYTES = 1 << 20
 ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 _BYTES_HELD_FOR_SUMMING = 16 << 20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have Spark send Python 8 MB at a time, unless the session sets its own limit.
+
+    By default a batch may hold 64 MB of text, of which both sides keep several copies outside
+    the JVM's heap. Call this once in an application; it changes no result.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, "8m")
 
 
 def whole_text() -> Column:

@@ -21,7 +21,8 @@ FOLDER_VARIABLE = "TOKENIZER_DIR"
 DEFAULT_FILE = "word_bpe_49k.json"
 
 _ID = np.dtype("<u4")
-_MAX_REMEMBERED_BYTES = 48 << 20
+_MAX_REMEMBERED_BYTES = 24 << 20
+_MAX_REMEMBERED_CALLS = 1_000
 _WORDS_PER_CALL = 256
 _BYTES_PER_CALL = 2 << 20
 _PIECE = "piece int, start bigint, length bigint, ids_crc32 bigint"
@@ -67,6 +68,7 @@ def token_pieces(
         for batch in chunked(batches, _BYTES_PER_CALL):
             encoded = [np.frombuffer(ids + end, _ID) for ids in kept["encoder"](batch["text"])]
             yield _pieces(batch["doc_id"], encoded, max_length, with_ids)
+        pa.default_memory_pool().release_unused()
 
     fields = f"{docs.select('doc_id').schema.toDDL()}, {_PIECE}" + ", ids array<int>" * with_ids
     return docs.select("doc_id", whole_text()).mapInArrow(cut, fields)
@@ -98,33 +100,37 @@ class _WordEncoder(_TextEncoder):
         super().__init__(definition)
         self.tokenizer.add_special_tokens(["\n"])
         self.separator = self.tokenizer.token_to_id("\n")
-        self.forget()
+        self.known = pa.table(self.encoded(pa.array([], pa.string())))
 
     def __call__(self, texts: pa.Array) -> list[bytes]:
-        if self.words.nbytes + self.ids.nbytes > _MAX_REMEMBERED_BYTES:
-            self.forget()
         text_no, words = split_words(pc.replace_substring_regex(texts, "([a-z])([.,])", r"\1 \2"))
-        coded = words.cast(self.words.type).dictionary_encode()
+        coded = words.cast(pa.string()).dictionary_encode()
         # Looking the many known words up among the few present ones keeps the hash table small.
-        places = pc.index_in(self.words, coded.dictionary).fill_null(-1).to_numpy()
-        numbers = np.full(len(coded.dictionary), -1)
-        numbers[places[places >= 0]] = np.flatnonzero(places >= 0)
-        numbers[numbers < 0] = self.remember(coded.dictionary.filter(numbers < 0))
-        by_text = lists_by_text(text_no, self.ids.take(numbers).take(coded.indices), len(texts))
-        return pc.binary_join(by_text, pa.scalar(b"", self.ids.type)).to_pylist()
+        places = pc.index_in(self.known["word"], coded.dictionary)
+        old = places.drop_null().to_numpy()
+        new = np.delete(np.arange(len(coded.dictionary)), old)
+        added = self.encoded(coded.dictionary.take(new))
+        ids = pa.concat_arrays([*self.known["ids"].filter(places.is_valid()).chunks, added["ids"]])
+        self.remember(added)
 
-    def forget(self) -> None:
-        self.words, self.ids = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
+        in_order = ids.take(np.argsort(np.r_[old, new])).take(coded.indices)
+        return pc.binary_join(lists_by_text(text_no, in_order, len(texts)), b"").to_pylist()
 
-    def remember(self, words: pa.Array) -> np.ndarray:
+    def encoded(self, words: pa.Array) -> pa.RecordBatch:
         lines = ("\n".join(some) + "\n" for some in batched(words.to_pylist(), _WORDS_PER_CALL))
         ids = np.concatenate([np.empty(0, _ID), *map(self.ids_of, lines)])
         is_separator = ids == self.separator
         ends = (np.flatnonzero(is_separator) - np.arange(len(words))) * _ID.itemsize
-        buffers = [None, pa.py_buffer(np.r_[0, ends]), pa.py_buffer(ids[~is_separator])]
-        added = pa.Array.from_buffers(self.ids.type, len(words), buffers)
-        self.words, self.ids = map(pa.concat_arrays, [(self.words, words), (self.ids, added)])
-        return np.arange(len(self.ids) - len(words), len(self.ids))
+        buffers = map(pa.py_buffer, [np.r_[0, ends].astype(np.int32), ids[~is_separator]])
+        by_word = pa.Array.from_buffers(pa.binary(), len(words), [None, *buffers])
+        return pa.record_batch({"word": words, "ids": by_word})
+
+    def remember(self, added: pa.RecordBatch) -> None:
+        parts = self.known.to_batches()
+        if self.known.nbytes > _MAX_REMEMBERED_BYTES or len(parts) > _MAX_REMEMBERED_CALLS:
+            # Frequent words tend to come early, so the later half is forgotten.
+            parts = parts[: len(parts) // 2]
+        self.known = pa.Table.from_batches([*parts, added])
 
 
 def _pieces(
