@@ -17,6 +17,13 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def dealt_out(docs: DataFrame) -> DataFrame:
+    """Spread a scan over all cores if its rows lie in fewer splits, as in one small file."""
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    n_splits = docs.select(F.spark_partition_id()).distinct().count()
+    return docs if n_splits >= cores else docs.repartition(cores, "doc_id")
+
+
 def held_out(folds: int = 3, fold: int = 1) -> Column:
     """Whether the CRC-32 of a row's ``doc_id``, as text, puts it in the fold kept for testing.
 

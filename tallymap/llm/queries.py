@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymap.llm import context_mixing, language, personal_data, toxicity, word_counts
-from tallymap.llm.corpus import held_out, read_corpus_table
+from tallymap.llm.corpus import dealt_out, held_out, read_corpus_table
 from tallymap.llm.credentials import CERTAIN_KINDS, scan_secrets
 from tallymap.llm.decontamination import benchmark_overlap
 from tallymap.llm.lexicon_learning import learn_lexicon
@@ -22,7 +22,6 @@ from tallymap.llm.simhash import near_duplicate_groups
 from tallymap.llm.spans import span_report
 from tallymap.llm.texts import prefer_small_batches
 from tallymap.llm.tokens import Vocabulary
-from tallymap.operators.skew import on_all_cores
 from tallymap.session import concurrently
 
 
@@ -71,7 +70,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: how many of its words lie in passages of the benchmark, and of which items."""
-    docs, benchmark = (read_corpus_table(spark, data_dir, t) for t in ("documents", "benchmark"))
+    docs = dealt_out(read_corpus_table(spark, data_dir, "documents"))
+    benchmark = read_corpus_table(spark, data_dir, "benchmark")
     listed = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
     return benchmark_overlap(docs, benchmark).select(
         "doc_id",
@@ -117,4 +117,4 @@ def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def _documents(spark: SparkSession, data_dir: str, *more: str) -> DataFrame:
     prefer_small_batches(spark)
     docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text", *more)
-    return on_all_cores(docs, "doc_id")
+    return dealt_out(docs)

@@ -29,7 +29,7 @@ from tallymap.llm.texts import (
     whole_text,
 )
 from tallymap.operators.skew import lookup_join, salted_join
-from tallymap.storage import materialize
+from tallymap.storage import materialize, release
 
 # A sentence ends with its line, or with a stop that white space follows; it takes that along.
 _CLOSING = r"""["'”’»)\]]*+"""
@@ -79,6 +79,7 @@ def remove_repeated_passages(docs: DataFrame, rule: RunRule = RunRule()) -> Data
         .agg(F.collect_set("sentence").alias("cut")),
         "cuts",
     )
+    release(runs, shared)
 
     size = 64 + 4 * F.size("cut")
     marked = lookup_join(keyed_rows(docs), cuts, ["document"], "left", row_bytes=size)
