@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymap.llm.corpus import held_out, read_corpus_table
+from tallymap.llm.corpus import dealt_out, held_out, read_corpus_table
 from tallymap.llm.credentials import redacted_text
 from tallymap.llm.decontamination import drop_contaminated
 from tallymap.llm.lexicon_learning import learn_lexicon
@@ -23,8 +23,7 @@ from tallymap.llm.simhash import drop_near_duplicates
 from tallymap.llm.texts import prefer_small_batches
 from tallymap.llm.tokens import Vocabulary
 from tallymap.llm.toxicity import drop_toxic
-from tallymap.operators.skew import on_all_cores
-from tallymap.storage import materialize
+from tallymap.storage import materialize, release
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,8 +66,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents, with each result written to shared storage."""
-    docs = on_all_cores(read_corpus_table(spark, sf_dir, "documents"), "doc_id")
+    """Apply all stages to the folder's documents.
+
+    Each result is written to shared storage, where it stays until the next one is complete.
+    """
+    docs, stored = dealt_out(read_corpus_table(spark, sf_dir, "documents")), []
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
+        release(*stored)
+        stored = [docs]
     return docs
