@@ -149,3 +149,5 @@ def partial_sums(counts: Iterable[pa.Table], keys: Sequence[str]) -> Iterator[pa
                 yield from held.pop().to_batches()
     if held:
         yield from merged(held).to_batches()
+    held.clear()
+    pa.default_memory_pool().release_unused()
