@@ -94,7 +94,8 @@ def train_predictors(docs: DataFrame, slot_bits: int = SLOT_BITS) -> Predictors:
 def with_code_lengths(docs: DataFrame, predictors: Predictors) -> DataFrame:
     """Add ``n_bytes``, ``bits_per_byte`` and ``log10_probability``.
 
-    The end mark counts as a byte, so a null or empty text has one.
+    The end mark counts as a byte, so a null or empty text has one. Repeated rows score alike.
+    An empty table gives no rows, and the added columns replace any of the same name.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tuple(predictors))
 

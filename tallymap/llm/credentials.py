@@ -90,7 +90,8 @@ def scan_secrets(docs: DataFrame, reach: int = REACH) -> DataFrame:
 
     Two parts are linked if at most ``reach`` characters lie between them. A credential is a
     secret with its nearest identifier and endpoint, the earlier on a tie; one may be null.
-    Each row is scanned by itself, and a null or empty text gives empty lists.
+    Each row is scanned whole and by itself, and a null or empty text gives empty lists.
+    An empty table gives no rows, and the added columns replace any of the same name.
     """
 
     def scan(texts: pa.Array) -> dict[str, list]:

@@ -49,7 +49,8 @@ def benchmark_overlap(
     Words are runs of letters, digits and characters beyond ASCII, with A-Z in lower case.
     ``n_hit`` counts those inside any occurrence of a window, and ``item_ids`` lists, sorted, the
     distinct non-null ids of the items that occur. A null text has no words, and without words
-    nothing matches. Rows with a null or repeated id are each judged by their own text.
+    nothing matches. Rows with a null or repeated id are each judged by their own text, and other
+    columns are ignored. An empty benchmark contaminates nothing; no documents give no rows.
     """
     return _overlap(docs, benchmark, rule).drop("document")
 
@@ -57,7 +58,7 @@ def benchmark_overlap(
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()
 ) -> DataFrame:
-    """The rows that :func:`benchmark_overlap` does not call contaminated."""
+    """The rows, with all columns, that :func:`benchmark_overlap` does not call contaminated."""
     overlap = _overlap(docs, benchmark, rule)
     contaminated = materialize(overlap.where("contaminated").select("document").distinct(), "leaks")
     return lookup_join(keyed_rows(docs), contaminated, ["document"], "left_anti").select("row.*")

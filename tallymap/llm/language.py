@@ -113,7 +113,8 @@ def identify_languages(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
     """Add ``lang_pred`` and ``score``, the corrected share of n-grams that this language holds.
 
     On a tie, the language with more training text wins. A null text, one without a letter, or any
-    text if no language was learned, is ``und`` with score 0.
+    text if no language was learned, is ``und`` with score 0. Each row is judged by its whole text.
+    An empty table gives no rows, and the added columns replace any of the same name.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tuple(filters))
     by_chance = filters.false_positive_rates()

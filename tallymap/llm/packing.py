@@ -37,8 +37,10 @@ def pack_documents(
 
     ``sequence_id`` is an arbitrary number and ``offset`` runs from 0 without gaps. A row is packed
     as often as it occurs, with or without an id, and pieces of equal length take their places in
-    the order of their ids. Only lengths and checksums are shuffled for the packing; ``with_ids``
-    joins the token ``ids`` on afterwards, ready for :func:`sequences`.
+    the order of their ids. Other columns are ignored, and an empty table gives no rows.
+
+    Only lengths and checksums are shuffled for the packing; ``with_ids`` joins the token ``ids``
+    on afterwards, ready for :func:`sequences`.
     """
     pieces = token_pieces(docs, vocabulary, capacity, with_ids)
     # Stored at once, so that the numbers stay as they are if a task has to be run again.

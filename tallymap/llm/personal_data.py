@@ -126,7 +126,8 @@ def find_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
 
     Patterns match from the left without overlap within a kind. A tagged span is added unless it
     overlaps one of theirs or fails the check of its kind. Each row is scanned by itself, without
-    a shuffle, and a null or empty text has no spans.
+    a shuffle, and a null or empty text has no spans. An empty table gives no rows, and a column
+    that is already named ``spans`` is replaced.
     """
     found = per_text(lambda texts: {"spans": list(find_spans(texts, tagger))}, f"spans {SPANS}")
     return with_fields(docs, found)

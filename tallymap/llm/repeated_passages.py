@@ -60,6 +60,7 @@ def remove_repeated_passages(docs: DataFrame, rule: RunRule = RunRule()) -> Data
     Sentences are equal if their words are, whatever white space lies between them. A text that
     loses nothing stays exactly as it is, null included; one that loses everything stays as an
     empty text. Null ids come last, and rows with the same id take nothing from each other.
+    An empty table gives no rows, and the added columns replace any of the same name.
 
     Only hashes are grouped, with partial aggregation, so a passage that a third of the corpus
     shares costs one row per task. The texts themselves move only if the list of cuts is too

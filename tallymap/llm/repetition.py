@@ -65,7 +65,8 @@ def measure_repetition(docs: DataFrame, rules: RepetitionRules = RepetitionRules
     - ``kept``: nothing failed. A null or empty text has shares of 0 and fails for lack of words.
 
     Of equally frequent n-grams, the top one has the most characters and then comes first. An
-    n-gram that occurs once covers nothing. Each row is measured by itself.
+    n-gram that occurs once covers nothing. Each row is measured whole and by itself.
+    An empty table gives no rows, and the added columns replace any of the same name.
     """
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     fields = [

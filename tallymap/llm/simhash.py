@@ -44,6 +44,7 @@ def near_duplicate_groups(
 
     Fingerprints that differ in at most ``max_distance`` bits are linked, and a group is all that
     links connect. ``component_id`` is its lowest id, null only if none of its rows has one.
+    Repeated rows each get a row, an empty table gives none, and other columns are ignored.
     """
     grouped = _grouped(docs, shingle_words, max_distance)
     return grouped.select("doc_id", "fingerprint", "component_id", "group_size")
@@ -55,6 +56,7 @@ def drop_near_duplicates(
     """Keep exactly one row of each group: that with the lowest id, null ids last.
 
     A hash of the text decides between equal ids, and of rows equal in both any one stays.
+    The kept rows have all their columns, whatever those are named.
     """
     members = _grouped(docs, shingle_words, max_distance).where("group_size > 1")
     verdicts = materialize(

@@ -98,7 +98,7 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon = Lexicon()) -> DataFrame:
     """Add ``score``, from 0 to 1, ``n_words``, ``n_matches`` and the distinct matched ``terms``.
 
     Each row is scored by itself. All texts without a match, null and empty ones among them, share
-    the lowest score.
+    the lowest score. An empty table gives no rows, and added columns replace any of their name.
     """
     return with_fields(docs, _toxicity(docs, lexicon))
 
@@ -106,7 +106,7 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon = Lexicon()) -> DataFrame:
 def drop_toxic(
     docs: DataFrame, lexicon: Lexicon = Lexicon(), threshold: float = THRESHOLD
 ) -> DataFrame:
-    """The rows whose text scores below ``threshold``."""
+    """The rows, with all their columns, whose text scores strictly below ``threshold``."""
     return docs.where(_toxicity(docs, lexicon).score < threshold)
 
 
