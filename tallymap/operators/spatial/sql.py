@@ -32,7 +32,8 @@ _NOT_CODE = re.compile(
     re.DOTALL | re.VERBOSE,
 )
 _PLAIN_JOIN = re.compile(
-    rf"""\bFROM \s+ (?P<a>\w+) (?: \s+ (?:AS\s+)? (?!RIGHT\b|FULL\b|SEMI\b|ANTI\b) (?P<as_a>\w+) )??
+    rf"""\bFROM \s+ (?P<a>\w+)
+    (?: \s+ (?:AS\s+)? (?!(?:RIGHT|FULL|SEMI|ANTI|NATURAL)\b) (?P<as_a>\w+) )??
     (?: \s*, | \s+ (?:(?:INNER|CROSS|LEFT|LEFT\s+OUTER)\s+)? JOIN\b ) \s*
     (?P<second> (?P<b>\w+) (?: \s+ (?:AS\s+)? (?P<as_b>\w+) )?? ) \s+ (?:ON|(?P<where>WHERE)) \s+
     (?P<term> ST_(?:Contains|(?P<distance>Distance)) \s*
