@@ -121,8 +121,8 @@ def _with_grid_join(spark: SparkSession, statement: str, join: re.Match, helpers
         relation = math.nextafter(float(join["radius"]), math.inf, steps=bool(join["inclusive"]))
     helpers.append(helper := f"_spatial_{uuid.uuid4().hex}")
     on = columns[first], columns[second]
-    matches_by_shape(*tables.values(), on, relation).createTempView(helper)
+    matches_by_shape(*tables.values(), on, relation).toDF("_key", "_row").createTempView(helper)
     key = shape_key(f"{first}.{columns[first]}")
-    matching = f"LATERAL (SELECT other.* FROM {helper} WHERE shape_key = {key}) {second}"
+    matching = f"LATERAL (SELECT _row.* FROM {helper} WHERE _key = {key}) {second}"
     (start, stop), (term_start, term_stop) = join.span("second"), join.span("term")
     return f"{statement[:start]} {matching}{statement[stop:term_start]}TRUE {statement[term_stop:]}"

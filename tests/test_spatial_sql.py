@@ -19,7 +19,7 @@ GRID_JOINS = [
        ON ST_Contains(a.geometry, s.spot) WHERE s.x > 3 OR s.y > 3""",
     """SELECT a.point_id, b.point_id AS other FROM spots a, spots b
        WHERE ST_Distance(a.spot,b.spot) < 2 AND a.x BETWEEN 0 AND 4""",
-    "SELECT count(*) FROM spots a JOIN spots b ON ST_Distance(b.spot, a.spot) <= 2.0",
+    "SELECT count(*) FROM spots other JOIN spots b ON ST_Distance(b.spot, other.spot) <= 2.0",
     """SELECT zone_name, count(*) FROM areas a CROSS JOIN spots s
        WHERE ST_Contains(a.geometry, s.spot) AND point_tag != ') or (' GROUP BY 1 ORDER BY 1""",
     """SELECT a.zone_id, t.point_tag FROM areas a JOIN spots s ON ST_Contains(a.geometry, s.spot)
