@@ -104,9 +104,13 @@ def _count_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 def _look_up(texts: pa.Array, frequent: pa.Table) -> dict[str, np.ndarray | pa.Array]:
     """Score the frequent tokens of each text, and list the others with how often it has them."""
     text_no, tokens = _tokens(texts)
-    places = pc.index_in(tokens, frequent["word"]).fill_null(-1).to_numpy()
-    log_counts = np.r_[np.log10(frequent["count"].to_numpy() + 1.0), 0].take(places)
-    is_rare = places < 0
+    coded = tokens.dictionary_encode()
+    # Looking the many frequent words up among the few present ones keeps the hash table small.
+    places = pc.index_in(frequent["word"], coded.dictionary)
+    counts = np.zeros(len(coded.dictionary))
+    counts[places.drop_null().to_numpy()] = frequent["count"].filter(places.is_valid()).to_numpy()
+    log_counts = np.log10(counts + 1).take(coded.indices)
+    is_rare = log_counts == 0
     rare = (
         pa.table({"text_no": text_no[is_rare], "word": tokens.filter(is_rare)})
         .group_by(["text_no", "word"], use_threads=False)
