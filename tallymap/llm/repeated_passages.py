@@ -3,31 +3,31 @@
 Every run of a few consecutive sentences is hashed, and the hashes of all documents are joined.
 The first occurrence of a run stays: that in the document with the lowest id, and there the
 earliest. Every sentence inside any other occurrence is removed.
+
+A quotation may begin and end in the middle of long sentences, and a transcript may have no stops
+at all. So a long sentence is divided into clauses, at places that its own words decide. Runs also
+start at these, and a clause is removed like a sentence.
 """
 
 from __future__ import annotations
 
 import re
+import zlib
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator, Sequence
 from functools import partial
-from itertools import groupby
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import xxhash
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymap.llm.texts import (
-    chunked,
-    document_key,
-    keyed_rows,
-    places_in_runs,
-    scrambled,
-    text_key,
-    whole_text,
-)
+from tallymap.functions.columns import computed_once
+from tallymap.llm.texts import chunked, document_key, keyed_rows, scrambled, text_key, whole_text
 from tallymap.operators.skew import lookup_join, salted_join
 from tallymap.storage import materialize, release
 
@@ -36,28 +36,32 @@ _CLOSING = r"""["'”’»)\]]*+"""
 _SENTENCE = re.compile(
     rf"(?=\S)(?:[^.!?…。！？\n]++|[.!?…]++(?!{_CLOSING}(?:\s|$)))*+[.!?…。！？]*+{_CLOSING}\s*+"
 )
+_PAUSES = list(b",;:")
 _HASH = ["high", "low"]
 _NO_ID = 2**63 - 1
-_RUNS = "doc_id long, text_key long, high long, low int, first int, last int, echo boolean"
+_RUNS = "doc_id long, text_key long, high long, low int, start int, end int, echo boolean"
 _REWRITTEN = "struct<text: string, n_removed_sentences: bigint, n_removed_words: bigint>"
 
 
 class RunRule(NamedTuple):
     """Which runs of sentences are long enough that their repetition is no accident.
 
-    A run needs ``sentences`` sentences and ``words`` words, so that "Yes. No. Yes." is none, or
-    else ``words_alone`` words in fewer sentences.
+    A run needs ``sentences`` sentences and ``words`` words, so that "Yes. No. Yes." is none.
+    ``words_alone`` words are enough in fewer sentences, and then need not fill the last of them.
+    A clause has at most ``clause_words`` words, which must not exceed ``words_alone``. Any
+    verbatim repeat of ``clause_words + words_alone`` words is thus found, wherever it begins.
     """
 
     sentences: int = 3
     words: int = 20
     words_alone: int = 30
+    clause_words: int = 20
 
 
 def remove_repeated_passages(docs: DataFrame, rule: RunRule = RunRule()) -> DataFrame:
-    """Rewrite ``text``, and add ``n_removed_sentences`` and ``n_removed_words``.
+    """Rewrite ``text``, and add ``n_removed_sentences``, for whole ones, and ``n_removed_words``.
 
-    Sentences are equal if their words are, whatever white space lies between them. A text that
+    Runs are equal if their words are, whatever white space lies between them. A text that
     loses nothing stays exactly as it is, null included; one that loses everything stays as an
     empty text. Null ids come last, and rows with the same id take nothing from each other.
     An empty table gives no rows, and the added columns replace any of the same name.
@@ -66,6 +70,8 @@ def remove_repeated_passages(docs: DataFrame, rule: RunRule = RunRule()) -> Data
     shares costs one row per task. The texts themselves move only if the list of cuts is too
     large to send to them.
     """
+    if min(rule) < 1 or rule.clause_words > rule.words_alone:
+        raise ValueError("A rule's numbers must be positive, and clause_words at most words_alone")
     texts = docs.select(F.col("doc_id").cast("long"), text_key(), whole_text())
     runs = materialize(texts.mapInArrow(partial(_hash_runs, rule), _RUNS), "sentence-runs")
 
@@ -74,25 +80,20 @@ def remove_repeated_passages(docs: DataFrame, rule: RunRule = RunRule()) -> Data
     shared = materialize(holders.where("n > 1").drop("n"), "shared-runs")
     later = salted_join(own, shared, _HASH, spread_by=["doc_id"]).where(place > F.col("earliest"))
     repeats = later.unionByName(runs.where("echo"), allowMissingColumns=True)
-    cuts = materialize(
-        repeats.select(document_key(), F.explode(F.sequence("first", "last")).alias("sentence"))
-        .groupBy("document")
-        .agg(F.collect_set("sentence").alias("cut")),
-        "cuts",
-    )
+    cuts = materialize(_merged_cuts(repeats), "cuts")
     release(runs, shared)
 
-    size = 64 + 4 * F.size("cut")
+    size = 96 + 8 * F.size("starts")
     marked = lookup_join(keyed_rows(docs), cuts, ["document"], "left", row_bytes=size)
-    affected = marked.withColumn("text", F.when(F.isnotnull("cut"), F.col("row.text")))
-    rewritten = affected.withColumn("new", F.arrow_udf(_rewrite, _REWRITTEN)(whole_text(), "cut"))
+    affected = marked.withColumn("text", F.when(F.isnotnull("starts"), F.col("row.text")))
+    new = F.arrow_udf(_rewrite, _REWRITTEN)(whole_text(), "starts", "ends")
     row = (
         F.col("row")
         .withField("text", F.coalesce("new.text", "row.text"))
         .withField("n_removed_sentences", F.col("new.n_removed_sentences"))
         .withField("n_removed_words", F.col("new.n_removed_words"))
     )
-    return rewritten.select(row.alias("row")).select("row.*")
+    return affected.withColumn("new", new).select(row.alias("row")).select("row.*")
 
 
 def sentences_of(text: str) -> list[str]:
@@ -100,80 +101,123 @@ def sentences_of(text: str) -> list[str]:
     return _SENTENCE.findall(text)
 
 
-def _shortest_runs(
-    text_no: np.ndarray, n_words: np.ndarray, rule: RunRule
-) -> tuple[np.ndarray, np.ndarray]:
-    """The first and last sentence of the shortest run from each sentence on, and up to each.
+def _clause_starts(words: Sequence[bytes], bounds: np.ndarray, max_words: int) -> np.ndarray:
+    """The words that begin a clause inside one of the sentences between ``bounds``.
 
-    These cover every longer run from within, so no other run has to be compared.
+    Of any ``max_words`` gaps in a row, one is chosen by the word before it: a word with a pause
+    first, then that with the lowest hash. Equal stretches choose alike, whatever surrounds them.
     """
-    places, before = np.arange(len(n_words)), np.r_[0, np.cumsum(n_words)]
+    if len(words) <= max_words:
+        return np.empty(0, np.int64)
+    has_pause = np.isin([word[-1] for word in words], _PAUSES)
+    hashes = np.fromiter(map(zlib.crc32, words), np.int64, len(words)) >> 3
+    ranks = np.r_[0, (2 - has_pause) << 29 | hashes]
+    ranks[bounds] = 0
+    best = sliding_window_view(ranks << 32 | np.arange(len(ranks)), max_words).min(axis=1)
+    return np.unique(best[best >> 32 > 0] & 0xFFFFFFFF)
 
-    def last_for(words: int) -> np.ndarray:
-        return np.searchsorted(before, before[:-1] + max(words, 1)) - 1
 
-    def first_for(words: int) -> np.ndarray:
-        return np.searchsorted(before, before[1:] - max(words, 1), side="right") - 1
+def _shortest_runs(
+    bounds: np.ndarray, clause_starts: np.ndarray, rule: RunRule
+) -> tuple[np.ndarray, np.ndarray]:
+    """In order, the word ranges of the shortest runs from each clause on and up to each stop.
 
-    ends = np.maximum(places + rule.sentences - 1, last_for(rule.words))
-    starts = np.minimum(places - rule.sentences + 1, first_for(rule.words))
-    ends = np.minimum(ends, last_for(rule.words_alone))
-    starts = np.maximum(starts, first_for(rule.words_alone))
-    fits, is_new = ends < len(places), (starts >= 0) & (ends[starts.clip(0)] != places)
-    first, last = np.r_[places[fits], starts[is_new]], np.r_[ends[fits], places[is_new]]
-    in_order = np.lexsort((last, first))
-    chosen = in_order[text_no[first[in_order]] == text_no[last[in_order]]]
-    return first[chosen], last[chosen]
+    These cover every longer run from within, so no other run has to be compared.
+    """
+    places, reach = np.arange(len(bounds)), rule.words_alone
+    after = np.maximum(places + rule.sentences, bounds.searchsorted(bounds + rule.words))
+    before = np.minimum(places - rule.sentences, bounds.searchsorted(bounds - rule.words + 1) - 1)
+    padded = np.r_[-reach, bounds, bounds[-1] + reach]
+    onward = np.minimum(padded.take(after + 1, mode="clip") - bounds, reach)
+    backward = np.minimum(bounds - padded.take(before + 1, mode="clip"), reach)
+    starts = np.r_[bounds, bounds - backward, clause_starts]
+    lengths = np.r_[onward, backward, np.full(len(clause_starts), reach)]
+    fits = (starts >= 0) & (starts + lengths <= bounds[-1])
+    starts, lengths = np.divmod(np.unique(starts[fits] * (reach + 1) + lengths[fits]), reach + 1)
+    return starts, starts + lengths
 
 
 def _hash_runs(rule: RunRule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each run with a 96-bit hash. ``echo`` marks those that their own text had before."""
+    """Each run's 96-bit hash, and the words of its text that its whole clauses take up.
+
+    ``echo`` marks the runs that their own text had before.
+    """
     for batch in chunked(batches):
         by_text = [sentences_of(text) for text in batch["text"].to_pylist()]
-        plain = [" ".join(sentence.split()).encode() for own in by_text for sentence in own]
-        digests = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, plain)), "<u8").reshape(-1, 2)
-        n_sentences = np.array([len(own) for own in by_text], int)
-        text_no, number = np.arange(len(batch)).repeat(n_sentences), places_in_runs(n_sentences)
-        n_words = np.array([sentence.count(b" ") + 1 for sentence in plain], int)
-        first, last = _shortest_runs(text_no, n_words, rule)
-
-        hashes = digests[first]
-        for skip in range(1, (last - first).max(initial=0) + 1):
-            longer = np.flatnonzero(first + skip <= last)
-            hashes[longer] = scrambled(hashes[longer]) + digests[first[longer] + skip]
-        echo = np.ones(len(first), bool)
-        echo[np.unique(hashes[:, 0] + scrambled(text_no[first]), return_index=True)[1]] = False
+        sentences = [" ".join(sentence.split()).encode() for own in by_text for sentence in own]
+        plain = b" ".join([*sentences, b""])
+        bounds = np.cumsum([0, *(sentence.count(b" ") + 1 for sentence in sentences)])
+        text_bounds = bounds[np.cumsum([0, *map(len, by_text)])]
+        clause_starts = _clause_starts(plain.split(), bounds, rule.clause_words)
+        starts, ends = _shortest_runs(bounds, clause_starts, rule)
+        text_no = text_bounds.searchsorted(starts, "right") - 1
+        in_one_text = ends <= text_bounds[text_no + 1]
+        starts, ends, text_no = starts[in_one_text], ends[in_one_text], text_no[in_one_text]
+
+        offsets = np.r_[0, np.flatnonzero(np.frombuffer(plain, np.uint8) == ord(" ")) + 1]
+        ranges = zip(offsets[starts].tolist(), offsets[ends].tolist())
+        digests = b"".join([xxhash.xxh3_128_digest(plain[start:end]) for start, end in ranges])
+        high, low = np.frombuffer(digests, "<u8").reshape(-1, 2).T
+        echo = np.ones(len(starts), bool)
+        echo[np.unique(high + scrambled(text_no), return_index=True)[1]] = False
+
+        edges = np.union1d(bounds, clause_starts)
+        covered = edges[np.stack([edges.searchsorted(starts), edges.searchsorted(ends + 1) - 1])]
+        start, end = (covered - text_bounds[text_no]).astype(np.int32)
         yield pa.record_batch(
             {
-                "doc_id": batch["doc_id"].take(text_no[first]),
-                "text_key": batch["text_key"].take(text_no[first]),
-                "high": hashes[:, 0].astype(np.int64),
-                "low": hashes[:, 1].astype(np.int32),
-                "first": number[first].astype(np.int32),
-                "last": number[last].astype(np.int32),
+                "doc_id": batch["doc_id"].take(text_no),
+                "text_key": batch["text_key"].take(text_no),
+                "high": high.astype(np.int64),
+                "low": low.astype(np.int32),
+                "start": start,
+                "end": end,
                 "echo": echo,
             }
         )
 
 
-def _rewrite(texts: pa.Array, cuts: pa.Array) -> pa.Array:
-    pairs = zip(texts, cuts.to_pylist())
-    rows = [_without(text.as_py(), cut) if cut else (None, 0, 0) for text, cut in pairs]
+def _merged_cuts(repeats: DataFrame) -> DataFrame:
+    """Per ``document``, the ``starts`` and ``ends`` of its ranges, with those that touch joined."""
+    by_document = (
+        repeats.groupBy(document_key())
+        .agg(F.collect_set(F.struct("start", "end")).alias("ranges"))
+        .withColumn("starts", computed_once(F.sort_array("ranges.start")))
+        .withColumn("ends", computed_once(F.sort_array("ranges.end")))
+    )
+    return by_document.selectExpr(
+        "document",
+        "filter(starts, (at, no) -> coalesce(at > get(ends, no - 1), true)) AS starts",
+        "filter(ends, (at, no) -> coalesce(at < get(starts, no + 1), true)) AS ends",
+    )
+
+
+def _rewrite(texts: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
+    cuts = zip(texts, starts.to_pylist(), ends.to_pylist())
+    rows = [_without(text.as_py(), *cut) if all(cut) else (None, 0, 0) for text, *cut in cuts]
     fields = {"text": pa.string(), "n_removed_sentences": pa.int64(), "n_removed_words": pa.int64()}
     return pa.array(rows, pa.struct(fields))
 
 
-def _without(text: str, numbers: Sequence[int]) -> tuple[str, int, int]:
-    """The text without these sentences. A line that was broken inside a cut stays broken."""
-    cut, parts, n_words = set(numbers), [text[: len(text) - len(text.lstrip())]], 0
-    for is_cut, numbered in groupby(enumerate(sentences_of(text)), lambda pair: pair[0] in cut):
-        passage = "".join(sentence for _, sentence in numbered)
-        if not is_cut:
-            parts.append(passage)
-            continue
-        n_words += len(passage.split())
-        kept = parts[-1].rstrip()
-        if kept and "\n" in passage and "\n" not in parts[-1][len(kept) :]:
-            parts[-1] = kept + "\n"
-    rest = "".join(parts)
-    return rest.rstrip() if is_cut else rest, len(cut), n_words
+def _without(text: str, starts: Sequence[int], ends: Sequence[int]) -> tuple[str, int, int]:
+    """The text without these ranges of words. A line that was broken inside a cut stays broken."""
+    sentences, indent = sentences_of(text), len(text) - len(text.lstrip())
+    bounds = list(accumulate((len(sentence.split()) for sentence in sentences), initial=0))
+    offsets = list(accumulate(map(len, sentences), initial=indent))
+
+    def offset_of(word_no: int) -> int:
+        no = bisect_left(bounds, word_no)
+        if bounds[no] == word_no:
+            return offsets[no]
+        return offsets[no] - len(sentences[no - 1].split(None, word_no - bounds[no - 1])[-1])
+
+    parts, done, n_sentences = [], 0, 0
+    for start, end in zip(starts, ends):
+        cut_from, cut_to = offset_of(start), offset_of(end)
+        part, done = text[done:cut_from], cut_to
+        words = part.rstrip()
+        needs_break = words and "\n" in text[cut_from:cut_to] and "\n" not in part[len(words) :]
+        parts.append(words + "\n" if needs_break else part)
+        n_sentences += max(bisect_right(bounds, end) - bisect_left(bounds, start) - 1, 0)
+    rest = "".join([*parts, text[done:]])
+    return rest if done < len(text) else rest.rstrip(), n_sentences, sum(ends) - sum(starts)

@@ -2,6 +2,8 @@
 
 import math
 import random
+import zlib
+from itertools import accumulate, chain, pairwise
 
 import pytest
 from hypothesis import given
@@ -14,26 +16,51 @@ from tests.llm.corpora import column, documents, prose, stored_rows
 from tests.support import assert_same_rows, tuples
 
 
+def clause_starts(sentence, max_words):
+    def rank(gap):
+        word = sentence[gap - 1]
+        return word[-1] not in ",;:", zlib.crc32(word.encode()) >> 3
+
+    firsts = range(1, len(sentence) - max_words + 1)
+    return {min(range(first, first + max_words), key=rank) for first in firsts}
+
+
 def remaining_words(rows, rule):
-    def runs(sentences):
+    def runs(sentences, bounds):
         for first in range(len(sentences)):
             for last in range(first, min(first + rule.words_alone, len(sentences))):
                 run = sentences[first : last + 1]
                 n = sum(map(len, run))
                 if len(run) >= rule.sentences and n >= rule.words or n >= rule.words_alone:
-                    yield hash(run), first, last
+                    yield hash(run), bounds[first], bounds[last + 1]
+
+    def shortest(runs, n_words, bounds, edges):
+        ends = {start: start + rule.words_alone for start in edges}
+        starts = {end: end - rule.words_alone for end in bounds}
+        for _, start, end in runs:
+            ends[start], starts[end] = min(ends[start], end), max(starts[end], start)
+        ranges = {*ends.items(), *((start, end) for end, start in starts.items())}
+        return sorted((start, end) for start, end in ranges if start >= 0 and end <= n_words)
 
     ranked = [(math.inf if doc_id is None else doc_id, doc_id, text) for doc_id, text in rows]
     earliest = {}
     for rank, doc_id, text in sorted(ranked, key=lambda row: row[0]):
         sentences = tuple(tuple(sentence.split()) for sentence in sentences_of(text or ""))
+        words, bounds = tuple(chain(*sentences)), list(accumulate(map(len, sentences), initial=0))
+        edges = set(bounds)
+        for start, sentence in zip(bounds, sentences):
+            edges.update(start + gap for gap in clause_starts(sentence, rule.clause_words))
+        whole = list(runs(sentences, bounds))
+        by_words = [(hash(words[a:b]), a, b) for a, b in shortest(whole, len(words), bounds, edges)]
         own, cut = set(), set()
-        for run, first, last in runs(sentences):
+        for run, start, end in whole + by_words:
             if run in own or earliest.setdefault(run, rank) < rank:
-                cut.update(range(first, last + 1))
+                inside = edges.intersection(range(start, end + 1))
+                cut.update(range(min(inside), max(inside)))
             own.add(run)
-        kept = [word for no, words in enumerate(sentences) if no not in cut for word in words]
-        yield doc_id, " ".join(kept), len(cut), sum(len(sentences[no]) for no in cut)
+        kept = [word for no, word in enumerate(words) if no not in cut]
+        n_sentences = sum(cut.issuperset(range(*pair)) for pair in pairwise(bounds))
+        yield doc_id, " ".join(kept), n_sentences, len(cut)
 
 
 def as_words(result):
@@ -45,10 +72,14 @@ def test_the_query_removes_every_run_but_its_first(spark, corpus):
     assert_same_rows(found, remaining_words(stored_rows(corpus), RunRule()))
 
 
+@pytest.mark.parametrize("clause_words", [9, 2])
 @pytest.mark.parametrize("broadcast_bytes", [skew.MAX_BROADCAST_BYTES, 0])
-def test_texts_of_few_sentences_repeat_in_every_way(spark, monkeypatch, broadcast_bytes):
+def test_texts_of_few_sentences_repeat_in_every_way(
+    spark, monkeypatch, broadcast_bytes, clause_words
+):
     monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", broadcast_bytes)
-    rng, rule = random.Random(0), RunRule(sentences=3, words=6, words_alone=9)
+    rng = random.Random(0)
+    rule = RunRule(sentences=3, words=6, words_alone=9, clause_words=clause_words)
     pool = [f"{f'w{no} ' * (no % 5)}end{no}{rng.choice(['. ', '!  ', chr(10)])}" for no in range(9)]
     texts = ["".join(rng.choices(pool, k=rng.randrange(25))) for _ in range(80)]
     rows = [(rng.choice([None, *range(60)]), text) for text in texts]
@@ -70,6 +101,30 @@ def test_only_the_repeat_is_cut_and_the_layout_around_it_stays(spark):
     ]
 
 
+@pytest.mark.parametrize("stop_share", [0, 0.02, 0.1])
+def test_a_repeat_of_fifty_words_is_found_wherever_it_begins(spark, stop_share):
+    rng = random.Random(0)
+
+    def words(name, n):
+        marks = rng.choices([".", ",", ""], [stop_share, 0.05, 1], k=n)
+        return [f"{name}-{no}{mark}" for no, mark in enumerate(marks)]
+
+    def own(side, no):
+        return words(f"own-{side}{no}", rng.randrange(40))
+
+    passages = [words(f"shared{no}", 50) for no in range(100)]
+    given = [own("a", no) + passage + own("b", no) for no, passage in enumerate(passages * 2)]
+    result = remove_repeated_passages(documents(spark, map(" ".join, given)))
+    lost = [set(old) - set(new.split()) for old, new in zip(given, column(result, "text"))]
+    assert not any(lost[:100])
+    assert all(len(gone) > 10 and gone <= set(shared) for gone, shared in zip(lost[100:], passages))
+
+
+def test_clauses_longer_than_a_run_are_refused(spark):
+    with pytest.raises(ValueError, match="clause_words"):
+        remove_repeated_passages(documents(spark, []), RunRule(words_alone=10))
+
+
 def test_sentences_end_at_stops_and_line_breaks():
     sentences = ["Pi is 3.14 at example.com. ", '"Really?!" ', "No stop\n\n", "漢字。", "The end"]
     assert sentences_of("".join(sentences)) == sentences
