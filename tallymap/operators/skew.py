@@ -42,8 +42,7 @@ class Salting:
 
         The sample only decides where rows are sent, never which rows are used.
         """
-        types = dict(rows.dtypes)
-        key_hash = f"xxhash64({', '.join(f'try_cast({quoted(k)} AS {types[k]})' for k in keys)})"
+        key_hash = hash_of_keys(rows, keys)
         sampled_per_part = min(_SAMPLED_ROWS_PER_PART, rows_per_part)
         hot = (
             rows.select(*keys)
@@ -107,6 +106,17 @@ class Salting:
         return rows.join(self.parts, F.expr(f"{self.key_hash} = _hot_key"), how)
 
 
+def hash_of_keys(rows: DataFrame, keys: Sequence[str]) -> str:
+    """SQL for a hash of the keys, which is the same in a table that gives them wider types."""
+    types = dict(rows.dtypes)
+    return f"xxhash64({', '.join(f'try_cast({quoted(key)} AS {types[key]})' for key in keys)})"
+
+
+def fits_broadcast(table: DataFrame, row_bytes: Column | int) -> bool:
+    """Whether the sum of ``row_bytes`` over a stored table is small enough to send to all tasks."""
+    return table.agg(F.zeroifnull(F.sum(F.lit(row_bytes)))).first()[0] <= MAX_BROADCAST_BYTES
+
+
 def salted_join(
     rows: DataFrame,
     other: DataFrame,
@@ -137,7 +147,7 @@ def lookup_join(
 
     Its size is measured first, as the sum of ``row_bytes`` over its rows.
     """
-    if table.agg(F.zeroifnull(F.sum(F.lit(row_bytes)))).first()[0] <= MAX_BROADCAST_BYTES:
+    if fits_broadcast(table, row_bytes):
         return rows.join(F.broadcast(table), list(keys), how)
     return salted_join(rows, table, keys, how, spread_by=spread_by)
 
