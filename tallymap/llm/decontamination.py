@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tallymap.functions.columns import computed_once
 from tallymap.llm.texts import document_key, keyed_rows, text_key, whole_text
+from tallymap.operators.screening import screened_join
 from tallymap.operators.skew import lookup_join, salted_join
 from tallymap.storage import materialize
 
@@ -61,7 +62,7 @@ def drop_contaminated(
     """The rows, with all columns, that :func:`benchmark_overlap` does not call contaminated."""
     overlap = _overlap(docs, benchmark, rule)
     contaminated = materialize(overlap.where("contaminated").select("document").distinct(), "leaks")
-    return lookup_join(keyed_rows(docs), contaminated, ["document"], "left_anti").select("row.*")
+    return screened_join(keyed_rows(docs), contaminated, ["document"], "left_anti").select("row.*")
 
 
 def _overlap(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule) -> DataFrame:
@@ -171,7 +172,7 @@ def _verified(keyed: DataFrame, candidates: DataFrame, rule: OverlapRule) -> Dat
     places = F.transform("held", lambda hit: F.sequence(hit.start, hit.start + hit.length - 1))
     size = 64 * (F.size("candidates") + 1) + F.octet_length(F.array_join("candidates.window", ""))
     return (
-        lookup_join(keyed, candidates, ["document"], row_bytes=size)
+        screened_join(keyed, candidates, ["document"], row_bytes=size)
         .select("document", "candidates", _words())
         .select("document", computed_once(F.filter("candidates", is_contained)).alias("held"))
         .where("size(held) > 0")

@@ -28,7 +28,8 @@ from pyspark.sql import functions as F
 
 from tallymap.functions.columns import computed_once
 from tallymap.llm.texts import chunked, document_key, keyed_rows, scrambled, text_key, whole_text
-from tallymap.operators.skew import lookup_join, salted_join
+from tallymap.operators.screening import screened_join
+from tallymap.operators.skew import salted_join
 from tallymap.storage import materialize, release
 
 # A sentence ends with its line, or with a stop that white space follows; it takes that along.
@@ -67,8 +68,8 @@ def remove_repeated_passages(docs: DataFrame, rule: RunRule = RunRule()) -> Data
     An empty table gives no rows, and the added columns replace any of the same name.
 
     Only hashes are grouped, with partial aggregation, so a passage that a third of the corpus
-    shares costs one row per task. The texts themselves move only if the list of cuts is too
-    large to send to them.
+    shares costs one row per task. Texts move only if the list of cuts is too large to send to
+    them, and then only those that a filter of that list cannot rule out.
     """
     if min(rule) < 1 or rule.clause_words > rule.words_alone:
         raise ValueError("A rule's numbers must be positive, and clause_words at most words_alone")
@@ -84,7 +85,7 @@ def remove_repeated_passages(docs: DataFrame, rule: RunRule = RunRule()) -> Data
     release(runs, shared)
 
     size = 96 + 8 * F.size("starts")
-    marked = lookup_join(keyed_rows(docs), cuts, ["document"], "left", row_bytes=size)
+    marked = screened_join(keyed_rows(docs), cuts, ["document"], "left", row_bytes=size)
     affected = marked.withColumn("text", F.when(F.isnotnull("starts"), F.col("row.text")))
     new = F.arrow_udf(_rewrite, _REWRITTEN)(whole_text(), "starts", "ends")
     row = (

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tallymap.llm.hamming_join import close_pairs
 from tallymap.llm.texts import document_key, keyed_rows, per_text, shingles, text_key
 from tallymap.operators.graphs import connected_components
+from tallymap.operators.screening import screened_join
 from tallymap.operators.skew import lookup_join
 from tallymap.storage import materialize
 
@@ -64,10 +65,10 @@ def drop_near_duplicates(
         "duplicates",
     )
     rows = keyed_rows(docs)
-    kept = lookup_join(rows, verdicts, ["document"], "left_anti")
+    kept = screened_join(rows, verdicts, ["document"], "left_anti")
     repeated = verdicts.where("is_first")
     if not repeated.isEmpty():
-        firsts = lookup_join(rows, repeated, ["document"], "left_semi")
+        firsts = screened_join(rows, repeated, ["document"], "left_semi")
         kept = kept.unionByName(firsts.dropDuplicates(["document"]))
     return kept.select("row.*")
 
