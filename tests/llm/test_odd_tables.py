@@ -15,10 +15,11 @@ from tallymap.llm.personal_data import find_personal_data, train_tagger
 from tallymap.llm.personal_data_examples import labelled_examples
 from tallymap.llm.repeated_passages import remove_repeated_passages
 from tallymap.llm.repetition import measure_repetition
-from tallymap.llm.simhash import near_duplicate_groups
+from tallymap.llm.simhash import drop_near_duplicates, near_duplicate_groups
 from tallymap.llm.tokens import Vocabulary
 from tallymap.llm.toxicity import score_toxicity
 from tallymap.llm.word_counts import count_words, unigram_scores
+from tallymap.operators import screening
 from tests.llm.corpora import ODD_ROWS, documents, prose, with_clashing_columns
 from tests.support import assert_no_all_pairs_join, assert_same_rows, tuples
 
@@ -71,3 +72,11 @@ def test_every_row_gets_a_result_that_extra_columns_do_not_change(spark, name):
     assert len(expected) == len(ODD_ROWS) + 1
     extended = OPERATORS[name](with_clashing_columns(docs)).select(plain.columns)
     assert_same_rows(extended.withColumn("text", F.lit(0)), expected)
+
+
+@pytest.mark.parametrize("operator", [drop_near_duplicates, remove_repeated_passages])
+def test_verdicts_too_many_to_broadcast_give_the_same_rows(spark, monkeypatch, operator):
+    docs = with_clashing_columns(documents(spark, ODD_ROWS)).withColumn("_block", F.lit(1))
+    expected = tuples(operator(docs))
+    monkeypatch.setattr(screening, "fits_broadcast", lambda table, row_bytes: False)
+    assert_same_rows(operator(docs), expected)
