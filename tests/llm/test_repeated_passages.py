@@ -117,7 +117,7 @@ def test_a_repeat_of_fifty_words_is_found_wherever_it_begins(spark, stop_share):
     result = remove_repeated_passages(documents(spark, map(" ".join, given)))
     lost = [set(old) - set(new.split()) for old, new in zip(given, column(result, "text"))]
     assert not any(lost[:100])
-    assert all(len(gone) > 10 and gone <= set(shared) for gone, shared in zip(lost[100:], passages))
+    assert all(len(gone) > 10 and gone <= set(both) for gone, both in zip(lost[100:], passages))
 
 
 def test_clauses_longer_than_a_run_are_refused(spark):
