@@ -1,8 +1,8 @@
 """The arithmetic of context mixing, for many texts in lockstep.
 
-A byte is predicted bit by bit. Each context, the last few bytes, is hashed to a slot of 16 cells
-for the byte's high half, and together with that half to another slot for the low half. A cell
-counts how often its half-byte followed, so a slot also tells the odds of each of the four bits.
+A byte is predicted bit by bit from its contexts, the last few bytes. A gram is a context and the
+byte that followed it, spelled out in one number, so no two contexts ever share a count. In sorted
+order, the grams that agree up to any bit lie side by side, and their counts tell that bit's odds.
 
 All log-odds here are those of the bit that really came. Its opposite would get exactly the
 negated value at every step, so the two probabilities add up to 1.
@@ -14,16 +14,17 @@ from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 
-from tallymap.llm.texts import CHUNK_BYTES, ODD_MULTIPLIER, places_in_runs, scrambled
+from tallymap.llm.texts import CHUNK_BYTES, ODD_MULTIPLIER, places_in_runs
 
 ORDERS = (1, 3, 5)
-CELLS_PER_SLOT = 16
 BLOCK_BYTES = 64
 SEGMENT_BYTES = 16_384
 END_OF_TEXT = b"\xff"
 
 LOG_ODDS_UNIT = 1 / 12
+MATCH_LOG_ODDS = 2
 PSEUDO_COUNT = 0.2
 TRUSTED_COUNT = 24
 MIXER_RATE = 0.005
@@ -34,21 +35,55 @@ N_GATES = 2 * len(ORDERS)
 
 
 class Predictors(NamedTuple):
-    """Per cell, the log-odds of its four bits as four int8; per slot, whether it was seen often."""
+    """Per sorted gram, its bits' log-odds as eight int8, and whether its context was seen often.
 
+    The first and the last gram belong to no context; they give every other one two neighbours.
+    """
+
+    grams: np.ndarray
     log_odds: np.ndarray
     trusted: np.ndarray
 
     @classmethod
-    def from_counts(cls, counts: np.ndarray) -> Predictors:
-        """The predictors for any whole number of slots."""
-        log_odds = np.empty((len(counts), 4), np.int8)
-        for bit, cells_alike in enumerate((8, 4, 2, 1)):
-            sides = np.log(counts.reshape(-1, 2, cells_alike).sum(axis=2) + PSEUDO_COUNT)
-            units = np.rint((sides - sides[:, ::-1]) / LOG_ODDS_UNIT).clip(-127, 127)
-            log_odds[:, bit] = units.repeat(cells_alike)
-        trusted = counts.reshape(-1, CELLS_PER_SLOT).sum(axis=1) >= TRUSTED_COUNT
-        return cls(log_odds.view(np.uint32).ravel(), trusted)
+    def from_counts(cls, grams: np.ndarray, counts: np.ndarray) -> Predictors:
+        """The predictors for all grams of any contexts. A gram that is listed again counts once."""
+        grams, firsts = np.unique(np.r_[0, grams, 1 << 62], return_index=True)
+        counts = np.r_[0, counts, 0][firsts]
+
+        def alike_but_for(n_bits: int) -> np.ndarray:
+            starts = np.flatnonzero(np.diff(grams >> n_bits, prepend=-1))
+            return np.add.reduceat(counts, starts).repeat(np.diff(starts, append=len(grams)))
+
+        log_odds, either = np.empty((len(grams), 8), np.int8), alike_but_for(8)
+        trusted = either >= TRUSTED_COUNT
+        for bit in range(8):
+            same = alike_but_for(7 - bit)
+            odds = (same + PSEUDO_COUNT) / (either - same + PSEUDO_COUNT)
+            log_odds[:, bit], either = np.rint(np.log(odds) / LOG_ODDS_UNIT).clip(-127, 127), same
+        return cls(grams, log_odds.view(np.uint64).ravel(), trusted)
+
+    def including(self, other: Predictors) -> Predictors:
+        """These predictors together with those of other contexts."""
+        places = self.grams.searchsorted(other.grams[1:-1])
+        return Predictors(*(np.insert(own, places, new[1:-1]) for own, new in zip(self, other)))
+
+    def nearest(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The place of the gram most like each one, and their XOR; 256 for an unknown context."""
+        places = self.grams.searchsorted(grams)
+        places -= (self.grams.take(places - 1) ^ grams) < (self.grams.take(places) ^ grams)
+        return places, np.minimum(self.grams.take(places) ^ grams, 256)
+
+    def look_up(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """``log_odds`` and ``trusted`` for any grams. An unknown context has even odds.
+
+        An unknown gram has the odds of the nearest one up to the bit at which they part, the
+        opposite odds there, and even odds from then on.
+        """
+        distinct, codes = np.unique(grams, return_inverse=True)
+        places, mismatches = self.nearest(distinct)
+        signs = _agreement().take(mismatches, axis=0).ravel()
+        log_odds = (self.log_odds.take(places).view(np.int8) * signs).view(np.uint64)
+        return log_odds.take(codes), (self.trusted.take(places) & (mismatches < 256)).take(codes)
 
 
 class Lanes(NamedTuple):
@@ -89,13 +124,26 @@ def lanes_of(texts: Iterable[bytes]) -> Iterator[Lanes]:
         yield Lanes.of(segments)
 
 
-def count_contexts(lanes: Lanes, counts: np.ndarray) -> None:
-    """Add every byte of the lanes to the ``counts`` of its cells."""
-    history, values = lanes.history[lanes.is_text], lanes.values[lanes.is_text]
-    for rows in _cache_sized(len(values)):
-        for halves in _cells(history[rows], values[rows], len(counts)):
-            for cells in halves:
-                np.add.at(counts, cells, counts.dtype.type(1))
+def count_grams(lanes: Lanes) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct grams of all orders in the lanes, and how often each occurs."""
+    longest = _longest_grams(lanes.history, lanes.values)[lanes.is_text]
+    longest, counts = np.unique(longest, return_counts=True)
+    grams, codes = _encoded(np.concatenate([_shortened(longest, order) for order in ORDERS]))
+    return grams, np.bincount(codes, np.tile(counts, len(ORDERS))).astype(np.int64)
+
+
+def unknown_contexts(
+    lanes: Lanes, predictors: Predictors
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Per order, the text's number and the context wherever the predictors lack that context."""
+    text_no = lanes.text_no.repeat(lanes.n_blocks)
+    longest, codes = _encoded(_longest_grams(lanes.history, 0))
+    for order in ORDERS:
+        grams = _shortened(longest, order)
+        distinct, places = np.unique(grams, return_inverse=True)
+        is_unknown = (predictors.nearest(distinct)[1] == 256).take(places)
+        at = np.flatnonzero(is_unknown.take(codes) & lanes.is_text)
+        yield text_no[at // BLOCK_BYTES], grams[codes[at]] >> 8
 
 
 def code_lengths(lanes: Lanes, predictors: Predictors) -> np.ndarray:
@@ -156,17 +204,20 @@ class _Mixer:
         return np.log(surprise)
 
 
-def _cells(
-    history: np.ndarray, values: np.ndarray, n_cells: int
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Per order, the cells of the high and of the low half of each value."""
-    shift, every_byte = 65 - n_cells.bit_length(), np.arange(256)
-    moves = (scrambled(every_byte >> 4) >> shift).view(np.int64) & -CELLS_PER_SLOT
-    high, low = (every_byte >> 4).take(values), (moves | every_byte & 15).take(values)
-    for order in ORDERS:
-        hashes = (history >> 64 - 8 * order | 1 << 8 * order) * ODD_MULTIPLIER
-        slot_starts = (hashes >> shift).view(np.int64) & -CELLS_PER_SLOT
-        yield slot_starts | high, slot_starts ^ low
+def _longest_grams(history: np.ndarray, values: np.ndarray | int) -> np.ndarray:
+    """From the top: a bit that marks the order, the context from its last byte back, the value."""
+    order = max(ORDERS)
+    return ((history >> 64 - 8 * order | 1 << 8 * order) << 8 | values).view(np.int64)
+
+
+def _shortened(longest: np.ndarray, order: int) -> np.ndarray:
+    return longest >> 8 * (max(ORDERS) - order) & -256 | longest & 255
+
+
+def _encoded(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct numbers, and the place of each number among them."""
+    coded = pa.array(numbers).dictionary_encode()
+    return coded.dictionary.to_numpy(), coded.indices.to_numpy().astype(np.intp)
 
 
 def _opinions(
@@ -178,15 +229,17 @@ def _opinions(
     """
     inputs = np.empty((len(ORDERS) + 1, len(values), 8), np.int8)
     gates = (mismatches < 256).astype(np.uint8)
-    for rows in _cache_sized(len(values)):
-        trusted = True
-        for no, halves in enumerate(_cells(history[rows], values[rows], len(predictors.log_odds))):
-            for half, cells in enumerate(halves):
-                inputs.view(np.uint32)[no, rows, half] = predictors.log_odds.take(cells)
-            if no:
-                trusted = trusted & predictors.trusted.take(halves[0] >> 4)
-                gates[rows] += trusted * np.uint8(2)
-    _match_opinions().take(mismatches, axis=0, out=inputs[-1], mode="clip")
+    longest, codes = _encoded(_longest_grams(history, values))
+    trusted, n_trusted = True, np.zeros(len(longest), np.uint8)
+    for no, order in enumerate(ORDERS):
+        log_odds, seen_often = predictors.look_up(_shortened(longest, order))
+        log_odds.take(codes, out=inputs[no].view(np.uint64).ravel(), mode="clip")
+        if no:
+            trusted = trusted & seen_often
+            n_trusted += trusted
+    gates += (2 * n_trusted).take(codes)
+    of_match = _agreement() * np.int8(round(MATCH_LOG_ODDS / LOG_ODDS_UNIT))
+    of_match.take(mismatches, axis=0, out=inputs[-1], mode="clip")
     return inputs, gates
 
 
@@ -206,11 +259,10 @@ def _mismatches(lanes: Lanes) -> np.ndarray:
     return mismatches
 
 
-def _match_opinions() -> np.ndarray:
-    """By mismatch, the log-odds from a match. It backs its byte's bits until one proves wrong."""
-    so_far = np.arange(257)[:, None] >> np.arange(7, -1, -1)
-    return (np.select([so_far == 0, so_far == 1], [2, -2]) / LOG_ODDS_UNIT).round().astype(np.int8)
-
+def _agreement() -> np.ndarray:
+    """By the XOR of two bytes, per bit: 1 while they agree, -1 where they part, and then 0.
 
-def _cache_sized(n_rows: int) -> Iterator[slice]:
-    return (slice(start, start + 16_384) for start in range(0, n_rows, 16_384))
+    The last row, for 256, is all zeros.
+    """
+    so_far = np.arange(257)[:, None] >> np.arange(7, -1, -1)
+    return np.select([so_far == 0, so_far == 1], [1, -1]).astype(np.int8)

@@ -1,7 +1,8 @@
 """Scoring texts by how well a context-mixing model of the corpus compresses them.
 
 Training counts, over all training texts, which bits follow the last 1, 3 and 5 bytes. The counts
-are hashed into one table of fixed size, so the model fits any executor whatever the corpus.
+are exact and grow with the corpus, so they stay a table. Only the most frequent contexts, a bounded
+number, are sent to every task; each text gets the others that it needs by a join.
 
 Scoring is online. The table's predictors, and one that follows the latest match in the text
 itself, give their log-odds for each bit. A logistic mixer adds them up with a weight set chosen
@@ -17,115 +18,141 @@ from __future__ import annotations
 import math
 import string
 from collections.abc import Iterator
+from itertools import accumulate
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymap.llm.bit_mixer import (
-    CELLS_PER_SLOT,
-    ORDERS,
     Lanes,
     Predictors,
     code_lengths,
-    count_contexts,
+    count_grams,
     lanes_of,
+    unknown_contexts,
 )
-from tallymap.llm.texts import per_text, whole_text, with_fields
+from tallymap.llm.texts import lists_by_text, partial_sums, per_text, whole_text
+from tallymap.operators.skew import salted_join
+from tallymap.storage import materialize, release
 
-SLOT_BITS = 20
+MAX_FREQUENT_GRAMS = 1 << 20
 
-_N_STRIPES = 64
-_TASKS_PER_SUM = 256
-_BYTES_PER_CALL = 64 << 20
 _FOLDED = bytes.maketrans(
     f"{string.ascii_uppercase}\t\n\v\f\r".encode(), f"{string.ascii_lowercase}     ".encode()
 )
-_STRIPES = "stripe int, cells binary"
 
 
-def train_predictors(docs: DataFrame, slot_bits: int = SLOT_BITS) -> Predictors:
-    """Count the contexts of all texts into ``2 ** slot_bits`` slots of 65 bytes each.
+class ContextModel(NamedTuple):
+    """The predictors of the frequent contexts, and a stored table of the rest, if there are any.
 
-    Each task counts into a table of its own. The tables are added up stripe by stripe, in two
-    levels, and only their sum is collected. Repeated rows count each time. Without texts, all
-    odds are even.
+    That table has each ``context`` with the ``counts`` of its grams.
     """
-    n_slots = 1 << slot_bits
-    stripe_cells = n_slots * CELLS_PER_SLOT // _N_STRIPES
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, n_counted = np.zeros(n_slots * CELLS_PER_SLOT, np.uint32), 0
-        for lanes in (lanes for batch in batches for lanes in _lanes(batch["text"])):
-            count_contexts(lanes, counts)
-            n_counted += 2 * len(ORDERS) * len(lanes.values)
-            if n_counted >= 2**31:
-                yield _stripes(counts)
-                counts[:] = n_counted = 0
-        if n_counted:
-            yield _stripes(counts)
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(stripe_cells, np.int64)
-        for batch in batches:
-            for cells in batch["cells"]:
-                total += _unpacked(cells, stripe_cells)
-        yield pa.record_batch({"stripe": batch["stripe"][:1], "cells": [_packed(total)]})
-
-    stripes = (
+
+    frequent: Predictors
+    rare: DataFrame | None = None
+
+
+def train_predictors(docs: DataFrame, max_frequent_grams: int = MAX_FREQUENT_GRAMS) -> ContextModel:
+    """Count which bytes follow each context of all texts.
+
+    ``max_frequent_grams``, of 17 bytes each, are collected at most; that changes the plan, never
+    a score. Repeated rows count each time. Without texts, all odds are even.
+    """
+    by_context = (
         docs.select(whole_text())
-        .mapInArrow(count, _STRIPES)
-        .withColumn("tasks", F.floor(F.spark_partition_id() / _TASKS_PER_SUM))
-        .groupBy("stripe", "tasks")
-        .applyInArrow(add_up, _STRIPES)
-        .groupBy("stripe")
-        .applyInArrow(add_up, _STRIPES)
+        .mapInArrow(_count_in_task, "gram bigint, n bigint")
+        .groupBy("gram")
+        .agg(F.sum("n").alias("n"))
+        .groupBy(F.shiftright("gram", 8).alias("context"))
+        .agg(
+            F.collect_list(F.struct("gram", "n")).alias("counts"),
+            F.floor(4 * F.log2(F.sum("n"))).alias("level"),
+        )
     )
-    log_odds = np.zeros((_N_STRIPES, stripe_cells), np.uint32)
-    trusted = np.zeros((_N_STRIPES, n_slots // _N_STRIPES), bool)
-    for stripe, cells in zip(*stripes.toArrow().columns):
-        no = stripe.as_py()
-        log_odds[no], trusted[no] = Predictors.from_counts(_unpacked(cells, stripe_cells))
-    return Predictors(log_odds.ravel(), trusted.ravel())
+    table = materialize(by_context, "context-counts")
 
+    levels = sorted(table.groupBy("level").agg(F.sum(F.size("counts"))).collect(), reverse=True)
+    n_grams_above = accumulate(n_grams for _, n_grams in levels)
+    fitting = [row.level for row, n in zip(levels, n_grams_above) if n <= max_frequent_grams]
+    is_frequent = F.col("level") >= min(fitting, default=math.inf)
+    counts = table.where(is_frequent).select(F.inline("counts")).toArrow()
+    frequent = Predictors.from_counts(*(column.to_numpy() for column in counts.columns))
+    if len(fitting) < len(levels):
+        return ContextModel(frequent, table.where(~is_frequent).drop("level"))
+    release(table)
+    return ContextModel(frequent)
 
-def with_code_lengths(docs: DataFrame, predictors: Predictors) -> DataFrame:
+
+def with_code_lengths(docs: DataFrame, model: ContextModel) -> DataFrame:
     """Add ``n_bytes``, ``bits_per_byte`` and ``log10_probability``.
 
     The end mark counts as a byte, so a null or empty text has one. Repeated rows score alike.
     An empty table gives no rows, and the added columns replace any of the same name.
+    If the model has rare contexts, the texts are read twice and shuffled once.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(tuple(predictors))
+    frequent = docs.sparkSession.sparkContext.broadcast(model.frequent)
 
-    def score(texts: pa.Array) -> dict[str, np.ndarray]:
-        bits = np.zeros(len(texts))
+    def score(texts, rare=None):
+        predictors, bits = frequent.value, np.zeros(len(texts))
+        if rare is not None:
+            counts = (field.to_numpy() for field in rare.flatten().flatten())
+            predictors = predictors.including(Predictors.from_counts(*counts))
         for lanes in _lanes(texts):
-            np.add.at(bits, lanes.text_no, code_lengths(lanes, Predictors(*shared.value)))
+            np.add.at(bits, lanes.text_no, code_lengths(lanes, predictors))
         n_bytes = pc.binary_length(texts).to_numpy().astype(np.int64) + 1
-        return {
-            "n_bytes": n_bytes,
-            "bits_per_byte": bits / n_bytes,
-            "log10_probability": -bits * math.log10(2),
-        }
-
-    fields = "n_bytes bigint, bits_per_byte double, log10_probability double"
-    return with_fields(docs, per_text(score, fields, _BYTES_PER_CALL))
+        return pa.StructArray.from_arrays([n_bytes, bits], ["n_bytes", "bits"])
+
+    # The id only keeps the copies of a text apart. Rows with equal keys share their counts.
+    key = F.xxhash64(whole_text(), *{"doc_id"}.intersection(docs.columns)).alias("key")
+    rows, inputs = docs.select(key, F.struct("*").alias("row")), [whole_text()]
+    if model.rare is not None:
+        needed = _rare_counts(docs.select(key, "text"), frequent, model.rare)
+        rows, inputs = rows.join(needed, "key", "left"), [*inputs, "counts"]
+    coded = F.arrow_udf(score, "struct<n_bytes: bigint, bits: double>")
+    row = (
+        F.col("row")
+        .withField("n_bytes", F.col("coded.n_bytes"))
+        .withField("bits_per_byte", F.col("coded.bits") / F.col("coded.n_bytes"))
+        .withField("log10_probability", -F.col("coded.bits") * math.log10(2))
+    )
+    scored = rows.withColumn("text", F.col("row.text")).withColumn("coded", coded(*inputs))
+    return scored.select(row.alias("row")).select("row.*")
 
 
 def _lanes(texts: pa.Array) -> Iterator[Lanes]:
     return lanes_of(text.as_buffer().to_pybytes().translate(_FOLDED) for text in texts)
 
 
-def _stripes(counts: np.ndarray) -> pa.RecordBatch:
-    cells = [_packed(stripe) for stripe in counts.reshape(_N_STRIPES, -1)]
-    return pa.record_batch({"stripe": np.arange(_N_STRIPES, dtype=np.int32), "cells": cells})
+def _count_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counted = (count_grams(lanes) for batch in batches for lanes in _lanes(batch["text"]))
+    return partial_sums((pa.table(list(pair), ["gram", "n"]) for pair in counted), ["gram"])
 
 
-def _packed(counts: np.ndarray) -> bytes:
-    return pa.compress(counts.astype("<i8"), "zstd", asbytes=True)
+def _rare_counts(texts: DataFrame, frequent: Broadcast, rare: DataFrame) -> DataFrame:
+    """Per ``key`` of the texts, the ``counts`` of all rare contexts that occur in them."""
+    listed = per_text(lambda part: _unknown(part, frequent.value), "contexts array<bigint>")
+    lists = materialize(texts.select("key", listed.alias("unknown")), "unknown-contexts")
+    wanted = lists.select("key", F.explode("unknown.contexts").alias("context"))
+    return (
+        salted_join(wanted, rare, ["context"], spread_by=["key"])
+        .groupBy("key")
+        .agg(F.flatten(F.collect_set("counts")).alias("counts"))
+    )
 
 
-def _unpacked(cells: pa.BinaryScalar, n_cells: int) -> np.ndarray:
-    return np.frombuffer(pa.decompress(cells.as_buffer(), 8 * n_cells, "zstd"), "<i8")
+def _unknown(texts: pa.Array, frequent: Predictors) -> dict[str, pa.Array]:
+    """List the distinct contexts of each text that are not among the frequent ones."""
+    found = (pair for lanes in _lanes(texts) for pair in unknown_contexts(lanes, frequent))
+    distinct = (
+        pa.concat_tables(pa.table(list(pair), ["text_no", "context"]) for pair in found)
+        .group_by(["text_no", "context"], use_threads=False)
+        .aggregate([])
+        .sort_by("text_no")
+    )
+    text_no, contexts = distinct["text_no"].to_numpy(), distinct["context"].combine_chunks()
+    return {"contexts": lists_by_text(text_no, contexts, len(texts))}

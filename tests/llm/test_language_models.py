@@ -9,8 +9,8 @@ import numpy as np
 import pytest
 
 from tallymap.llm import bit_mixer, queries
-from tallymap.llm.bit_mixer import Lanes, Predictors, code_lengths, count_contexts, lanes_of
-from tallymap.llm.context_mixing import train_predictors, with_code_lengths
+from tallymap.llm.bit_mixer import Lanes, Predictors, code_lengths, count_grams, lanes_of
+from tallymap.llm.context_mixing import ContextModel, train_predictors, with_code_lengths
 from tallymap.llm.word_counts import count_words, unigram_scores
 from tests.llm.corpora import ODD_ROWS, ascii_lower, column, documents, prose, stored_rows, words_of
 from tests.support import assert_same_rows
@@ -30,12 +30,26 @@ def unigram_rows(rows, training):
         yield doc_id, len(seen), sum(map(bool, seen)), score
 
 
+def predictors_of(texts):
+    counts = Counter()
+    for lanes in lanes_of(texts):
+        counts.update(dict(zip(*(part.tolist() for part in count_grams(lanes)))))
+    return Predictors.from_counts(np.array(list(counts)), np.array(list(counts.values())))
+
+
+def contexts_and_bytes(text):
+    padded = bytes(5) + text + bit_mixer.END_OF_TEXT
+    for at in range(5, len(padded)):
+        yield from ((padded[at - order : at], padded[at]) for order in bit_mixer.ORDERS)
+
+
+def gram_of(context, byte):
+    return int.from_bytes(bytes([byte, *context, 1]), "little")
+
+
 @pytest.fixture(scope="module")
 def predictors():
-    counts = np.zeros(bit_mixer.CELLS_PER_SLOT << 16, np.int64)
-    for lanes in lanes_of(text.encode() for text in TRAINING):
-        count_contexts(lanes, counts)
-    return Predictors.from_counts(counts)
+    return predictors_of(text.encode() for text in TRAINING)
 
 
 def bits_of(texts, predictors):
@@ -66,8 +80,54 @@ def test_words_that_are_joined_score_like_words_that_are_sent(spark, max_frequen
 
 
 def test_tables_counted_by_several_tasks_add_up_to_one_count(spark, predictors):
-    summed = train_predictors(documents(spark, TRAINING), slot_bits=16)
-    assert all(map(np.array_equal, summed, predictors))
+    summed = train_predictors(documents(spark, TRAINING))
+    assert all(map(np.array_equal, summed.frequent, predictors))
+
+
+def test_each_context_has_the_odds_of_its_own_counts_alone(predictors):
+    seen = Counter(pair for text in TRAINING for pair in contexts_and_bytes(text.encode()))
+    counts = Counter()
+    for (context, byte), n in seen.items():
+        counts.update({(context, bits, byte >> 8 - bits): n for bits in range(9)})
+
+    def units(context, bits, start):
+        same, other = (counts[context, bits, start ^ no] + bit_mixer.PSEUDO_COUNT for no in (0, 1))
+        return max(-127, min(127, round(math.log(same / other) / bit_mixer.LOG_ODDS_UNIT)))
+
+    # Prose followed by noise, made up for the test.
+    pairs = list(contexts_and_bytes(prose(200, "new").encode() + random.Random(0).randbytes(500)))
+    log_odds, trusted = predictors.look_up(np.array([gram_of(*pair) for pair in pairs]))
+    expected = [units(context, n, byte >> 8 - n) for context, byte in pairs for n in range(1, 9)]
+    assert log_odds.view(np.int8).tolist() == expected
+    assert trusted.tolist() == [counts[pair[0], 0, 0] >= bit_mixer.TRUSTED_COUNT for pair in pairs]
+
+
+def test_the_model_grows_and_unrelated_contexts_change_no_score(spark):
+    def model_with(n_digits):
+        # Noise made up for the test. Each text is one segment, and shares only its first context.
+        rng = random.Random(0)
+        noise = ["#" + "".join(rng.choices("0123456789#$%&*+<=>@", k=n_digits)) for _ in range(10)]
+        return train_predictors(documents(spark, TRAINING + noise))
+
+    small, large = model_with(10), model_with(15_000)
+    docs = documents(spark, [prose(300, "unseen"), "漢字" * 3])
+    before, after = (column(with_code_lengths(docs, m), "bits_per_byte") for m in (small, large))
+    assert after == pytest.approx(before, rel=1e-6)
+    assert len(large.frequent.grams) > len(small.frequent.grams) + 150_000
+
+
+@pytest.mark.parametrize("max_frequent_grams", [0, 2_000])
+def test_contexts_that_are_joined_score_like_contexts_that_are_sent(spark, max_frequent_grams):
+    rows = [*ODD_ROWS, (50, prose(8_000, "long")), (51, prose(300, "short"))]
+    training, docs = documents(spark, rows[::2]), documents(spark, rows)
+    sent, joined = train_predictors(training), train_predictors(training, max_frequent_grams)
+    assert sent.rare is None and not joined.rare.isEmpty()
+    assert len(joined.frequent.grams[1:-1]) <= max_frequent_grams
+    expected, found = (
+        [row.bits_per_byte for row in with_code_lengths(docs, m).sort("doc_id", "text").collect()]
+        for m in (sent, joined)
+    )
+    assert found == pytest.approx(expected, rel=1e-6)
 
 
 @pytest.mark.parametrize("before", ["", prose(50, "new").lower(), "over and over " * 20])
@@ -95,14 +155,14 @@ def test_bits_per_byte_rise_from_repetition_over_prose_to_noise(spark, predictor
     unseen = prose(600, "unseen")
     noise = "".join(random.Random(0).sample(unseen, len(unseen)))
     texts = [prose(10, "short") * 60, unseen, noise, unseen.upper()]
-    scored = with_code_lengths(documents(spark, texts), predictors)
+    scored = with_code_lengths(documents(spark, texts), ContextModel(predictors))
     repeated, natural, shuffled, capitals = column(scored, "bits_per_byte")
     assert repeated < 1 < natural < 2.4 < 4 < shuffled
     assert capitals == pytest.approx(natural)
 
 
 def test_without_training_a_new_byte_costs_eight_bits(spark):
-    untrained = train_predictors(documents(spark, []), slot_bits=10)
+    untrained = train_predictors(documents(spark, []))
     scored = with_code_lengths(documents(spark, [None, "né"]), untrained)
     assert column(scored, "n_bytes") == [1, 4]
     assert column(scored, "log10_probability") == pytest.approx(np.log10([2**-8, 2**-32]))

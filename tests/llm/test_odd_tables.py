@@ -30,7 +30,8 @@ QUERIES = [
 ]
 OPERATORS = {
     "secrets": scan_secrets,
-    "context mixing": lambda docs: with_code_lengths(docs, train_predictors(docs, slot_bits=12)),
+    "context mixing": lambda docs: with_code_lengths(docs, train_predictors(docs)),
+    "context mixing, joined": lambda docs: with_code_lengths(docs, train_predictors(docs, 500)),
     "word counts": lambda docs: unigram_scores(docs, count_words(docs)),
     "near duplicates": near_duplicate_groups,
     "toxicity": score_toxicity,
