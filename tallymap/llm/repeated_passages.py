@@ -6,7 +6,7 @@ earliest. Every sentence inside any other occurrence is removed.
 
 A quotation may begin and end in the middle of long sentences, and a transcript may have no stops
 at all. So a long sentence is divided into clauses, at places that its own words decide. Runs also
-start at these, and a clause is removed like a sentence.
+start and end at these, and a clause is removed like a sentence.
 """
 
 from __future__ import annotations
@@ -50,7 +50,8 @@ class RunRule(NamedTuple):
     A run needs ``sentences`` sentences and ``words`` words, so that "Yes. No. Yes." is none.
     ``words_alone`` words are enough in fewer sentences, and then need not fill the last of them.
     A clause has at most ``clause_words`` words, which must not exceed ``words_alone``. Any
-    verbatim repeat of ``clause_words + words_alone`` words is thus found, wherever it begins.
+    verbatim repeat of ``clause_words + words_alone`` words is thus found, wherever it begins,
+    and at most ``clause_words`` of its words stay at either end.
     """
 
     sentences: int = 3
@@ -121,7 +122,7 @@ def _clause_starts(words: Sequence[bytes], bounds: np.ndarray, max_words: int) -
 def _shortest_runs(
     bounds: np.ndarray, clause_starts: np.ndarray, rule: RunRule
 ) -> tuple[np.ndarray, np.ndarray]:
-    """In order, the word ranges of the shortest runs from each clause on and up to each stop.
+    """In order, the word ranges of the shortest runs that start or end with a clause.
 
     These cover every longer run from within, so no other run has to be compared.
     """
@@ -131,8 +132,8 @@ def _shortest_runs(
     padded = np.r_[-reach, bounds, bounds[-1] + reach]
     onward = np.minimum(padded.take(after + 1, mode="clip") - bounds, reach)
     backward = np.minimum(bounds - padded.take(before + 1, mode="clip"), reach)
-    starts = np.r_[bounds, bounds - backward, clause_starts]
-    lengths = np.r_[onward, backward, np.full(len(clause_starts), reach)]
+    starts = np.r_[bounds, bounds - backward, clause_starts, clause_starts - reach]
+    lengths = np.r_[onward, backward, np.full(2 * len(clause_starts), reach)]
     fits = (starts >= 0) & (starts + lengths <= bounds[-1])
     starts, lengths = np.divmod(np.unique(starts[fits] * (reach + 1) + lengths[fits]), reach + 1)
     return starts, starts + lengths

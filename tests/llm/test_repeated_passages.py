@@ -36,7 +36,7 @@ def remaining_words(rows, rule):
 
     def shortest(runs, n_words, bounds, edges):
         ends = {start: start + rule.words_alone for start in edges}
-        starts = {end: end - rule.words_alone for end in bounds}
+        starts = {end: end - rule.words_alone for end in edges}
         for _, start, end in runs:
             ends[start], starts[end] = min(ends[start], end), max(starts[end], start)
         ranges = {*ends.items(), *((start, end) for end, start in starts.items())}
@@ -120,6 +120,31 @@ def test_a_repeat_of_fifty_words_is_found_wherever_it_begins(spark, stop_share):
     assert all(len(gone) > 10 and gone <= set(both) for gone, both in zip(lost[100:], passages))
 
 
+@pytest.mark.parametrize("stop_share", [0, 0.02, 0.1])
+def test_at_most_a_clause_stays_at_either_end_of_a_repeat(spark, stop_share):
+    rng, most = random.Random(1), RunRule().clause_words
+
+    def words(name, n):
+        marks = rng.choices([".", ",", ""], [stop_share, 0.05, 1], k=n)
+        return [f"{name}-{no}{mark}" for no, mark in enumerate(marks)]
+
+    passages = [words(f"shared{no}", rng.randrange(50, 90)) for no in range(300)]
+    given = [
+        words(f"a{no}", rng.randrange(40)) + passage + words(f"b{no}", rng.randrange(40))
+        for no, passage in enumerate(passages * 2)
+    ]
+    texts = column(remove_repeated_passages(documents(spark, map(" ".join, given))), "text")
+    for passage, text in zip(passages, texts[len(passages) :], strict=True):
+        assert set(text.split()).isdisjoint(passage[most:-most])
+
+
+def test_the_last_whole_clause_of_a_repeat_goes_when_it_ends_in_mid_sentence(spark):
+    passage = [f"shared{no}{',' * (no in (15, 33, 48))}" for no in range(1, 56)]
+    first, second = ([*passage, f"{own}1", f"{own}2."] for own in "ab")
+    result = remove_repeated_passages(documents(spark, map(" ".join, [first, second])))
+    assert column(result, "text") == [" ".join(first), " ".join(second[48:])]
+
+
 def test_clauses_longer_than_a_run_are_refused(spark):
     with pytest.raises(ValueError, match="clause_words"):
         remove_repeated_passages(documents(spark, []), RunRule(words_alone=10))
