@@ -95,21 +95,22 @@ def classify_hot_videos(
 def _predict_and_rank(output: JobOutput, counts: DataFrame, videos: DataFrame) -> None:
     predicted = audience.with_prediction(videos, audience.fit(videos, f"{output.folder}/model"))
     scored = audience.scored_rows(counts, predicted)
-    tested = scored.where("is_test AND prediction IS NOT NULL")
-    residuals = tested.selectExpr("video_id", "view_date", "abs(prediction - rating) AS residual")
-    reports = {
-        "test_error": residuals.agg(*metrics.error_summary(F.col("residual"))),
-        "prediction_profile": audience.prediction_profile(scored),
-    }
     concurrently(
         videos.sparkSession,
         lambda: output.add_table("ranking", catalogue.ranking(audience.scores(predicted))),
-        lambda: output.add_table("test_predictions", tested),
-        lambda: output.add_table("residuals", residuals),
-        lambda: output.add_reports(**reports),
+        lambda: _report_test_rows(output, scored),
+        lambda: output.add_reports(prediction_profile=audience.prediction_profile(scored)),
     )
 
 
+def _report_test_rows(output: JobOutput, scored: DataFrame) -> None:
+    tested = scored.where("is_test AND prediction IS NOT NULL")
+    tested = output.add_table("test_predictions", tested)
+    residuals = tested.selectExpr("video_id", "view_date", "abs(prediction - rating) AS residual")
+    residuals = output.add_table("residuals", residuals)
+    output.add_reports(test_error=residuals.agg(*metrics.error_summary(F.col("residual"))))
+
+
 def _report_profiles(
     output: JobOutput, counts: DataFrame, features: DataFrame, videos: DataFrame
 ) -> None:

@@ -14,6 +14,7 @@ from tallymap.functions import splits
 from tallymap.operators import trends
 from tallymap.operators.catalogue import AUDIENCE_USER_ID, FEATURES, attach
 from tallymap.operators.learning.factorisation import Factors, factorise
+from tallymap.operators.skew import never_broadcast
 from tallymap.session import small_table
 
 PROFILED = ("view_count", "rating", "video_length", "days_to_last_seen", "prediction")
@@ -47,7 +48,8 @@ def with_prediction(videos: DataFrame, model: Factors) -> DataFrame:
     vectors = model.vectors("video").selectExpr("video_id", "factors AS video_factors")
     prediction = F.when(F.col("n_test") > 0, model.dot_product("user_factors", "video_factors"))
     with_user = videos.withColumn("user_factors", user.scalar())
-    return with_user.join(vectors, "video_id", "left").withColumn("prediction", prediction)
+    with_both = with_user.join(never_broadcast(vectors), "video_id", "left")
+    return with_both.withColumn("prediction", prediction)
 
 
 def scores(predicted: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tallymap.functions.splits import with_copy_numbers
 from tallymap.operators import profiling, trends
 from tallymap.operators.ordering import number_rows, running_totals
-from tallymap.operators.skew import lookup_join, salted_join
+from tallymap.operators.skew import lookup_join, never_broadcast, salted_join
 from tallymap.session import small_table
 from tallymap.storage import materialize
 
@@ -40,7 +40,7 @@ def described_videos(
         *extras,
         rule=rule,
     )
-    return rated.join(features, "video_id", "left").withColumn(
+    return rated.join(never_broadcast(features), "video_id", "left").withColumn(
         "days_to_last_seen", F.datediff("last_date", "video_upload_date")
     )
 
@@ -49,7 +49,7 @@ def attach(counts: DataFrame, per_video: DataFrame) -> DataFrame:
     """Every daily row with the constant ``user_id`` and its video's columns, if it has any."""
     daily = counts.drop("received_at").withColumn("user_id", F.lit(AUDIENCE_USER_ID))
     varying = ["view_date", "view_count"]
-    return salted_join(daily, per_video, ["video_id"], "left", spread_by=varying)
+    return salted_join(daily, per_video, ["video_id"], "left", spread_by=varying, hashed=True)
 
 
 def master_table(counts: DataFrame, videos: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, NumericType
 
 from tallymap.functions.columns import quoted
+from tallymap.operators.skew import never_broadcast
 from tallymap.storage import materialize
 
 
@@ -132,7 +133,8 @@ def group_totals(rows: DataFrame, key: str, column: str) -> DataFrame:
 
 def weighted_dimension(facts: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
     """Each key of ``facts`` with ``n_rows``, its number of facts, and its dimension row, if any."""
-    return facts.groupBy(key).agg(F.count("*").alias("n_rows")).join(dimension, key, "left")
+    counted = facts.groupBy(key).agg(F.count("*").alias("n_rows"))
+    return counted.join(never_broadcast(dimension), key, "left")
 
 
 def unmatched_keys(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
