@@ -346,3 +346,23 @@ def test_the_work_per_user_grows_far_more_slowly_than_the_catalogue(spark, monke
         assert min(is_best.mean(), is_best[found.user_id == 0].mean()) >= 0.9
         work.append(scored.value)
     assert work[1] < 8 * work[0]
+
+
+def test_settings_share_the_blocks_of_a_fold_and_keep_their_own_errors(spark, planted, monkeypatch):
+    layouts = []
+
+    def counting(pairs, *options):
+        layouts.append(pairs)
+        return least_squares.laid_out(pairs, *options)
+
+    monkeypatch.setattr(factorisation, "laid_out", counting)
+    pairs = small_table(spark, planted, PAIRS)
+    settings = [AlsSetting(2, 0.1, iterations=1), AlsSetting(3, 1.0, iterations=1)]
+    errors = factorisation.cross_validate(pairs, settings, folds=2)
+    assert len(layouts) == 2
+    alone = [
+        factorise(training, settings[1]).predict(pairs.subtract(training), drop_cold=True)
+        for training in layouts[:2]
+    ]
+    rmse = [rows.agg(metrics.rmse(F.expr("prediction - rating"))).first()[0] for rows in alone]
+    assert errors[settings[0]] != errors[settings[1]] == pytest.approx(np.mean(rmse))
