@@ -2,21 +2,26 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymap.functions.columns import is_finite
-from tallymap.operators.skew import Salting, on_all_cores, salted_join
-from tallymap.operators.spatial import grid
+from tallymap.operators.skew import Salting, lookup_join, salted_join
+from tallymap.operators.spatial import discs, grid
 from tallymap.operators.spatial.grid import CELL, OTHER_XY, XY
 from tallymap.operators.spatial.proximity import distance_join, positions
-from tallymap.operators.spatial.pyramid import Pyramid
 from tallymap.storage import materialize
 
-# From about this many distinct positions in a cell, boxes are cheaper to count than pairs.
-CROWDED_CELL = 10_000
+# From about this many distinct positions in reach of a cell, boxes are cheaper to count than pairs.
+CROWDED_CELL = 1_000
+
+_POSITIONS_PER_SLAB = 500_000
+_TASKS_PER_CORE = 3
 
 _HOLDS_ANOTHER_POINT = f"(copies > 1 OR {grid.ELSEWHERE})"
+_SLABS = ("_place_slab", "_site_slab")
 
 
 def neighbour_counts(points: DataFrame, key: str, radius: float) -> DataFrame:
@@ -29,34 +34,52 @@ def neighbour_counts(points: DataFrame, key: str, radius: float) -> DataFrame:
     stored = materialize(positions(points), "positions")
     sites, places = stored.toDF(*OTHER_XY, "copies"), grid.with_cell(stored, cell_size)
     points = grid.with_cell(points.where(is_finite(*XY)).select(key, *XY), cell_size)
-    crowds = Salting.measure(places, CELL, CROWDED_CELL // 2)
-
-    by_pairs = (
-        distance_join(crowds.other_rows(points).drop(*CELL), sites, radius, spread_by=[key])
-        .groupBy(key)
-        .agg(
-            F.expr("sum(copies) - 1 AS n_neighbours"),
-            F.expr(f"min(IF({_HOLDS_ANOTHER_POINT}, distance, NULL)) AS min_distance"),
-        )
-    )
-    if not crowds.parts:
-        return by_pairs
+    in_reach = grid.in_cells_within(stored, radius, cell_size)
+    crowds = Salting.measure(in_reach, CELL, CROWDED_CELL // 2)
 
-    crowded = on_all_cores(crowds.hot_rows(places).select(*XY), *XY)
-    in_reach = crowds.hot_rows(grid.in_cells_within(sites, radius, cell_size, OTHER_XY))
-    by_boxes = _by_boxes(crowded, materialize(in_reach.drop(*CELL).distinct(), "sites"), radius)
-    labelled = salted_join(crowds.hot_rows(points), by_boxes, XY, spread_by=[key])
-    return by_pairs.union(labelled.select(*by_pairs.columns))
+    pairs = distance_join(crowds.other_rows(points).drop(*CELL), sites, radius, spread_by=[key])
+    to_another = F.expr(f"IF({_HOLDS_ANOTHER_POINT}, distance, NULL) AS distance")
+    found = pairs.select(key, "copies", to_another)
+    if crowds.parts:
+        by_boxes = _by_boxes(crowds.hot_rows(places), crowds.hot_rows(in_reach), radius)
+        labelled = salted_join(crowds.hot_rows(points), by_boxes, XY, spread_by=[key])
+        found = found.union(labelled.select(key, "copies", "distance"))
+    return found.groupBy(key).agg(
+        F.expr("sum(copies) - 1 AS n_neighbours"), F.min("distance").alias("min_distance")
+    )
 
 
 def _by_boxes(places: DataFrame, sites: DataFrame, radius: float) -> DataFrame:
-    pyramid = Pyramid.build(sites, leaf_size=radius, weight="copies")
-    counted = pyramid.weight_within(places, radius).selectExpr(*XY, "weight - 1 AS n_neighbours")
-    searching = places.withColumn("_reach", F.lit(float(radius)))
-    nearest = (
-        pyramid.around_nearest(searching, XY, elsewhere=True)
-        .where(f"{grid.DISTANCE} < {grid.double(radius)} AND {_HOLDS_ANOTHER_POINT}")
+    """Per place, the ``copies`` of its cell's sites within the radius and the least ``distance``.
+
+    Both tables are cut into slabs of bounded size, and a task compares one of each. Only positions
+    are shuffled; their meetings with boxes and with each other never become rows.
+    """
+
+    def compare(own: pa.Table, near: pa.Table) -> pa.Table:
+        xy = np.array([own[name].to_numpy() for name in XY])
+        others = np.array([near[name].to_numpy() for name in (*XY, "copies")])
+        copies = discs.copies_within(xy, others, radius)
+        closest = discs.nearest_within(xy, others, radius)
+        columns = [*xy, copies, pa.array(closest, mask=np.isinf(closest))]
+        return pa.table(columns, [*XY, "copies", "distance"]).filter(copies > 0)
+
+    cores = places.sparkSession.sparkContext.defaultParallelism
+    (places, place_slabs), (sites, site_slabs) = map(_in_slabs, (places, sites), _SLABS)
+    sides = lookup_join(places, site_slabs, CELL), lookup_join(sites, place_slabs, CELL)
+    n_tasks = max(_TASKS_PER_CORE * cores, sides[1].count() // _POSITIONS_PER_SLAB)
+    keys = [*CELL, *_SLABS]
+    own, near = (side.repartition(n_tasks, *keys).groupBy(keys) for side in sides)
+    return (
+        own.cogroup(near)
+        .applyInArrow(compare, "x double, y double, copies bigint, distance double")
         .groupBy(*XY)
-        .agg(F.expr(f"min({grid.DISTANCE}) AS min_distance"))
+        .agg(F.sum("copies").alias("copies"), F.min("distance").alias("distance"))
     )
-    return counted.join(nearest, list(XY), "left")
+
+
+def _in_slabs(rows: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
+    """The positions with the number of their slab, a range along x, and each cell's slabs."""
+    ranged = rows.repartitionByRange(rows.count() // _POSITIONS_PER_SLAB + 1, *CELL, *XY)
+    numbered = materialize(ranged.withColumn(name, F.spark_partition_id()), "slabs")
+    return numbered, materialize(numbered.select(*CELL, name).distinct(), "cell-slabs")

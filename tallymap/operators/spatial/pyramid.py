@@ -10,7 +10,6 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -33,11 +32,9 @@ _INTO_BOX = ("_box.column AS _cell_x", "_box.row AS _cell_y")
 _GAP = planar.gap("_box", *XY)
 _NEAR_X, _NEAR_Y = (f"least(abs({a} - _box.{a}min), abs({a} - _box.{a}max))" for a in XY)
 _FAR_X, _FAR_Y = (f"greatest(abs({a} - _box.{a}min), abs({a} - _box.{a}max))" for a in XY)
-_FAR_CORNER = planar.length(_FAR_X, _FAR_Y)
 
 # Every side of a box touches a site, so one is no farther than the far end of the nearest side.
 _SOME_SITE = f"least({planar.length(_NEAR_X, _FAR_Y)}, {planar.length(_FAR_X, _NEAR_Y)})"
-_SOME_SITE_ELSEWHERE = f"IF({_GAP} > 0, {_SOME_SITE}, IF(_box.n_sites > 1, {_FAR_CORNER}, NULL))"
 
 
 @dataclass(frozen=True)
@@ -48,7 +45,7 @@ class Pyramid:
     sizes: Sequence[int]
 
     @classmethod
-    def build(cls, sites: DataFrame, leaf_size: float, weight: str = "1") -> Pyramid:
+    def build(cls, sites: DataFrame, leaf_size: float) -> Pyramid:
         """Boxes down to about ``leaf_size``, or further until no leaf is crowded.
 
         ``sites`` is read several times and should be a stored table.
@@ -58,7 +55,7 @@ class Pyramid:
             "coalesce(min(other_y), 0)",
             "greatest(max(other_x) - min(other_x), max(other_y) - min(other_y))",
         ).first()
-        sites, side = sites.withColumn("_weight", F.expr(weight)), side or leaf_size
+        side = side or leaf_size
         from_corner = (f"(other_x - {double(xmin)})", f"(other_y - {double(ymin)})")
         depth = min(max(1, round(math.log2(side / leaf_size) / _LEVEL_BITS)), _MAX_DEPTH)
         while True:
@@ -78,29 +75,12 @@ class Pyramid:
         """How many sites there are."""
         return self.sizes[-1]
 
-    def weight_within(self, points: DataFrame, radius: float) -> DataFrame:
-        """Per distinct position, the ``weight`` of the sites strictly closer than ``radius``.
-
-        A box wholly within the radius counts at once; only those across its rim are opened.
-        """
-        radius, frontier, shares = double(radius), points, []
-        for level in range(len(self.layers) - 1):
-            boxes = self._step_down(frontier, level).where(f"{_GAP} < {radius}")
-            shares.append(boxes.where(f"{_FAR_CORNER} < {radius}").select(*XY, "_box.weight"))
-            frontier = boxes.where(f"{_FAR_CORNER} >= {radius}").selectExpr(*XY, *_INTO_BOX)
-        sites = self._step_down(frontier, -1).where(f"{DISTANCE} < {radius}")
-        weights = reduce(DataFrame.union, [*shares, sites.select(*XY, "_weight")])
-        return weights.groupBy(*XY).agg(F.sum("weight").alias("weight"))
-
-    def around_nearest(
-        self, points: DataFrame, keys: Sequence[str], elsewhere: bool = False
-    ) -> DataFrame:
+    def around_nearest(self, points: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Each point with a few sites, among which are all that are nearest to it.
 
-        ``_reach`` is a distance beyond which a point need not look, or null. With ``elsewhere``,
-        a site at the point's own position does not end the search.
+        ``_reach`` is a distance beyond which a point need not look, or null.
         """
-        known = F.expr(f"least(_reach, {_SOME_SITE_ELSEWHERE if elsewhere else _SOME_SITE})")
+        known = F.expr(f"least(_reach, {_SOME_SITE})")
         nearest_known = F.min(known).over(Window.partitionBy(*keys))
         frontier = points
         for level in range(len(self.layers) - 1):
@@ -127,7 +107,7 @@ class Pyramid:
 
 
 def _boxes_above(leaves: DataFrame, depth: int) -> DataFrame:
-    box = """struct(_cell_x AS column, _cell_y AS row, count(*) AS n_sites, sum(_weight) AS weight,
+    box = """struct(_cell_x AS column, _cell_y AS row, count(*) AS n_sites,
         min(other_x) AS xmin, min(other_y) AS ymin, max(other_x) AS xmax, max(other_y) AS ymax)"""
     bits_below = f"{_LEVEL_BITS} * ({depth} - _level)"
     return (

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallymap.functions import geometry
 from tallymap.operators import graphs
 from tallymap.operators.skew import SALT
-from tallymap.operators.spatial import clusters, density, nearest, proximity, pyramid
+from tallymap.operators.spatial import clusters, density, discs, nearest, proximity, pyramid
 from tallymap.operators.spatial.containment import PolygonIndex, contains_join, near_polygon_join
 from tallymap.operators.spatial.pair_estimates import estimate_pair_counts
 from tallymap.plans import maps, maps_sql
@@ -322,3 +322,26 @@ def test_the_sample_pairs_are_estimated_within_a_tenth(spark, data_dir, sample_p
     for radius, n_points, n_pairs in maps.approx_close_pair_counts(spark, data_dir).collect():
         assert (n_points, n_pairs) == (len(xy), pytest.approx(exact.pop(radius), rel=0.1))
     assert not exact
+
+
+@pytest.mark.parametrize("radius", [2, 0.1, math.sqrt(2)])
+@pytest.mark.parametrize("name", MAPS)
+def test_boxes_decide_exactly_as_their_places_would(monkeypatch, name, radius):
+    monkeypatch.setattr(discs, "_PAIRS_PER_STEP", 500)
+    places, copies = np.unique(np.array(MAPS[name], float), axis=0, return_counts=True)
+    sites, gaps = np.vstack([places.T, copies]), brute_force.distances(places, places)
+    assert list(discs.copies_within(places.T, sites, radius)) == list((gaps < radius) @ copies)
+    np.fill_diagonal(gaps, np.where(copies > 1, 0, np.inf))
+    closest = np.where(gaps < radius, gaps, np.inf).min(axis=1)
+    assert discs.nearest_within(places.T, sites, radius) == pytest.approx(closest, rel=1e-12)
+
+
+def test_a_crowd_that_is_cut_into_slabs_loses_no_neighbour(spark, monkeypatch):
+    monkeypatch.setattr(density, "_POSITIONS_PER_SLAB", 400)
+    crowd = scattered(11, 2_500, 3, 2**-6)
+    gaps = brute_force.distances(crowd, crowd)
+    np.fill_diagonal(gaps, np.inf)
+    expected = [(no, int((row < 2).sum()), float(row.min())) for no, row in enumerate(gaps)]
+    found = density.neighbour_counts(point_table(spark, crowd), "id", 2)
+    assert "_site_slab" in plan_of(found)
+    assert_same_rows(found, expected)
