@@ -8,6 +8,7 @@ import pytest
 
 from tallymap import storage
 from tallymap.jobs import output, videos
+from tallymap.plans import recommendations
 from tests.support import plan_of
 
 
@@ -35,3 +36,8 @@ def test_the_recommendation_job_broadcasts_no_videos(spark, awkward_dir, tmp_pat
         pyarrow.csv.write_csv(pq.read_table(f"{awkward_dir}/{name}.parquet"), tmp_path / name)
     videos.recommend_videos(spark, *(f"{tmp_path}/{name}" for name in (*names, "out")))
     assert broadcasts == []
+
+
+def test_the_training_curve_broadcasts_no_vectors(spark, awkward_dir, broadcasts):
+    result = recommendations.als_training_curve(spark, awkward_dir)
+    assert broadcasts + broadcast_ids(result) == []
