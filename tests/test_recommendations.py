@@ -12,6 +12,7 @@ from tallymap.operators import audience
 from tallymap.operators.learning import factorisation, least_squares, metrics, vector_search
 from tallymap.operators.learning.factorisation import Factors, factorise
 from tallymap.operators.learning.least_squares import AlsSetting, alternate
+from tallymap.operators.learning.vector_cells import Balls, k_means, nearest
 from tallymap.plans import recommendations, video_trends, video_trends_sql
 from tallymap.session import small_table
 from tallymap.sources.tables import read_table
@@ -366,3 +367,17 @@ def test_settings_share_the_blocks_of_a_fold_and_keep_their_own_errors(spark, pl
     ]
     rmse = [rows.agg(metrics.rmse(F.expr("prediction - rating"))).first()[0] for rows in alone]
     assert errors[settings[0]] != errors[settings[1]] == pytest.approx(np.mean(rmse))
+
+
+def test_borders_rule_out_most_cells_but_none_with_a_match():
+    vectors = np.random.default_rng(4).normal(size=(20_000, 6))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    centres = k_means(vectors, 40)
+    cells = Balls(centres, np.full(len(centres), 2.0), np.ones(len(centres)))
+    scores = vectors[:100] @ vectors.T
+    floors = np.sort(scores)[:, -10]
+    is_due = cells.borders_on(vectors[:100], floors)
+    queries, matches = np.nonzero(scores >= floors[:, None])
+    assert is_due[queries, nearest(vectors, centres)[matches]].all()
+    assert is_due.mean() < 0.25
+    assert cells.borders_on(vectors[:1], np.array([-np.inf])).all()
