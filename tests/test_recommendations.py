@@ -381,3 +381,17 @@ def test_borders_rule_out_most_cells_but_none_with_a_match():
     assert is_due[queries, nearest(vectors, centres)[matches]].all()
     assert is_due.mean() < 0.25
     assert cells.borders_on(vectors[:1], np.array([-np.inf])).all()
+
+
+def test_a_user_is_stored_once_however_many_cells_they_visit(spark, odd_model, monkeypatch):
+    sizes = []
+
+    def counting(rows, purpose):
+        stored = materialize(rows, purpose)
+        if "floor" in stored.columns:
+            sizes.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(vector_search, "materialize", counting)
+    vector_search.recommend(odd_model, small_table(spark, [(0, 0, 1.0)], PAIRS), 10, 8)
+    assert sizes == [61, 61]
