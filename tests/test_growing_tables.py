@@ -41,3 +41,8 @@ def test_the_recommendation_job_broadcasts_no_videos(spark, awkward_dir, tmp_pat
 def test_the_training_curve_broadcasts_no_vectors(spark, awkward_dir, broadcasts):
     result = recommendations.als_training_curve(spark, awkward_dir)
     assert broadcasts + broadcast_ids(result) == []
+
+
+def test_a_fit_broadcasts_no_vectors(spark, awkward_dir, broadcasts):
+    result = recommendations.als_factors(spark, awkward_dir)
+    assert broadcasts + broadcast_ids(result) == []
