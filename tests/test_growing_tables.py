@@ -46,3 +46,8 @@ def test_the_training_curve_broadcasts_no_vectors(spark, awkward_dir, broadcasts
 def test_a_fit_broadcasts_no_vectors(spark, awkward_dir, broadcasts):
     result = recommendations.als_factors(spark, awkward_dir)
     assert broadcasts + broadcast_ids(result) == []
+
+
+def test_adding_users_broadcasts_no_vectors(spark, awkward_dir, broadcasts):
+    result = recommendations.als_new_user_vectors(spark, awkward_dir)
+    assert broadcasts + broadcast_ids(result) == []
