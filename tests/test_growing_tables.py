@@ -61,3 +61,8 @@ def test_the_ranking_broadcasts_no_videos(spark, awkward_dir, broadcasts):
 def test_the_held_out_error_broadcasts_no_vectors(spark, awkward_dir, broadcasts):
     result = recommendations.als_holdout_error(spark, awkward_dir)
     assert broadcasts + broadcast_ids(result) == []
+
+
+def test_held_out_predictions_broadcast_no_vectors(spark, awkward_dir, broadcasts):
+    result = recommendations.als_holdout_predictions(spark, awkward_dir)
+    assert broadcasts + broadcast_ids(result) == []
