@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tallymap.functions.columns import is_finite
 from tallymap.operators.ordering import top_per_group
-from tallymap.operators.skew import salted_join
+from tallymap.operators.skew import Salting, tasks_for
 from tallymap.operators.spatial import pyramid
 from tallymap.operators.spatial.grid import (
     CELL,
@@ -30,6 +30,9 @@ from tallymap.storage import materialize
 
 MAX_SITES_PER_CELL = 256
 
+# Spark sizes a task by what it reads, not by the many more candidates that it then has to sort.
+_ROWS_PER_TASK = 250_000
+
 # With a radius of 1.3 mean spacings, one evenly spread point in 200 has no site in reach.
 _RADIUS_IN_SPACINGS = 1.3
 
@@ -82,8 +85,12 @@ def _best_in_cell(points: DataFrame, key: str, places: DataFrame, radius: float)
         .where(f"_n_sites <= {MAX_SITES_PER_CELL}")
     )
     placed = with_cell(points, 2 * radius)
+    crowds = Salting.measure(placed, CELL)
+    n_tasks = tasks_for(placed.select(*CELL).union(in_reach.select(*CELL)), _ROWS_PER_TASK)
+    sides = crowds.split(placed, [key]), crowds.replicate(uncrowded)
+    dealt, copies = (side.repartition(n_tasks, *crowds.salted_keys) for side in sides)
     return (
-        salted_join(placed, uncrowded.hint("merge"), CELL, "left", spread_by=[key])
+        dealt.join(copies.hint("merge"), crowds.salted_keys, "left")
         .where(f"{DISTANCE} < {double(radius)} OR coalesce(place, 1) = 1")
         .groupBy(key, *XY)
         .agg(F.expr(_BEST))

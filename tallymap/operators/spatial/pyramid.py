@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymap.functions import planar
-from tallymap.operators.skew import salted_join
+from tallymap.operators.skew import salted_join, tasks_for
 from tallymap.operators.spatial.grid import CELL, DISTANCE, XY, double, with_cell
 from tallymap.storage import materialize
 
@@ -27,6 +27,9 @@ _LEVEL_BITS = 3
 _MAX_DEPTH = 17
 _POINTS_PER_PART = 10_000
 
+# On its way down, a point is sorted with a hundred boxes or so at each level.
+_POINTS_PER_TASK = 20_000
+
 _INTO_BOX = ("_box.column AS _cell_x", "_box.row AS _cell_y")
 
 _GAP = planar.gap("_box", *XY)
@@ -82,11 +85,13 @@ class Pyramid:
         """
         known = F.expr(f"least(_reach, {_SOME_SITE})")
         nearest_known = F.min(known).over(Window.partitionBy(*keys))
-        frontier = points
+        n_tasks = tasks_for(points, _POINTS_PER_TASK)
+        frontier = points.repartition(n_tasks, *keys)
         for level in range(len(self.layers) - 1):
             frontier = (
                 self._step_down(frontier, level)
                 .where(f"_reach IS NULL OR {_GAP} <= _reach")
+                .repartition(n_tasks, *keys)
                 .withColumn("_reach", nearest_known)
                 .where(f"{_GAP} <= _reach")
                 .selectExpr(*points.columns, *_INTO_BOX)

@@ -345,3 +345,11 @@ def test_a_crowd_that_is_cut_into_slabs_loses_no_neighbour(spark, monkeypatch):
     found = density.neighbour_counts(point_table(spark, crowd), "id", 2)
     assert "_site_slab" in plan_of(found)
     assert_same_rows(found, expected)
+
+
+def test_the_tasks_of_a_nearest_search_grow_with_its_points(spark, monkeypatch):
+    monkeypatch.setattr(pyramid, "_POINTS_PER_TASK", 10)
+    sites = spark.range(400).selectExpr("double(id % 20) AS other_x", "id / 20 AS other_y")
+    boxes = pyramid.Pyramid.build(sites, leaf_size=1)
+    points = spark.range(700).selectExpr("id", "id / 9 AS x", "-5D AS y", "double(NULL) AS _reach")
+    assert boxes.around_nearest(points, ["id"]).rdd.getNumPartitions() > 70
