@@ -62,10 +62,12 @@ class Predictors(NamedTuple):
             log_odds[:, bit], either = np.rint(np.log(odds) / LOG_ODDS_UNIT).clip(-127, 127), same
         return cls(grams, log_odds.view(np.uint64).ravel(), trusted)
 
-    def including(self, other: Predictors) -> Predictors:
-        """These predictors together with those of other contexts."""
-        places = self.grams.searchsorted(other.grams[1:-1])
-        return Predictors(*(np.insert(own, places, new[1:-1]) for own, new in zip(self, other)))
+    def including(self, grams: np.ndarray, log_odds: np.ndarray, trusted: np.ndarray) -> Predictors:
+        """These predictors together with grams of other contexts, which may be listed again."""
+        grams, firsts = np.unique(grams, return_index=True)
+        added = grams, log_odds.view(np.uint64)[firsts], trusted[firsts]
+        places = self.grams.searchsorted(grams)
+        return Predictors(*(np.insert(own, places, new) for own, new in zip(self, added)))
 
     def nearest(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The place of the gram most like each one, and their XOR; 256 for an unknown context."""
@@ -132,18 +134,19 @@ def count_grams(lanes: Lanes) -> tuple[np.ndarray, np.ndarray]:
     return grams, np.bincount(codes, np.tile(counts, len(ORDERS))).astype(np.int64)
 
 
-def unknown_contexts(
-    lanes: Lanes, predictors: Predictors
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Per order, the text's number and the context wherever the predictors lack that context."""
-    text_no = lanes.text_no.repeat(lanes.n_blocks)
-    longest, codes = _encoded(_longest_grams(lanes.history, 0))
-    for order in ORDERS:
-        grams = _shortened(longest, order)
-        distinct, places = np.unique(grams, return_inverse=True)
-        is_unknown = (predictors.nearest(distinct)[1] == 256).take(places)
-        at = np.flatnonzero(is_unknown.take(codes) & lanes.is_text)
-        yield text_no[at // BLOCK_BYTES], grams[codes[at]] >> 8
+def unknown_grams(lanes: Lanes, predictors: Predictors) -> np.ndarray:
+    """The distinct grams of all orders in the lanes whose context the predictors lack.
+
+    With a context, the predictors must have its shorter ones, which are at least as frequent.
+    """
+
+    def unknown(grams: np.ndarray) -> np.ndarray:
+        grams = np.sort(grams)
+        distinct = grams[np.diff(grams, prepend=0) > 0]
+        return distinct[predictors.nearest(distinct)[1] == 256]
+
+    longest = unknown(_longest_grams(lanes.history, lanes.values)[lanes.is_text])
+    return unknown(np.concatenate([_shortened(longest, order) for order in ORDERS]))
 
 
 def code_lengths(lanes: Lanes, predictors: Predictors) -> np.ndarray:

@@ -2,7 +2,8 @@
 
 Training counts, over all training texts, which bits follow the last 1, 3 and 5 bytes. The counts
 are exact and grow with the corpus, so they stay a table. Only the most frequent contexts, a bounded
-number, are sent to every task; each text gets the others that it needs by a join.
+number, are sent to every task. For the others, the texts stay in place, in compressed blocks, and a
+join brings each block the odds of just those grams that occur in it.
 
 Scoring is online. The table's predictors, and one that follows the latest match in the text
 itself, give their log-odds for each bit. A logistic mixer adds them up with a weight set chosen
@@ -27,6 +28,8 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tallymap.llm.bit_mixer import (
     Lanes,
@@ -34,14 +37,17 @@ from tallymap.llm.bit_mixer import (
     code_lengths,
     count_grams,
     lanes_of,
-    unknown_contexts,
+    unknown_grams,
 )
-from tallymap.llm.texts import lists_by_text, partial_sums, per_text, whole_text
-from tallymap.operators.skew import salted_join
-from tallymap.storage import materialize, release
+from tallymap.llm.texts import chunks, partial_sums, whole_text
+from tallymap.operators.skew import never_broadcast, salted_join
+from tallymap.storage import materialize, materialize_by, release
 
 MAX_FREQUENT_GRAMS = 1 << 20
 
+_TEXT_BYTES_PER_BLOCK = 5 << 20
+_CODED = "struct<n_bytes: bigint, bits: double>"
+_ODDS = "block bigint, gram bigint, log_odds bigint, trusted boolean"
 _FOLDED = bytes.maketrans(
     f"{string.ascii_uppercase}\t\n\v\f\r".encode(), f"{string.ascii_lowercase}     ".encode()
 )
@@ -93,34 +99,20 @@ def with_code_lengths(docs: DataFrame, model: ContextModel) -> DataFrame:
 
     The end mark counts as a byte, so a null or empty text has one. Repeated rows score alike.
     An empty table gives no rows, and the added columns replace any of the same name.
-    If the model has rare contexts, the texts are read twice and shuffled once.
+    If the model has rare contexts, one compressed copy of the rows is stored. None is shuffled.
     """
     frequent = docs.sparkSession.sparkContext.broadcast(model.frequent)
-
-    def score(texts, rare=None):
-        predictors, bits = frequent.value, np.zeros(len(texts))
-        if rare is not None:
-            counts = (field.to_numpy() for field in rare.flatten().flatten())
-            predictors = predictors.including(Predictors.from_counts(*counts))
-        for lanes in _lanes(texts):
-            np.add.at(bits, lanes.text_no, code_lengths(lanes, predictors))
-        n_bytes = pc.binary_length(texts).to_numpy().astype(np.int64) + 1
-        return pa.StructArray.from_arrays([n_bytes, bits], ["n_bytes", "bits"])
-
-    # The id only keeps the copies of a text apart. Rows with equal keys share their counts.
-    key = F.xxhash64(whole_text(), *{"doc_id"}.intersection(docs.columns)).alias("key")
-    rows, inputs = docs.select(key, F.struct("*").alias("row")), [whole_text()]
-    if model.rare is not None:
-        needed = _rare_counts(docs.select(key, "text"), frequent, model.rare)
-        rows, inputs = rows.join(needed, "key", "left"), [*inputs, "counts"]
-    coded = F.arrow_udf(score, "struct<n_bytes: bigint, bits: double>")
+    if model.rare is None:
+        coded = F.arrow_udf(lambda texts: _coded(texts, frequent.value), _CODED)
+        scored = docs.select(F.struct("*").alias("row"), coded(whole_text()).alias("coded"))
+    else:
+        scored = _coded_in_blocks(docs, frequent, model.rare)
     row = (
         F.col("row")
         .withField("n_bytes", F.col("coded.n_bytes"))
         .withField("bits_per_byte", F.col("coded.bits") / F.col("coded.n_bytes"))
         .withField("log10_probability", -F.col("coded.bits") * math.log10(2))
     )
-    scored = rows.withColumn("text", F.col("row.text")).withColumn("coded", coded(*inputs))
     return scored.select(row.alias("row")).select("row.*")
 
 
@@ -133,26 +125,73 @@ def _count_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     return partial_sums((pa.table(list(pair), ["gram", "n"]) for pair in counted), ["gram"])
 
 
-def _rare_counts(texts: DataFrame, frequent: Broadcast, rare: DataFrame) -> DataFrame:
-    """Per ``key`` of the texts, the ``counts`` of all rare contexts that occur in them."""
-    listed = per_text(lambda part: _unknown(part, frequent.value), "contexts array<bigint>")
-    lists = materialize(texts.select("key", listed.alias("unknown")), "unknown-contexts")
-    wanted = lists.select("key", F.explode("unknown.contexts").alias("context"))
-    return (
-        salted_join(wanted, rare, ["context"], spread_by=["key"])
-        .groupBy("key")
-        .agg(F.flatten(F.collect_set("counts")).alias("counts"))
-    )
-
+def _coded(texts: pa.Array, predictors: Predictors) -> pa.StructArray:
+    bits = np.zeros(len(texts))
+    for lanes in _lanes(texts):
+        np.add.at(bits, lanes.text_no, code_lengths(lanes, predictors))
+    n_bytes = pc.binary_length(texts).to_numpy().astype(np.int64) + 1
+    return pa.StructArray.from_arrays([n_bytes, bits], ["n_bytes", "bits"])
+
+
+def _coded_in_blocks(docs: DataFrame, frequent: Broadcast, rare: DataFrame) -> DataFrame:
+    """Each ``row`` beside its ``coded`` length, by the frequent and the rare contexts."""
+    places = [f"column_{no}" for no in range(len(docs.columns))]
+    text_place = [name.lower() for name in docs.columns].index("text")
+    repaired = F.nullif(whole_text(), F.col("text").cast("string"))
+    rows = docs.select("*", repaired).toDF(*places, "repaired")
+    schema = StructType(list(rows.schema)).add("coded", StructType.fromDDL(_CODED))
+
+    def texts_of(batch: pa.RecordBatch) -> pa.Array:
+        return pc.coalesce(batch["repaired"], batch[text_place].cast(pa.string(), safe=False))
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = texts_of(batch)
+            for part in chunks(texts, _TEXT_BYTES_PER_BLOCK):
+                found = [unknown_grams(lanes, frequent.value) for lanes in _lanes(texts[part])]
+                grams = pc.unique(np.concatenate(found))
+                listed = pa.ListArray.from_arrays([0, len(grams)], grams)
+                yield pa.record_batch({"rows": [_compressed(batch[part])], "grams": listed})
+
+    def score(block: pa.Table, odds: pa.Table) -> pa.Table:
+        batch = pa.ipc.open_stream(block["rows"][0].as_buffer()).read_next_batch()
+        listed = (odds[name].to_numpy() for name in ("gram", "log_odds", "trusted"))
+        coded = _coded(texts_of(batch), frequent.value.including(*listed))
+        return pa.table(batch.append_column("coded", coded)).cast(to_arrow_schema(schema))
+
+    packed = rows.mapInArrow(pack, "rows binary, grams array<bigint>")
+    # Stored at once, so that the numbers stay as they are if a task has to be run again.
+    numbered = packed.withColumn("block", F.monotonically_increasing_id())
+    blocks = materialize_by(numbered, "block", "text-blocks")
+    odds = _rare_odds(blocks.select("block", F.explode("grams").alias("gram")), rare)
+    with_odds = blocks.select("block", "rows").groupBy("block").cogroup(odds.groupBy("block"))
+    row = F.struct(*(F.col(at).alias(name) for at, name in zip(places, docs.columns)))
+    return with_odds.applyInArrow(score, schema).select(row.alias("row"), "coded")
+
+
+def _compressed(batch: pa.RecordBatch) -> bytes:
+    sink = pa.BufferOutputStream()
+    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(sink, batch.schema, options=options) as writer:
+        writer.write(batch)
+    return sink.getvalue().to_pybytes()
+
+
+def _rare_odds(wanted: DataFrame, rare: DataFrame) -> DataFrame:
+    """For each ``block`` and ``gram`` of a rare context, the nearest counted gram with its odds.
+
+    That is one row of fixed size, however many different bytes have followed the context.
+    """
 
-def _unknown(texts: pa.Array, frequent: Predictors) -> dict[str, pa.Array]:
-    """List the distinct contexts of each text that are not among the frequent ones."""
-    found = (pair for lanes in _lanes(texts) for pair in unknown_contexts(lanes, frequent))
-    distinct = (
-        pa.concat_tables(pa.table(list(pair), ["text_no", "context"]) for pair in found)
-        .group_by(["text_no", "context"], use_threads=False)
-        .aggregate([])
-        .sort_by("text_no")
-    )
-    text_no, contexts = distinct["text_no"].to_numpy(), distinct["context"].combine_chunks()
-    return {"contexts": lists_by_text(text_no, contexts, len(texts))}
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counts = (field.to_numpy() for field in batch["counts"].flatten().flatten())
+            known = Predictors.from_counts(*counts)
+            places, _ = known.nearest(batch["gram"].to_numpy())
+            grams, log_odds, trusted = (field.take(places) for field in known)
+            odds = {"gram": grams, "log_odds": log_odds.view(np.int64), "trusted": trusted}
+            yield pa.record_batch({"block": batch["block"], **odds})
+
+    by_context = wanted.withColumn("context", F.shiftright("gram", 8))
+    joined = salted_join(by_context, never_broadcast(rare), ["context"], spread_by=["block"])
+    return joined.drop("context").mapInArrow(look_up, _ODDS)

@@ -2,13 +2,14 @@
 
 import math
 import random
+import re
 import zlib
 from collections import Counter
 
 import numpy as np
 import pytest
 
-from tallymap.llm import bit_mixer, queries
+from tallymap.llm import bit_mixer, context_mixing, queries
 from tallymap.llm.bit_mixer import Lanes, Predictors, code_lengths, count_grams, lanes_of
 from tallymap.llm.context_mixing import ContextModel, train_predictors, with_code_lengths
 from tallymap.llm.word_counts import count_words, unigram_scores
@@ -130,6 +131,33 @@ def test_contexts_that_are_joined_score_like_contexts_that_are_sent(spark, max_f
     assert found == pytest.approx(expected, rel=1e-6)
 
 
+def test_rare_contexts_come_to_the_texts_and_no_text_is_shuffled(spark, capsys, set_option):
+    set_option("spark.sql.autoBroadcastJoinThreshold", "-1")
+    docs = spark.range(0, 50, 1, 2).selectExpr("id AS doc_id", "concat('number ', id) AS text")
+    with_code_lengths(docs, train_predictors(docs, 0)).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput.*", capsys.readouterr().out)
+    assert shuffled and not re.search(r"\b(text|rows?)#", " ".join(shuffled))
+    assert not [table for table in spark.catalog.listTables() if not table.isTemporary]
+
+
+def test_rows_come_back_unchanged_from_many_small_blocks(spark, monkeypatch, set_option):
+    monkeypatch.setattr(context_mixing, "_TEXT_BYTES_PER_BLOCK", 40)
+    set_option("spark.sql.session.timeZone", "Asia/Tokyo")
+    # The broken UTF-8 is made up for the test.
+    text = "CASE id WHEN 0 THEN NULL WHEN 1 THEN string(X'6EFFC3') ELSE concat('No. ', id) END"
+    others = "timestamp_seconds(id) AS block", "map(id, array(id)) AS `a.b`", "NULL AS rows"
+    docs = spark.range(0, 40, 1, 2).selectExpr("id AS doc_id", f"{text} AS text", *others)
+    models = (train_predictors(docs.where("doc_id % 3 > 0"), limit) for limit in (10**6, 20))
+    sent, joined = (with_code_lengths(docs, model) for model in models)
+    assert joined.dtypes == sent.dtypes
+    found, expected = (
+        rows.selectExpr("* EXCEPT (text)", "hex(text)").collect() for rows in (joined, sent)
+    )
+    for row, wanted in zip(sorted(found), sorted(expected), strict=True):
+        assert (*row[:5], row[-1]) == (*wanted[:5], wanted[-1])
+        assert row.bits_per_byte == pytest.approx(wanted.bits_per_byte, rel=1e-6)
+
+
 @pytest.mark.parametrize("before", ["", prose(50, "new").lower(), "over and over " * 20])
 def test_the_probabilities_of_all_next_bytes_add_up_to_one(predictors, before):
     start = before.encode()
