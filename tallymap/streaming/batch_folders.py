@@ -13,7 +13,7 @@ import uuid
 from abc import ABC, abstractmethod
 from bisect import bisect_left
 from collections.abc import Collection
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import reduce
 from typing import NamedTuple
 
@@ -126,10 +126,12 @@ class SnapshotTable(BatchFolders):
 class PartitionedTable(BatchFolders):
     """A table of which every batch replaces just the partitions that it has rows for.
 
-    ``column`` holds dates or whole numbers, and no nulls.
+    ``column`` holds dates or whole numbers, and no nulls. Rows are shuffled into few files per
+    partition. Turn ``rebalance`` off if each task already holds few partitions.
     """
 
     column: str
+    rebalance: bool = field(default=True, kw_only=True)
 
     def read_partitions(self, values: Collection, before: int | None = None) -> DataFrame:
         """As :meth:`read`, but of these partitions only. No other file is even listed."""
@@ -141,7 +143,8 @@ class PartitionedTable(BatchFolders):
 
     def _write_partitions(self, rows: DataFrame, folder: str) -> list[str]:
         path = f"{self.path}/{folder}"
-        rows.hint("rebalance", self.column).write.partitionBy(self.column).parquet(path)
+        placed = rows.hint("rebalance", self.column) if self.rebalance else rows
+        placed.write.partitionBy(self.column).parquet(path)
         written = matching_paths(self.spark, path, f"{self.column}=*")
         return [partition.rsplit("/", 1)[1] for partition in written]
 

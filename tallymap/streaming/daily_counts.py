@@ -6,28 +6,43 @@ That is a maximum, so neither the order of deliveries nor their repetition affec
 
 from __future__ import annotations
 
+from collections import Counter
+from collections.abc import Iterator
 from datetime import date
+from itertools import accumulate
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymap.operators import trends
 from tallymap.operators.ordering import top_per_group
+from tallymap.operators.skew import ROWS_PER_PART, Salting
+from tallymap.session import concurrently, small_table
 from tallymap.streaming.batch_folders import PartitionedTable, SnapshotTable
 from tallymap.streaming.job import StreamingJob
 from tallymap.streaming.trend_ratings import TrendState
 
+_KEY = ("video_id", "view_date")
+_PRECEDENCE = ("received_at", "view_count")
+_REPORTS_PER_TASK = 1_000_000
+
 
 class DailyCounts:
-    """The report that counts for each video and day. A delivery touches only its own days."""
+    """The report that counts for each video and day. A delivery touches only its own days.
+
+    A stored row also has the ``change`` of its count in the day's last merge, null if it was new.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
-        schema = "video_id bigint, view_date date, view_count int, received_at timestamp"
-        self.table = PartitionedTable(spark, folder, schema, "view_date")
+        schema = (
+            "video_id bigint, view_date date, view_count int, received_at timestamp, change bigint"
+        )
+        self.table = PartitionedTable(spark, folder, schema, "view_date", rebalance=False)
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self.table.read()
+        return self.table.read().drop("change")
 
     def merge(self, delivery: DataFrame, batch_id: int | None = None) -> list[date]:
         """Insert new days and replace corrected ones, all or nothing. Returns the days touched.
@@ -36,13 +51,31 @@ class DailyCounts:
         """
         batch_id = self.table.next_batch_id() if batch_id is None else batch_id
         reports = delivery.where("view_date IS NOT NULL AND view_count IS NOT NULL")
-        days = sorted(day for (day,) in reports.select("view_date").distinct().collect())
-        stored = self.table.read_partitions(days, before=batch_id)
-        candidates = stored.union(reports.select(*stored.columns))
-        newest_first = [F.desc("received_at"), F.desc("view_count")]
-        winners = top_per_group(candidates, ["video_id", "view_date"], newest_first, 1)
-        self.table.write(winners, batch_id)
-        return days
+        delivered, salting = concurrently(
+            self.table.spark,
+            lambda: _rows_per_day(reports),
+            lambda: Salting.measure(reports, _KEY, ROWS_PER_PART),
+        )
+        stored = self.table.read_partitions(delivered, before=batch_id).drop("change")
+        reports = reports.select(*stored.columns)
+        if salting.parts:
+            hot = top_per_group(salting.hot_rows(reports), _KEY, list(map(F.desc, _PRECEDENCE)), 1)
+            reports = salting.other_rows(reports).union(hot.drop("place"))
+        candidates = stored.withColumn("stored_count", F.col("view_count")).unionByName(
+            reports, allowMissingColumns=True
+        )
+        dealt = _dealt_by_day(candidates, delivered + _rows_per_day(stored))
+        winners = dealt.mapInArrow(_winners, dealt.schema)
+        change = F.col("view_count").cast("long") - F.col("stored_count")
+        self.table.write(winners.withColumn("change", change), batch_id)
+        return sorted(delivered)
+
+    def changes(self, days: list[date]) -> DataFrame:
+        """The counts that these days' last merge added (``n_rows`` 1) and took back (-1)."""
+        rows = self.table.read_partitions(days)
+        added = rows.where("change IS NULL OR change != 0")
+        taken_back = rows.where("change != 0").selectExpr(*_KEY, "int(view_count - change)", "-1")
+        return added.selectExpr(*_KEY, "view_count", "1 AS n_rows").union(taken_back)
 
 
 class NightlyTrends:
@@ -62,14 +95,12 @@ class NightlyTrends:
     def refresh(self, delivery: DataFrame) -> None:
         """Merge a delivery and rate all videos again, since it moves the windows and the median.
 
-        The ratings come from running sums, in which the touched days' old reports give way to
-        their new ones, so no other day is read. After a stop, call it again with the same delivery.
+        The ratings come from running sums, which only the new and the corrected counts enter, so
+        no other day is read. After a stop, call it again with the same delivery.
         """
-        batch_id, stored = self.result.next_batch_id(), self.counts.table
+        batch_id = self.result.next_batch_id()
         days = self.counts.merge(delivery, batch_id)
-        old = stored.read_partitions(days, before=batch_id).withColumn("n_rows", F.lit(-1))
-        new = stored.read_partitions(days).withColumn("n_rows", F.lit(1))
-        self.result.write(self.state.add(old.union(new), batch_id), batch_id)
+        self.result.write(self.state.add(self.counts.changes(days), batch_id), batch_id)
 
 
 class DailyViewTotals(StreamingJob):
@@ -96,3 +127,38 @@ class DailyViewTotals(StreamingJob):
             .agg(F.count("*").alias("n_videos"), F.sum("view_count").alias("total_views"))
         )
         self.result.write(totals.union(self.result.read(before=batch_id).where(~touched)), batch_id)
+
+
+def _rows_per_day(rows: DataFrame) -> Counter[date]:
+    return Counter(dict(rows.groupBy("view_date").count().collect()))
+
+
+def _dealt_by_day(rows: DataFrame, sizes: Counter[date]) -> DataFrame:
+    """Lay the days end to end and cut them, between videos, into one equal share per task.
+
+    More rows make more tasks, not longer sorts, and a day lies in no more files than it needs.
+    """
+    spark, total = rows.sparkSession, sizes.total()
+    busy_cores = min(spark.sparkContext.defaultParallelism, total // ROWS_PER_PART)
+    n_tasks = max(total // _REPORTS_PER_TASK + 1, busy_cores)
+    spans = zip(sizes, accumulate(sizes.values(), initial=0), sizes.values())
+    days = small_table(spark, spans, "view_date date, day_start bigint, day_size bigint")
+    position = "day_start + pmod(xxhash64(video_id), day_size)"
+    task = F.expr(f"int(({position}) div {total // n_tasks + 1}) AS task")
+    # A table with a whole number as its key is broadcast in far less memory.
+    days = days.selectExpr("unix_date(view_date) AS day_no", "day_start", "day_size")
+    dated = rows.join(F.broadcast(days), F.expr("unix_date(view_date) = day_no"))
+    return dated.select(*rows.columns, task).repartitionById(n_tasks, "task").drop("task")
+
+
+def _winners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of one task's share, the report that counts for each key, beside its ``stored_count``."""
+    if not (batches := list(batches)):
+        return
+    reports = pa.concat_batches(batches).sort_by([(name, "descending") for name in _PRECEDENCE])
+    values = [*_PRECEDENCE, "stored_count"]
+    # Nulls sort last, and "first" takes the first value that is not null.
+    groups = pa.table(reports).group_by(list(_KEY), use_threads=False)
+    firsts = groups.aggregate([(name, "first") for name in values])
+    renamed = firsts.rename_columns({f"{name}_first": name for name in values})
+    yield from renamed.select(reports.schema.names).to_batches()

@@ -57,7 +57,10 @@ class TrendState:
         rows = self.sums.read(before=batch_id).union(added)
         period, days = trends.period_of(rows), self.rule.window_days
         window_day = f"IF({period.starts_with(days)} OR {period.ends_with(days)}, view_date, NULL)"
-        sums = rows.groupBy("video_id", F.expr(window_day).alias("view_date")).agg(
+        # A video's rows come from many files, so adding them up before the shuffle saves little.
+        # Afterwards its sums lie in one file, where rating it takes them together.
+        by_video = rows.repartition("video_id")
+        sums = by_video.groupBy("video_id", F.expr(window_day).alias("view_date")).agg(
             *(F.sum(name).alias(name) for name in ("n_rows", "n_values", "view_count"))
         )
         self.sums.write(sums, batch_id)

@@ -19,7 +19,7 @@ from tallymap.operators.spatial.containment import contains_join
 from tallymap.session import small_table
 from tallymap.sources import wkt
 from tallymap.sources.tables import SCHEMAS, read_table
-from tallymap.streaming import batch_folders
+from tallymap.streaming import batch_folders, daily_counts
 from tallymap.streaming.batch_folders import AppendedTable, GrowingPartitions, SnapshotTable
 from tallymap.streaming.daily_counts import DailyCounts, DailyViewTotals, NightlyTrends
 from tallymap.streaming.job import arrivals
@@ -142,6 +142,29 @@ def test_a_nightly_refresh_neither_reads_nor_rewrites_other_days(spark, tmp_path
     assert spoil(tmp_path, f"view_date={day(0)}") == files
 
 
+def test_only_changed_counts_enter_the_running_sums(spark, tmp_path):
+    nightly, schema = NightlyTrends(spark, str(tmp_path)), SCHEMAS["video_counts"]
+    low, high = -(2**31), 2**31 - 1
+    nightly.refresh(small_table(spark, [(no, low, day(0), moment(2)) for no in range(9)], schema))
+    entered, add = [], nightly.state.add
+    nightly.state.add = lambda rows, batch_id: entered.append(rows) or add(rows, batch_id)
+    corrected, outdated, repeated, new = (1, high, 3), (2, 5, 1), (3, low, 3), (9, 7, 1)
+    delivery = [(no, n, day(0), moment(at)) for no, n, at in (corrected, outdated, repeated, new)]
+    nightly.refresh(small_table(spark, delivery, schema))
+    found = entered[0].select("video_id", "view_count", "n_rows")
+    assert_same_rows(found, [(1, low, -1), (1, high, 1), (9, 7, 1)])
+
+
+def test_a_merge_is_the_same_in_many_tasks_and_with_hot_videos(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(daily_counts, "_REPORTS_PER_TASK", 9)
+    monkeypatch.setattr(daily_counts, "ROWS_PER_PART", 2)
+    counts = DailyCounts(spark, str(tmp_path))
+    for no, rows in enumerate(shuffled_parts("video_counts", 2)):
+        hot = [(777, 10 * no + n, day(3), moment(n // 4)) for n in range(8)]
+        counts.merge(small_table(spark, rows + hot, SCHEMAS["video_counts"]))
+    assert_same_rows(counts.read(), [*corrected_counts(), (777, day(3), 17, moment(1))])
+
+
 def test_reading_a_table_lists_no_batch_folders(spark, tmp_path, monkeypatch):
     table = SnapshotTable(spark, str(tmp_path), "id bigint")
     monkeypatch.setattr(batch_folders, "matching_paths", stop)
