@@ -13,7 +13,7 @@ from tallymap.operators.learning.logistic import fit_logistic, has_both_labels
 from tallymap.session import concurrently
 from tallymap.sources import csv
 from tallymap.sources.deliveries import load_counts, load_features
-from tallymap.storage import materialize
+from tallymap.storage import materialize, release
 
 
 def recommend_videos(
@@ -33,11 +33,14 @@ def recommend_videos(
     output = JobOutput(spark, "video-recommendations", output_folder)
 
     def split_counts() -> DataFrame:
-        return audience.with_test_flag(load_counts(spark, count_files), seed)
+        loaded = materialize(load_counts(spark, count_files), "loaded-counts")
+        flagged = materialize(audience.with_test_flag(loaded, seed), "counts")
+        release(loaded)
+        return flagged
 
     counts, features = concurrently(
         spark,
-        lambda: materialize(split_counts(), "counts"),
+        split_counts,
         lambda: materialize(load_features(spark, feature_files), "features"),
     )
     rated = catalogue.described_videos(counts, features, *audience.split_sizes(), rule=rule)

@@ -7,22 +7,40 @@ numbers of its rows that train and that are to be predicted, ``n_train`` and ``n
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymap.functions import splits
+from tallymap.functions.columns import quoted
 from tallymap.operators import trends
 from tallymap.operators.catalogue import AUDIENCE_USER_ID, FEATURES, attach
 from tallymap.operators.learning.factorisation import Factors, factorise
-from tallymap.operators.skew import never_broadcast
-from tallymap.session import small_table
+from tallymap.operators.skew import ROWS_PER_PART, Salting, never_broadcast, tasks_for
+from tallymap.session import concurrently, small_table
 
 PROFILED = ("view_count", "rating", "video_length", "days_to_last_seen", "prediction")
 
+_ROWS_PER_TASK = 1_000_000
+
 
 def with_test_flag(counts: DataFrame, seed: int = splits.SEED) -> DataFrame:
-    """Mark a random 30% of the daily rows as ``is_test``, whatever files they lie in."""
-    keyed = splits.with_copy_numbers(counts)
+    """Mark a random 30% of the daily rows as ``is_test``, whatever files they lie in.
+
+    The rows of a video come out side by side, so whatever is added up per video shrinks to one row
+    before its shuffle. Those of a hot video stay spread over many tasks. ``counts`` is read
+    several times and should be a stored table.
+    """
+    by_video, n_tasks = concurrently(
+        counts.sparkSession,
+        lambda: Salting.measure(counts, ["video_id"], ROWS_PER_PART),
+        lambda: tasks_for(counts, _ROWS_PER_TASK),
+    )
+    others = (quoted(name) for name in counts.drop("video_id").columns)
+    copy_no = F.row_number().over(Window.partitionBy("video_id", *others).orderBy("video_id"))
+    together = by_video.other_rows(counts).repartition(n_tasks, "video_id")
+    keyed = together.withColumn("copy_no", copy_no.cast("long"))
+    if by_video.parts:
+        keyed = keyed.union(splits.with_copy_numbers(by_video.hot_rows(counts)))
     return keyed.withColumn("is_test", splits.is_test(keyed.columns, seed=seed)).drop("copy_no")
 
 

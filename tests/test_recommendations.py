@@ -8,6 +8,7 @@ import pytest
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import functions as F
 
+from tallymap.functions import splits
 from tallymap.operators import audience
 from tallymap.operators.learning import factorisation, least_squares, metrics, vector_search
 from tallymap.operators.learning.factorisation import Factors, factorise
@@ -199,6 +200,22 @@ def test_the_split_of_daily_rows_ignores_their_layout(spark, data_dir):
     assert audience.with_test_flag(counts.repartition(3)).exceptAll(flagged).isEmpty()
 
 
+def test_the_split_keeps_a_video_in_one_task_unless_it_is_hot(spark, set_option):
+    set_option("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    counts = spark.range(0, 400_000, 1, 4).selectExpr(
+        "IF(id < 900, nullif(id % 30, 5), -1) AS video_id", "nullif(id % 17, 3) AS view_count"
+    )
+    flagged = audience.with_test_flag(counts)
+    places = flagged.select("video_id", F.spark_partition_id()).distinct()
+    spread = places.groupBy("video_id").count().where("count > 1")
+    assert tuples(spread.select("video_id")) == [(-1,)]
+
+    keyed = splits.with_copy_numbers(counts)
+    expected = keyed.withColumn("is_test", splits.is_test(keyed.columns))
+    found, wanted = (rows.groupBy(flagged.columns).count() for rows in (flagged, expected))
+    assert_same_rows(found, tuples(wanted))
+
+
 def test_new_days_are_scored_with_the_saved_vectors(spark, data_dir, tmp_path):
     path = f"{tmp_path}/model"
     scored = recommendations.global_als_batch_scoring(spark, data_dir, path).collect()
