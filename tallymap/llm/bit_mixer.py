@@ -6,17 +6,19 @@ order, the grams that agree up to any bit lie side by side, and their counts tel
 
 All log-odds here are those of the bit that really came. Its opposite would get exactly the
 negated value at every step, so the two probabilities add up to 1.
+
+Every ``take`` stays within bounds; ``mode="clip"`` only chooses numpy's faster loop.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 
-from tallymap.llm.texts import CHUNK_BYTES, ODD_MULTIPLIER, places_in_runs
+from tallymap.llm.texts import CHUNK_BYTES, ODD_MULTIPLIER
 
 ORDERS = (1, 3, 5)
 BLOCK_BYTES = 64
@@ -32,6 +34,9 @@ REFINER_RATE = 0.003
 REFINER_BINS = 12
 
 N_GATES = 2 * len(ORDERS)
+N_INPUTS = len(ORDERS) + 1
+
+_LANES_PER_MIXER = 96
 
 
 class Predictors(NamedTuple):
@@ -72,8 +77,8 @@ class Predictors(NamedTuple):
     def nearest(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The place of the gram most like each one, and their XOR; 256 for an unknown context."""
         places = self.grams.searchsorted(grams)
-        places -= (self.grams.take(places - 1) ^ grams) < (self.grams.take(places) ^ grams)
-        return places, np.minimum(self.grams.take(places) ^ grams, 256)
+        below, above = self.grams.take(places - 1) ^ grams, self.grams.take(places) ^ grams
+        return places - (below < above), np.minimum(below, above).clip(0, 256)
 
     def look_up(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """``log_odds`` and ``trusted`` for any grams. An unknown context has even odds.
@@ -81,11 +86,10 @@ class Predictors(NamedTuple):
         An unknown gram has the odds of the nearest one up to the bit at which they part, the
         opposite odds there, and even odds from then on.
         """
-        distinct, codes = np.unique(grams, return_inverse=True)
-        places, mismatches = self.nearest(distinct)
-        signs = _agreement().take(mismatches, axis=0).ravel()
+        places, mismatches = self.nearest(grams)
+        signs = _agreement().take(mismatches, axis=0, mode="clip").ravel()
         log_odds = (self.log_odds.take(places).view(np.int8) * signs).view(np.uint64)
-        return log_odds.take(codes), (self.trusted.take(places) & (mismatches < 256)).take(codes)
+        return log_odds, self.trusted.take(places) & (mismatches < 256)
 
 
 class Lanes(NamedTuple):
@@ -127,45 +131,64 @@ def lanes_of(texts: Iterable[bytes]) -> Iterator[Lanes]:
 
 
 def count_grams(lanes: Lanes) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct grams of all orders in the lanes, and how often each occurs."""
-    longest = _longest_grams(lanes.history, lanes.values)[lanes.is_text]
-    longest, counts = np.unique(longest, return_counts=True)
-    grams, codes = _encoded(np.concatenate([_shortened(longest, order) for order in ORDERS]))
-    return grams, np.bincount(codes, np.tile(counts, len(ORDERS))).astype(np.int64)
+    """The distinct grams of all orders in the lanes, sorted, and how often each occurs."""
+    grams, counts = np.unique(_longest_grams(lanes)[lanes.is_text], return_counts=True)
+    by_order = [(grams, counts)]
+    for grams, codes in _shorter_orders(grams):
+        counts = np.bincount(codes, counts).astype(np.int64)
+        by_order.append((grams, counts))
+    return tuple(map(np.concatenate, zip(*reversed(by_order))))
 
 
-def unknown_grams(lanes: Lanes, predictors: Predictors) -> np.ndarray:
-    """The distinct grams of all orders in the lanes whose context the predictors lack.
+class KnownContexts:
+    """Tells which grams some predictors cannot answer for.
 
     With a context, the predictors must have its shorter ones, which are at least as frequent.
+    Most contexts are recognised in a hashed slot, and only the rest are searched for.
     """
 
-    def unknown(grams: np.ndarray) -> np.ndarray:
+    def __init__(self, predictors: Predictors):
+        contexts = predictors.grams.take(run_starts(predictors.grams >> 8)) >> 8
+        self.predictors, self.n_bits = predictors, len(contexts).bit_length() + 1
+        self.held = np.zeros(1 << self.n_bits, np.int64)
+        self.held[_slots(contexts, self.n_bits)] = contexts
+
+    def unknown_grams(self, lanes: Lanes) -> np.ndarray:
+        """The distinct grams of all orders in the lanes whose context the predictors lack."""
+        longest = _longest_grams(lanes)
+        contexts = longest >> 8
+        in_doubt = self.held.take(_slots(contexts, self.n_bits), mode="clip") != contexts
+        by_order = [self._unknown(longest.compress(in_doubt & lanes.is_text))]
+        for longer, shorter in pairwise(reversed(ORDERS)):
+            by_order.append(self._unknown(_shortened(by_order[-1], longer - shorter)))
+        return np.concatenate(by_order)
+
+    def _unknown(self, grams: np.ndarray) -> np.ndarray:
         grams = np.sort(grams)
-        distinct = grams[np.diff(grams, prepend=0) > 0]
-        return distinct[predictors.nearest(distinct)[1] == 256]
+        distinct = grams.take(run_starts(grams))
+        return distinct[self.predictors.nearest(distinct)[1] == 256]
+
 
-    longest = unknown(_longest_grams(lanes.history, lanes.values)[lanes.is_text])
-    return unknown(np.concatenate([_shortened(longest, order) for order in ORDERS]))
+def run_starts(numbers: np.ndarray) -> np.ndarray:
+    """The place of the first number of each run of equal ones."""
+    is_first = np.ones(len(numbers), bool)
+    is_first[1:] = numbers[1:] != numbers[:-1]
+    return np.flatnonzero(is_first)
 
 
 def code_lengths(lanes: Lanes, predictors: Predictors) -> np.ndarray:
     """The bits that each lane costs. Its mixer and refiner learn after every block of it."""
-    n_lanes, block_no = len(lanes.n_blocks), places_in_runs(lanes.n_blocks)
-    by_step = np.argsort(block_no, kind="stable")
-
-    def in_steps(per_byte: np.ndarray) -> np.ndarray:
-        return per_byte.reshape(-1, BLOCK_BYTES)[by_step].ravel()
-
-    inputs, gates = _opinions(
-        in_steps(lanes.history), in_steps(lanes.values), in_steps(_mismatches(lanes)), predictors
-    )
-    is_text = in_steps(lanes.is_text).astype(np.float32)
-    mixer, nats, start = _Mixer(n_lanes), np.zeros(n_lanes), 0
-    for n_active in np.bincount(block_no).tolist():
-        rows = slice(start, start := start + n_active * BLOCK_BYTES)
-        losses = mixer.step(inputs[:, rows], gates[rows], n_active)
-        nats[:n_active] += (is_text[rows].reshape(n_active, 1, -1) @ losses).sum(axis=(1, 2))
+    opinions, is_text = _Opinions(lanes, predictors), lanes.is_text.reshape(-1, 1, BLOCK_BYTES)
+    first_blocks, nats = np.cumsum(lanes.n_blocks) - lanes.n_blocks, np.zeros(len(lanes.n_blocks))
+    # Few lanes at a time, so that the arrays of a step stay in the processor's cache.
+    for first in range(0, len(nats), _LANES_PER_MIXER):
+        n_blocks = lanes.n_blocks[first : first + _LANES_PER_MIXER]
+        mixer = _Mixer(len(n_blocks))
+        for step in range(n_blocks[0]):
+            active = slice(first, first + np.count_nonzero(n_blocks > step))
+            blocks = first_blocks[active] + step
+            losses = mixer.step(*opinions.of(blocks))
+            nats[active] += (is_text[blocks].astype(np.float32) @ losses).sum(axis=(1, 2))
     return nats / np.log(2)
 
 
@@ -184,81 +207,139 @@ class _Mixer:
     """
 
     def __init__(self, n_lanes: int):
-        self.weights = np.tile(starting_weights()[:, None, :, None], (1, n_lanes, 1, 8))
+        self.weights = np.tile(starting_weights().T.repeat(8, axis=1), (n_lanes, 1, 1))
         self.corrections = np.zeros(n_lanes * REFINER_BINS, np.float32)
-        self.first_bin = np.arange(n_lanes)[:, None, None] * REFINER_BINS
+        self.first_set = np.arange(n_lanes).repeat(BLOCK_BYTES) * N_GATES
+        self.first_bin = np.arange(n_lanes, dtype=np.int32).repeat(BLOCK_BYTES * 8) * REFINER_BINS
         self.one_hot = np.eye(N_GATES, dtype=np.float32) * np.float32(LOG_ODDS_UNIT)
+        self.sum_by_bit = np.tile(np.eye(8, dtype=np.float32), (N_INPUTS, 1))
 
-    def step(self, inputs: np.ndarray, gates: np.ndarray, n_active: int) -> np.ndarray:
+    def step(self, inputs: np.ndarray, gates: np.ndarray) -> np.ndarray:
         """Predict one block of the first lanes, learn from it, and return each bit's loss."""
-        inputs = inputs.astype(np.float32).reshape(-1, n_active, BLOCK_BYTES, 8)
-        selector = self.one_hot.take(gates, axis=0).reshape(n_active, BLOCK_BYTES, N_GATES)
-        weights = self.weights[:, :n_active]
-        mixed = np.einsum("k...,k...->...", selector @ weights, inputs).clip(-20, 20)
-        inputs *= MIXER_RATE / (1 + np.exp(mixed))
-        weights += selector.transpose(0, 2, 1) @ inputs
-
+        inputs, by_lane = inputs.astype(np.float32), (len(gates) // BLOCK_BYTES, BLOCK_BYTES, -1)
+        weights = self.weights[: by_lane[0]]
+        sets = (weights * LOG_ODDS_UNIT).reshape(-1, N_INPUTS * 8)
+        terms = sets.take(self.first_set[: len(gates)] + gates, axis=0, mode="clip")
+        terms *= inputs
+        mixed = (terms @ self.sum_by_bit).clip(-20, 20)
+        rates = MIXER_RATE / (1 + np.exp(mixed))
+        inputs *= rates.repeat(N_INPUTS, axis=0).reshape(inputs.shape)
+        selector = self.one_hot.take(gates, axis=0, mode="clip").reshape(by_lane)
+        weights += selector.transpose(0, 2, 1) @ inputs.reshape(by_lane)
+        return self._refine(mixed.ravel()).reshape(by_lane)
+
+    def _refine(self, mixed: np.ndarray) -> np.ndarray:
         side = np.sign(mixed)
-        bins = np.minimum(np.abs(mixed), REFINER_BINS - 1).astype(np.intp)
-        bins += self.first_bin[:n_active]
-        surprise = 1 + np.exp(-mixed - side * self.corrections.take(bins))
-        errors = np.bincount(bins.ravel(), (side - side / surprise).ravel())
+        bins = np.abs(mixed).clip(0, REFINER_BINS - 1).astype(np.int32)
+        bins += self.first_bin[: len(bins)]
+        bins = bins.astype(np.intp)
+        surprise = 1 + np.exp(side * (-self.corrections).take(bins, mode="clip") - mixed)
+        errors = np.bincount(bins, side - side / surprise)
         self.corrections[: len(errors)] += REFINER_RATE * errors
         return np.log(surprise)
 
 
-def _longest_grams(history: np.ndarray, values: np.ndarray | int) -> np.ndarray:
+class _Opinions:
+    """What the predictors and the latest match say about each byte of some lanes.
+
+    Each distinct gram is looked up once, and inherits the log-odds of its shorter orders.
+    """
+
+    def __init__(self, lanes: Lanes, predictors: Predictors):
+        self.mismatches = _mismatches(lanes).reshape(-1, BLOCK_BYTES)
+        of_match = _agreement() * np.int8(round(MATCH_LOG_ODDS / LOG_ODDS_UNIT))
+        self.of_match = of_match.view(np.uint64).ravel()
+
+        longest, codes = _encoded(_longest_grams(lanes))
+        (grams, codes), *longer = reversed([(longest, codes), *_shorter_orders(longest)])
+        log_odds = np.zeros((len(grams), N_INPUTS), np.uint64)
+        log_odds[:, 0], n_trusted = predictors.look_up(grams)[0], np.zeros(len(grams), np.uint8)
+        for no, (grams, next_codes) in enumerate(longer):
+            log_odds, n_trusted = log_odds.take(codes, axis=0, mode="clip"), n_trusted.take(codes)
+            log_odds[:, no + 1], seen_often = predictors.look_up(grams)
+            n_trusted += seen_often & (n_trusted == no)
+            codes = next_codes
+        # A gram's part of the gate rides in the place of the match, so one fetch brings both.
+        log_odds[:, -1] = 2 * n_trusted
+        self.log_odds, self.codes = log_odds, codes.reshape(-1, BLOCK_BYTES)
+
+    def of(self, blocks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each byte of these blocks, the log-odds by input and bit, and the gate.
+
+        The gate tells up to which order the contexts are trusted, and whether there is a match.
+        """
+        codes, mismatches = (of.take(blocks, 0).ravel() for of in (self.codes, self.mismatches))
+        inputs = self.log_odds.take(codes, axis=0, mode="clip")
+        gates = inputs[:, -1].view(np.int64) + (mismatches < 256)
+        inputs[:, -1] = self.of_match.take(mismatches, mode="clip")
+        return inputs.view(np.int8), gates
+
+
+def _longest_grams(lanes: Lanes) -> np.ndarray:
     """From the top: a bit that marks the order, the context from its last byte back, the value."""
     order = max(ORDERS)
-    return ((history >> 64 - 8 * order | 1 << 8 * order) << 8 | values).view(np.int64)
+    grams = lanes.history >> 64 - 8 * order
+    grams |= 1 << 8 * order
+    grams <<= 8
+    grams |= lanes.values
+    return grams.view(np.int64)
 
 
-def _shortened(longest: np.ndarray, order: int) -> np.ndarray:
-    return longest >> 8 * (max(ORDERS) - order) & -256 | longest & 255
+def _shortened(grams: np.ndarray, n_bytes: int) -> np.ndarray:
+    return grams >> 8 * n_bytes & -256 | grams & 255
 
 
-def _encoded(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct numbers, and the place of each number among them."""
-    coded = pa.array(numbers).dictionary_encode()
-    return coded.dictionary.to_numpy(), coded.indices.to_numpy().astype(np.intp)
+def _shorter_orders(grams: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Order by order downwards: its distinct grams, and the places of the longer ones there."""
+    for longer, shorter in pairwise(reversed(ORDERS)):
+        grams, codes = _encoded(_shortened(grams, longer - shorter))
+        yield grams, codes
 
 
-def _opinions(
-    history: np.ndarray, values: np.ndarray, mismatches: np.ndarray, predictors: Predictors
-) -> tuple[np.ndarray, np.ndarray]:
-    """The log-odds by input, byte and bit, and the gate of each byte.
+def _encoded(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct grams in sorted order, and the place of each gram among them.
 
-    The gate tells up to which order the contexts are trusted, and whether there is a match.
+    Most repeats meet in a hashed slot. Grams that lose their slot to another are searched for.
     """
-    inputs = np.empty((len(ORDERS) + 1, len(values), 8), np.int8)
-    gates = (mismatches < 256).astype(np.uint8)
-    longest, codes = _encoded(_longest_grams(history, values))
-    trusted, n_trusted = True, np.zeros(len(longest), np.uint8)
-    for no, order in enumerate(ORDERS):
-        log_odds, seen_often = predictors.look_up(_shortened(longest, order))
-        log_odds.take(codes, out=inputs[no].view(np.uint64).ravel(), mode="clip")
-        if no:
-            trusted = trusted & seen_often
-            n_trusted += trusted
-    gates += (2 * n_trusted).take(codes)
-    of_match = _agreement() * np.int8(round(MATCH_LOG_ODDS / LOG_ODDS_UNIT))
-    of_match.take(mismatches, axis=0, out=inputs[-1], mode="clip")
-    return inputs, gates
+    n_bits = len(grams).bit_length() - 1
+    slots, held = _slots(grams, n_bits), np.zeros(1 << n_bits, np.int64)
+    held[slots] = grams
+    displaced = np.flatnonzero(held.take(slots, mode="clip") != grams)
+    others, among_others = np.unique(grams[displaced], return_inverse=True)
+    distinct = np.sort(np.r_[held.compress(held > 0), others])
+    places, is_held = np.zeros(len(held), np.int32), np.ones(len(distinct), bool)
+    of_others = distinct.searchsorted(others)
+    is_held[of_others] = False
+    places[_slots(distinct.compress(is_held), n_bits)] = np.flatnonzero(is_held)
+    codes = places.take(slots, mode="clip")
+    codes[displaced] = of_others.take(among_others)
+    return distinct, codes
+
+
+def _slots(grams: np.ndarray, n_bits: int) -> np.ndarray:
+    slots = grams.view(np.uint64) * ODD_MULTIPLIER
+    slots >>= 64 - n_bits
+    return slots.view(np.int64)
 
 
 def _mismatches(lanes: Lanes) -> np.ndarray:
     """Each byte XOR the one that last followed the same context in its lane, or else 256."""
-    lane_no = np.arange(len(lanes.n_blocks), dtype=np.uint16).repeat(lanes.n_blocks * BLOCK_BYTES)
-    place_bits = (2 * CHUNK_BYTES - 1).bit_length()
-    keys = (lanes.history ^ lanes.history >> 32) * ODD_MULTIPLIER >> place_bits << place_bits
+    place_mask = (1 << (2 * CHUNK_BYTES - 1).bit_length()) - 1
+    keys = lanes.history >> 32
+    keys ^= lanes.history
+    keys *= ODD_MULTIPLIER
+    keys &= ~np.uint64(place_mask)
     keys |= np.arange(len(keys), dtype=np.uint64)
-    keys.sort()
-    # Equal contexts now lie side by side in text order, and those of one lane differ little.
-    near = np.flatnonzero(np.diff(keys) < SEGMENT_BYTES)
-    earlier, later = (keys[at].view(np.int64) & (1 << place_bits) - 1 for at in (near, near + 1))
-    same = (lane_no[earlier] == lane_no[later]) & (earlier < later)
+    edges = np.r_[0, np.cumsum(lanes.n_blocks) * BLOCK_BYTES]
+    for start, stop in pairwise(edges.tolist()):
+        keys[start:stop].sort()
+    # The equal contexts of a lane now lie side by side in text order.
+    same = keys[1:] ^ keys[:-1] <= place_mask
+    same[edges[1:-1] - 1] = False
+    pairs = np.flatnonzero(same)
+    earlier, later = (keys.take(at).view(np.int64) & place_mask for at in (pairs, pairs + 1))
     mismatches = np.full(len(keys), 256, np.uint16)
-    mismatches[later[same]] = lanes.values[earlier[same]] ^ lanes.values[later[same]]
+    mismatches[later] = lanes.values.take(earlier) ^ lanes.values.take(later)
     return mismatches
 
 

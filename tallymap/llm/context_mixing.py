@@ -19,7 +19,7 @@ from __future__ import annotations
 import math
 import string
 from collections.abc import Iterator
-from itertools import accumulate
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -32,21 +32,24 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallymap.llm.bit_mixer import (
+    KnownContexts,
     Lanes,
     Predictors,
     code_lengths,
     count_grams,
     lanes_of,
-    unknown_grams,
+    run_starts,
 )
-from tallymap.llm.texts import chunks, partial_sums, whole_text
+from tallymap.llm.texts import chunks, merge_in_task, whole_text
 from tallymap.operators.skew import never_broadcast, salted_join
 from tallymap.storage import materialize, materialize_by, release
 
 MAX_FREQUENT_GRAMS = 1 << 20
 
+_GRAMS_PER_BATCH = 1 << 16
 _TEXT_BYTES_PER_BLOCK = 5 << 20
 _CODED = "struct<n_bytes: bigint, bits: double>"
+_COUNTS = "stem bigint, counts array<struct<gram: bigint, n: bigint>>"
 _ODDS = "block bigint, gram bigint, log_odds bigint, trusted boolean"
 _FOLDED = bytes.maketrans(
     f"{string.ascii_uppercase}\t\n\v\f\r".encode(), f"{string.ascii_lowercase}     ".encode()
@@ -71,14 +74,17 @@ def train_predictors(docs: DataFrame, max_frequent_grams: int = MAX_FREQUENT_GRA
     """
     by_context = (
         docs.select(whole_text())
-        .mapInArrow(_count_in_task, "gram bigint, n bigint")
-        .groupBy("gram")
+        .mapInArrow(_count_in_task, _COUNTS)
+        .repartition("stem")
+        .select("stem", F.inline("counts"))
+        .groupBy("stem", "gram")
         .agg(F.sum("n").alias("n"))
-        .groupBy(F.shiftright("gram", 8).alias("context"))
+        .groupBy("stem", F.shiftright("gram", 8).alias("context"))
         .agg(
             F.collect_list(F.struct("gram", "n")).alias("counts"),
             F.floor(4 * F.log2(F.sum("n"))).alias("level"),
         )
+        .drop("stem")
     )
     table = materialize(by_context, "context-counts")
 
@@ -121,8 +127,29 @@ def _lanes(texts: pa.Array) -> Iterator[Lanes]:
 
 
 def _count_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The task's counts, in one row per ``stem``, which is a gram without its three lowest bytes.
+
+    Much of a shuffle's cost goes by the row, so few long rows are cheaper than one per gram.
+    """
     counted = (count_grams(lanes) for batch in batches for lanes in _lanes(batch["text"]))
-    return partial_sums((pa.table(list(pair), ["gram", "n"]) for pair in counted), ["gram"])
+    for sums in merge_in_task((pa.table(list(pair), ["gram", "n"]) for pair in counted), _merged):
+        stems = sums["gram"].to_numpy() >> 24
+        starts = run_starts(stems)
+        offsets = np.r_[starts, len(sums)].astype(np.int32)
+        counts = pa.ListArray.from_arrays(offsets, sums.to_struct_array())
+        rows = pa.record_batch({"stem": stems[starts], "counts": counts})
+        cuts = [*run_starts(starts // _GRAMS_PER_BATCH), len(rows)]
+        yield from (rows[start:stop] for start, stop in pairwise(cuts))
+
+
+def _merged(tables: list[pa.Table]) -> pa.Table:
+    """The sums by gram. Each table is sorted already, so a stable sort only has to merge them."""
+    grams, counts = (np.concatenate([part[name] for part in tables]) for name in ("gram", "n"))
+    order = grams.argsort(kind="stable")
+    grams = grams.take(order)
+    counts = counts.take(order)
+    starts = run_starts(grams)
+    return pa.table({"gram": grams.take(starts), "n": np.add.reduceat(counts, starts)})
 
 
 def _coded(texts: pa.Array, predictors: Predictors) -> pa.StructArray:
@@ -145,10 +172,11 @@ def _coded_in_blocks(docs: DataFrame, frequent: Broadcast, rare: DataFrame) -> D
         return pc.coalesce(batch["repaired"], batch[text_place].cast(pa.string(), safe=False))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = KnownContexts(frequent.value)
         for batch in batches:
             texts = texts_of(batch)
             for part in chunks(texts, _TEXT_BYTES_PER_BLOCK):
-                found = [unknown_grams(lanes, frequent.value) for lanes in _lanes(texts[part])]
+                found = [known.unknown_grams(lanes) for lanes in _lanes(texts[part])]
                 grams = pc.unique(np.concatenate(found))
                 listed = pa.ListArray.from_arrays([0, len(grams)], grams)
                 yield pa.record_batch({"rows": [_compressed(batch[part])], "grams": listed})

@@ -20,9 +20,10 @@ from tallymap.llm.repeated_passages import remove_repeated_passages
 from tallymap.llm.repetition import measure_repetition
 from tallymap.llm.simhash import near_duplicate_groups
 from tallymap.llm.spans import span_report
-from tallymap.llm.texts import prefer_small_batches
+from tallymap.llm.texts import document_key, prefer_small_batches, text_key
 from tallymap.llm.tokens import Vocabulary
 from tallymap.session import concurrently
+from tallymap.storage import materialize
 
 
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,8 +41,16 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: context_mixing.train_predictors(docs.where(~is_held_out)),
         lambda: word_counts.count_words(docs.where(~is_held_out)),
     )
-    coded = context_mixing.with_code_lengths(docs, predictors)
-    return word_counts.unigram_scores(coded, counts).select(
+    # Scored apart, as one stage with both models would keep two Python workers alive per core.
+    keyed = docs.select("*", text_key())
+    coded = context_mixing.with_code_lengths(keyed, predictors)
+    per_document = coded.select(document_key(), "log10_probability", "bits_per_byte")
+    by_bytes, by_words = concurrently(
+        spark,
+        lambda: materialize(per_document.dropDuplicates(["document"]), "code-lengths"),
+        lambda: word_counts.unigram_scores(keyed, counts).select("*", document_key()),
+    )
+    return by_words.join(by_bytes, "document").select(
         "doc_id",
         is_held_out,
         "n_tokens",

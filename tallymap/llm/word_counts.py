@@ -50,7 +50,9 @@ class WordCounts(NamedTuple):
 def count_words(docs: DataFrame, max_frequent_words: int = MAX_FREQUENT_WORDS) -> WordCounts:
     """Count the tokens of all rows. ``max_frequent_words`` changes the plan, never a score."""
     partial = docs.select(whole_text()).mapInArrow(_count_in_task, "word string, n bigint")
-    table = materialize(partial.groupBy("word").agg(F.sum("n").alias("count")), "word-counts")
+    # Each task has added up its own words, so Spark need not try that again before the shuffle.
+    by_word = partial.repartition("word").groupBy("word")
+    table = materialize(by_word.agg(F.sum("n").alias("count")), "word-counts")
 
     level = F.floor(4 * F.log2("count"))
     levels = sorted(table.groupBy(level).agg(F.count("*"), F.sum("count")).collect(), reverse=True)

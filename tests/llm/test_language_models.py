@@ -3,12 +3,16 @@
 import math
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
+from functools import partial
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from tallymap import storage
 from tallymap.llm import bit_mixer, context_mixing, queries
 from tallymap.llm.bit_mixer import Lanes, Predictors, code_lengths, count_grams, lanes_of
 from tallymap.llm.context_mixing import ContextModel, train_predictors, with_code_lengths
@@ -72,6 +76,27 @@ def test_the_query_learns_word_counts_from_the_training_fold_alone(spark, corpus
         assert -math.inf < row["score"] < 0
 
 
+def test_the_query_scores_each_row_once_with_one_python_worker_a_task(spark, monkeypatch, capsys):
+    def explained(rows, path, write_table=storage.write_table):
+        rows.explain()
+        return write_table(rows, path)
+
+    rows = [(1, "a b"), (1, "a b"), (1, "b c d"), (None, "e"), (None, None), (None, ""), (3, "a b")]
+    docs, train = documents(spark, rows), partial(train_predictors, max_frequent_grams=0)
+    model = train(docs.where(~queries.held_out(folds=7, fold=2)))
+    expected = with_code_lengths(docs, model).collect()
+    monkeypatch.setattr(queries, "_documents", lambda *_: docs)
+    monkeypatch.setattr(context_mixing, "train_predictors", train)
+    monkeypatch.setattr(storage, "write_table", explained)
+    assert_same_rows(
+        queries.language_model_scores(spark, "").select("doc_id", "n_tokens", "score"),
+        [(row.doc_id, len(words_of(row.text)) + 1, row.log10_probability) for row in expected],
+    )
+    plans = capsys.readouterr().out.split("== Physical Plan ==")
+    (mixing,) = (plan for plan in plans if "FlatMapCoGroupsInArrow" in plan)
+    assert "ArrowEvalPython" not in mixing
+
+
 @pytest.mark.parametrize("max_frequent_words", [0, 20])
 def test_words_that_are_joined_score_like_words_that_are_sent(spark, max_frequent_words):
     counts = count_words(documents(spark, ODD_ROWS[::2]), max_frequent_words)
@@ -85,6 +110,28 @@ def test_tables_counted_by_several_tasks_add_up_to_one_count(spark, predictors):
     assert all(map(np.array_equal, summed.frequent, predictors))
 
 
+@pytest.mark.parametrize("bytes_held", [1 << 10, 1 << 24])
+def test_a_task_hands_on_all_its_counts_in_few_rows(monkeypatch, bytes_held):
+    monkeypatch.setattr("tallymap.llm.texts._BYTES_HELD_FOR_SUMMING", bytes_held)
+    batches = (pa.record_batch({"text": TRAINING[first::2]}) for first in range(2))
+    rows = pa.Table.from_batches(context_mixing._count_in_task(batches))
+    expected = Counter(gram_of(*p) for text in TRAINING for p in contexts_and_bytes(text.encode()))
+    assert len(rows) < len(expected) / 4
+    found = Counter()
+    for count in rows["counts"].combine_chunks().flatten().to_pylist():
+        found[count["gram"]] += count["n"]
+    assert found == expected
+
+
+def test_exactly_the_grams_of_unknown_contexts_are_asked_for(predictors):
+    known = {context for text in TRAINING for context, _ in contexts_and_bytes(text.encode())}
+    # Prose followed by noise, made up for the test.
+    text = prose(900, "new").encode() + random.Random(0).randbytes(500)
+    found = bit_mixer.KnownContexts(predictors).unknown_grams(next(lanes_of([text])))
+    expected = {gram_of(*pair) for pair in contexts_and_bytes(text) if pair[0] not in known}
+    assert sorted(found) == sorted(expected)
+
+
 def test_each_context_has_the_odds_of_its_own_counts_alone(predictors):
     seen = Counter(pair for text in TRAINING for pair in contexts_and_bytes(text.encode()))
     counts = Counter()
@@ -171,6 +218,18 @@ def test_a_score_does_not_depend_on_the_other_texts_of_its_batch(predictors):
     assert bits_of(texts, predictors) == pytest.approx(alone, rel=1e-6)
 
 
+def test_many_short_texts_are_mixed_in_little_memory(predictors):
+    texts = [prose(5 + no % 9, no).encode() for no in range(70)]
+    lanes = Lanes.of(list(enumerate(texts * 100)))
+    tracemalloc.start()
+    bits = code_lengths(lanes, predictors)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 64 * len(lanes.values)
+    alone = [bits_of([text], predictors)[0] for text in texts]
+    assert bits[np.argsort(lanes.text_no)] == pytest.approx(alone * 100, rel=1e-6)
+
+
 @pytest.mark.parametrize("rate", ["MIXER_RATE", "REFINER_RATE"])
 def test_learning_from_the_text_itself_saves_bits(predictors, monkeypatch, rate):
     foreign = [prose(1_500, "foreign", ["wy", "xo", "qui", "cha", "jey"]).encode()]
