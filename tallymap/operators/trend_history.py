trend_bucket_history: hold less in each task

Symptom: The backfill spilled 3,300 MB on 62 million rows (0.5 GB), and
  one task held 1,426 MB.
Evidence: Rows were copied to their periods before being reduced. A
  video's days lie in many files, so the scan turned 6.2 million rows
  into 5.8 million wide groups (218 MB a task), and the medians ranked
  4.5 million copies of distinct counts (151 MB a task).
Fix: Copy to overlapping periods last. Narrow rows are shuffled by video,
  to more tasks as they grow, and summed there; busy videos travel as
  daily sums. Counts are told apart only in bins that hold a median,
  which stays exact. Periods that do not overlap keep their plan.
Effect: at 1 GB of input CPU 687 -> 349 s, shuffle 3.65 -> 0.77 GB, spill 3.10 -> 0.00 GB, read 0.61 -> 1.09 GB, longest task 34 -> 3 s, peak JVM execution memory of a task 885 -> 101 MB; at 6 GB of input CPU 2810 -> 1062 s, shuffle 22.57 -> 4.67 GB, spill 18.86 -> 0.00 GB, read 3.34 -> 6.25 GB, longest task 43 -> 4 s, peak JVM execution memory of a task 2282 -> 403 MB; with hot keys, at 1 GB of input CPU 656 -> 341 s, shuffle 3.29 -> 0.68 GB, spill 2.64 -> 0.00 GB, read 0.59 -> 1.05 GB, longest task 30 -> 3 s, peak JVM execution memory of a task 885 -> 101 MB.

@@ -10,9 +10,16 @@ from pyspark.sql import functions as F
 
 from tallymap.operators import trends
 from tallymap.operators.quantiles import lower_median_by
+from tallymap.operators.skew import Salting
+from tallymap.storage import materialize
 
 # One group sums this many periods side by side, so that a daily row is copied far less often.
 _PERIODS_PER_GROUP = 4
+_ROWS_PER_TASK = 500_000
+# A video with several times this many rows would unbalance its task, and is summed per day first.
+_ROWS_PER_VIDEO = 10_000
+_BINS_PER_DOUBLING = 32
+_BIN = f"int(signum(view_count) * log2(1 + abs(double(view_count))) * {_BINS_PER_DOUBLING})"
 
 
 @dataclass(frozen=True)
@@ -37,35 +44,129 @@ class Periods:
         """SQL for the highest number of a period that does not end before a row."""
         return f"least(floor(age / {self.step_days}), {self.count - 1})"
 
+    def covered(self, rows: DataFrame) -> DataFrame:
+        """The rows that are in any period, with their ``age``."""
+        aged = rows.withColumn("age", F.datediff(F.lit(self.last_day), "view_date"))
+        return aged.where(f"age IS NOT NULL AND {self.newest} <= {self.oldest}")
+
     def each_of_row(self, per_group: int = 1) -> Column:
         """A generator of the periods that a row is in, or of the groups of those periods."""
         newest, oldest = (f"{end} div {per_group}" for end in (self.newest, self.oldest))
         return F.expr(f"explode(sequence({newest}, {oldest}))")
 
+    def each_age(self) -> Column:
+        """A generator of the ages that a row's ``period`` covers."""
+        youngest = f"int(period * {self.step_days})"
+        return F.expr(f"explode(sequence({youngest}, {youngest} + {self.days - 1}))")
+
+
+@dataclass(frozen=True)
+class Tally:
+    """Daily rows, summed up as far as the medians and the videos with very many rows need it.
+
+    ``frequencies`` is a stored table of all rows: ``n_rows`` per ``view_date`` and ``view_count``.
+    A video with very many rows (``hot_key``) is counted apart there, under its ``video_id``.
+    ``other_rows`` are the daily rows of all other videos.
+    """
+
+    frequencies: DataFrame
+    other_rows: DataFrame
+
+    @classmethod
+    def of(cls, counts: DataFrame) -> Tally:
+        """Find the videos with very many rows, and count the frequencies."""
+        salting = Salting.measure(counts, ["video_id"], _ROWS_PER_VIDEO)
+        flagged = salting.with_hot_flag(counts, "hot_key")
+        video = F.expr("IF(hot_key, video_id, NULL)").alias("video_id")
+        frequencies = flagged.groupBy("view_date", "view_count", "hot_key", video).agg(
+            F.count("*").alias("n_rows")
+        )
+        return cls(materialize(frequencies, "frequencies"), salting.other_rows(counts))
+
 
 def rolling_buckets(
-    counts: DataFrame, periods: Periods, rule: trends.TrendRule = trends.TrendRule()
+    counts: DataFrame,
+    periods: Periods,
+    rule: trends.TrendRule = trends.TrendRule(),
+    tally: Tally | None = None,
 ) -> DataFrame:
-    """Indicators and ``rating`` of every video with a row in a period, by its ``as_of_date``."""
-    last_day = F.lit(periods.last_day)
-    aged = counts.withColumn("age", F.datediff(last_day, "view_date"))
-    covered = aged.where(f"age IS NOT NULL AND {periods.newest} <= {periods.oldest}")
+    """Indicators and ``rating`` of every video with a row in a period, by its ``as_of_date``.
 
-    frequencies = covered.groupBy("age", "view_count").count()
-    by_period = frequencies.withColumn("period", periods.each_of_row())
-    medians = lower_median_by(by_period, ["period"], "view_count", weight="count")
+    Overlapping periods need a ``tally`` of the counts, which is made here if none is given.
+    """
+    covered = periods.covered(counts)
+    if periods.step_days < periods.days:
+        tally = tally or Tally.of(covered)
+        frequencies = _coarsened(periods.covered(tally.frequencies), periods)
+        means = _means(_by_video(tally, periods), periods, rule.window_days, "n_values")
+    else:
+        # No row is copied to several periods, so summing before the shuffle pays.
+        frequencies = covered.groupBy("age", "view_count").agg(F.count("*").alias("n_rows"))
+        means = _means(covered, periods, rule.window_days)
 
     days_back = (F.col("period") * periods.step_days).cast("int")
     videos = (
-        trends.with_ratio(_means(covered, periods, rule.window_days))
+        trends.with_ratio(means)
         # There is one median per period, so at most one per calendar day.
-        .join(F.broadcast(medians), "period", "left")
-        .withColumn("as_of_date", F.date_sub(last_day, days_back))
+        .join(F.broadcast(_medians(frequencies, "view_count", periods)), "period", "left")
+        .withColumn("as_of_date", F.date_sub(F.lit(periods.last_day), days_back))
     )
     return trends.with_rating(videos, F.col("median"), rule)
 
 
-def _means(covered: DataFrame, periods: Periods, window_days: int) -> DataFrame:
+def _medians(frequencies: DataFrame, column: str, periods: Periods) -> DataFrame:
+    by_period = frequencies.withColumn("period", periods.each_of_row())
+    return lower_median_by(by_period, ["period"], column, weight="n_rows")
+
+
+def _coarsened(frequencies: DataFrame, periods: Periods) -> DataFrame:
+    """Far fewer frequencies, which give every period exactly the same median.
+
+    Logarithmic bins show where each median lies. In every other bin the lowest count can stand
+    for all, since they are on the same side of that median.
+    """
+    n_rows = F.sum("n_rows").alias("n_rows")
+    binned = frequencies.withColumn("bin", F.expr(_BIN))
+    middle_bins = (
+        _medians(binned.groupBy("age", "bin").agg(n_rows), "bin", periods)
+        .select(periods.each_age().alias("age"), F.col("median").alias("bin"))
+        .distinct()
+        .withColumn("in_middle", F.lit(True))
+    )
+    # There is one middle bin per period and day of it, so the calendar bounds them.
+    return (
+        binned.join(F.broadcast(middle_bins), ["age", "bin"], "left")
+        .groupBy("age", "bin", F.expr("IF(in_middle, view_count, NULL)").alias("exact_count"))
+        .agg(F.min("view_count").alias("view_count"), n_rows)
+    )
+
+
+def _by_video(tally: Tally, periods: Periods) -> DataFrame:
+    """Each video's rows in one task, as sums of ``n_values`` counts. More rows make more tasks.
+
+    A video's days may lie in many files, so summing periods before this shuffle would hold a wide
+    group for nearly every row. A video with very many rows is sent as one sum per day.
+    """
+    frequencies, other_rows = periods.covered(tally.frequencies), periods.covered(tally.other_rows)
+    n_rows = frequencies.where("NOT hot_key").agg(F.zeroifnull(F.sum("n_rows"))).first()[0]
+    cores = other_rows.sparkSession.sparkContext.defaultParallelism
+    single = other_rows.selectExpr(
+        "video_id", "age", "view_count", "nvl2(view_count, 1, 0) AS n_values"
+    )
+    summed = (
+        frequencies.where("hot_key")
+        .groupBy("video_id", "age")
+        .agg(
+            F.expr("sum(view_count * n_rows) AS view_count"),
+            F.expr("sum(nvl2(view_count, n_rows, 0)) AS n_values"),
+        )
+    )
+    return single.union(summed).repartition(max(n_rows // _ROWS_PER_TASK + 1, cores), "video_id")
+
+
+def _means(
+    covered: DataFrame, periods: Periods, window_days: int, n_values: str | None = None
+) -> DataFrame:
     width = min(max(periods.count, 1), _PERIODS_PER_GROUP)
     window_days = min(window_days, periods.days)
 
@@ -76,7 +177,7 @@ def _means(covered: DataFrame, periods: Periods, window_days: int) -> DataFrame:
         end = no * periods.step_days
         whole, at_end = ages(end, periods.days), ages(end, window_days)
         at_start = ages(end + periods.days - window_days, window_days)
-        means = trends.window_means(whole, at_start, at_end)
+        means = trends.window_means(whole, at_start, at_end, n_values)
         return F.expr(f"struct(first_period + {no} AS period, any({whole}) AS seen, {means})")
 
     return (

@@ -14,7 +14,7 @@ from tallymap.operators import catalogue, trends
 from tallymap.operators.ordering import top_per_group
 from tallymap.operators.quantiles import lower_median_by
 from tallymap.operators.skew import salted_join
-from tallymap.operators.trend_history import Periods, rolling_buckets
+from tallymap.operators.trend_history import Periods, Tally, rolling_buckets
 from tallymap.plans.video_profile import QUANTILE_ACCURACY
 from tallymap.session import concurrently, small_table
 from tallymap.sources.tables import read_table
@@ -122,9 +122,10 @@ def hot_video_chances(spark: SparkSession, data_dir: str) -> DataFrame:
 def trend_bucket_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rating that each video would have got on each past day, from the 15 days up to it."""
     counts = read_table(spark, data_dir, "video_counts")
-    first, last = trends.period_of(counts)
+    tally = Tally.of(counts)
+    first, last = trends.period_of(tally.frequencies)
     n_periods = (last - first).days + 2 - PERIOD_DAYS if first else 0
-    return rolling_buckets(counts, Periods(last, n_periods, PERIOD_DAYS)).select(
+    return rolling_buckets(counts, Periods(last, n_periods, PERIOD_DAYS), tally=tally).select(
         "as_of_date", "video_id", "rating", "trend_ratio"
     )
 

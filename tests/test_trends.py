@@ -8,13 +8,13 @@ from statistics import median_low
 
 import pytest
 
-from tallymap.operators import trends
+from tallymap.operators import quantiles, trend_history, trends
 from tallymap.operators.trend_history import Periods, rolling_buckets
-from tallymap.plans import video_profile, video_trends
+from tallymap.plans import video_profile, video_trends, video_trends_sql
 from tallymap.session import small_table
 from tallymap.sources.tables import read_table
-from tests.awkward_rows import BIG_ID, MAX_INT, day
-from tests.support import plan_of, run_sql, tuples
+from tests.awkward_rows import BIG_ID, MAX_INT, day, moment
+from tests.support import assert_matches_sql, plan_of, run_sql, tuples, write_tables
 
 
 def is_near_position(value, ascending, fraction):
@@ -78,6 +78,49 @@ def test_every_period_has_its_exact_median(spark):
         }
 
 
+def test_periods_are_summed_only_once_a_videos_rows_have_met(spark, awkward_dir):
+    plan = plan_of(video_trends.trend_bucket_history(spark, awkward_dir))
+    assert plan.index("Generate explode(sequence") < plan.index("Exchange")
+
+
+def test_more_rows_make_more_tasks_for_the_history(spark, monkeypatch):
+    monkeypatch.setattr(trend_history, "_ROWS_PER_TASK", 2)
+    counts = spark.range(999).selectExpr(
+        "id AS video_id", f"DATE '{day(0)}' AS view_date", "7 AS view_count"
+    )
+    assert ", 500), REPARTITION_BY_NUM" in plan_of(rolling_buckets(counts, Periods(day(1), 2, 2)))
+
+
+def test_counts_far_from_a_median_are_not_ranked_one_by_one(spark, monkeypatch):
+    ranked, running_totals = [], quantiles.running_totals
+
+    def recording(rows, *arguments):
+        ranked.append(rows.count())
+        return running_totals(rows, *arguments)
+
+    monkeypatch.setattr(quantiles, "running_totals", recording)
+    counts = spark.range(20_000).selectExpr(
+        "id AS video_id", f"DATE '{day(0)}' AS view_date", "int(id) AS view_count"
+    )
+    rated = rolling_buckets(counts, Periods(day(2), 3, 3))
+    assert tuples(rated.select("median").distinct()) == [(9_999,)]
+    assert sum(ranked) < 5_000
+
+
+@pytest.mark.parametrize("rows_per_video", [40, 10_000])
+def test_history_with_busy_videos_nulls_and_repeats(spark, tmp_path, monkeypatch, rows_per_video):
+    monkeypatch.setattr(trend_history, "_ROWS_PER_VIDEO", rows_per_video)
+    draw = random.Random(3)
+    videos = [1] * 20 + [None] * 20 + list(range(2, 60))
+    views = [None, 0, -5, -MAX_INT - 1, MAX_INT, *range(990, 1_030)]
+    dates = [None, *(day(no) for no in range(34) if no != 20)]
+    rows = [(*map(draw.choice, (videos, views, dates)), moment(0)) for _ in range(700)]
+    rows += rows[:100] + [(60, None, day(5), moment(0))] * 90 + [(61, None, day(35), moment(0))]
+    folder = write_tables(tmp_path, video_counts=rows)
+    history = video_trends.trend_bucket_history(spark, folder)
+    assert_matches_sql(history, video_trends_sql.BUCKET_HISTORY, folder)
+
+
 def test_buckets_take_one_shuffle_and_no_join(spark, data_dir):
     plan = plan_of(video_trends.trend_buckets(spark, data_dir))
     assert plan.count("Exchange") == 1
