@@ -133,6 +133,13 @@ class PartitionedTable(BatchFolders):
     column: str
     rebalance: bool = field(default=True, kw_only=True)
 
+    def partitions(self) -> DataFrame:
+        """The values of ``column`` that have rows, from the manifest alone."""
+        values = ([name.removeprefix(f"{self.column}=")] for name in self._manifest().parts)
+        names = small_table(self.spark, values, "name string").coalesce(1)
+        kind = StructType.fromDDL(self.schema)[self.column].dataType
+        return names.select(names["name"].cast(kind).alias(self.column))
+
     def read_partitions(self, values: Collection, before: int | None = None) -> DataFrame:
         """As :meth:`read`, but of these partitions only. No other file is even listed."""
         parts, names = self._manifest(before).parts, {f"{self.column}={value}" for value in values}

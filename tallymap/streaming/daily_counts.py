@@ -19,6 +19,7 @@ from tallymap.operators import trends
 from tallymap.operators.ordering import top_per_group
 from tallymap.operators.skew import ROWS_PER_PART, Salting
 from tallymap.session import concurrently, small_table
+from tallymap.storage import materialize, release
 from tallymap.streaming.batch_folders import PartitionedTable, SnapshotTable
 from tallymap.streaming.job import StreamingJob
 from tallymap.streaming.trend_ratings import TrendState
@@ -26,6 +27,7 @@ from tallymap.streaming.trend_ratings import TrendState
 _KEY = ("video_id", "view_date")
 _PRECEDENCE = ("received_at", "view_count")
 _REPORTS_PER_TASK = 1_000_000
+_DRAWN_PER_PART = 40
 
 
 class DailyCounts:
@@ -51,11 +53,7 @@ class DailyCounts:
         """
         batch_id = self.table.next_batch_id() if batch_id is None else batch_id
         reports = delivery.where("view_date IS NOT NULL AND view_count IS NOT NULL")
-        delivered, salting = concurrently(
-            self.table.spark,
-            lambda: _rows_per_day(reports),
-            lambda: Salting.measure(reports, _KEY, ROWS_PER_PART),
-        )
+        delivered, salting = _days_and_hot_keys(reports)
         stored = self.table.read_partitions(delivered, before=batch_id).drop("change")
         reports = reports.select(*stored.columns)
         if salting.parts:
@@ -72,10 +70,10 @@ class DailyCounts:
 
     def changes(self, days: list[date]) -> DataFrame:
         """The counts that these days' last merge added (``n_rows`` 1) and took back (-1)."""
-        rows = self.table.read_partitions(days)
-        added = rows.where("change IS NULL OR change != 0")
-        taken_back = rows.where("change != 0").selectExpr(*_KEY, "int(view_count - change)", "-1")
-        return added.selectExpr(*_KEY, "view_count", "1 AS n_rows").union(taken_back)
+        rows = self.table.read_partitions(days).where("change IS NULL OR change != 0")
+        signs = F.expr("explode(IF(change IS NULL, array(1), array(1, -1)))")
+        count = "IF(n_rows = 1, view_count, int(view_count - change)) AS view_count"
+        return rows.withColumn("n_rows", signs).selectExpr(*_KEY, count, "n_rows")
 
 
 class NightlyTrends:
@@ -85,7 +83,7 @@ class NightlyTrends:
         self, spark: SparkSession, folder: str, rule: trends.TrendRule = trends.TrendRule()
     ):
         self.counts = DailyCounts(spark, f"{folder}/counts")
-        self.state = TrendState(spark, folder, rule)
+        self.state = TrendState(spark, folder, rule, known_days=self.counts.table.partitions)
         self.result = SnapshotTable(
             spark,
             f"{folder}/buckets",
@@ -129,6 +127,28 @@ class DailyViewTotals(StreamingJob):
         self.result.write(totals.union(self.result.read(before=batch_id).where(~touched)), batch_id)
 
 
+def _days_and_hot_keys(reports: DataFrame) -> tuple[Counter[date], Salting]:
+    """The exact number of reports per day, and the keys with very many, from a single scan.
+
+    The scan counts all reports by day, and a sample of them by key. That sample only decides
+    where reports are sent, never which are used.
+    """
+    per_part = min(_DRAWN_PER_PART, ROWS_PER_PART)
+    marked = reports.withColumn("drawn", F.rand(0) < per_part / ROWS_PER_PART)
+    keys = marked.selectExpr("view_date", "drawn", "IF(drawn, video_id, NULL) AS video_id")
+    counted = keys.groupingSets([["view_date"], keys.columns], *keys.columns).count()
+    is_whole_day, is_frequent = F.isnull("drawn"), F.expr(f"drawn AND count >= {per_part}")
+    sizes = materialize(counted.where(is_whole_day | is_frequent), "delivery-sizes")
+    sample = sizes.where(is_frequent).select(*_KEY, F.expr("explode(sequence(1, count))"))
+    days, salting = concurrently(
+        reports.sparkSession,
+        sizes.where(is_whole_day).select("view_date", "count").collect,
+        lambda: Salting.measure(sample, _KEY, per_part),
+    )
+    release(sizes)
+    return Counter(dict(days)), salting
+
+
 def _rows_per_day(rows: DataFrame) -> Counter[date]:
     return Counter(dict(rows.groupBy("view_date").count().collect()))
 

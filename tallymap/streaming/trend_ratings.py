@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,10 +24,20 @@ class TrendState:
     That is the frequency of each view count, for the median, and each video's sums per day of the
     two windows. The windows only ever move outwards, so all days between them share one undated
     row, and the state does not grow with time.
+
+    A caller that knows every ``view_date`` so far, the batch's included, saves a scan of the
+    reports and the sums by giving ``known_days``, which returns a table of those dates.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, rule: trends.TrendRule):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        rule: trends.TrendRule,
+        known_days: Callable[[], DataFrame] | None = None,
+    ):
         self.rule = rule
+        self.known_days = known_days
         self.frequencies = SnapshotTable(spark, f"{folder}/frequencies", _FREQUENCIES)
         self.sums = SnapshotTable(spark, f"{folder}/sums", _SUMS)
 
@@ -55,7 +67,8 @@ class TrendState:
         amounts = "n_rows", "nvl2(view_count, n_rows, 0)", "bigint(view_count) * n_rows"
         added = reports.selectExpr("video_id", "view_date", *amounts)
         rows = self.sums.read(before=batch_id).union(added)
-        period, days = trends.period_of(rows), self.rule.window_days
+        dated = self.known_days() if self.known_days else rows
+        period, days = trends.period_of(dated), self.rule.window_days
         window_day = f"IF({period.starts_with(days)} OR {period.ends_with(days)}, view_date, NULL)"
         # A video's rows come from many files, so adding them up before the shuffle saves little.
         # Afterwards its sums lie in one file, where rating it takes them together.

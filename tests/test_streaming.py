@@ -27,7 +27,7 @@ from tallymap.streaming.points import ClosePairs, CrewEnvelopes, ZoneCounts
 from tallymap.streaming.scoring import SurvivalScores
 from tallymap.streaming.trend_ratings import TrendRatings
 from tests.awkward_rows import TABLES, day, moment
-from tests.support import assert_same_rows, tuples, write_rows
+from tests.support import assert_same_rows, plan_of, tuples, write_rows
 
 POINTS = [row for row in TABLES["map_points"] if row[3] != "broken"]
 
@@ -165,6 +165,45 @@ def test_a_merge_is_the_same_in_many_tasks_and_with_hot_videos(spark, tmp_path,
     assert_same_rows(counts.read(), [*corrected_counts(), (777, day(3), 17, moment(1))])
 
 
+def test_a_delivery_is_read_once_to_plan_its_merge_and_once_to_merge_it(spark, tmp_path):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    rows = [(no, 5, day(no % 2), moment(1)) for no in range(10)]
+    delivery = small_table(spark, rows, SCHEMAS["video_counts"]).coalesce(1)
+    DailyCounts(spark, str(tmp_path)).merge(delivery.mapInArrow(counting, delivery.schema))
+    assert rows_read.value == 2 * len(rows)
+
+
+def test_one_scan_finds_every_day_and_the_hot_keys(spark):
+    reports = spark.range(500_001).selectExpr(
+        "IF(id < 400000, 7, id) AS video_id",
+        f"date_add(DATE '{day(0)}', int(id div 500000)) AS view_date",
+    )
+    days, salting = daily_counts._days_and_hot_keys(reports)
+    assert days == {day(0): 500_000, day(1): 1}
+    assert tuples(salting.hot_rows(reports).distinct()) == [(7, day(0))]
+
+
+def test_a_refresh_finds_its_period_without_a_scan(spark, tmp_path, monkeypatch):
+    scanned, period_of = [], trends.period_of
+    monkeypatch.setattr(
+        trends, "period_of", lambda rows: scanned.extend(rows.inputFiles()) or period_of(rows)
+    )
+    nightly = NightlyTrends(spark, str(tmp_path))
+    ignored = [(1, None, day(30), moment(1)), (1, 8, None, moment(1))]
+    first = [(1, 20, day(9), moment(1))] * 2 + [(None, 2, day(9), moment(1))]
+    for rows in (ignored, first + ignored, [(1, 4, day(0), moment(2))]):
+        nightly.refresh(small_table(spark, rows, SCHEMAS["video_counts"]))
+    assert_same_rows(nightly.result.read(), [(1, 12, 4, 20, 3), (None, 2, None, 2, 1)])
+    assert scanned == []
+    assert plan_of(nightly.counts.changes([day(0)])).count("FileScan") == 1
+
+
 def test_reading_a_table_lists_no_batch_folders(spark, tmp_path, monkeypatch):
     table = SnapshotTable(spark, str(tmp_path), "id bigint")
     monkeypatch.setattr(batch_folders, "matching_paths", stop)
