@@ -102,7 +102,11 @@ class NightlyTrends:
 
 
 class DailyViewTotals(StreamingJob):
-    """Videos and corrected views per day and language, from a stream of reports."""
+    """Videos and corrected views per day and language, from a stream of reports.
+
+    The totals are running sums, so ``features`` is static: a video that has been counted must
+    keep its language for as long as the folder is used.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, features: DataFrame):
         super().__init__(folder)
@@ -115,16 +119,20 @@ class DailyViewTotals(StreamingJob):
         )
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        """Merge the reports, and add up again just the days that they touch."""
+        """Merge the reports, and add just the new and the corrected counts to the totals."""
         days = self.counts.merge(batch, batch_id)
-        touched = F.col("view_date").isin(days)
-        totals = (
-            self.counts.table.read_partitions(days)
+        changes = (
+            self.counts.changes(days)
             .join(self.languages, "video_id", "left")
+            .selectExpr("view_date", "video_language", "n_rows", "bigint(view_count) * n_rows")
+        )
+        totals = (
+            self.result.read(before=batch_id)
+            .union(changes)
             .groupBy("view_date", "video_language")
-            .agg(F.count("*").alias("n_videos"), F.sum("view_count").alias("total_views"))
+            .agg(*(F.sum(name).alias(name) for name in ("n_videos", "total_views")))
         )
-        self.result.write(totals.union(self.result.read(before=batch_id).where(~touched)), batch_id)
+        self.result.write(totals, batch_id)
 
 
 def _days_and_hot_keys(reports: DataFrame) -> tuple[Counter[date], Salting]:

@@ -223,6 +223,35 @@ def test_daily_view_totals(spark, awkward_dir, run_with_stops):
     assert_same_rows(result, [(*key, videos[key], views[key]) for key in videos])
 
 
+def test_a_late_report_does_not_add_up_its_whole_day_again(spark, tmp_path, monkeypatch):
+    features = spark.range(9).selectExpr("id AS video_id", "'en' AS video_language")
+    job, schema = DailyViewTotals(spark, str(tmp_path), features), SCHEMAS["video_counts"]
+    job.update(small_table(spark, [(no, 1, day(0), moment(1)) for no in range(8)], schema), 0)
+    looked_up, join = [], type(features).join
+
+    def recording(rows, other, *arguments):
+        if other is job.languages:
+            looked_up.extend(tuples(rows.select("video_id")))
+        return join(rows, other, *arguments)
+
+    monkeypatch.setattr(type(features), "join", recording)
+    job.update(small_table(spark, [(8, 5, day(0), moment(2))], schema), 1)
+    assert tuples(job.result.read()) == [(day(0), "en", 9, 13)]
+    assert looked_up == [(8,)]
+
+
+def test_view_totals_with_nulls_repeats_and_extreme_corrections(spark, tmp_path):
+    languages = [(1, "en"), (1, "en"), (2, None), (None, "de")]
+    features = small_table(spark, languages, "video_id bigint, video_language string")
+    job, low, high = DailyViewTotals(spark, str(tmp_path), features), -(2**31), 2**31 - 1
+    first = [(video, low, day(0), moment(2)) for video in (1, 1, 2, 3, None)]
+    corrected = [(1, high, day(0), moment(3)), (None, 0, day(0), moment(2))]
+    ignored = [(2, 9, day(0), moment(1)), (3, None, day(0), moment(9)), (3, 9, None, moment(9))]
+    for batch_id, rows in enumerate([first, corrected + ignored, []]):
+        job.update(small_table(spark, rows, SCHEMAS["video_counts"]), batch_id)
+    assert_same_rows(job.result.read(), [(day(0), "en", 2, 2 * high), (day(0), None, 3, 2 * low)])
+
+
 def test_trend_ratings(spark, awkward_dir, run_with_stops):
     result = run_with_stops("video_counts", lambda folder: TrendRatings(spark, folder))
     expected = trends.buckets(read_table(spark, awkward_dir, "video_counts"))
